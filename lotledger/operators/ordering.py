@@ -39,11 +39,13 @@ class Running:
             window = window.rowsBetween(Window.unboundedPreceding, -1)
         return _AGGREGATES[self.aggregate](value).over(window)
 
-    def merge(self, a: Column, b: Column) -> Column:
-        """Combine the results of two sets of rows, either of which may be null."""
+    def merge(self, within: Column, across: Column) -> Column:
+        """Combine the result within a slice with that across slices. Either may be null."""
+        if self.rows == "all":
+            return across
         if self.aggregate == "sum":
-            return F.coalesce(a + b, a, b)
-        return F.least(a, b) if self.aggregate == "min" else F.greatest(a, b)
+            return F.coalesce(within + across, within, across)
+        return (F.least if self.aggregate == "min" else F.greatest)(within, across)
 
 
 def with_running(

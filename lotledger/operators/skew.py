@@ -151,10 +151,11 @@ def left_join_repeats(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
     if hot is None:
         return join_lookup(left, right, on, "left")
     scattered = _scatter(right, hot, on, "_share").withColumn("_matched", F.lit(True))
-    joined = join_salted(_replicate(left, hot, on, "_share"), scattered, [*on, "_share"], "left")
+    replicated = _replicate(left, hot, on, "_share").withColumnRenamed(_PIECES, "_shares")
+    joined = join_salted(replicated, scattered, [*on, "_share"], "left")
     # A replicated row has a match in some share, so its misses in the other shares are not misses.
-    kept = joined.where(F.col("_matched").isNotNull() | F.col(_PIECES).isNull())
-    return kept.drop("_share", "_matched", _PIECES)
+    kept = joined.where(F.col("_matched").isNotNull() | F.col("_shares").isNull())
+    return kept.drop("_share", "_shares", "_matched")
 
 
 def _scatter(rows: DataFrame, hot: DataFrame, on: Sequence[str], salt: str) -> DataFrame:

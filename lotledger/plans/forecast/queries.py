@@ -9,26 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.operators.concurrency import run_together
+from lotledger.plans.data_folder import load_model_rows, load_panel, load_rates, save_forest
 from lotledger.plans.forecast import evaluation, features, outlook, selection
-from lotledger.plans.forecast.models import PriceForest, fit_forest
-from lotledger.plans.prices.panel import panel_overview
-from lotledger.plans.prices.queries import load_panel, load_rates
+from lotledger.plans.forecast.models import fit_forest
+from lotledger.plans.prices.panel import build_panel, panel_overview
 from lotledger.settings import DEFAULTS
 from lotledger.sources.scratch import materialise, scratch_path
 from lotledger.sources.tables import read_roll, store
 
 
-def load_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model rows of a data folder, stored so that they are cheap to read again."""
-    return materialise(features.model_rows(load_panel(spark, data_dir)))
-
-
-def save_forest(spark: SparkSession, data_dir: str, path: str) -> PriceForest:
-    """Fit the forest of a data folder, save it, and return it as loaded from there."""
-    fit_forest(load_model_rows(spark, data_dir)).save(path)
-    return PriceForest.load(spark, path)
-
-
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete price histories with year built and the position of their area's indicator."""
     return features.index_areas(load_model_rows(spark, data_dir))
@@ -42,8 +31,9 @@ def train_valid_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_accuracy_by_fsa(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per postal area, the errors of last year's price plus inflation."""
-    rows = features.model_rows(load_panel(spark, data_dir))
-    return evaluation.baseline_scores(rows, load_rates(spark, data_dir))
+    rates = load_rates(spark, data_dir)
+    rows = features.model_rows(build_panel(read_roll(spark, data_dir), rates))
+    return evaluation.baseline_scores(rows, rates)
 
 
 def forest_validation_score(

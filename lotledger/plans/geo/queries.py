@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotledger.plans.data_folder import load_gazetteer, load_panel
 from lotledger.plans.geo import (
     free_text,
     geocoding,
@@ -11,17 +12,11 @@ from lotledger.plans.geo import (
     transit,
 )
 from lotledger.plans.prices.panel import adjusted_column, property_addresses
-from lotledger.plans.prices.queries import load_panel
 from lotledger.settings import DEFAULTS
 from lotledger.sources.scratch import materialise
 from lotledger.sources.tables import read_roll, read_table
 
 
-def load_gazetteer(spark: SparkSession, data_dir: str) -> geocoding.Gazetteer:
-    """The gazetteer of a data folder."""
-    return geocoding.Gazetteer(read_table(spark, data_dir, "gazetteer"))
-
-
 def registry_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry entries with streets in the roll's spelling and parsed coordinates."""
     return registry.normalise_registry(read_table(spark, data_dir, "address_registry"))

@@ -6,60 +6,54 @@ text. Unless another is named, the first series is the one that adjusts prices.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.errors import InputError
-from lotledger.functions.prices import percent_change
 from lotledger.functions.text import parse_date, parse_number
 from lotledger.settings import DEFAULTS, StudySettings
 from lotledger.sources.results import result_table
 from lotledger.sources.tables import require_columns
 
-# Percent of inflation since the base year, for each later year that has a figure.
+# Percent of inflation since the base year, for each later year of the study that has a figure.
+# There are only a handful, so they enter the plans as constants and need no join.
 Rates = Mapping[int, float]
 
 
-def cumulative_inflation(
+def rates_by_series(
     cpi: DataFrame, series: Sequence[str], settings: StudySettings = DEFAULTS
-) -> DataFrame:
-    """``(series, year, inflation_rate)``: each year's level against the base year's, in percent.
+) -> dict[str, Rates]:
+    """Each year's level against the base year's, for the series whose base level is usable.
 
     A level is the mean of the year's rows whose date and value parse, so notes and gaps drop out
-    and a partial year uses the months it has. The base year has rate 0. A series whose base level
-    is missing or zero has no rows.
+    and a partial year uses the months it has. A base level that is missing or zero is not usable.
     """
-    readings = cpi.select(
-        F.year(parse_date(F.col(cpi.columns[0]).cast("string"))).alias("year"),
-        *(parse_number(F.col(name).cast("string")).alias(name) for name in series),
-    ).unpivot("year", list(series), "series", "value")
-
-    def level(year: int) -> Column:
-        return F.avg(F.when(F.col("year") == year, F.col("value")))
-
-    rates = (
-        F.struct(
-            F.lit(year).alias("year"),
-            percent_change(level(year), level(settings.base_year)).alias("inflation_rate"),
-        )
-        for year in settings.years
-    )
-    by_series = readings.groupBy("series").agg(F.array(*rates).alias("rates"))
-    return by_series.select("series", F.inline("rates")).dropna()
+    year = F.year(parse_date(F.col(cpi.columns[0]).cast("string"))).alias("year")
+    means = (F.avg(parse_number(F.col(name).cast("string"))).alias(name) for name in series)
+    yearly = cpi.groupBy(year).agg(*means)
+    rows = yearly.where(F.col("year").between(settings.base_year, settings.anchor_year)).collect()
+
+    rates = {}
+    for name in series:
+        levels = {row.year: row[name] for row in rows if row[name] is not None}
+        base = levels.pop(settings.base_year, None)
+        if base:
+            rates[name] = {later: (level - base) / base * 100 for later, level in levels.items()}
+    return rates
 
 
 def inflation_rates(cpi: DataFrame, settings: StudySettings = DEFAULTS) -> Rates:
-    """The rates of the study's report years. Fails if the base year has no usable level."""
+    """The rates of the study's own series. Fails if the base year has no usable level."""
     if len(cpi.columns) < 2:
         raise InputError("the price index needs a column of dates and a column of values")
     series = settings.cpi_series or cpi.columns[1]
     require_columns(cpi, [series], "the price index")
-    rates = dict(cumulative_inflation(cpi, [series], settings).drop("series").collect())
-    if rates.pop(settings.base_year, None) is None:
+    usable = rates_by_series(cpi, [series], settings)
+    if series not in usable:
         raise InputError(
             f"the level of {series} in the base year {settings.base_year} is missing or zero"
         )
-    return rates
+    return usable[series]
 
 
 def rates_table(spark: SparkSession, rates: Rates) -> DataFrame:

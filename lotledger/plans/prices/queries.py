@@ -2,23 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotledger.plans.data_folder import load_panel
 from lotledger.plans.prices import distribution, history, indices, panel, reports, segments, trends
-from lotledger.plans.prices.inflation import Rates, inflation_rates
+from lotledger.plans.prices.inflation import rates_by_series
 from lotledger.settings import DEFAULTS
 from lotledger.sources.scratch import materialise, scratch_path
 from lotledger.sources.tables import read_roll, read_table, store
 
 
-def load_rates(spark: SparkSession, data_dir: str) -> Rates:
-    """The inflation rates of a data folder."""
-    return inflation_rates(read_table(spark, data_dir, "cpi_monthly"))
-
-
-def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price panel of a data folder."""
-    return panel.build_panel(read_roll(spark, data_dir), load_rates(spark, data_dir))
-
-
 def adjusted_prices_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base-year price grown by inflation, one row per property and year."""
     return panel.stack_adjusted_prices(load_panel(spark, data_dir))
@@ -58,7 +49,8 @@ def real_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_growth_vs_cpi_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of properties whose price outran each series of the price index."""
     cpi = read_table(spark, data_dir, "cpi_monthly")
-    return trends.growth_against_series(load_panel(spark, data_dir), cpi, cpi.columns[1:])
+    rates = rates_by_series(cpi, cpi.columns[1:])
+    return trends.growth_against_series(load_panel(spark, data_dir), rates)
 
 
 def price_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Figures for the whole city and for each postal area, from one aggregation."""
+"""Figures for the whole city and for each postal area, in one table."""
 
 from collections.abc import Sequence
 

@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from typing import Literal
 
+from lotledger.errors import InputError
+
 # Zoning classes left out of the study. "Historial Area" is spelled as the roll spells it.
 EXCLUDED_ZONING = ("Industrial", "Historial Area", "Other", "Limited Agriculture")
 # Earlier construction years are placeholders, such as 0.
@@ -53,11 +55,11 @@ class StudySettings:
 
     def __post_init__(self) -> None:
         if self.anchor_year <= self.base_year:
-            raise ValueError("anchor_year must come after base_year")
+            raise InputError("anchor_year must come after base_year")
         if self.adjustment not in ("index", "deflate"):
-            raise ValueError(f"adjustment must be 'index' or 'deflate', not {self.adjustment!r}")
+            raise InputError(f"adjustment must be 'index' or 'deflate', not {self.adjustment!r}")
         if self.distance_unit not in ("degrees", "km"):
-            raise ValueError(f"distance_unit must be 'degrees' or 'km', not {self.distance_unit!r}")
+            raise InputError(f"distance_unit must be 'degrees' or 'km', not {self.distance_unit!r}")
 
     @property
     def years(self) -> range:

@@ -8,7 +8,14 @@ from pyspark.sql.types import StructType
 # A file whose values may hold line breaks is read by one task, so files are kept to this size.
 ROWS_PER_FILE = 1_000_000
 
-_QUOTING = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
+_QUOTING = {
+    "header": True,
+    "encoding": "UTF-8",
+    "quote": '"',
+    "escape": '"',
+    # By default this is the NUL character, which would then vanish from values that hold a quote.
+    "charToEscapeQuoteEscaping": '"',
+}
 # Spark reads both a bare and a quoted empty field as null unless null is given another spelling.
 # This one is a Unicode noncharacter, which text does not contain.
 _KEEP_EMPTY_TEXT = {"nullValue": chr(0xFDD0)}

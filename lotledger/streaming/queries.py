@@ -6,9 +6,9 @@ Each keeps its checkpoint and tables at ``output``, or else in scratch space. Gi
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotledger.plans.data_folder import load_gazetteer, save_forest
 from lotledger.plans.forecast.models import PriceForest
-from lotledger.plans.forecast.queries import save_forest
-from lotledger.plans.geo.queries import load_gazetteer, registry_normalised
+from lotledger.plans.geo.queries import registry_normalised
 from lotledger.sources.files import Location
 from lotledger.sources.scratch import scratch_path
 from lotledger.sources.tables import read_roll, table_path
