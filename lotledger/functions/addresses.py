@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotledger.functions.text import matches_whole, upper_ascii
+from lotledger.functions.text import matches_whole
 
 # Street suffixes as the registry writes them, and as the roll does.
 ROLL_SUFFIXES = {"PLACE": "PL", "SQUARE": "SQ", "AV": "AVE"}
@@ -18,11 +18,15 @@ def postal_area(postal_code: Column | str = "property_postal_code") -> Column:
     return F.substring(postal_code, 1, POSTAL_AREA_LENGTH)
 
 
-def standard_postal_code(postal_code: Column) -> Column:
+def is_postal_code(text: Column) -> Column:
+    """Whether the text is a postal code, whatever its case and spacing. Never null."""
+    return text.isNotNull() & matches_whole(text, " *[A-Za-z] *[0-9]" * 3 + " *")
+
+
+def standard_postal_code(text: Column) -> Column:
     """The code in the form ``A1B 2C3``; null if more than its case and spacing is wrong."""
-    compact = upper_ascii(F.replace(postal_code, F.lit(" ")))
-    spaced = F.overlay(compact, F.lit(" "), POSTAL_AREA_LENGTH + 1, 0)
-    return F.when(matches_whole(postal_code, "( *[A-Za-z] *[0-9]){3} *"), spaced)
+    compact = F.upper(F.replace(text, F.lit(" ")))
+    return F.when(is_postal_code(text), F.overlay(compact, F.lit(" "), POSTAL_AREA_LENGTH + 1, 0))
 
 
 def roll_spelling(registry_street: Column) -> Column:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotledger.functions.text import parse_number
+from lotledger.functions.text import PLAIN_NUMBER
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -19,9 +19,13 @@ def point(lat: str = "lat", lon: str = "lon") -> Column:
 
 def parse_point(text: Column) -> Column:
     """Read ``"<lat>, <lon>"``. A coordinate that is absent or not a plain number is null."""
-    pieces = F.split(text, ", ")
+    piece = rf" *({PLAIN_NUMBER}) *(?:, |\z)"
+    patterns = {"lat": rf"\A{piece}", "lon": rf"(?s)\A(?>.*?, ){piece}"}
     return F.struct(
-        parse_number(F.get(pieces, 0)).alias("lat"), parse_number(F.get(pieces, 1)).alias("lon")
+        *(
+            F.regexp_extract(text, pattern, 1).try_cast("double").alias(name)
+            for name, pattern in patterns.items()
+        )
     )
 
 

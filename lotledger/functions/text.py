@@ -6,6 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, DoubleType, IntegralType
 
+# An optional sign and ASCII digits, with or without a decimal point.
+PLAIN_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+
 
 def upper_ascii(text: Column) -> Column:
     """Upper-case the letters a to z and leave every other character alone."""
@@ -32,20 +35,16 @@ def parse_number(text: Column, data_type: DataType = DoubleType()) -> Column:
 
     A bare cast is more lenient: it takes ``1e3`` and ``NaN``, and rounds surplus decimals away.
     """
-    if isinstance(data_type, IntegralType):
-        digits = "[0-9]+"
-    elif isinstance(data_type, DecimalType):
-        digits = rf"[0-9]+(\.[0-9]{{1,{data_type.scale}}})?" if data_type.scale else "[0-9]+"
-    else:
-        digits = r"[0-9]+(\.[0-9]*)?|\.[0-9]+"
-    trimmed = F.trim(text)
-    return F.when(matches_whole(trimmed, f"[+-]?(?:{digits})"), trimmed.try_cast(data_type))
+    pattern = PLAIN_NUMBER
+    if isinstance(data_type, IntegralType | DecimalType):
+        scale = getattr(data_type, "scale", 0)
+        pattern = "[+-]?[0-9]+" + (rf"(\.[0-9]{{1,{scale}}})?" if scale else "")
+    return F.when(matches_whole(text, f" *{pattern} *"), text.try_cast(data_type.simpleString()))
 
 
 def parse_date(text: Column) -> Column:
     """Read a real date written ``yyyy-MM-dd``, padded with spaces or not."""
-    trimmed = F.trim(text)
-    return F.when(matches_whole(trimmed, "[0-9]{4}-[0-9]{2}-[0-9]{2}"), trimmed.try_cast("date"))
+    return F.when(matches_whole(text, " *[0-9]{4}-[0-9]{2}-[0-9]{2} *"), text.try_cast("date"))
 
 
 def millions_label(amount: Column) -> Column:

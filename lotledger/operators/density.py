@@ -43,7 +43,7 @@ def kernel_densities(
     position = grid.start + F.col("id") * grid.step
     kernel = F.col("count") * F.exp(-0.5 * ((position - value) / F.col("h")) ** 2)
     sums = (
-        use_all_cores(counted.withColumn("h", bandwidth).dropna())
+        use_all_cores(counted.withColumn("h", bandwidth).dropna(), fan_out=len(grid))
         .where(first <= last)
         .withColumn("id", F.explode(F.sequence(first, last)))
         .groupBy("id")

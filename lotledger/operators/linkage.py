@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.geometry import Metric
 from lotledger.operators.components import connected_components
+from lotledger.operators.patches import CELL_DIAGONAL, patches_of, split_crowds
 from lotledger.operators.skew import join_lookup
 from lotledger.operators.spatial import grid_cell, pairs_within
 from lotledger.sources.scratch import materialise
 
 # A cell with more distinct positions than this is not compared point by point with its like.
 CROWDED_CELL = 32
-# Above the square root of three, so that it bounds distances along a curved surface as well.
-_DIAGONAL = 1.75
 
 
 def single_linkage(points: DataFrame, radius: float, metric: Metric) -> DataFrame:
@@ -29,14 +28,11 @@ def single_linkage(points: DataFrame, radius: float, metric: Metric) -> DataFram
     side = radius / 2
     placed = materialise(points.withColumn("cell", grid_cell(F.col("place"), side, metric)))
     spots = placed.select("cell", "place").distinct()
-    crowded = materialise(
-        spots.groupBy("cell").count().where(F.col("count") > CROWDED_CELL).select("cell")
-    )
-    # Any point has a bounded number of uncrowded neighbours, so these pairs grow linearly.
-    uncrowded = join_lookup(spots, crowded, ["cell"], "left_anti").toDF("other_cell", "target")
-    links = [pairs_within(spots, uncrowded, radius, metric).select("cell", "other_cell")]
-    if not crowded.isEmpty():
-        crowds = materialise(join_lookup(spots, crowded, ["cell"], "left_semi"))
+    scattered, crowds = split_crowds(spots, "place", side, CROWDED_CELL, metric)
+    # Any point has a bounded number of scattered neighbours, so these pairs grow linearly.
+    pairs = pairs_within(spots, scattered.toDF("other_cell", "target"), radius, metric)
+    links = [pairs.select("cell", "other_cell")]
+    if crowds is not None:
         links += _links_between_crowds(crowds, side, radius, metric)
     roots = connected_components(reduce(DataFrame.union, links), "cell", "other_cell")
     labelled = join_lookup(placed, roots.withColumnRenamed("node", "cell"), ["cell"], "left")
@@ -52,12 +48,13 @@ def _links_between_crowds(
     can make up for rule one out. Only the pairs of patches left in doubt are halved and tried
     again. A patch with a single position leaves no doubt, so this ends.
     """
+    of_cell = [F.min("cell").alias("cell")]
     gap = metric.distance(F.col("sample"), F.col("other_sample"))
-    patches = _patches(spots, side, metric)
+    patches = patches_of(spots, "place", side, metric, of_cell)
     candidates = pairs_within(
         patches.withColumn("place", F.col("sample")),
         _as_other(patches).withColumn("target", F.col("other_sample")),
-        radius + 2 * _DIAGONAL * side,
+        radius + 2 * CELL_DIAGONAL * side,
         metric,
     ).where(F.col("cell") < F.col("other_cell"))
     links = []
@@ -73,27 +70,9 @@ def _links_between_crowds(
         if in_doubt.isEmpty():
             return links
         side /= 2
-        patches = _patches(spots, side, metric)
-        candidates = (
-            in_doubt.select(F.col("patch").alias("parent"), F.col("other_patch").alias("other_parent"))
-            .join(patches, "parent")
-            .join(_as_other(patches), "other_parent")
-        )
-
-
-def _patches(spots: DataFrame, side: float, metric: Metric) -> DataFrame:
-    """The occupied cells of a finer grid, each with a sample and how far others may lie from it."""
-    place = F.col("place")
-    return materialise(
-        spots.groupBy(
-            "cell",
-            grid_cell(place, 2 * side, metric).alias("parent"),
-            grid_cell(place, side, metric).alias("patch"),
-        ).agg(
-            F.min(place).alias("sample"),
-            F.when(F.count("*") > 1, _DIAGONAL * side).otherwise(0.0).alias("slack"),
-        )
-    )
+        patches = patches_of(spots, "place", side, metric, of_cell)
+        parents = in_doubt.select("patch", "other_patch").toDF("parent", "other_parent")
+        candidates = parents.join(patches, "parent").join(_as_other(patches), "other_parent")
 
 
 def _as_other(patches: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.operators.skew import use_all_cores
+from lotledger.sources.scratch import materialise
 
 # Deletions give the sharper keys, but their number grows with a power of the length.
 _LONGEST_FOR_DELETIONS = 48
@@ -19,7 +20,7 @@ def similar_texts(left: DataFrame, right: DataFrame, max_edits: int) -> DataFram
     to share one, so only texts that are alike already meet.
     """
     (a,), (b,) = left.columns, right.columns
-    left, right = (use_all_cores(side.dropna().distinct()) for side in (left, right))
+    left, right = (use_all_cores(t.dropna().distinct(), 10**max_edits) for t in (left, right))
     short_left = left.where(F.length(a) <= _LONGEST_FOR_DELETIONS + max_edits)
     long_left = left.where(F.length(a) > _LONGEST_FOR_DELETIONS - max_edits)
     is_short = F.length(b) <= _LONGEST_FOR_DELETIONS
@@ -30,12 +31,11 @@ def similar_texts(left: DataFrame, right: DataFrame, max_edits: int) -> DataFram
         _piece_keys(right.where(~is_short), max_edits, [0])
     )
     # The planner's size estimate ignores the many keys per text, so it must not broadcast them.
-    return (
-        probes.join(filed.hint("merge"), "_key")
-        .select(a, b, F.levenshtein(a, b, max_edits).alias("edit_distance"))
-        .where(F.col("edit_distance") >= 0)
-        .distinct()
-    )
+    meetings = probes.join(filed.hint("merge"), "_key")
+    # Close texts share many keys. Storing their pairs first has each distance computed only once.
+    pairs = use_all_cores(materialise(meetings.select(a, b).distinct()))
+    measured_pairs = pairs.withColumn("edit_distance", F.levenshtein(a, b, max_edits))
+    return measured_pairs.where(F.col("edit_distance") >= 0)
 
 
 def _deletion_keys(texts: DataFrame, max_edits: int) -> DataFrame:
@@ -63,7 +63,7 @@ def _piece_keys(texts: DataFrame, max_edits: int, leeway: Iterable[int]) -> Data
         .withColumn("_shift", F.explode(offsets))
         .withColumn("_piece", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
     )
-    length: Column = F.length(name) + F.col("_longer")
+    length = F.length(name) + F.col("_longer")
     width = F.floor(length / (max_edits + 1)).cast("int")
     start = F.greatest(F.col("_piece") * width + F.col("_shift") + 1, F.lit(1))
     key = F.xxhash64(length, "_piece", F.col(name).substr(start, width))

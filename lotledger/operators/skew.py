@@ -17,7 +17,10 @@ DEFAULT_ROWS_PER_TASK = 50_000
 # A key outside the largest 10,000 holds under a ten-thousandth of the rows and needs no salt.
 MAX_HOT_KEYS = 10_000
 
+_BYTES_WORTH_A_TASK = 128 * 1024
 _SAMPLED_PER_TASK = 200
+# Keys that would fit this many times into a broadcast are too few to overload any task.
+_TOO_SMALL_TO_PROBE = 16
 _PIECES = "_pieces"
 
 
@@ -31,9 +34,8 @@ def is_small(table: DataFrame, copies: int = 1) -> bool:
 
     This is the planner's own test, based on file sizes, so it runs no job.
     """
-    session = table.sparkSession._jsparkSession
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) * copies <= session.sessionState().conf().autoBroadcastJoinThreshold()
+    options = table.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_bytes(table) * copies <= options.autoBroadcastJoinThreshold()
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -45,11 +47,14 @@ def measured(summary: DataFrame) -> DataFrame:
     return summary if is_small(summary) else materialise(summary)
 
 
-def use_all_cores(table: DataFrame) -> DataFrame:
-    """Deal a small table out to every core before heavy work. A large one is spread already."""
-    if not is_small(table):
-        return table
-    return table.repartition(table.sparkSession.sparkContext.defaultParallelism)
+def use_all_cores(table: DataFrame, fan_out: int = 1) -> DataFrame:
+    """Deal a table out to the cores before heavy work, if it is too small to be read by many.
+
+    ``fan_out`` says about how many rows that work makes of each one.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, _estimated_bytes(table) * fan_out // _BYTES_WORTH_A_TASK)
+    return table.repartition(tasks) if tasks > 1 and is_small(table) else table
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -57,15 +62,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
     The result has at most ``MAX_HOT_KEYS`` rows and is marked for broadcast.
     """
-    if is_small(rows):
+    rows = rows.select(*keys)
+    if is_small(rows, copies=_TOO_SMALL_TO_PROBE):
         return None
     spark = rows.sparkSession
     limit = rows_per_task(spark)
     fraction = min(1.0, _SAMPLED_PER_TASK / limit)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
+        rows.sample(fraction, seed=0)
         .groupBy(*keys)
         .agg(F.ceil(F.count("*") / (fraction * limit)).alias(_PIECES))
         .where(F.col(_PIECES) > 1)
@@ -158,6 +163,10 @@ def left_join_repeats(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
     return kept.drop("_share", "_shares", "_matched")
 
 
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _scatter(rows: DataFrame, hot: DataFrame, on: Sequence[str], salt: str) -> DataFrame:
     """Deal the rows of each hot key into its pieces.
 

@@ -40,8 +40,7 @@ def prediction_pairs(predictions: DataFrame, settings: StudySettings = DEFAULTS)
 def held_out_scores(pairs: DataFrame) -> DataFrame:
     """The errors on the held-out rows, for the city and for each area."""
     errors = ForecastErrors(F.when(~is_training(), F.col("actual")), F.col("predicted"))
-    counts = F.count("*").alias("n_rows"), F.count_if(~is_training()).alias("n_valid")
-    return city_and_areas(pairs, *counts, *_scores(errors))
+    return city_and_areas(pairs, F.count_if(~is_training()).alias("n_valid"), *_scores(errors))
 
 
 def compare_distributions(pairs: DataFrame) -> DataFrame:

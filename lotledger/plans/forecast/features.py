@@ -33,10 +33,7 @@ def model_rows(panel: DataFrame, settings: StudySettings = DEFAULTS) -> DataFram
     The split follows pid and folio, so the copies of a row cannot leak from one side to the other.
     """
     required = [*map(price_column, settings.years), "year_built", "fsa"]
-    complete = panel.select("pid", "folio", *required)
-    # One plain filter per column lets the planner turn the panel's outer joins into inner ones.
-    for name in required:
-        complete = complete.where(F.col(name).isNotNull())
+    complete = panel.select("pid", "folio", *required).dropna(subset=required)
     held_out = uniform_draw(settings.seed, "pid", "folio") < HELD_OUT_SHARE
     return complete.withColumn("split_name", F.when(held_out, "valid").otherwise("train"))
 

@@ -5,7 +5,7 @@ whatever its case, accents, abbreviations and word order. The street is matched
 and a house number that nobody has recorded is placed between its known neighbours.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.address_text import parse_address, postal_code_in
@@ -45,7 +45,7 @@ def search_addresses(searches: DataFrame, entries: DataFrame, gazetteer: Gazette
     """
     text = F.col("search_text")
     houses = materialise(_known_houses(entries, gazetteer))
-    wanted = materialise(_parsed(searches.select(text).distinct(), text, gazetteer.city))
+    wanted = _parsed(searches, "search_text", gazetteer.city)
     on_streets = _place_on_streets(_candidate_streets(wanted, houses), houses)
     street = F.trim(F.concat_ws(" ", *_STREET)).alias("street")
     best = on_streets.groupBy(text).agg(
@@ -66,21 +66,27 @@ def search_addresses(searches: DataFrame, entries: DataFrame, gazetteer: Gazette
     return join_lookup(searches, answers, ["search_text"], null_safe=True)
 
 
-def _parsed(rows: DataFrame, text: Column, city: str) -> DataFrame:
-    parsed = use_all_cores(rows).withColumn("address", parse_address(text, city))
-    return parsed.select(*rows.columns, "address.*")
+def _parsed(rows: DataFrame, column: str, city: str) -> DataFrame:
+    """The distinct texts of a column with their parts. Parsing is slow, so this is stored."""
+    texts = use_all_cores(materialise(rows.select(column).distinct()), fan_out=10)
+    return materialise(texts.select(column, F.inline(F.array(parse_address(F.col(column), city)))))
 
 
 def _known_houses(entries: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """One point per street and house number, the registry's being preferred."""
-    registered = entries.where(F.col("civic_number") > 0).select(
-        F.concat_ws(" ", "civic_number", "std_street"), point(), F.lit(0)
+    registered = entries.select("civic_number", "street_name", point(), F.lit(0))
+    number_and_street = F.split("lookup_key", " ", 2)
+    answered = gazetteer.tiers["address"].select(
+        F.get(number_and_street, 0).try_cast("int"), F.get(number_and_street, 1), "point", F.lit(1)
     )
-    answered = gazetteer.tiers["address"].select("lookup_key", "point", F.lit(1))
-    sources = registered.union(answered).toDF("text", "point", "preference")
+    sources = registered.union(answered).toDF("house", "street", "point", "preference")
+    # With a stand-in for the house number, each street is parsed only once.
+    sources = materialise(sources.withColumn("street", F.concat(F.lit("0 "), "street")))
+    streets = _parsed(sources, "street", gazetteer.city)
+    house = F.col("house")
     return (
-        _parsed(sources.where(is_on_globe(F.col("point"))), F.col("text"), gazetteer.city)
-        .groupBy(*_STREET, "number")
+        join_lookup(sources.where(is_on_globe(F.col("point"))), streets, ["street"])
+        .groupBy(*_STREET, F.when(house > 0, house).alias("number"))
         .agg(F.min(F.struct("preference", "point"))["point"].alias("point"))
     )
 

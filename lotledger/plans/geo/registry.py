@@ -10,7 +10,7 @@ from lotledger.functions.geometry import parse_point, point
 from lotledger.functions.text import upper_ascii
 from lotledger.operators.diameter import diameters
 from lotledger.operators.similarity import similar_texts
-from lotledger.operators.skew import join_lookup, measured
+from lotledger.operators.skew import join_lookup, measured, use_all_cores
 from lotledger.sources.scratch import materialise
 
 ADDRESS = ["civic_number", "street_name"]
@@ -18,7 +18,7 @@ ADDRESS = ["civic_number", "street_name"]
 
 def normalise_registry(registry: DataFrame) -> DataFrame:
     """The entries that have a street, with that street as the roll spells it and a parsed point."""
-    entries = registry.where(F.col("std_street").isNotNull())
+    entries = use_all_cores(registry.where(F.col("std_street").isNotNull()))
     return entries.withColumn("point", parse_point(F.col("geo_point_2d"))).select(
         "civic_number",
         "std_street",
@@ -29,10 +29,13 @@ def normalise_registry(registry: DataFrame) -> DataFrame:
 
 def address_points(entries: DataFrame, usable: Callable[[Column], Column]) -> DataFrame:
     """One point per address: of its ``usable`` ones, the southernmost, then the westernmost."""
+    place = point()
+    # As a filter, the test would be pushed below the parsing and repeat it for each comparison.
     return (
-        entries.where(F.col("civic_number").isNotNull() & usable(point()))
+        entries.where(F.col("civic_number").isNotNull())
         .groupBy(*ADDRESS)
-        .agg(F.min(point()).alias("point"))
+        .agg(F.min(F.when(usable(place), place)).alias("point"))
+        .where(F.col("point").isNotNull())
         .select(*ADDRESS, "point.*")
     )
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.geometry import KILOMETRES, METRICS, is_on_globe, point
-from lotledger.operators.spatial import nearest_target, nearest_within, pairs_within
+from lotledger.operators.spatial import nearest_target, pairs_within
+from lotledger.operators.tally import tally_within
 from lotledger.plans.geo.neighbourhoods import address_totals
 from lotledger.plans.geo.registry import ADDRESS
 from lotledger.settings import DEFAULTS, StudySettings
@@ -61,30 +62,13 @@ def bus_access(
     """
     if furthest_km < nearby_km:
         raise ValueError("furthest_km must be at least nearby_km")
-    sites = (
-        stops.where(is_on_globe(point()))
-        .groupBy(point().alias("target"))
-        .agg(F.min("stop_id").alias("stop_id"), F.count("*").alias("n_stops"))
-    )
+    sited = stops.where(is_on_globe(point())).select(point().alias("target"), "stop_id")
     homes = addresses.select(point().alias("place"), *ADDRESS)
-    counted = materialise(
-        pairs_within(homes, sites, nearby_km, KILOMETRES, "left")
-        .groupBy(*homes.columns)
-        .agg(
-            F.coalesce(F.sum("n_stops"), F.lit(0)).alias("stops_nearby"),
-            F.min(F.struct("distance", "stop_id")).alias("nearest"),
-        )
-    )
+    counted = materialise(tally_within(homes, sited, "stop_id", nearby_km, KILOMETRES))
+    counted = counted.withColumnRenamed("in_reach", "stops_nearby")
     is_served = F.col("stops_nearby") > 0
     remote = counted.where(~is_served).drop("nearest")
-    further = nearest_within(remote, sites.drop("n_stops"), 1, furthest_km, KILOMETRES)
-    return (
-        counted.where(is_served)
-        .unionByName(further.withColumn("nearest", F.get("nearest", 0)))
-        .select(
-            *ADDRESS,
-            "nearest.stop_id",
-            F.col("nearest.distance").alias("distance_km"),
-            "stops_nearby",
-        )
-    )
+    further = tally_within(remote, sited, "stop_id", furthest_km, KILOMETRES).drop("in_reach")
+    distance = F.col("nearest.distance").alias("distance_km")
+    everyone = counted.where(is_served).unionByName(further)
+    return everyone.select(*ADDRESS, "nearest.stop_id", distance, "stops_nearby")

@@ -3,7 +3,7 @@
 These read the roll row by row: every zoning class counts, and repeated rows count each time.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.addresses import postal_area
@@ -65,7 +65,6 @@ def price_percentiles(roll: DataFrame) -> DataFrame:
     estimates = F.percentile_approx("price", shares, _PERCENTILE_ACCURACY)
     return city_and_areas(
         priced_rows(roll),
-        F.count("*").alias("n_rows"),
         *(estimates[i].alias(f"p{percentile}") for i, percentile in enumerate(PERCENTILES)),
         per=["report_year"],
     )
@@ -84,7 +83,7 @@ def outlying_prices(
 
     counts = materialise(rows.groupBy(*peers, "price").count())
     centres = materialise(medians(counts, peers, "price", "median_price", weight="count"))
-    deviations = materialise(join_lookup(counts, centres, peers).withColumn("gap", F.abs(deviation)))
+    deviations = join_lookup(counts, centres, peers).withColumn("gap", F.abs(deviation))
     spreads = medians(deviations, [*peers, "median_price"], "gap", "mad", weight="count")
     sizes = counts.groupBy(*peers).agg(F.sum("count").alias("n_rows"))
     large = sizes.where(F.col("n_rows") >= settings.min_group_rows)
@@ -112,7 +111,7 @@ def strata_unit_ranks(roll: DataFrame) -> DataFrame:
 
 def land_shares(roll: DataFrame) -> DataFrame:
     """Land against buildings per year, legal type and decade of construction."""
-    built: Column = F.col("year_built")
+    built = F.col("year_built")
     return (
         priced_rows(roll, "legal_type")
         .where(built.between(EARLIEST_YEAR_BUILT, F.col("report_year")))

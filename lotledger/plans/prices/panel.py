@@ -15,7 +15,7 @@ from lotledger.functions.prices import (
     percent_change,
     previous_price,
 )
-from lotledger.operators.skew import equi_join, hot_keys, left_join_repeats
+from lotledger.operators.skew import hot_keys, left_join_repeats
 from lotledger.plans.prices.inflation import Rates
 from lotledger.settings import DEFAULTS, StudySettings
 from lotledger.sources.scratch import materialise
@@ -23,6 +23,8 @@ from lotledger.sources.scratch import materialise
 # Legal text and the unit number, which no stage reads.
 UNUSED_COLUMNS = (*(f"narrative_legal_line{n}" for n in range(1, 6)), "from_civic_number")
 
+_PRICES = "struct(price, previous_price)"
+
 
 def price_column(year: int) -> str:
     """Name of the panel's column with a year's assessed price."""
@@ -40,7 +42,7 @@ def rate_column(year: int) -> str:
 
 
 def build_panel(roll: DataFrame, rates: Rates, settings: StudySettings = DEFAULTS) -> DataFrame:
-    """Join each anchor-year assessment to the same pid's assessments of the earlier years.
+    """Pair each anchor-year assessment with the same pid's assessments of the earlier years.
 
     Only rows of a studied zoning class and a year with a rate take part, so a rezoned property has
     gaps. Rows that repeat a pid within a year multiply; ``repeated_key_audit`` lists them. Rows
@@ -50,16 +52,37 @@ def build_panel(roll: DataFrame, rates: Rates, settings: StudySettings = DEFAULT
     kept = roll.drop(*UNUSED_COLUMNS).where(
         is_studied_zoning(settings.excluded_zoning) & F.col("report_year").isin(rated)
     )
-    keyed = _with_history(kept.where(F.col("pid").isNotNull()), rates, settings)
-    # Rows without a pid match nothing, and in the joins they would all go to one task.
-    unkeyed = _assessments(kept.where(F.col("pid").isNull()), settings.anchor_year, rates, settings)
-    return keyed.unionByName(unkeyed, allowMissingColumns=True).select(
-        *kept.columns,
-        postal_area().alias("fsa"),
-        *map(price_column, settings.years),
-        *map(rate_column, settings.report_years),
-        *(_adjusted(year, settings).alias(adjusted_column(year)) for year in settings.report_years),
+    # Earlier years contribute only prices, so their other values are blanked before the shuffle.
+    attributes = [name for name in kept.columns if name not in ("pid", "report_year")]
+    priced = kept.withColumns({"price": current_price(), "previous_price": previous_price()})
+    assessments = priced.selectExpr(
+        "pid",
+        "report_year",
+        "price",
+        "previous_price",
+        *(f"if(report_year = {settings.anchor_year}, `{c}`, NULL) AS `{c}`" for c in attributes),
+    )
+
+    hot = hot_keys(kept.where(F.col("pid").isNotNull()), ["pid"])
+    if hot is None:
+        wide = _gather_history(assessments, settings)
+    else:
+        ordinary = _gather_history(assessments.join(hot, "pid", "left_anti"), settings)
+        wide = ordinary.union(_join_history(assessments.join(hot, "pid", "left_semi"), settings))
+
+    # A year's rate is null without that year's row, which is what nulls its adjusted price.
+    first = settings.report_years[0]
+    flat = wide.selectExpr(
+        *(f"`{name}`" for name in kept.columns),
+        f"in_{first}.previous_price AS {price_column(settings.base_year)}",
+        *(f"in_{y}.price AS {price_column(y)}" for y in settings.report_years),
+        *(
+            f"if(in_{y} IS NULL, NULL, double({rates.get(y, 'NULL')})) AS {rate_column(y)}"
+            for y in settings.report_years
+        ),
     )
+    adjusted = {adjusted_column(y): _adjusted(y, settings) for y in settings.report_years}
+    return flat.withColumns({"fsa": postal_area(), **adjusted})
 
 
 def with_postal_area(panel: DataFrame) -> DataFrame:
@@ -132,38 +155,42 @@ def one_row_per_year(years: Sequence[int], values: Callable[[int], list[Column]]
     return F.inline(F.array(*(F.struct(F.lit(year).alias("year"), *values(year)) for year in years)))
 
 
-def _with_history(keyed: DataFrame, rates: Rates, settings: StudySettings) -> DataFrame:
-    """Chain the yearly joins. They share one partitioning, so each row is shuffled once."""
+def _gather_history(assessments: DataFrame, settings: StudySettings) -> DataFrame:
+    """The anchor rows with ``in_<year>`` for each report year, from one scan and one shuffle.
 
-    def chain(rows: DataFrame, join: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        attributes = [name for name in rows.columns if name != "pid"]
-        anchor, *earlier = (
-            _assessments(rows, year, rates, settings) for year in reversed(settings.report_years)
-        )
-        return reduce(join, (year.drop(*attributes) for year in earlier), anchor)
-
-    def plain(panel: DataFrame, year: DataFrame) -> DataFrame:
-        return panel.join(year, "pid", "left")
-
-    def salted(panel: DataFrame, year: DataFrame) -> DataFrame:
-        return materialise(left_join_repeats(panel, year, ["pid"]))
-
-    hot = hot_keys(keyed, ["pid"])
-    if hot is None:
-        return chain(keyed, plain)
-    ordinary = equi_join(keyed, hot, ["pid"], "left_anti")
-    repeated = materialise(equi_join(keyed, hot, ["pid"], "left_semi"))
-    return chain(ordinary, plain).unionByName(chain(repeated, salted))
-
-
-def _assessments(rows: DataFrame, year: int, rates: Rates, settings: StudySettings) -> DataFrame:
-    columns = {
-        price_column(year): current_price(),
-        rate_column(year): F.lit(rates.get(year)).cast("double"),
-    }
-    if year - 1 == settings.base_year:
-        columns[price_column(settings.base_year)] = previous_price()
-    return rows.where(F.col("report_year") == year).withColumns(columns)
+    Each pid's prices are gathered in one task, so hot pids must have been taken out. Rows without
+    a pid gather nothing, and stay as spread out as they came.
+    """
+    keyed = assessments.withColumn("spread", F.expr("if(pid IS NULL, spark_partition_id(), 0)"))
+    earlier = settings.report_years[:-1]
+    gathered = keyed.selectExpr(
+        "*",
+        *(
+            f"collect_list(if(pid IS NOT NULL AND report_year = {year}, {_PRICES}, NULL))"
+            f" OVER (PARTITION BY pid, spread) AS all_{year}"
+            for year in earlier
+        ),
+    )
+    wide = _anchor_rows(gathered, settings)
+    for year in earlier:
+        wide = wide.withColumn(f"in_{year}", F.explode_outer(f"all_{year}"))
+    return wide.drop("spread", *(f"all_{year}" for year in earlier))
+
+
+def _join_history(assessments: DataFrame, settings: StudySettings) -> DataFrame:
+    """The same as ``_gather_history`` for hot pids, by one salted join per year."""
+    stored = materialise(assessments)
+    wide = _anchor_rows(stored, settings)
+    for year in settings.report_years[:-1]:
+        of_year = stored.where(F.col("report_year") == year)
+        prices = of_year.selectExpr("pid", f"{_PRICES} AS in_{year}")
+        wide = materialise(left_join_repeats(wide, prices, ["pid"]))
+    return wide
+
+
+def _anchor_rows(assessments: DataFrame, settings: StudySettings) -> DataFrame:
+    anchors = assessments.where(F.col("report_year") == settings.anchor_year)
+    return anchors.withColumn(f"in_{settings.anchor_year}", F.expr(_PRICES))
 
 
 def _adjusted(year: int, settings: StudySettings) -> Column:

@@ -1,4 +1,4 @@
-"""Figures for the whole city and for each postal area, in one table."""
+"""Figures for the whole city and for each postal area, from one pass over the rows."""
 
 from collections.abc import Sequence
 
@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 
 def city_and_areas(rows: DataFrame, *aggregates: Column, per: Sequence[str] = ()) -> DataFrame:
-    """``aggregates`` for scope ``all``, with a null fsa, and for scope ``fsa`` in each area.
+    """``n_rows`` and ``aggregates`` for scope ``all``, with a null fsa, and for each ``fsa``.
 
-    Rows without an area count for the city only. ``per`` names further grouping columns; without
-    them the city has its row even if there is no input.
+    Rows without an area count for the city only. ``per`` names further grouping columns. Without
+    them the city has its row even if there is no input, for which the aggregates must skip nulls.
     """
-    city = rows.groupBy(*per).agg(F.lit("all").alias("scope"), *aggregates)
-    areas = (
-        rows.where(F.col("fsa").isNotNull())
-        .groupBy(*per, F.lit("fsa").alias("scope"), "fsa")
-        .agg(*aggregates)
+    marked = rows.withColumn("is_row", F.lit(True))
+    if not per:
+        blank_row = rows.sparkSession.range(1, numPartitions=1).drop("id")
+        marked = marked.unionByName(blank_row, allowMissingColumns=True)
+    scope = F.when(F.grouping("fsa") == 1, "all").otherwise("fsa").alias("scope")
+    grouped = marked.groupingSets([[*per], [*per, "fsa"]], *per, "fsa").agg(
+        scope, F.count("is_row").alias("n_rows"), *aggregates
     )
-    return areas.unionByName(city, allowMissingColumns=True)
+    keys = [*per, "scope", "fsa"]
+    named = grouped.where((F.col("scope") == "all") | F.col("fsa").isNotNull())
+    return named.select(*keys, *grouped.columns[len(keys) :])

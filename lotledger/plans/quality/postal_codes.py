@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions.addresses import standard_postal_code
+from lotledger.functions.addresses import is_postal_code, standard_postal_code
 from lotledger.operators.skew import join_lookup, measured
 
 
@@ -16,8 +16,8 @@ def repair_postal_codes(roll: DataFrame) -> DataFrame:
     identity, address = ["pid", "folio", "report_year"], ["to_civic_number", "street_name"]
     written, code = F.col("property_postal_code"), F.col("postal_code")
     rows = roll.withColumn("postal_code", standard_postal_code(written))
-    valid = rows.where(code.isNotNull())
-    invalid = rows.where(code.isNull()).select(*identity, *address)
+    valid = rows.where(is_postal_code(written))
+    invalid = rows.where(~is_postal_code(written)).select(*identity, *address)
 
     commonest = (
         valid.groupBy(*address, "postal_code")

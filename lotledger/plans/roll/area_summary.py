@@ -7,7 +7,7 @@ from lotledger.errors import InputError
 from lotledger.functions.addresses import postal_area
 from lotledger.functions.prices import current_price
 from lotledger.operators.skew import join_lookup, measured
-from lotledger.plans.roll.corrections import KEY, PRECEDENCE, is_upsert, winning_updates
+from lotledger.plans.roll.corrections import KEY, PRECEDENCE, is_upsert, is_valid_update
 from lotledger.sources.batches import BatchTable
 from lotledger.sources.scratch import scratch_scope
 
@@ -60,7 +60,7 @@ class AreaSummary:
 
     def rows(self) -> DataFrame:
         """Rows, priced rows and mean price of each year and area that has any rows."""
-        mean = F.try_divide(F.col("total_price").cast("double"), "n_priced")
+        mean = F.try_divide("total_price", "n_priced")
         return self._summaries.read_latest().withColumn("avg_price", mean).drop("total_price")
 
     def _summarise(self, batch: int) -> None:
@@ -84,28 +84,33 @@ def _contributions(rows: DataFrame, exists: Column, version: Column) -> DataFram
         version.alias("version"),
         exists.cast("bigint").alias("n_rows"),
         price.isNotNull().cast("bigint").alias("n_priced"),
-        F.coalesce(price, F.lit(0)).cast("decimal(38,0)").alias("total_price"),
+        F.coalesce(price, F.lit(0)).alias("total_price"),
     )
 
 
 def _bookings(ledger: DataFrame, updates: DataFrame) -> DataFrame:
     """For each key whose best update beats all booked ones: its balance out, and the update in."""
-    offered = measured(_contributions(winning_updates(updates), is_upsert(), F.struct(*PRECEDENCE)))
-    booked = join_lookup(ledger, offered.select(*KEY), KEY, "left_semi")
-    balances = (
-        booked.withColumn("is_booked", F.lit(True))
-        .unionByName(offered.withColumn("is_booked", F.lit(False)))
+    valid = updates.where(is_valid_update())
+    offers = measured(_contributions(valid, is_upsert(), F.struct(*PRECEDENCE)))
+    is_booked = F.col("is_booked")
+    # Per area, a key is left with its booked balance and its newest offer, however often it occurs.
+    amounts = (
+        F.when(is_booked, -F.sum(name)).otherwise(F.max_by(name, "version")).alias(name)
+        for name in _AMOUNTS
+    )
+    contenders = (
+        join_lookup(ledger, offers.select(*KEY).distinct(), KEY, "left_semi")
+        .withColumn("is_booked", F.lit(True))
+        .unionByName(offers.withColumn("is_booked", F.lit(False)))
         .groupBy(*KEY, "fsa", "is_booked")
-        .agg(F.max("version").alias("version"), *_sums())
+        .agg(F.max("version").alias("version"), *amounts)
     )
     # An update that is booked already ties with itself, and the tie goes to the booked one.
-    winner = F.max(F.struct("version", "is_booked")).over(Window.partitionBy(*KEY))
-    is_booked = F.col("is_booked")
-    sign = F.when(is_booked, -1).otherwise(1)
+    standing, winner = F.struct("version", "is_booked"), F.col("winner")
     return (
-        balances.withColumn("takes_effect", ~winner["is_booked"])
-        .where(F.col("takes_effect") & ~(is_booked & (F.col("n_rows") == 0)))
-        .select(*KEY, "fsa", "version", *((sign * F.col(name)).alias(name) for name in _AMOUNTS))
+        contenders.withColumn("winner", F.max(standing).over(Window.partitionBy(*KEY)))
+        .where(~winner["is_booked"] & (is_booked | (standing == winner)))
+        .select(*ledger.columns)
     )
 
 

@@ -76,7 +76,7 @@ def _panel(work: Workspace) -> None:
     spark, output, settings = work.folder.spark, work.output, work.settings
     rates_file = read_delimited(spark, work.folder.locate("inflation_rate").path)
     rates = inflation.rates_from_table(rates_file, settings)
-    rows = materialise(panel.build_panel(work.inputs["roll"], rates, settings))
+    rows = output.table("price_panel", panel.build_panel(work.inputs["roll"], rates, settings))
     anchor_prices = rows.select("pid", "folio", panel.adjusted_column(settings.anchor_year))
     run_together(
         spark,
@@ -87,7 +87,6 @@ def _panel(work: Workspace) -> None:
             lambda: output.table("adjusted_prices", panel.stack_adjusted_prices(rows, settings)),
             lambda: output.table(anchor_prices_table(settings), anchor_prices),
             lambda: output.table("addresses", panel.property_addresses(rows, settings)),
-            lambda: output.table("price_panel", panel.panel_overview(rows, settings)),
         ],
     )
 

@@ -135,7 +135,7 @@ def test_trend_points_lie_on_the_line_through_all_rows(build):
     assert [p.fitted for p in points] == [trend.slope * p.year + trend.intercept for p in points]
 
 
-def test_the_roll_is_filtered_and_pruned_in_the_scan(spark, small_data):
+def test_the_roll_is_scanned_once_filtered_and_pruned(spark, small_data):
     plan = plan_of(panel.stack_adjusted_prices(load_panel(spark, small_data)))
-    assert "EqualTo(report_year,2021)" in plan
+    assert plan.count("In(report_year, [2020,2021,2022,2023])") == plan.count("ReadSchema") == 1
     assert "narrative" not in plan and "street_name" not in plan

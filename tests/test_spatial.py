@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from lotledger.functions.geometry import DEGREES, KILOMETRES, point
-from lotledger.operators import spatial
+from lotledger.operators import spatial, tally
 from lotledger.operators.components import connected_components
 from lotledger.operators.diameter import diameters, hull, widest_span
 from lotledger.operators.linkage import single_linkage
@@ -83,6 +83,25 @@ def test_nearest_in_reach_with_ties_to_the_first_target(spark):
     assert dict(found.select("home", "nearest.stop").collect()) == dict(enumerate(map(nearest, homes)))
 
 
+def test_tallies_are_exact_in_beside_and_at_the_edge_of_a_crowd(spark, monkeypatch):
+    monkeypatch.setattr(tally, "CROWDED_CELL", 20)
+    homes = [*landscape(3), *scatter(3, 60, (47.0027, -140), 0.0005)]
+    stops = [*scatter(4, 150, (47, -140), 0.001), *landscape(4)[-60:]] * 2
+    found = tally.tally_within(
+        located(spark, homes, "home", "place"),
+        located(spark, stops, "stop", "target"),
+        "stop",
+        0.3,
+        KILOMETRES,
+    )
+    expected = []
+    for i, home in enumerate(homes):
+        ranked = sorted((great_circle_km(home, stop), j) for j, stop in enumerate(stops))
+        in_reach = [j for distance, j in ranked if distance <= 0.3]
+        expected.append((i, len(in_reach), in_reach[0] if in_reach else None))
+    assert tuples(found, "home", "in_reach", "nearest.stop") == expected
+
+
 @pytest.mark.parametrize(
     ("metric", "distance", "few"),
     [(DEGREES, math.dist, True), (KILOMETRES, great_circle_km, True), (DEGREES, math.dist, False)],

@@ -11,6 +11,7 @@ import pytest
 from lotledger import ForestSettings, InputError, StudySettings
 from lotledger.cli import main
 from lotledger.definitions import definition
+from lotledger.plans.prices.panel import panel_overview
 from lotledger.plans.study.folder import StudyFolder
 from lotledger.plans.study.inputs import StudyInputs
 from lotledger.plans.study.runner import run_study, table_inventory
@@ -64,7 +65,7 @@ def test_the_handed_over_tables_are_complete(folder, small_data):
     tables = {
         "study_inventory": table_inventory(folder),
         "inflation_rates": folder.read("inflation_rate"),
-        "price_panel": folder.read("price_panel"),
+        "price_panel": panel_overview(folder.read("price_panel")),
         "property_coordinates": folder.read("coordinates").drop("adjusted_2023"),
         "fsa_price_report": folder.read("fsa_price_report"),
         "year_built_report": folder.read("year_built_report"),
