@@ -134,8 +134,10 @@ def _parser() -> ArgumentParser:
         return subparser
 
     study = command("study", _study, "output")
-    for field in fields(StudyInputs):
-        study.add_argument(f"--{field.name}", help=_PATH_HELP[field.name])
+    for stage in STAGES.values():
+        for name in stage.inputs:
+            study.add_argument(f"--{name}", help=_PATH_HELP[name])
+    study.add_argument("--multiline", action="store_true", help="values may hold line breaks")
     study.add_argument("--stage", action="append", choices=STAGES, help="run only these stages")
     study.add_argument("--resume", action="store_true", help="reuse the stages that are finished")
     study.add_argument("--format", choices=("parquet", "csv"), default="parquet")

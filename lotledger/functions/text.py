@@ -33,7 +33,7 @@ def matches_whole(text: Column, pattern: str) -> Column:
 def parse_number(text: Column, data_type: DataType = DoubleType()) -> Column:
     """Read a plain number, padded with spaces or not, that fits ``data_type`` without rounding.
 
-    A bare cast is more lenient: it takes ``1e3`` and ``NaN``, and rounds surplus decimals away.
+    A bare cast is more lenient: it takes ``1e3`` and ``NaN``, and loses surplus decimals.
     """
     pattern = PLAIN_NUMBER
     if isinstance(data_type, IntegralType | DecimalType):

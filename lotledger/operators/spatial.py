@@ -160,7 +160,7 @@ def _shortlists(cells: DataFrame, diagonal: float, metric: Metric) -> DataFrame:
     """Per cell, the targets that can be the nearest one for some point inside it.
 
     By the triangle inequality, they are at most one diagonal further from the centre than the
-    centre's own nearest target. Cells with a long list are left out, which bounds the table.
+    centre's own nearest target. A long list is replaced by null, which bounds the table.
     """
     cells, centre = _with_axes(cells, "centre", metric)
 
@@ -174,8 +174,8 @@ def _shortlists(cells: DataFrame, diagonal: float, metric: Metric) -> DataFrame:
         lambda best: F.filter("_candidates", lambda candidate: gap(candidate) <= best + diagonal),
     )
     listed = cells.select("_row", "_column", shortlist.alias("_shortlist"))
-    is_short = F.size("_shortlist") <= _LONGEST_SHORTLIST
-    return listed.select("_row", "_column", F.when(is_short, F.col("_shortlist")).alias("_candidates"))
+    if_short = F.when(F.size("_shortlist") <= _LONGEST_SHORTLIST, F.col("_shortlist"))
+    return listed.select("_row", "_column", if_short.alias("_candidates"))
 
 
 def _closest(

@@ -36,17 +36,25 @@ def baseline_accuracy_by_fsa(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.baseline_scores(rows, rates)
 
 
+def prediction_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model row's actual price beside the forest's prediction, for a scatter chart."""
+    rows = load_model_rows(spark, data_dir)
+    predictions = outlook.predict_year(fit_forest(rows), rows, DEFAULTS.anchor_year)
+    return evaluation.prediction_pairs(predictions)
+
+
 def forest_validation_score(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The forest's errors on held-out rows, from stored pairs of truth and prediction."""
     path = output or scratch_path(spark, "prediction_pairs")
-    return evaluation.held_out_scores(store(_pairs(spark, data_dir), path, "split_name"))
+    pairs = store(prediction_scatter(spark, data_dir), path, "split_name")
+    return evaluation.held_out_scores(pairs)
 
 
 def price_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density curves of actual and predicted prices, from zero to ten million."""
-    return evaluation.density_curves(materialise(_pairs(spark, data_dir)))
+    return evaluation.density_curves(materialise(prediction_scatter(spark, data_dir)))
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +114,3 @@ def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest against an unchanged price, a linear model and boosted trees."""
     return selection.compare_models(load_model_rows(spark, data_dir))
-
-
-def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = load_model_rows(spark, data_dir)
-    predictions = outlook.predict_year(fit_forest(rows), rows, DEFAULTS.anchor_year)
-    return evaluation.prediction_pairs(predictions)

@@ -32,9 +32,8 @@ class Gazetteer:
             for tier in TIERS
         }
 
-    def keys(self) -> dict[str, Column]:
-        """The key of each tier for a row with an address and a postal code; null to skip it."""
-        postal_code = blank_to_null(F.col("property_postal_code"))
+    def keys(self, postal_code: Column) -> dict[str, Column]:
+        """The key of each tier for a row's address and postal code. A null key finds nothing."""
         return {
             "address": address_line(F.col("civic_number"), F.col("street_name"), self.city),
             "postal": postal_code,
@@ -48,9 +47,8 @@ class Gazetteer:
             rows = join_lookup(rows.withColumn("lookup_key", key), answers, ["lookup_key"], "left")
         return rows.drop("lookup_key")
 
-    def locate(self, rows: DataFrame, keys: dict[str, Column] | None = None) -> DataFrame:
+    def locate(self, rows: DataFrame, keys: dict[str, Column]) -> DataFrame:
         """Add ``lat``, ``lon`` and ``tier`` of the first answer, or tier ``unresolved``."""
-        keys = keys or self.keys()
         points = {tier: F.col(f"{tier}_point") for tier in keys}
         first = F.coalesce(*points.values())
         answered = (F.when(found.isNotNull(), tier) for tier, found in points.items())
@@ -79,7 +77,8 @@ def geocode(addresses: DataFrame, entries: DataFrame, gazetteer: Gazetteer) -> D
     ``addresses`` is read more than once, so pass a stored table.
     """
     misses = measured(registry_misses(addresses, entries))
-    return registry_matches(addresses, entries).unionByName(gazetteer.locate(misses))
+    keys = gazetteer.keys(blank_to_null(F.col("property_postal_code")))
+    return registry_matches(addresses, entries).unionByName(gazetteer.locate(misses, keys))
 
 
 def tier_coverage(locations: DataFrame) -> DataFrame:
@@ -110,9 +109,9 @@ def tier_accuracy(
     )
     truth_point = F.col("truth")
     errors = [great_circle_km(F.col(f"{tier}_point"), truth_point).alias(tier) for tier in TIERS]
-    answers = gazetteer.look_up(cases, gazetteer.keys()).select(*errors)
+    answers = gazetteer.look_up(cases, gazetteer.keys(F.col("property_postal_code")))
     scores = aggregate_with_median(
-        materialise(answers).unpivot([], list(TIERS), "tier", "km"),
+        materialise(answers.select(*errors)).unpivot([], list(TIERS), "tier", "km"),
         ["tier"],
         "km",
         "median_km",

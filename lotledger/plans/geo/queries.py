@@ -34,6 +34,13 @@ def street_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.suggest_streets(read_roll(spark, data_dir), entries)
 
 
+def unmatched_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel's properties whose address the registry lacks, and so need the fallback."""
+    addresses = materialise(property_addresses(load_panel(spark, data_dir)))
+    misses = geocoding.registry_misses(addresses, registry_normalised(spark, data_dir))
+    return misses.drop(adjusted_column(DEFAULTS.anchor_year))
+
+
 def geocode_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each postal area's locations each geocoding tier supplied."""
     return geocoding.tier_coverage(_locations(spark, data_dir))

@@ -123,3 +123,22 @@ def land_shares(roll: DataFrame) -> DataFrame:
             F.try_divide(F.avg("current_land_value"), F.avg("price")).alias("land_share"),
         )
     )
+
+
+def tax_rates(roll: DataFrame) -> DataFrame:
+    """The levy per 1,000 dollars of price, by year and zoning class.
+
+    ``overall_rate`` is the total levy over the total price. Where it lies under ``median_rate``,
+    dear properties pay a lower rate than typical ones.
+    """
+    levied = priced_rows(roll, "tax_levy").where(F.col("price") > 0)
+    levy = F.col("tax_levy").cast("double")
+    return aggregate_with_median(
+        levied.withColumn("rate", 1000 * levy / F.col("price")),
+        ["report_year", "zoning_classification"],
+        "rate",
+        "median_rate",
+        F.count("*").alias("n_rows"),
+        F.sum("tax_levy").alias("total_levy"),
+        (1000 * F.avg(levy) / F.avg("price")).alias("overall_rate"),
+    )

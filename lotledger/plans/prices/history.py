@@ -17,7 +17,7 @@ from lotledger.functions.prices import (
 from lotledger.operators.medians import aggregate_with_median
 from lotledger.operators.ordering import first_rows
 from lotledger.plans.prices.panel import price_column
-from lotledger.settings import DEFAULTS, StudySettings
+from lotledger.settings import DEFAULTS, EARLIEST_YEAR_BUILT, StudySettings
 from lotledger.sources.scratch import materialise
 
 
@@ -41,7 +41,7 @@ def stated_prices(roll: DataFrame) -> DataFrame:
 
 
 def long_prices(roll: DataFrame) -> DataFrame:
-    """One price per pid and year, taken from the next year's previous values where it is missing."""
+    """One price per pid and year. A missing one is taken from the next year's previous values."""
     origin = F.when(F.col("current").isNotNull(), "current").otherwise("previous")
     price = F.coalesce("current", "previous")
     prices = stated_prices(roll).select("pid", "year", price.alias("price"), origin.alias("origin"))
@@ -100,10 +100,10 @@ def price_changes(roll: DataFrame) -> DataFrame:
 def top_gainers(roll: DataFrame, n: int = 10, settings: StudySettings = DEFAULTS) -> DataFrame:
     """The ``n`` properties of each area that gained most from the first to the last report year."""
     start, end = settings.report_years[0], settings.anchor_year
-    usable = F.col("pid").isNotNull() & F.col("report_year").isin(start, end) & (current_price() > 0)
+    usable = F.col("pid").isNotNull() & (current_price() > 0)
     before, after = price_column(start), price_column(end)
     gains = (
-        roll.where(usable)
+        roll.where(usable & F.col("report_year").isin(start, end))
         .groupBy("pid")
         .agg(
             highest_in_year(current_price(), start).alias(before),
@@ -128,10 +128,33 @@ def zoning_moves(roll: DataFrame) -> DataFrame:
         F.col("zoning").alias("to_zoning"),
         percent_change(F.col("price"), F.col("prior_price")).alias("change_pct"),
     )
+    return _typical_change(moves)
+
+
+def improvement_moves(roll: DataFrame) -> DataFrame:
+    """Per year, the median price change of properties that were rebuilt, renovated or left alone.
+
+    Work shows as a later year built, or a later year of major improvement, than a year before.
+    """
+    dates = {"rebuilt": "year_built", "renovated": "big_improvement_year"}
+
+    def latest(name: str) -> Column:
+        is_plausible = F.col(name).between(EARLIEST_YEAR_BUILT, F.col("report_year"))
+        return F.max(F.when(is_plausible, F.col(name))).alias(name)
+
+    yearly = positive_prices(roll, *map(latest, dates.values()))
+    works = (F.when(F.col(name) > F.col(f"prior_{name}"), work) for work, name in dates.items())
+    moves = year_on_year(yearly, "price", *dates.values()).select(
+        "report_year",
+        F.coalesce(*works, F.lit("none")).alias("work"),
+        percent_change(F.col("price"), F.col("prior_price")).alias("change_pct"),
+    )
+    return _typical_change(moves)
+
+
+def _typical_change(moves: DataFrame) -> DataFrame:
+    """The number of moves and their median ``change_pct``, grouped by all other columns."""
+    kind = [name for name in moves.columns if name != "change_pct"]
     return aggregate_with_median(
-        materialise(moves),
-        ["report_year", "from_zoning", "to_zoning"],
-        "change_pct",
-        "median_change_pct",
-        F.count("*").alias("n_pids"),
+        materialise(moves), kind, "change_pct", "median_change_pct", F.count("*").alias("n_pids")
     )

@@ -1,7 +1,6 @@
 """The price panel: the properties of the anchor year, each with its prices of every study year."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,37 +51,25 @@ def build_panel(roll: DataFrame, rates: Rates, settings: StudySettings = DEFAULT
     kept = roll.drop(*UNUSED_COLUMNS).where(
         is_studied_zoning(settings.excluded_zoning) & F.col("report_year").isin(rated)
     )
-    # Earlier years contribute only prices, so their other values are blanked before the shuffle.
-    attributes = [name for name in kept.columns if name not in ("pid", "report_year")]
-    priced = kept.withColumns({"price": current_price(), "previous_price": previous_price()})
-    assessments = priced.selectExpr(
-        "pid",
-        "report_year",
-        "price",
-        "previous_price",
-        *(f"if(report_year = {settings.anchor_year}, `{c}`, NULL) AS `{c}`" for c in attributes),
-    )
-
+    assessments = _priced(kept, settings.anchor_year)
     hot = hot_keys(kept.where(F.col("pid").isNotNull()), ["pid"])
     if hot is None:
         wide = _gather_history(assessments, settings)
     else:
         ordinary = _gather_history(assessments.join(hot, "pid", "left_anti"), settings)
-        wide = ordinary.union(_join_history(assessments.join(hot, "pid", "left_semi"), settings))
+        repeated = _join_history(assessments.join(hot, "pid", "left_semi"), settings)
+        wide = ordinary.unionByName(repeated)
 
+    years = settings.report_years
     # A year's rate is null without that year's row, which is what nulls its adjusted price.
-    first = settings.report_years[0]
-    flat = wide.selectExpr(
-        *(f"`{name}`" for name in kept.columns),
-        f"in_{first}.previous_price AS {price_column(settings.base_year)}",
-        *(f"in_{y}.price AS {price_column(y)}" for y in settings.report_years),
-        *(
-            f"if(in_{y} IS NULL, NULL, double({rates.get(y, 'NULL')})) AS {rate_column(y)}"
-            for y in settings.report_years
-        ),
-    )
-    adjusted = {adjusted_column(y): _adjusted(y, settings) for y in settings.report_years}
-    return flat.withColumns({"fsa": postal_area(), **adjusted})
+    rate_of = {year: F.when(F.expr(f"in_{year} IS NOT NULL"), rates.get(year)) for year in years}
+    return wide.select(
+        *kept.columns,
+        postal_area().alias("fsa"),
+        F.expr(f"in_{years[0]}.previous_price AS {price_column(settings.base_year)}"),
+        *(F.expr(f"in_{year}.price AS {price_column(year)}") for year in years),
+        *(rate_of[year].cast("double").alias(rate_column(year)) for year in years),
+    ).withColumns({adjusted_column(year): _adjusted(year, settings) for year in years})
 
 
 def with_postal_area(panel: DataFrame) -> DataFrame:
@@ -152,7 +139,20 @@ def real_prices(panel: DataFrame, settings: StudySettings = DEFAULTS) -> DataFra
 
 def one_row_per_year(years: Sequence[int], values: Callable[[int], list[Column]]) -> Column:
     """Turn a wide row into one row per year, with ``year`` and that year's named values."""
-    return F.inline(F.array(*(F.struct(F.lit(year).alias("year"), *values(year)) for year in years)))
+    rows = (F.struct(F.lit(year).alias("year"), *values(year)) for year in years)
+    return F.inline(F.array(*rows))
+
+
+def _priced(rows: DataFrame, anchor_year: int) -> DataFrame:
+    """Add both prices. Earlier years contribute nothing else, so the rest of them is blanked."""
+    keys = ["pid", "report_year"]
+    attributes = [f"`{name}`" for name in rows.columns if name not in keys]
+    return rows.select(
+        *keys,
+        current_price().alias("price"),
+        previous_price().alias("previous_price"),
+        *(F.expr(f"if(report_year = {anchor_year}, {a}, NULL) AS {a}") for a in attributes),
+    )
 
 
 def _gather_history(assessments: DataFrame, settings: StudySettings) -> DataFrame:

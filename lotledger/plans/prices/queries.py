@@ -60,7 +60,7 @@ def price_history(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def price_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per property, retired or not, with a price column per year up to the forecast year."""
+    """One row per property, retired or not, with a price per year up to the forecast year."""
     years = range(DEFAULTS.report_years[0], DEFAULTS.forecast_year + 1)
     return history.wide_prices(read_roll(spark, data_dir), years)
 
@@ -80,6 +80,11 @@ def rezoning_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.zoning_moves(read_roll(spark, data_dir))
 
 
+def renovation_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical price change after rebuilding, after major work, and without either."""
+    return history.improvement_moves(read_roll(spark, data_dir))
+
+
 def fsa_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A chained price index for each postal area."""
     return indices.chained_area_index(read_roll(spark, data_dir))
@@ -115,6 +120,11 @@ def land_share_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.land_shares(read_roll(spark, data_dir))
 
 
+def effective_tax_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tax levied per 1,000 dollars of price, by year and zoning class."""
+    return distribution.tax_rates(read_roll(spark, data_dir))
+
+
 def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six groups of properties alike in price level, land share and age."""
     return segments.segment_market(read_roll(spark, data_dir))

@@ -22,10 +22,8 @@ def segment_market(
 ) -> DataFrame:
     """Assign the anchor year's properties to segments by k-means on their standardised traits."""
     properties = _traits(roll, settings.anchor_year)
-    n_rows, *scales = properties.agg(
-        F.count("*"),
-        *(F.struct(F.avg(name), F.when(varies(F.col(name)), F.stddev_pop(name))) for name in TRAITS),
-    ).first()
+    moments = (F.struct(F.avg(t), F.when(varies(t), F.stddev_pop(t))) for t in map(F.col, TRAITS))
+    n_rows, *scales = properties.agg(F.count("*"), *moments).first()
     if n_rows == 0:
         return properties.withColumn("segment", F.lit(0))
 

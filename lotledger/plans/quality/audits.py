@@ -28,18 +28,21 @@ def cleaning_funnel(roll: DataFrame, settings: StudySettings = DEFAULTS) -> Data
 def repeated_keys(roll: DataFrame) -> DataFrame:
     """The pids listed more than once in a year. One version means plain copies, more a conflict.
 
-    The keys are found first, so that only the few repeated rows are compared in full.
+    The keys are found first, and rows are compared by a SHA-256 digest, so that the roll is never
+    shuffled with all its columns.
     """
     key = ["pid", "report_year"]
     keyed = roll.where(F.col("pid").isNotNull() & F.col("report_year").isNotNull())
     repeated = measured(keyed.groupBy(*key).count().where(F.col("count") > 1).select(*key))
-    versions = join_lookup(keyed, repeated, key, "left_semi").groupBy(*roll.columns).count()
+    digest = F.sha2(F.to_json(F.struct(*roll.columns)), 256)
+    rows = keyed.select(*key, "folio", current_price().alias("price"), digest.alias("digest"))
+    versions = join_lookup(rows, repeated, key).groupBy(*rows.columns).count()
     return versions.groupBy(*key).agg(
         F.sum("count").alias("n_rows"),
         F.count("*").alias("n_versions"),
         F.count_distinct("folio").alias("n_folios"),
-        F.min(current_price()).alias("min_price"),
-        F.max(current_price()).alias("max_price"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
     )
 
 

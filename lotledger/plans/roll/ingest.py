@@ -1,5 +1,7 @@
 """Storing a delivery by report year, with everything doubtful set aside."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,14 +13,20 @@ from lotledger.sources.tables import read_stored, replace_partitions, store
 
 
 class Delivery:
-    """Delivered files, checked and parsed once for all the tables that come of them."""
+    """Delivered files, checked and parsed once for all the tables that come of them.
+
+    ``keep`` stores the parsed records and returns them as stored. Beside the typed fields they
+    hold the ``problems`` of a damaged line and its ``raw_line``.
+    """
 
-    def __init__(self, lines: DataFrame) -> None:
+    def __init__(
+        self, lines: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialise
+    ) -> None:
         self._lines = lines
         self._verdicts = check_headers(lines)
         records = parse_records(lines, self._verdicts)
         evidence = F.when(F.col("damaged"), F.col("raw_line"))
-        self._records = materialise(records.withColumn("raw_line", evidence))
+        self._records = keep(records.withColumn("raw_line", evidence))
 
     def rows(self) -> DataFrame:
         """Every record of the accepted files, with its origin and whether it is damaged."""
@@ -47,9 +55,9 @@ class Delivery:
 
 def ingest_delivery(lines: DataFrame, output: str) -> DataFrame:
     """Write ``rows`` by report year and a ``quarantine`` under ``output``, and return the rows."""
-    delivery = Delivery(lines)
+    delivery = Delivery(lines, lambda records: store(records, f"{output}/rows", "report_year"))
     store(delivery.quarantine(), f"{output}/quarantine")
-    return store(delivery.rows(), f"{output}/rows", "report_year")
+    return delivery.rows()
 
 
 def store_roll(roll: DataFrame, path: str) -> DataFrame:

@@ -29,6 +29,8 @@ class StudyInputs:
         registry: The city's address points; as text, separated by semicolons.
         gazetteer: Saved answers of a geocoding service.
         stations: The positions of the transit stations.
+        multiline: Quoted values in the text inputs may hold line breaks. Such a file cannot be
+            split between tasks.
     """
 
     cpi: str | None = None
@@ -36,6 +38,7 @@ class StudyInputs:
     registry: str | None = None
     gazetteer: str | None = None
     stations: str | None = None
+    multiline: bool = False
 
     def path(self, name: str) -> str:
         """The path of one input. Fails if none was given."""
@@ -47,5 +50,5 @@ class StudyInputs:
     def open(self, spark: SparkSession, name: str) -> DataFrame:
         """One input as a table. Fails at once if it, or one of its columns, is missing."""
         if name not in _LAYOUTS:
-            return open_input(spark, self.path(name))
-        return read_input(spark, self.path(name), *_LAYOUTS[name])
+            return open_input(spark, self.path(name), multiline=self.multiline)
+        return read_input(spark, self.path(name), *_LAYOUTS[name], multiline=self.multiline)

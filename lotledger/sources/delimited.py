@@ -22,15 +22,22 @@ _KEEP_EMPTY_TEXT = {"nullValue": chr(0xFDD0)}
 
 
 def read_delimited(
-    spark: SparkSession, path: str, separator: str = ",", *, infer_types: bool = False
+    spark: SparkSession,
+    path: str,
+    separator: str = ",",
+    *,
+    multiline: bool = False,
+    infer_types: bool = False,
 ) -> DataFrame:
-    """Read files with one record per line, naming the columns after the header.
+    """Read delimited files, naming the columns after the header.
 
     Every column is text unless ``infer_types`` asks for an extra pass over all values. A bare
     empty field is null and a quoted one is empty text. Files whose headers differ are refused.
+    ``multiline`` allows line breaks inside quotes, at the price of one task per file.
     """
-    options = {**_QUOTING, **_KEEP_EMPTY_TEXT, "inferSchema": infer_types, "enforceSchema": False}
-    return spark.read.options(**options).csv(path, sep=separator)
+    return spark.read.options(**_QUOTING, **_KEEP_EMPTY_TEXT).csv(
+        path, sep=separator, multiLine=multiline, inferSchema=infer_types, enforceSchema=False
+    )
 
 
 def write_delimited(

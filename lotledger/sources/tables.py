@@ -29,23 +29,30 @@ def read_roll(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tax_report")
 
 
-def open_input(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+def open_input(
+    spark: SparkSession, path: str, separator: str = ",", *, multiline: bool = False
+) -> DataFrame:
     """A file or folder as it is: delimited text if its name says so, otherwise Parquet."""
     if not Location(spark, path).exists():
         raise InputError(f"{path} does not exist")
     if path.rstrip("/").lower().endswith(_TEXT_SUFFIXES):
-        return read_delimited(spark, path, separator)
+        return read_delimited(spark, path, separator, multiline=multiline)
     return spark.read.parquet(path)
 
 
 def read_input(
-    spark: SparkSession, path: str, schema: StructType, separator: str = ","
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    separator: str = ",",
+    *,
+    multiline: bool = False,
 ) -> DataFrame:
     """The declared columns of an input, found by name in any case and order.
 
     Further columns are ignored, and a value that does not fit its declared type is null.
     """
-    table = open_input(spark, path, separator)
+    table = open_input(spark, path, separator, multiline=multiline)
     require_columns(table, schema.names, path)
     stored = {field.name.lower(): field for field in table.schema}
     return table.select(

@@ -9,6 +9,9 @@ from lotledger.sources.files import Location
 from lotledger.sources.schemas import TAX_EXPORT_LINES, TAX_UPDATES
 from lotledger.sources.text_lines import with_origin
 
+# A file keeps its date when it is moved in, and by default Spark skips those over a week old.
+_OLDEST_FILE = "36500d"
+
 
 def update_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Corrections arriving as Parquet files."""
@@ -39,7 +42,7 @@ def _parquet_stream(
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", _OLDEST_FILE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

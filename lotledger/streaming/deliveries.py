@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lotledger.plans.roll.ingest import Delivery
+from lotledger.plans.roll.parsing import ROW_COLUMNS
 from lotledger.sources.batches import BATCH, BatchTable
 from lotledger.sources.text_lines import number_lines
 from lotledger.streaming.sinks import start_stream
@@ -27,7 +28,7 @@ class LandedDeliveries:
 
     def rows(self) -> DataFrame:
         """The records of the accepted files."""
-        return self._rows.read_numbered(self._ledger.batches()).drop(BATCH)
+        return self._rows.read_numbered(self._ledger.batches()).select(*ROW_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """The damaged lines, and all lines of the rejected files."""
@@ -40,7 +41,11 @@ class LandedDeliveries:
     def _ingest(self, batch: int, lines: DataFrame) -> None:
         if self._ledger.has(batch):
             return
-        delivery = Delivery(lines if "line_no" in lines.columns else number_lines(lines))
-        self._rows.write(batch, delivery.rows(), "report_year")
+
+        def keep(records: DataFrame) -> DataFrame:
+            self._rows.write(batch, records, "report_year")
+            return self._rows.read_numbered([batch])
+
+        delivery = Delivery(lines if "line_no" in lines.columns else number_lines(lines), keep)
         self._quarantine.write(batch, delivery.quarantine())
         self._ledger.write(batch, delivery.ledger())

@@ -48,7 +48,8 @@ _ADDED = {
         _home("west", 2, "DATE LINE PL"),
         _home("twin", 3, "DATE LINE PL"),
         _home("pole-1", 1, "POLE SQ"),
-        _home("pole-2", 2, "POLE SQ"),
+        _home("pole-2", 2, "POLE SQ", property_postal_code=""),
+        _home("two lines", 1, 'A;\r\n"B"'),
         _home("off-globe", 1, "VOID AVE W"),
         _home("unnumbered", None, ""),
         _home("streetless", 5, None, property_postal_code=""),
@@ -59,6 +60,7 @@ _ADDED = {
         _entry(3, "DATE LINE PLACE", " +10.0001 , -179.9999, 12"),
         _entry(1, "POLE SQUARE", "89.9999, 0"),
         _entry(2, "POLE SQUARE", "89.9998, 170"),
+        _entry(1, 'A;\r\n"B"', "47.1, -140.9"),
         _entry(0, "", "1e1, NaN"),
         *(_entry(1, "W VOID AV", f"{91 + i % 3}, {200 + i * i % 7}") for i in range(12)),
     ],

@@ -59,12 +59,18 @@ def test_a_quarter_is_held_out_and_copies_stay_together(spark, messy_data):
 
 
 def test_the_forest_beats_the_mean_and_stays_in_range(table, error_of_the_mean):
-    held_out, labels = table[table.split_name == "valid"], table.price_2023[table.split_name == "train"]
+    held_out = table[table.split_name == "valid"]
+    labels = table.price_2023[table.split_name == "train"]
     assert (held_out.predicted_2023 - held_out.price_2023).abs().median() < error_of_the_mean / 10
     for predicted in (table.predicted_2023, table.predicted_2024):
         assert predicted.between(labels.min(), labels.max()).all()
 
 
+def test_areas_are_split_as_sets_not_by_their_order(forest):
+    trees = forest.pipeline.stages[-1].toDebugString
+    assert "feature 5 in {" in trees and "feature 5 <=" not in trees
+
+
 def test_the_fit_ignores_row_order_and_held_out_prices(rows, scored):
     hidden = F.when(is_training(), F.col("price_2023")).otherwise(1)
     other = fit_forest(rows.withColumn("price_2023", hidden).repartition(5), SETTINGS)
@@ -95,7 +101,8 @@ def test_a_saved_forest_scores_known_and_new_areas_alike(spark, forest, tmp_path
     ]
     roll = input_table(spark, "tax_report", assessments)
     forest.save(str(tmp_path))
-    forecast = tuples(outlook.forecast_from_roll(PriceForest.load(spark, str(tmp_path)), roll, 2024))
+    loaded = PriceForest.load(spark, str(tmp_path))
+    forecast = tuples(outlook.forecast_from_roll(loaded, roll, 2024))
     assert forecast == tuples(outlook.forecast_from_roll(forest, roll, 2024))
     assert [(row[0], row[4]) for row in forecast] == [("known", True), ("new", False)]
     assert [row[5] for row in forecast] == pytest.approx([1e6, 1e6], rel=0.3)
@@ -104,8 +111,8 @@ def test_a_saved_forest_scores_known_and_new_areas_alike(spark, forest, tmp_path
 def test_properties_with_gaps_get_a_plausible_forecast(spark, messy_data, forest, rows):
     panel = load_panel(spark, messy_data)
     forecast = outlook.forecast_with_gaps(forest, panel, rows).toPandas()
-    sql = """SELECT 5 - list_count([price_2019, price_2020, price_2021, price_2022, year_built]) AS n
-             FROM price_panel WHERE fsa NOTNULL AND price_2023 NOTNULL AND n > 0"""
+    sql = """SELECT 5 - list_count([price_2019, price_2020, price_2021, price_2022, year_built])
+             AS n FROM price_panel WHERE fsa NOTNULL AND price_2023 NOTNULL AND n > 0"""
     gaps = Counter(row["n"] for row in sql_rows(messy_data, sql, ["price_panel"]))
     assert Counter(forecast.n_missing) == gaps
     assert np.isfinite(forecast.predicted_2024).all()
@@ -136,7 +143,8 @@ def test_backtest_compares_with_the_next_roll(spark, messy_data, forest, rows, t
     result = evaluation.backtest(forest, rows, read_roll(spark, messy_data)).toPandas()
     sql = "SELECT pid, max(price) AS price FROM priced_roll WHERE report_year = 2024 GROUP BY pid"
     actual = table.pid.map(dict(row.values() for row in sql_rows(messy_data, sql, ["priced_roll"])))
-    for column, guess in {"forecast_mae": table.predicted_2024, "unchanged_mae": table.price_2023}.items():
+    guesses = {"forecast_mae": table.predicted_2024, "unchanged_mae": table.price_2023}
+    for column, guess in guesses.items():
         expected = (guess - actual).abs().groupby(table.fsa).mean().dropna()
         assert result.set_index("fsa")[column].to_dict() == pytest.approx(expected.to_dict())
 
@@ -166,7 +174,8 @@ def test_every_compared_model_beats_the_mean(rows, table, error_of_the_mean):
     held_out = table[table.split_name == "valid"]
     assert sorted(scores.index) == ["boosted", "forest", "linear", "unchanged"]
     assert (scores.median_abs_error < error_of_the_mean / 2).all()
-    for name, guess in {"forest": held_out.predicted_2023, "unchanged": held_out.price_2022}.items():
+    guesses = {"forest": held_out.predicted_2023, "unchanged": held_out.price_2022}
+    for name, guess in guesses.items():
         expected = (guess - held_out.price_2023).abs().median()
         assert scores.median_abs_error[name] == pytest.approx(expected)
 

@@ -121,7 +121,8 @@ def t_tail_by_integration(r, n):
     steps = 200_000
     width = min(1 - r, 60 / (n * r)) / steps
     midpoints = (r + (i + 0.5) * width for i in range(steps))
-    return 2 * width * sum(math.exp(log_scale + (n - 4) / 2 * math.log1p(-x * x)) for x in midpoints)
+    densities = (math.exp(log_scale + (n - 4) / 2 * math.log1p(-x * x)) for x in midpoints)
+    return 2 * width * sum(densities)
 
 
 @pytest.mark.parametrize(("r", "n"), [(0.3, 20), (0.0092, 1_000_002), (0.5, 4_500), (1e-4, 10**9)])

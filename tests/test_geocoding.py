@@ -2,7 +2,6 @@
 
 import statistics
 
-import pytest
 from pyspark.sql import functions as F
 
 from lotledger import StudySettings
@@ -20,7 +19,8 @@ def registry(spark, *rows):
 
 
 def gazetteer(spark, *rows, **settings):
-    return Gazetteer(result_table(spark, rows, schemas.GAZETTEER.toDDL()), StudySettings(**settings))
+    answers = result_table(spark, rows, schemas.GAZETTEER.toDDL())
+    return Gazetteer(answers, StudySettings(**settings))
 
 
 def test_each_address_takes_its_first_tier_with_an_answer(spark):

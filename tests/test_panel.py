@@ -105,11 +105,18 @@ def test_repeated_pids_multiply_however_many_copies_there_are(build):
         *history("early copies", [2020, 2023]),
     ]
     counts = build(rows).groupBy("pid", "price_2021").count()
-    assert tuples(counts) == [("early copies", 2021, 70), ("late copies", None, 60), ("twice", 2021, 16)]
+    assert tuples(counts) == [
+        ("early copies", 2021, 70),
+        ("late copies", None, 60),
+        ("twice", 2021, 16),
+    ]
 
 
 def test_addresses_need_an_area_and_default_to_number_zero(build):
-    rows = [assessment("A", 2023, to_civic_number=None), assessment("B", 2023, property_postal_code=None)]
+    rows = [
+        assessment("A", 2023, to_civic_number=None),
+        assessment("B", 2023, property_postal_code=None),
+    ]
     assert tuples(panel.property_addresses(build(rows)), "pid", "civic_number") == [("A", 0)]
 
 

@@ -47,11 +47,11 @@ def test_trend_sample_keeps_all_rows_of_a_small_panel(spark, small_data):
 
 
 def test_approximate_medians_lie_in_the_middle(spark, messy_data):
-    sql = """SELECT year_built, list(price_2020 ORDER BY price_2020) FILTER (price_2020 NOTNULL) AS p
+    sql = """SELECT year_built, list(price_2020 ORDER BY price_2020) FILTER (price_2020 NOTNULL)
              FROM price_panel WHERE fsa NOTNULL GROUP BY ALL"""
-    groups = {row["year_built"]: row["p"] or [] for row in sql_rows(messy_data, sql, ["price_panel"])}
+    groups = dict(row.values() for row in sql_rows(messy_data, sql, ["price_panel"]))
     for year_built, n_priced, median in prices.median_by_year_built(spark, messy_data).collect():
-        values = groups.pop(year_built)
+        values = groups.pop(year_built) or []
         assert n_priced == len(values)
         assert median in (values[(len(values) - 1) // 2 : len(values) // 2 + 1] or [None])
     assert not groups
@@ -74,7 +74,8 @@ def test_approximate_percentiles_have_small_rank_errors(spark, messy_data):
 
 
 def test_distinct_counts_are_close_and_can_be_built_year_by_year(spark, messy_data, tmp_path):
-    pids = frame(messy_data, "SELECT fsa, report_year, pid FROM priced_roll", "priced_roll").dropna()
+    sql = "SELECT fsa, report_year, pid FROM priced_roll"
+    pids = frame(messy_data, sql, "priced_roll").dropna()
     estimates = tuples(distinct_counts_approx(spark, messy_data))
     roll = read_roll(spark, messy_data)
     update_sketches(roll.where("report_year < 2024"), str(tmp_path))

@@ -106,7 +106,9 @@ def test_merges_follow_the_time_of_issue_not_of_arrival(spark, tmp_path):
         correction(4, None, 5, 40),
         correction(5, "C", 5, 50, change_type="UPSERT"),
     )
-    late = updates(spark, correction(6, "A", 1, 60), correction(7, "B", 1, 70), correction(8, "D", 1, 80))
+    late = updates(
+        spark, correction(6, "A", 1, 60), correction(7, "B", 1, 70), correction(8, "D", 1, 80)
+    )
     for batch in (first, late, first):
         corrected.merge(batch)
     assert tuples(corrected.rows(), "pid", "current_land_value", "update_id") == [

@@ -92,7 +92,7 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     kept = materialise(spark.range(3))
     with scratch_scope():
         (file, *_) = materialise(spark.range(3)).inputFiles()
-        shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
         assert shared.removeprefix("file:") in file
     assert not Location(spark, file).exists()
     assert kept.count() == 3

@@ -80,7 +80,7 @@ def test_nearest_in_reach_with_ties_to_the_first_target(spark):
         ranked = sorted((great_circle_km(home, stop), j) for j, stop in enumerate(stops))
         return [j for distance, j in ranked[:3] if distance <= 0.2]
 
-    assert dict(found.select("home", "nearest.stop").collect()) == dict(enumerate(map(nearest, homes)))
+    assert tuples(found, "home", "nearest.stop") == list(enumerate(map(nearest, homes)))
 
 
 def test_tallies_are_exact_in_beside_and_at_the_edge_of_a_crowd(spark, monkeypatch):

@@ -1,5 +1,6 @@
 """Streams give the batch result, whatever the batching and wherever they are stopped."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -57,6 +58,7 @@ def test_redelivery_and_a_restart_change_nothing(spark, messy_data, tmp_path, na
     with stop("rows/_complete/0"), pytest.raises(StreamingQueryException):
         QUERIES[name](spark, data_dir, output)
     land(landing, "second", *shuffled[1000:])
+    os.utime(landing / "second.parquet", (0, 0))
     result = QUERIES[name](spark, data_dir, output)
     assert_same_rows(records(result), sql_rows(messy_data, definition(name)))
 
@@ -86,7 +88,8 @@ def test_text_files_are_ingested_once_as_they_land(spark, small_data, tmp_path):
     assert landed.rows().count() == landed.ledger().agg(F.sum("n_rows")).first()[0]
     landed.start(files).awaitTermination()
 
-    for table, name in ((landed.rows(), "tax_export_ingest"), (landed.ledger(), "stream_export_ingest")):
+    stored = {"tax_export_ingest": landed.rows(), "stream_export_ingest": landed.ledger()}
+    for name, table in stored.items():
         assert_same_rows(records(table), sql_rows(small_data, definition(name)))
     assert landed.quarantine().count() >= landed.rows().where("damaged").count() > 0
 
@@ -95,7 +98,8 @@ def test_corrections_are_forecast_once_with_their_own_values(spark, small_data,
     settings = StudySettings(forest=ForestSettings(trees=3))
     forest = fit_forest(load_model_rows(spark, small_data), settings)
     earlier = [assessment("A", year, year * 500) for year in (2020, 2021, 2022)]
-    roll = input_table(spark, "tax_report", [*earlier, assessment("A", 2022, 5), assessment("B", 2022)])
+    earlier += [assessment("A", 2022, 5), assessment("B", 2022)]
+    roll = input_table(spark, "tax_report", earlier)
     forecasts = CorrectedForecasts(spark, str(tmp_path / "out"))
     usable = correction(1, "A", 0, 1_200_000, property_postal_code="NEW")
     unusable = [

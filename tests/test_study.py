@@ -1,7 +1,7 @@
 """The staged study and the command line, run on delimited input files."""
 
 import shutil
-from dataclasses import asdict, replace
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.csv
@@ -51,8 +51,9 @@ def inputs(small_data, tmp_path_factory):
 @pytest.fixture(scope="module")
 def finished(spark, inputs, tmp_path_factory) -> Path:
     output = tmp_path_factory.mktemp("study")
-    paths = [f"--{name}={path}" for name, path in asdict(inputs).items()]
-    assert main(["study", *paths, f"--output={output}", "--sample-size=100", "--trees=5"], spark) == 0
+    paths = [f"--{name}={inputs.path(name)}" for name in FILES]
+    options = [f"--output={output}", "--sample-size=100", "--trees=5"]
+    assert main(["study", *paths, *options], spark) == 0
     return output
 
 
@@ -81,7 +82,8 @@ def test_the_analysis_covers_all_rows_and_samples_only_the_chart(folder, small_d
         (SELECT count(distance + adjusted_2023) AS n_pairs,
                 corr(distance, adjusted_2023) AS distance_r FROM station_distance_degrees)"""
     expected = sql_rows(small_data, sql, ["adjusted_prices_long", "station_distance_degrees"])
-    assert_same_rows(records(folder.read("price_analysis").drop("p_value", "significant")), expected)
+    analysis = folder.read("price_analysis").drop("p_value", "significant")
+    assert_same_rows(records(analysis), expected)
     assert folder.read("trend_points").count() == 100
 
 
