@@ -2,13 +2,10 @@
 
 import re
 import unicodedata
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotledger.functions.addresses import standard_postal_code
-
 # Street types and directions: the short form, then the other ways of writing it.
 STREET_KINDS = {
     "AVE": ("AV", "AVENUE"),
@@ -40,44 +37,41 @@ _BARE_LETTERS = {
 }
 
 
-def parse_address(text: Column, city: str) -> Column:
-    """A struct of the house ``number``, the street's ``name`` and its ``kind``.
-
-    The number is the first word of digits, and null if there is none or it is 0. The kind holds
-    street type and direction in short form, and the name all other words. Both are sorted, so
-    word order does not matter. Unit numbers, the postal code and the city are left out.
-    """
-    forms = (f"{form}:{short}" for short, rest in STREET_KINDS.items() for form in (short, *rest))
-    shorten = F.str_to_map(F.lit(",".join(forms)))
-    city_words = re.findall(r"\w+", city.upper().translate(str.maketrans(_BARE_LETTERS)))
-    street_part = F.regexp_replace(_plain(text), f"{_UNIT}|{_POSTAL_CODE}", " ")
-    street_part = F.regexp_replace(street_part, r"\b" + r"\W+".join(city_words) + r"\W*\z", "")
-    words = F.regexp_extract_all(street_part, F.lit(r"[\p{L}\p{N}]+"), 0)
-
-    def parts(all_words: Column) -> Column:
-        first_digits = F.get(F.filter(all_words, lambda word: word.rlike("^[0-9]+$")), 0)
-        position = F.coalesce(F.array_position(all_words, first_digits), F.lit(0))
-        names = F.filter(all_words, lambda word, i: (i + 1 != position) & shorten[word].isNull())
-        kinds = F.array_compact(F.transform(all_words, lambda word: shorten[word]))
-        return F.struct(
-            F.nullif(first_digits.try_cast("int"), F.lit(0)).alias("number"),
-            F.array_join(F.sort_array(names), " ").alias("name"),
-            F.array_join(F.sort_array(kinds), " ").alias("kind"),
-        )
-
-    return _evaluated_once(words, parts)
+def plain_capitals(text: Column) -> Column:
+    """The text in capitals without accents, which is how the other functions here expect it."""
+    capitals = F.upper(text)
+    bare = F.translate(capitals, "".join(_BARE_LETTERS), "".join(_BARE_LETTERS.values()))
+    return F.when(F.octet_length(text) == F.length(text), capitals).otherwise(bare)
 
 
 def postal_code_in(text: Column) -> Column:
-    """The postal code in a text in standard form, or as much of its start as is there."""
-    written = F.regexp_substr(_plain(text), F.lit(_POSTAL_CODE))
-    return F.coalesce(standard_postal_code(written), written)
+    """The postal code in a text, spaced as usual, or as much of its start as is there."""
+    return F.regexp_replace(F.regexp_substr(text, F.lit(_POSTAL_CODE)), "^(...) *(?=.)", "$1 ")
+
 
+def street_words(text: Column, city: str) -> Column:
+    """The words of an address, without unit number, postal code and city."""
+    city_words = re.findall(r"\w+", city.upper().translate(str.maketrans(_BARE_LETTERS)))
+    street = F.regexp_replace(text, f"{_UNIT}|{_POSTAL_CODE}", " ")
+    street = F.regexp_replace(street, r"\b" + r"\W+".join(city_words) + r"\W*\z", "")
+    return F.regexp_extract_all(street, F.lit(r"[\p{L}\p{N}]+"), 0)
 
-def _plain(text: Column) -> Column:
-    return F.translate(F.upper(text), "".join(_BARE_LETTERS), "".join(_BARE_LETTERS.values()))
 
+def street_parts(words: Column) -> list[Column]:
+    """The house ``number``, the street's ``name`` and its ``kind``, from ``street_words``.
 
-def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, without computing the value again wherever it is mentioned."""
-    return F.transform(F.array(value), use)[0]
+    The number is the first word of digits, and null if there is none or it is 0. The kind holds
+    street type and direction in short form, and the name all other words. Both are sorted, so
+    word order does not matter.
+    """
+    forms = (f"{form}:{short}" for short, rest in STREET_KINDS.items() for form in (short, *rest))
+    shorten = F.str_to_map(F.lit(",".join(forms)))
+    digits = F.get(F.filter(words, lambda word: word.rlike("^[0-9]+$")), 0)
+    position = F.coalesce(F.array_position(words, digits), F.lit(0))
+    names = F.filter(words, lambda word, i: (i + 1 != position) & shorten[word].isNull())
+    kinds = F.array_compact(F.transform(words, lambda word: shorten[word]))
+    return [
+        F.nullif(digits.try_cast("int"), F.lit(0)).alias("number"),
+        F.array_join(F.sort_array(names), " ").alias("name"),
+        F.array_join(F.sort_array(kinds), " ").alias("kind"),
+    ]

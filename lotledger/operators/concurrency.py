@@ -18,7 +18,8 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
 
     Each job inherits the caller's job group and scratch scope.
     """
-    inherit = inheritable_thread_target(spark)
+    # One wrapper each, because a wrapper holds a single copy of Spark's mutable thread properties.
+    wrapped = [inheritable_thread_target(spark)(job) for job in jobs]
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
-        running = [pool.submit(copy_context().run, inherit(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, job) for job in wrapped]
     return [job.result() for job in running]

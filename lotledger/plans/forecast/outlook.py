@@ -1,5 +1,7 @@
 """Forecasts: the fitted forest moved forward in time, without refitting."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,13 @@ from lotledger.errors import InputError
 from lotledger.functions.addresses import postal_area
 from lotledger.functions.prices import current_price, highest_in_year
 from lotledger.plans.forecast.features import fold, is_training, label_column, prices_before
-from lotledger.plans.forecast.models import PriceModel, list_areas, training_set
+from lotledger.plans.forecast.models import (
+    PriceForest,
+    PriceModel,
+    fit_forest,
+    list_areas,
+    training_set,
+)
 from lotledger.plans.prices.panel import one_row_per_year, price_column, with_postal_area
 from lotledger.settings import DEFAULTS, StudySettings
 
@@ -27,12 +35,20 @@ def predict_year(
     return model.predict(rows, prices_before(year, settings), predicted_column(year))
 
 
-def predict_and_forecast(
-    model: PriceModel, rows: DataFrame, settings: StudySettings = DEFAULTS
-) -> DataFrame:
-    """Add to model rows the prediction for the anchor year and the forecast for the next."""
-    predicted = predict_year(model, rows, settings.anchor_year, settings)
-    return predict_year(model, predicted, settings.forecast_year, settings)
+def fit_and_predict(
+    rows: DataFrame, years: Sequence[int], settings: StudySettings = DEFAULTS
+) -> tuple[PriceForest | None, DataFrame]:
+    """One forest fitted to model rows, and those rows with its prediction for each of ``years``.
+
+    Without any rows there is no forest, and nothing to predict.
+    """
+    if rows.isEmpty():
+        nothing = F.lit(None).cast("double")
+        return None, rows.withColumns({predicted_column(year): nothing for year in years})
+    forest = fit_forest(rows, settings)
+    for year in years:
+        rows = predict_year(forest, rows, year, settings)
+    return forest, rows
 
 
 def roll_forward(

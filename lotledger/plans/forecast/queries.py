@@ -39,7 +39,7 @@ def baseline_accuracy_by_fsa(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model row's actual price beside the forest's prediction, for a scatter chart."""
     rows = load_model_rows(spark, data_dir)
-    predictions = outlook.predict_year(fit_forest(rows), rows, DEFAULTS.anchor_year)
+    _, predictions = outlook.fit_and_predict(rows, [DEFAULTS.anchor_year])
     return evaluation.prediction_pairs(predictions)
 
 

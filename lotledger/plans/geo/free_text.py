@@ -8,7 +8,12 @@ and a house number that nobody has recorded is placed between its known neighbou
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions.address_text import parse_address, postal_code_in
+from lotledger.functions.address_text import (
+    plain_capitals,
+    postal_code_in,
+    street_parts,
+    street_words,
+)
 from lotledger.functions.addresses import postal_area
 from lotledger.functions.geometry import is_on_globe, point
 from lotledger.operators.ordering import Running, with_running
@@ -43,49 +48,57 @@ def search_addresses(searches: DataFrame, entries: DataFrame, gazetteer: Gazette
     The tier says how the point was found. From best to worst it is ``house``, ``interpolated``,
     ``nearest_house``, ``street``, ``postal``, ``fsa`` or ``unresolved``.
     """
-    text = F.col("search_text")
-    houses = materialise(_known_houses(entries, gazetteer))
-    wanted = _parsed(searches, "search_text", gazetteer.city)
+    known = materialise(_known_points(entries, gazetteer))
+    texts = searches.select("search_text").union(known.select("search_text"))
+    parsed = materialise(_parsed(texts.distinct(), gazetteer.city))
+    houses = materialise(_one_point_per_house(join_lookup(known, parsed, ["search_text"])))
+    wanted = materialise(parsed.join(searches.select("search_text").distinct(), "search_text"))
+
     on_streets = _place_on_streets(_candidate_streets(wanted, houses), houses)
     street = F.trim(F.concat_ws(" ", *_STREET)).alias("street")
-    best = on_streets.groupBy(text).agg(
+    best = on_streets.groupBy("search_text").agg(
         F.min(F.struct("typos", "gap", street, "tier", "point")).alias("hit")
     )
-
-    postal_code = postal_code_in(text)
     by_code = gazetteer.locate(
-        wanted.select(text), {"postal": postal_code, "fsa": postal_area(postal_code)}
+        wanted, {"postal": F.col("postal_code"), "fsa": postal_area("postal_code")}
     )
     answers = by_code.join(best, "search_text", "left").select(
-        text,
+        "search_text",
         F.col("hit.street").alias("matched_street"),
         F.coalesce("hit.point.lat", "lat").alias("lat"),
         F.coalesce("hit.point.lon", "lon").alias("lon"),
         F.coalesce("hit.tier", "tier").alias("tier"),
     )
-    return join_lookup(searches, answers, ["search_text"], null_safe=True)
+    return join_lookup(searches, answers, ["search_text"], "left").fillna({"tier": "unresolved"})
 
 
-def _parsed(rows: DataFrame, column: str, city: str) -> DataFrame:
-    """The distinct texts of a column with their parts. Parsing is slow, so this is stored."""
-    texts = use_all_cores(materialise(rows.select(column).distinct()), fan_out=10)
-    return materialise(texts.select(column, F.inline(F.array(parse_address(F.col(column), city)))))
+def _parsed(texts: DataFrame, city: str) -> DataFrame:
+    plain = F.col("plain")
+    return (
+        use_all_cores(texts)
+        .withColumn("plain", plain_capitals(F.col("search_text")))
+        .withColumns({"words": street_words(plain, city), "postal_code": postal_code_in(plain)})
+        .select("search_text", *street_parts(F.col("words")), "postal_code")
+    )
 
 
-def _known_houses(entries: DataFrame, gazetteer: Gazetteer) -> DataFrame:
-    """One point per street and house number, the registry's being preferred."""
+def _known_points(entries: DataFrame, gazetteer: Gazetteer) -> DataFrame:
+    """The points of the registry and the gazetteer, each with its street as a search text."""
     registered = entries.select("civic_number", "street_name", point(), F.lit(0))
     number_and_street = F.split("lookup_key", " ", 2)
     answered = gazetteer.tiers["address"].select(
         F.get(number_and_street, 0).try_cast("int"), F.get(number_and_street, 1), "point", F.lit(1)
     )
-    sources = registered.union(answered).toDF("house", "street", "point", "preference")
+    known = registered.union(answered).toDF("house", "street", "point", "preference")
     # With a stand-in for the house number, each street is parsed only once.
-    sources = materialise(sources.withColumn("street", F.concat(F.lit("0 "), "street")))
-    streets = _parsed(sources, "street", gazetteer.city)
+    return known.withColumn("search_text", F.concat(F.lit("0 "), "street")).drop("street")
+
+
+def _one_point_per_house(known: DataFrame) -> DataFrame:
+    """One usable point per street and house number, the registry's being preferred."""
     house = F.col("house")
     return (
-        join_lookup(sources.where(is_on_globe(F.col("point"))), streets, ["street"])
+        known.where(is_on_globe(F.col("point")))
         .groupBy(*_STREET, F.when(house > 0, house).alias("number"))
         .agg(F.min(F.struct("preference", "point"))["point"].alias("point"))
     )

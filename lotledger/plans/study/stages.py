@@ -10,8 +10,7 @@ from lotledger.errors import InputError
 from lotledger.operators.concurrency import run_together
 from lotledger.plans.forecast import evaluation
 from lotledger.plans.forecast.features import is_training, label_column, model_rows, prices_before
-from lotledger.plans.forecast.models import fit_forest
-from lotledger.plans.forecast.outlook import predict_and_forecast, predicted_column
+from lotledger.plans.forecast.outlook import fit_and_predict, predicted_column
 from lotledger.plans.geo.geocoding import Gazetteer, geocode
 from lotledger.plans.geo.registry import normalise_registry
 from lotledger.plans.geo.station_effects import citywide_correlation
@@ -94,10 +93,15 @@ def _panel(work: Workspace) -> None:
 def _forecast(work: Workspace) -> None:
     output, settings = work.output, work.settings
     rows = model_rows(work.folder.read("all_years"), settings)
-    forest = fit_forest(rows, settings)
     # Repeated rows have no key of their own, so they get one before the two tables part ways.
     identified = rows.withColumn("row_id", F.monotonically_increasing_id())
-    scored = materialise(predict_and_forecast(forest, identified, settings))
+    years = [settings.anchor_year, settings.forecast_year]
+    forest, predictions = fit_and_predict(identified, years, settings)
+    scored = materialise(predictions)
+
+    def save_forest() -> None:
+        if forest is not None:
+            forest.save(output.path("forest"))
 
     def with_features(year: int) -> DataFrame:
         features = [*prices_before(year, settings), "year_built", "fsa"]
@@ -110,7 +114,7 @@ def _forecast(work: Workspace) -> None:
     run_together(
         work.folder.spark,
         [
-            lambda: forest.save(output.path("forest")),
+            save_forest,
             lambda: output.table(predictions_table(settings), with_features(settings.anchor_year)),
             lambda: output.table(forecast_table(settings), forecast),
             lambda: output.table("validation_pairs", pairs.where(~is_training())),
@@ -134,13 +138,18 @@ def _analysis(work: Workspace) -> None:
     adjusted = work.folder.read("adjusted_prices")
     fit = trends.fit_trend(adjusted)
     trend = fit.first()
-    work.output.report("trend_points", trends.trend_points(adjusted, trend, settings))
+    line = [F.lit(trend[field.name]).cast(field.dataType).alias(field.name) for field in fit.schema]
+
+    def draw_points() -> None:
+        work.output.report("trend_points", trends.trend_points(adjusted, trend, settings))
+
+    def correlate() -> None:
+        locations = work.folder.read("coordinates")
+        distances = with_station_distance(locations, work.inputs["stations"], settings)
+        correlation = citywide_correlation(distances, settings)
+        work.output.report("price_analysis", correlation.select(*line, "*"))
 
-    locations = work.folder.read("coordinates")
-    distances = with_station_distance(locations, work.inputs["stations"], settings)
-    correlation = citywide_correlation(distances, settings)
-    line = (F.lit(trend[field.name]).cast(field.dataType).alias(field.name) for field in fit.schema)
-    work.output.report("price_analysis", correlation.select(*line, "*"))
+    run_together(work.folder.spark, [draw_points, correlate])
 
 
 def _model_report(work: Workspace) -> None:

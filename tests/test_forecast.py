@@ -21,6 +21,10 @@ from tests.support import assert_same_rows, assessment, input_table, records, sq
 SETTINGS = StudySettings(forest=ForestSettings(trees=20))
 
 
+def predict_both_years(forest, rows):
+    return outlook.predict_year(forest, outlook.predict_year(forest, rows, 2023), 2024)
+
+
 @pytest.fixture(scope="module")
 def rows(spark, messy_data):
     return load_model_rows(spark, messy_data)
@@ -33,7 +37,7 @@ def forest(rows):
 
 @pytest.fixture(scope="module")
 def scored(forest, rows):
-    return materialise(outlook.predict_and_forecast(forest, rows))
+    return materialise(predict_both_years(forest, rows))
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +78,7 @@ def test_areas_are_split_as_sets_not_by_their_order(forest):
 def test_the_fit_ignores_row_order_and_held_out_prices(rows, scored):
     hidden = F.when(is_training(), F.col("price_2023")).otherwise(1)
     other = fit_forest(rows.withColumn("price_2023", hidden).repartition(5), SETTINGS)
-    again = outlook.predict_and_forecast(other, rows)
+    again = predict_both_years(other, rows)
     assert_same_rows(records(again), records(scored))
 
 
@@ -193,6 +197,11 @@ def test_there_must_be_something_to_learn_from(rows):
         fit_forest(rows.where(~is_training()))
 
 
+def test_without_rows_there_is_no_forest_and_no_prediction(rows):
+    forest, predictions = outlook.fit_and_predict(rows.limit(0), [2023])
+    assert forest is None and tuples(predictions, "predicted_2023") == []
+
+
 def test_a_forest_of_equal_rows_predicts_their_price(rows):
     equal = materialise(rows.limit(1).withColumns({"split_name": F.lit("train"), "fsa": F.lit("")}))
     forest = fit_forest(equal.union(equal), replace(SETTINGS, forest=ForestSettings(trees=1)))

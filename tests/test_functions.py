@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
-from lotledger.functions import addresses, geometry, text
-from lotledger.functions.address_text import parse_address, postal_code_in
+from lotledger.functions import address_text, addresses, geometry, text
 from lotledger.functions.fields import split_fields
 from lotledger.functions.statistics import ForecastErrors, LineFit, correlation_p_value
 from lotledger.sources.results import result_table
@@ -84,8 +83,17 @@ def test_free_text_addresses_reduce_to_the_same_parts(check):
     ]
     cases = dict.fromkeys(spellings, (603, "COTE", "AVE E"))
     cases.update({"0 8TH ST": (None, "8TH", "ST"), "": (None, "", "")})
-    check(lambda value: parse_address(value, "Port Averly"), cases)
-    check(postal_code_in, {"1 ELM ST z0a4s6": "Z0A 4S6", "1 ELM ST Z0A": "Z0A", "1 ELM ST": None})
+
+    def parts(value):
+        words = address_text.street_words(address_text.plain_capitals(value), "Port Averly")
+        return F.struct(*address_text.street_parts(words))
+
+    check(parts, cases)
+
+
+def test_postal_codes_are_found_in_free_text(check):
+    cases = {"1 ELM ST Z0A4S6": "Z0A 4S6", "Z0A  4S6 ELM": "Z0A 4S6", "ELM Z0A": "Z0A", "ELM": None}
+    check(address_text.postal_code_in, cases)
 
 
 @pytest.mark.parametrize(
