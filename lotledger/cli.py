@@ -7,6 +7,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from lotledger.catalog import QUERIES
@@ -54,7 +55,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return 0
     try:
         options.job(spark or build_session(), options)
-    except InputError as error:
+    except (InputError, AnalysisException) as error:
         print(f"lotledger: {error}", file=sys.stderr)
         return 1
     return 0
@@ -67,6 +68,9 @@ def _study(spark: SparkSession, options: Namespace) -> None:
     run_study(inputs, folder, settings, stages=options.stage or STAGES, resume=options.resume)
     if not options.stage:
         table_inventory(folder, settings).show(truncate=False)
+        folder.read("price_analysis").show(truncate=False)
+        folder.read("validation_scores").where("scope = 'all'").show(truncate=False)
+        folder.read("model_summary").show(truncate=False, vertical=True)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:

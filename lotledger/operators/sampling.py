@@ -29,7 +29,7 @@ def sample_exactly(rows: DataFrame, size: int, total: int, seed: int) -> DataFra
     # The hash skips nulls, so without the flags ("a", null) and (null, "a") would draw together.
     null_flags = [F.isnull(name) for name in rows.columns]
     return (
-        number_copies(rows)
+        _number_copies(rows)
         .withColumn("_draw", uniform_draw(seed, *rows.columns, *null_flags, "_copy"))
         .where(F.col("_draw") < expected / total)
         .orderBy("_draw", *rows.columns)
@@ -38,7 +38,7 @@ def sample_exactly(rows: DataFrame, size: int, total: int, seed: int) -> DataFra
     )
 
 
-def number_copies(rows: DataFrame) -> DataFrame:
+def _number_copies(rows: DataFrame) -> DataFrame:
     """The same rows, with the copies of each numbered from 1 in ``_copy``."""
     block = rows_per_task(rows.sparkSession)
     copies, first = F.col("_copies"), F.col("_first")

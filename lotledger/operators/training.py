@@ -6,34 +6,32 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from lotledger.operators.sampling import number_copies
+from lotledger.sources.scratch import materialise
 
+# Small tables are spread over a few partitions early, to use several cores. After that, partitions
+# fill up, because MLlib exchanges one set of statistics per partition.
 _SMALLEST_PARTITION = 2_500
-_LARGEST_PARTITION = 500_000
 _EARLY_PARTITIONS = 8
+_LARGEST_PARTITION = 250_000
 
 
 @contextmanager
-def training_layout(rows: DataFrame, n_rows: int) -> Iterator[DataFrame]:
+def training_layout(distinct_rows: DataFrame) -> Iterator[DataFrame]:
     """The rows, cached for the block, in partitions and an order set by their values alone.
 
     MLlib draws random numbers per partition and row position, so its seed fixes a model only
-    together with the layout. Copies of one row are numbered so that they spread out too. The
+    together with the layout. Repeated rows should be merged into one with a weight first. The
     cache keeps its lineage, and a partition lost with its executor comes back the same.
     """
+    rows = materialise(distinct_rows)
+    n_rows = rows.count()
     partitions = max(
         min(math.ceil(n_rows / _SMALLEST_PARTITION), _EARLY_PARTITIONS),
         math.ceil(n_rows / _LARGEST_PARTITION),
         1,
     )
-    numbered = number_copies(rows)
-    laid_out = (
-        numbered.repartition(partitions, *numbered.columns)
-        .sortWithinPartitions(*rows.columns)
-        .select(*rows.columns)
-        .persist()
-    )
+    laid_out = rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
     try:
-        yield laid_out
+        yield laid_out.persist()
     finally:
         laid_out.unpersist()

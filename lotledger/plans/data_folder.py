@@ -33,5 +33,5 @@ def load_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_forest(spark: SparkSession, data_dir: str, path: str) -> PriceForest:
     """Fit the forest, save it, and return it as loaded from there."""
-    fit_forest(load_model_rows(spark, data_dir)).save(path)
+    fit_forest(load_model_rows(spark, data_dir)).save(spark, path)
     return PriceForest.load(spark, path)

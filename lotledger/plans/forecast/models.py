@@ -30,6 +30,8 @@ from lotledger.sources.files import Location
 _LOG_PRICE_STEP = 0.06
 _YEARS_PER_STEP = 5
 _MAX_BINS = 256
+# Token prices, such as 0 or 1, weigh no more in the linear model than this one does.
+_SMALLEST_SCALE = 100_000
 
 
 @dataclass(frozen=True)
@@ -45,8 +47,9 @@ class PriceModel:
             raise InputError(f"there is no saved model at {path}")
         return cls(PipelineModel.load(path))
 
-    def save(self, path: str) -> None:
+    def save(self, spark: SparkSession, path: str) -> None:
         """Write the model, replacing an older one."""
+        Location(spark, path).require_replaceable()
         self.pipeline.write().overwrite().save(path)
 
     @property
@@ -73,10 +76,15 @@ class PriceForest(PriceModel):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Examples laid out for repeatable fits. Get one from ``training_set``."""
+    """Examples prepared for repeatable fits of tree models. Get one from ``training_set``.
+
+    The area is one unordered category. A tree can then split off any set of areas at once, and the
+    work per example does not grow with their number, as it would with indicators.
+    """
 
     examples: DataFrame
-    areas: StringIndexerModel
+    preparation: list[Transformer]
+    n_areas: int
     settings: StudySettings
 
     def fit_forest(self, size: ForestSettings | None = None) -> PriceForest:
@@ -85,52 +93,15 @@ class TrainingSet:
         forest = RandomForestRegressor(
             numTrees=size.trees, maxDepth=size.max_depth, featureSubsetStrategy="all"
         )
-        return PriceForest(self._fit_trees(forest))
+        return PriceForest(self._fit(forest))
 
     def fit_boosted(self, trees: int = 10, max_depth: int = 6) -> PriceModel:
         """Gradient-boosted regression trees."""
-        return PriceModel(self._fit_trees(GBTRegressor(maxIter=trees, maxDepth=max_depth)))
-
-    def fit_linear(self) -> PriceModel:
-        """Least squares with an indicator per area.
-
-        Errors grow with the price, so each row is weighted by the inverse square of its highest
-        past price. Unweighted, one slipped digit would decide the fit.
-        """
-        scale = f"greatest({', '.join(f'abs({lag})' for lag in self._lags)}, 1e5)"
-        return PriceModel(
-            self._fit(
-                _derive(f"area + 0 AS area_number, pow({scale}, -2) AS weight"),
-                OneHotEncoder(inputCol="area_number", outputCol="indicators", handleInvalid="keep"),
-                _assemble(*self._lags, "year_built", "indicators"),
-                LinearRegression(weightCol="weight"),
-            )
-        )
+        return PriceModel(self._fit(GBTRegressor(maxIter=trees, maxDepth=max_depth, stepSize=0.3)))
 
-    @property
-    def _lags(self) -> list[str]:
-        return _lag_names(len(self.settings.report_years))
-
-    def _fit_trees(self, trees: RandomForestRegressor | GBTRegressor) -> PipelineModel:
-        """Fit on the area as one unordered category.
-
-        A tree can then split off any set of areas at once, and the work per row does not grow
-        with their number, as it would with indicators.
-        """
-        steps = {
-            f"{lag}_step": f"floor(signum({lag}) * log1p(abs({lag})) / {_LOG_PRICE_STEP})"
-            for lag in self._lags
-        }
-        steps["built_step"] = f"floor(year_built / {_YEARS_PER_STEP})"
-        bins = max(_MAX_BINS, len(self.areas.labelsArray[0]) + 1)
-        return self._fit(
-            _derive(", ".join(f"{step} AS {name}" for name, step in steps.items())),
-            _assemble(*steps, "area"),
-            trees.setMaxBins(bins).setSeed(self.settings.seed),
-        )
-
-    def _fit(self, *stages: Estimator | Transformer) -> PipelineModel:
-        return Pipeline(stages=[self.areas, *stages]).fit(self.examples)
+    def _fit(self, trees: RandomForestRegressor | GBTRegressor) -> PipelineModel:
+        trees.setMaxBins(max(_MAX_BINS, self.n_areas + 1)).setSeed(self.settings.seed)
+        return PipelineModel([*self.preparation, trees.setWeightCol("weight").fit(self.examples)])
 
 
 def list_areas(rows: DataFrame) -> StringIndexerModel:
@@ -145,16 +116,30 @@ def list_areas(rows: DataFrame) -> StringIndexerModel:
 def training_set(
     rows: DataFrame, areas: StringIndexerModel, settings: StudySettings = DEFAULTS
 ) -> Iterator[TrainingSet]:
-    """All of the given model rows as examples, cached for the block."""
-    n_rows = rows.count()
-    if n_rows == 0:
+    """All of the given model rows as examples, cached for the block.
+
+    Rows with the same inputs always share a leaf, so they become one example with their mean price
+    and their number as its weight. The trees' work then grows far more slowly than the rows do.
+    """
+    if rows.isEmpty():
         raise InputError("there are no complete price histories to learn from")
     prices = prices_before(settings.anchor_year, settings)
-    examples = _with_lags(rows, prices).select(
-        *_lag_names(len(prices)), "year_built", "fsa", F.col(label_column(settings)).alias("label")
-    )
-    with training_layout(examples, n_rows) as laid_out:
-        yield TrainingSet(laid_out, areas, settings)
+    steps = {
+        f"{lag}_step": f"floor(signum({lag}) * log1p(abs({lag})) / {_LOG_PRICE_STEP})"
+        for lag in _lag_names(len(prices))
+    }
+    steps["built_step"] = f"floor(year_built / {_YEARS_PER_STEP})"
+    to_steps = _derive(", ".join(f"{step} AS {name}" for name, step in steps.items()))
+    to_vector = _assemble(*steps, "area")
+
+    # A sum of whole numbers does not depend on the order of the rows, unlike a running mean.
+    mean_price = F.sum(label_column(settings)) / F.count("*")
+    alike = to_steps.transform(_with_lags(rows, prices)).groupBy(*steps, "fsa")
+    merged = alike.agg(mean_price.alias("label"), F.count("*").alias("weight"))
+    with training_layout(merged) as laid_out:
+        examples = to_vector.transform(areas.transform(laid_out))
+        n_areas = len(areas.labelsArray[0])
+        yield TrainingSet(examples, [areas, to_steps, to_vector], n_areas, settings)
 
 
 def fit_forest(rows: DataFrame, settings: StudySettings = DEFAULTS) -> PriceForest:
@@ -166,6 +151,28 @@ def fit_forest(rows: DataFrame, settings: StudySettings = DEFAULTS) -> PriceFore
         return examples.fit_forest()
 
 
+def fit_linear(
+    rows: DataFrame, areas: StringIndexerModel, settings: StudySettings = DEFAULTS
+) -> PriceModel:
+    """Least squares on all of the given model rows, with an indicator per area.
+
+    Errors grow with the price, so each row is weighted by the inverse square of its highest past
+    price. Unweighted, the few dearest properties would decide the fit.
+    """
+    prices = prices_before(settings.anchor_year, settings)
+    lags = _lag_names(len(prices))
+    scale = f"greatest({', '.join(f'abs({lag})' for lag in lags)}, {_SMALLEST_SCALE})"
+    stages = [
+        areas,
+        # Adding 0 drops the areas' names from the column, as the encoder refuses an empty one.
+        _derive(f"area + 0 AS area_number, pow({_SMALLEST_SCALE} / {scale}, 2) AS weight"),
+        OneHotEncoder(inputCol="area_number", outputCol="indicators", handleInvalid="keep"),
+        _assemble(*lags, "year_built", "indicators"),
+        LinearRegression(labelCol=label_column(settings), weightCol="weight"),
+    ]
+    return PriceModel(Pipeline(stages=stages).fit(_with_lags(rows, prices)))
+
+
 def _lag_names(n: int) -> list[str]:
     return [f"lag_{years_back}" for years_back in range(n, 0, -1)]
 

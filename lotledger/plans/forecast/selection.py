@@ -12,7 +12,7 @@ from lotledger.functions.statistics import ForecastErrors
 from lotledger.operators.concurrency import run_together
 from lotledger.operators.medians import aggregate_with_median
 from lotledger.plans.forecast.features import fold, is_training, label_column, prices_before
-from lotledger.plans.forecast.models import PriceModel, list_areas, training_set
+from lotledger.plans.forecast.models import PriceModel, fit_linear, list_areas, training_set
 from lotledger.settings import DEFAULTS, ForestSettings, StudySettings
 from lotledger.sources.results import result_table
 from lotledger.sources.scratch import materialise
@@ -57,9 +57,10 @@ def cross_validate_depth(
 
 def compare_models(rows: DataFrame, settings: StudySettings = DEFAULTS) -> DataFrame:
     """Errors of an unchanged price, a linear model, the forest and boosted trees when held out."""
-    with training_set(rows.where(is_training()), list_areas(rows), settings) as examples:
+    training, areas = rows.where(is_training()), list_areas(rows)
+    with training_set(training, areas, settings) as examples:
         fits = {
-            "linear": examples.fit_linear,
+            "linear": partial(fit_linear, training, areas, settings),
             "forest": examples.fit_forest,
             "boosted": examples.fit_boosted,
         }

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.addresses import house_number, postal_area
@@ -163,14 +163,18 @@ def _gather_history(assessments: DataFrame, settings: StudySettings) -> DataFram
     """
     keyed = assessments.withColumn("spread", F.expr("if(pid IS NULL, spark_partition_id(), 0)"))
     earlier = settings.report_years[:-1]
-    gathered = keyed.selectExpr(
-        "*",
-        *(
-            f"collect_list(if(pid IS NOT NULL AND report_year = {year}, {_PRICES}, NULL))"
-            f" OVER (PARTITION BY pid, spread) AS all_{year}"
-            for year in earlier
-        ),
+    # Only the anchor rows get the lists. On every row they would take quadratic space.
+    before_anchor = (
+        Window.partitionBy("pid", "spread")
+        .orderBy(F.expr(f"int(report_year = {settings.anchor_year})"))
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
+
+    def prices_of(year: int) -> Column:
+        prices = F.expr(f"if(pid IS NOT NULL AND report_year = {year}, {_PRICES}, NULL)")
+        return F.collect_list(prices).over(before_anchor)
+
+    gathered = keyed.withColumns({f"all_{year}": prices_of(year) for year in earlier})
     wide = _anchor_rows(gathered, settings)
     for year in earlier:
         wide = wide.withColumn(f"in_{year}", F.explode_outer(f"all_{year}"))

@@ -37,9 +37,10 @@ def segment_market(
         seed=settings.seed,
         maxIter=_MAX_ITERATIONS,
         tol=_TOLERANCE,
+        weightCol="count",
         predictionCol="segment",
     )
-    with training_layout(properties.select(*TRAITS), n_rows) as rows:
+    with training_layout(properties.groupBy(*TRAITS).count()) as rows:
         model = kmeans.fit(rows.withColumn("features", features))
     return model.transform(properties.withColumn("features", features)).drop("features")
 

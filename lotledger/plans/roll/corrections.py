@@ -45,40 +45,38 @@ class CorrectedRoll:
     """A stored roll into which corrections are merged.
 
     Each merge writes a new version beside the earlier ones, so a merge that stops halfway leaves
-    the table as it was. Corrected rows remember their update, and deleted keys stay behind as
-    hidden rows, so that an older update in a later merge changes nothing.
+    the table as it was. The winning update of every key is kept too, deletions included, so that
+    an older update in a later merge changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._versions = BatchTable(spark, f"{path}/versions")
+        self._winners = BatchTable(spark, f"{path}/winners")
         self._quarantine = BatchTable(spark, f"{path}/quarantine")
 
     def start_from(self, roll: DataFrame) -> None:
         """Store the uncorrected roll as the first version, unless there is one already."""
-        uncorrected = roll.select(
-            *KEY,
-            *CORRECTED_COLUMNS,
-            F.lit(None).cast("bigint").alias("update_id"),
-            F.lit(None).cast("timestamp_ntz").alias("issued_at"),
-            F.lit(None).cast("string").alias("change_type"),
-        )
-        self._versions.write(0, uncorrected, "report_year")
+        no_update = F.lit(None).cast("bigint").alias("update_id")
+        self._versions.write(0, roll.select(*KEY, *CORRECTED_COLUMNS, no_update), "report_year")
 
     def merge(self, updates: DataFrame) -> None:
         """Insert, replace and delete rows by key. Invalid updates go to the quarantine."""
-        current = self._versions.read_latest()
+        original = self.rows().where(F.col("update_id").isNull())
         self._quarantine.append(updates.where(~is_valid_update().eqNullSafe(True)))
 
-        corrected = current.where(F.col("update_id").isNotNull())
-        original = current.where(F.col("update_id").isNull())
-        winners = measured(winning_updates(corrected.union(updates.select(*current.columns))))
+        contenders = updates.select(*KEY, *PRECEDENCE, "change_type", *CORRECTED_COLUMNS)
+        if self._winners.batches():
+            contenders = contenders.unionByName(self._winners.read_latest())
+        self._winners.append(winning_updates(contenders))
+
+        winners = self._winners.read_latest()
         untouched = join_lookup(original, winners.select(*KEY), KEY, "left_anti")
-        self._versions.append(untouched.unionByName(winners), "report_year")
+        upserted = winners.where(is_upsert()).select(*original.columns)
+        self._versions.append(untouched.unionByName(upserted), "report_year")
 
     def rows(self) -> DataFrame:
         """The current rows. ``update_id`` names the update behind a row, if there is one."""
-        alive = self._versions.read_latest().where(~F.col("change_type").eqNullSafe("delete"))
-        return alive.select(*KEY, *CORRECTED_COLUMNS, "update_id")
+        return self._versions.read_latest()
 
     def quarantined(self) -> DataFrame:
         """The invalid updates of all merges, each once."""

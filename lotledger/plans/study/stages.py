@@ -101,7 +101,7 @@ def _forecast(work: Workspace) -> None:
 
     def save_forest() -> None:
         if forest is not None:
-            forest.save(output.path("forest"))
+            forest.save(work.folder.spark, output.path("forest"))
 
     def with_features(year: int) -> DataFrame:
         features = [*prices_before(year, settings), "year_built", "fsa"]

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lotledger.sources.files import Location
+
 # A file whose values may hold line breaks is read by one task, so files are kept to this size.
 ROWS_PER_FILE = 1_000_000
 
@@ -44,6 +46,7 @@ def write_delimited(
     table: DataFrame, path: str, separator: str = ",", partition_by: Sequence[str] = ()
 ) -> None:
     """Write a folder of delimited files that keep every value as it is, replacing older output."""
+    Location(table.sparkSession, path).require_replaceable()
     table.write.mode("overwrite").partitionBy(*partition_by).options(
         **_QUOTING,
         ignoreLeadingWhiteSpace=False,

@@ -1,7 +1,16 @@
 """Small file operations, done through Hadoop so that paths mean what they mean to Spark."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+from lotledger.errors import InputError
+
+# What Spark puts into the folder of a table or a model: markers, part files and partitions.
+_WRITTEN_BY_SPARK = re.compile(
+    r"_temporary|_columns|\.spark-staging.*|\..*\.crc|part-.*|\w+=.*|metadata|stages"
+)
+
 
 class Location:
     """A file or folder on the local disk, HDFS or an object store."""
@@ -29,6 +38,14 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._store.listStatus(self._path))
 
+    def require_replaceable(self) -> None:
+        """Fail if writing here would destroy anything but the output of an earlier job."""
+        if (self / "_SUCCESS").exists():
+            return
+        foreign = [name for name in self.names() if not _WRITTEN_BY_SPARK.fullmatch(name)]
+        if foreign:
+            raise InputError(f"{self.path} is not earlier output, as it holds {foreign[0]}")
+
     def fingerprint(self) -> str:
         """File count, total size and time of last change, which differ once data is replaced."""
         contents = self._store.getContentSummary(self._path)

@@ -70,6 +70,7 @@ def require_columns(table: DataFrame, names: Iterable[str], source: str) -> None
 
 def store(table: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a Parquet table in place of any older one, and return it as stored."""
+    Location(table.sparkSession, path).require_replaceable()
     table.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
         path, partitionBy=list(partition_by)
     )

@@ -9,7 +9,10 @@ from lotledger.sources.scratch import materialise
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of a text file, or of the files directly inside a folder."""
+    """The numbered lines of a text file, or of the files directly inside a folder.
+
+    A file of no bytes has no lines, and so leaves no trace.
+    """
     if not Location(spark, path).exists():
         raise InputError(f"{path} does not exist")
     return number_lines(with_origin(spark.read.text(path)))

@@ -12,7 +12,7 @@ from lotledger.definitions import definition
 from lotledger.plans.data_folder import load_model_rows, load_panel
 from lotledger.plans.forecast import evaluation, outlook, queries, selection
 from lotledger.plans.forecast.features import is_training
-from lotledger.plans.forecast.models import PriceForest, fit_forest
+from lotledger.plans.forecast.models import PriceForest, fit_forest, list_areas, training_set
 from lotledger.sources.results import result_table
 from lotledger.sources.scratch import materialise
 from lotledger.sources.tables import read_roll
@@ -82,6 +82,16 @@ def test_the_fit_ignores_row_order_and_held_out_prices(rows, scored):
     assert_same_rows(records(again), records(scored))
 
 
+def test_copies_of_a_row_add_weight_but_no_examples(rows):
+    def size(table):
+        with training_set(table, list_areas(rows)) as prepared:
+            return tuple(prepared.examples.agg(F.count("*"), F.sum("weight")).first())
+
+    n_examples, weight = size(rows)
+    assert weight == rows.count()
+    assert size(rows.union(rows)) == (n_examples, 2 * weight)
+
+
 def test_forecasts_feed_on_each_other(forest, rows):
     one = materialise(rows.orderBy("pid").limit(1))
     history = [float(one.first()[f"price_{year}"]) for year in range(2020, 2024)]
@@ -104,7 +114,8 @@ def test_a_saved_forest_scores_known_and_new_areas_alike(spark, forest, tmp_path
         *history(None, "Z0A"),
     ]
     roll = input_table(spark, "tax_report", assessments)
-    forest.save(str(tmp_path))
+    for _ in range(2):
+        forest.save(spark, str(tmp_path))
     loaded = PriceForest.load(spark, str(tmp_path))
     forecast = tuples(outlook.forecast_from_roll(loaded, roll, 2024))
     assert forecast == tuples(outlook.forecast_from_roll(forest, roll, 2024))

@@ -144,13 +144,11 @@ def test_samples_are_exact_fair_to_copies_and_repeatable(spark):
     assert sample_exactly(rows, 10_000, 9000, seed=1).count() == 9000
 
 
-def test_training_layout_ignores_input_order_and_spreads_copies(spark):
-    rows = spark.range(30_000).select(F.greatest(F.col("id"), F.lit(25_000)).alias("value"))
-
+def test_training_layout_ignores_the_order_and_partitioning_of_its_input(spark):
     def layout(table):
-        with training_layout(table, 30_000) as laid_out:
-            return laid_out.select("value", F.spark_partition_id()).collect()
+        with training_layout(table) as laid_out:
+            return laid_out.select("id", F.spark_partition_id()).collect()
 
-    first = layout(rows)
-    assert layout(rows.orderBy(F.desc("value")).repartition(5)) == first
-    assert max(Counter(task for _, task in first).values()) < 20_000
+    first = layout(spark.range(30_000))
+    assert layout(spark.range(30_000).orderBy(F.desc("id")).repartition(5)) == first
+    assert max(Counter(task for _, task in first).values()) < 5_000

@@ -65,6 +65,16 @@ def test_storing_replaces_all_older_partitions(spark, tmp_path):
         assert tuples(store(table.limit(0), str(tmp_path), "year")) == []
 
 
+@pytest.mark.parametrize("write", [store, write_delimited])
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path, write):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for target in (tmp_path, notes):
+        with pytest.raises(InputError, match="not earlier output, as it holds notes.txt"):
+            write(spark.range(1), str(target))
+    assert notes.read_text() == "keep"
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     files = {"a b+1%.csv": [f"line {i}" if i % 7 else "" for i in range(1, 2000)], "c.csv": ["x"]}
     for name, lines in files.items():
