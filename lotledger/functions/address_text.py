@@ -61,17 +61,17 @@ def street_parts(words: Column) -> list[Column]:
     """The house ``number``, the street's ``name`` and its ``kind``, from ``street_words``.
 
     The number is the first word of digits, and null if there is none or it is 0. The kind holds
-    street type and direction in short form, and the name all other words. Both are sorted, so
-    word order does not matter.
+    street type and then direction in short form, and the name all other words, sorted. So the
+    order of the words does not matter.
     """
     forms = (f"{form}:{short}" for short, rest in STREET_KINDS.items() for form in (short, *rest))
     shorten = F.str_to_map(F.lit(",".join(forms)))
     digits = F.get(F.filter(words, lambda word: word.rlike("^[0-9]+$")), 0)
     position = F.coalesce(F.array_position(words, digits), F.lit(0))
     names = F.filter(words, lambda word, i: (i + 1 != position) & shorten[word].isNull())
-    kinds = F.array_compact(F.transform(words, lambda word: shorten[word]))
+    shortened = F.transform(words, lambda word: shorten[word])
     return [
         F.nullif(digits.try_cast("int"), F.lit(0)).alias("number"),
         F.array_join(F.sort_array(names), " ").alias("name"),
-        F.array_join(F.sort_array(kinds), " ").alias("kind"),
+        F.array_join(F.array_intersect(F.map_values(shorten), shortened), " ").alias("kind"),
     ]

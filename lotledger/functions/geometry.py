@@ -73,17 +73,19 @@ class Metric:
         accepts: Whether a point can be measured at all.
         axes: Cartesian coordinates in which two points are never further apart than their
             distance. A grid on them needs no special case for the poles or the date line.
+        n_axes: How many such coordinates there are.
         per_degree: The longest that one degree can be, in the metric's unit.
     """
 
     distance: Callable[[Column, Column], Column]
     accepts: Callable[[Column], Column]
     axes: Callable[[Column], list[Column]]
+    n_axes: int
     per_degree: float
 
 
-DEGREES = Metric(planar_degrees, is_finite, _plane_axes, per_degree=1.0)
+DEGREES = Metric(planar_degrees, is_finite, _plane_axes, n_axes=2, per_degree=1.0)
 KILOMETRES = Metric(
-    great_circle_km, is_on_globe, _space_axes, per_degree=math.radians(EARTH_RADIUS_KM)
+    great_circle_km, is_on_globe, _space_axes, n_axes=3, per_degree=math.radians(EARTH_RADIUS_KM)
 )
 METRICS = {"degrees": DEGREES, "km": KILOMETRES}

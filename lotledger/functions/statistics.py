@@ -18,6 +18,11 @@ def varies(value: Column) -> Column:
     return F.min(value) < F.max(value)
 
 
+def standard_deviation(value: Column) -> Column:
+    """With divisor n, and exactly zero for a constant."""
+    return varies(value).cast("int") * F.stddev_pop(value)
+
+
 def flush_to_zero(value: Column) -> Column:
     """Zero in place of a value too small to be accurate."""
     return F.when(value < NEGLIGIBLE, 0.0).otherwise(value)

@@ -8,8 +8,8 @@ passes is logarithmic in the length of the longest chain.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators.skew import equi_join, is_small, join_salted
-from lotledger.sources.scratch import materialise
+from lotledger.operators.skew import is_small, join_salted
+from lotledger.sources.scratch import IterationState
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -17,36 +17,41 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
 
     A node that is its own root has no row.
     """
-    links = materialise(
+    state, halfway = IterationState(), IterationState()
+    links = state.replace(
         edges.where(F.col(a) != F.col(b))
         .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
         .distinct()
     )
     while True:
-        stepped = materialise(_star_steps(links))
+        # Neither step adds links, so the stored size of ``links`` bounds the lookups of both.
+        small = is_small(links)
+        lifted = _large_star(links, small)
+        stepped = state.replace(_small_star(lifted if small else halfway.replace(lifted), small))
         links = stepped.drop("moved")
         if stepped.where("moved").isEmpty():
             return links
 
 
-def _star_steps(links: DataFrame) -> DataFrame:
-    """Rewire links, each from a node to a smaller one, and flag those that moved."""
-    node, root, smallest = F.col("node"), F.col("root"), F.col("smallest")
-    # Neither step adds links, so the stored size of ``links`` bounds both lookups.
-    small = is_small(links)
+def _large_star(links: DataFrame, small: bool) -> DataFrame:
+    """Move the lower end of each link on to the smallest node that this end is linked to."""
+    return _with_smallest_neighbour(links, "root", small).selectExpr(
+        "node", "coalesce(smallest, root) AS root", "smallest IS NOT NULL AS moved"
+    )
 
-    def with_smallest_neighbour(table: DataFrame, end: str) -> DataFrame:
-        lookup = table.groupBy("node").agg(F.min("root")).toDF(end, "smallest")
-        if small:
-            return equi_join(table, F.broadcast(lookup), [end], "left")
-        return join_salted(table, lookup, [end], "left")
 
-    lifted = with_smallest_neighbour(links, "root").select(
-        node, F.coalesce(smallest, root).alias("root"), smallest.isNotNull().alias("moved")
-    )
-    merged = with_smallest_neighbour(lifted if small else materialise(lifted), "node").select(
-        F.when(root == smallest, node).otherwise(root).alias("node"),
-        smallest.alias("root"),
-        (F.col("moved") | (root != smallest)).alias("moved"),
+def _small_star(links: DataFrame, small: bool) -> DataFrame:
+    """Link a node, and all its smaller neighbours, to the smallest of them."""
+    rewired = _with_smallest_neighbour(links, "node", small).selectExpr(
+        "if(root = smallest, node, root) AS node",
+        "smallest AS root",
+        "moved OR root <> smallest AS moved",
     )
-    return merged.groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
+    return rewired.groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
+
+
+def _with_smallest_neighbour(links: DataFrame, end: str, small: bool) -> DataFrame:
+    lookup = links.groupBy("node").agg(F.min("root")).toDF(end, "smallest")
+    if small:
+        return links.join(F.broadcast(lookup), end, "left")
+    return join_salted(links, lookup, [end], "left")

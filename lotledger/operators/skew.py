@@ -157,7 +157,8 @@ def left_join_repeats(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
         return join_lookup(left, right, on, "left")
     scattered = _scatter(right, hot, on, "_share").withColumn("_matched", F.lit(True))
     replicated = _replicate(left, hot, on, "_share").withColumnRenamed(_PIECES, "_shares")
-    joined = join_salted(replicated, scattered, [*on, "_share"], "left")
+    # Copies compress so well that the planner might take them for a small table and broadcast it.
+    joined = join_salted(replicated, scattered.hint("merge"), [*on, "_share"], "left")
     # A replicated row has a match in some share, so its misses in the other shares are not misses.
     kept = joined.where(F.col("_matched").isNotNull() | F.col("_shares").isNull())
     return kept.drop("_share", "_shares", "_matched")

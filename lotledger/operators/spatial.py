@@ -7,21 +7,20 @@ other columns of a target describe it, and decide in their order between targets
 import math
 from collections.abc import Sequence
 from functools import reduce
-from operator import add
+from operator import add, sub
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.geometry import Metric
 from lotledger.operators.ordering import first_rows
+from lotledger.operators.shortlists import Scale, nearest_of_few
 from lotledger.operators.skew import equi_join, is_small, join_lookup, join_salted, use_all_cores
 from lotledger.sources.scratch import materialise
 
 # Up to this many targets, such as the stations of a network, are sent to every task.
 FEW_TARGETS = 2_000
 
-_RASTER_SIDE = 64
-_LONGEST_SHORTLIST = 64
 _TARGETS_PER_CELL = 32
 _REACH_GROWTH = 4
 _FIRST_REACH_DEGREES = 0.01
@@ -99,83 +98,23 @@ def nearest_target(points: DataFrame, targets: DataFrame, metric: Metric) -> Dat
     With few targets the points are not shuffled.
     """
     place, target = F.col("place"), F.col("target")
-    targets = targets.where(metric.accepts(target))
-    extent = targets.agg(
-        F.count("*").alias("n_targets"),
-        F.min(target["lat"]).alias("south"),
-        F.max(target["lat"]).alias("north"),
-        F.min(target["lon"]).alias("west"),
-        F.max(target["lon"]).alias("east"),
+    described_by = _description(targets)
+    targets = targets.where(metric.accepts(target)).select(*described_by, target)
+    tenths = [i / 10 for i in range(11)]
+    n_targets, *deciles = targets.agg(
+        F.count("*"), *(F.percentile_approx(target[axis], tenths) for axis in ("lat", "lon"))
     ).first()
-    if extent.n_targets <= FEW_TARGETS:
-        return _nearest_of_few(points, targets, extent, metric)
-    spots = points.select(place).where(metric.accepts(place)).distinct()
-    found = nearest_within(spots, targets, 1, math.inf, metric)
-    return join_lookup(points, found.withColumn("nearest", F.get("nearest", 0)), ["place"], "left")
-
-
-def _nearest_of_few(
-    points: DataFrame, targets: DataFrame, extent: Row, metric: Metric
-) -> DataFrame:
-    """Compare each point with the shortlist of its raster cell, or else with every target."""
-    south, west = extent.south or 0.0, extent.west or 0.0
-    height = max(((extent.north or 0.0) - south) / _RASTER_SIDE, _SMALLEST_REACH_DEGREES)
-    width = max(((extent.east or 0.0) - west) / _RASTER_SIDE, _SMALLEST_REACH_DEGREES)
-    target_axes = F.array(*metric.axes(F.col("target"))).alias("_axes")
-    everything = targets.agg(F.collect_list(F.struct("*", target_axes))).scalar()
-
-    row, column = F.floor(F.col("id") / _RASTER_SIDE), F.col("id") % _RASTER_SIDE
-    cells = points.sparkSession.range(_RASTER_SIDE**2).select(
-        row.alias("_row"),
-        column.alias("_column"),
-        F.struct(
-            (south + (row + 0.5) * height).alias("lat"),
-            (west + (column + 0.5) * width).alias("lon"),
-        ).alias("centre"),
-        everything.alias("_candidates"),
-    )
-    diagonal = (math.hypot(height, width) + _MARGIN_DEGREES) * metric.per_degree
-    shortlists = _shortlists(cells, diagonal, metric)
-
-    place = F.when(metric.accepts(F.col("place")), F.col("place"))
-    placed = points.withColumns(
-        {
-            "_row": F.floor((place["lat"] - south) / height),
-            "_column": F.floor((place["lon"] - west) / width),
-        }
-    )
-    listed = placed.join(F.broadcast(shortlists), ["_row", "_column"], "left").withColumn(
-        "_candidates", F.when(place.isNotNull(), F.coalesce("_candidates", everything))
-    )
-
-    def measure(candidate: Column) -> Column:
-        distance = metric.distance(F.col("place"), candidate["target"]).alias("distance")
-        return F.struct(distance, *(candidate[name].alias(name) for name in _description(targets)))
+    if n_targets > FEW_TARGETS:
+        spots = points.select(place).where(metric.accepts(place)).distinct()
+        found = nearest_within(spots, targets, 1, math.inf, metric)
+        found = found.withColumn("nearest", F.get("nearest", 0))
+        return join_lookup(points, found, ["place"], "left")
 
-    nearest = F.array_min(F.transform("_candidates", measure))
-    return listed.select(*points.columns, nearest.alias("nearest"))
-
-
-def _shortlists(cells: DataFrame, diagonal: float, metric: Metric) -> DataFrame:
-    """Per cell, the targets that can be the nearest one for some point inside it.
-
-    By the triangle inequality, they are at most one diagonal further from the centre than the
-    centre's own nearest target. A long list is replaced by null, which bounds the table.
-    """
-    cells, centre = _with_axes(cells, "centre", metric)
-
-    def gap(candidate: Column) -> Column:
-        return F.sqrt(_squared_gap(centre, [candidate["_axes"][i] for i in range(len(centre))]))
-
-    shortlist = F.aggregate(
-        "_candidates",
-        F.lit(math.inf),
-        lambda best, candidate: F.least(best, gap(candidate)),
-        lambda best: F.filter("_candidates", lambda candidate: gap(candidate) <= best + diagonal),
-    )
-    listed = cells.select("_row", "_column", shortlist.alias("_shortlist"))
-    if_short = F.when(F.size("_shortlist") <= _LONGEST_SHORTLIST, F.col("_shortlist"))
-    return listed.select("_row", "_column", if_short.alias("_candidates"))
+    lat, lon = map(Scale.around_densest, deciles)
+    distance = metric.distance(place, F.col("nearest.target")).alias("distance")
+    nearest = F.struct(distance, *(f"nearest.{name}" for name in described_by))
+    found = nearest_of_few(points, targets, lat, lon, metric)
+    return found.withColumn("nearest", F.when(F.isnotnull("nearest"), nearest))
 
 
 def _closest(
@@ -213,4 +152,4 @@ def _with_axes(table: DataFrame, column: str, metric: Metric) -> tuple[DataFrame
 
 
 def _squared_gap(a: Sequence[Column], b: Sequence[Column]) -> Column:
-    return reduce(add, ((x - y) ** 2 for x, y in zip(a, b)))
+    return reduce(add, (step * step for step in map(sub, a, b)))

@@ -13,7 +13,7 @@ from lotledger.operators.spatial import pairs_within
 from lotledger.sources.scratch import materialise
 
 # Targets in a cell as wide as the radius are met one by one up to this many distinct positions.
-CROWDED_CELL = 256
+CROWDED_CELL = 1024
 
 
 def tally_within(

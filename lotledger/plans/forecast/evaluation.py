@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.prices import current_price
-from lotledger.functions.statistics import ForecastErrors
+from lotledger.functions.statistics import ForecastErrors, standard_deviation
 from lotledger.operators.density import kernel_densities
 from lotledger.operators.medians import aggregate_with_median
 from lotledger.operators.skew import join_lookup
@@ -53,7 +53,7 @@ def compare_distributions(pairs: DataFrame) -> DataFrame:
         "median",
         F.count("*").alias("n_rows"),
         F.avg("price").alias("mean"),
-        F.stddev_pop("price").alias("stddev"),
+        standard_deviation(F.col("price")).alias("stddev"),
         F.min("price").alias("min"),
         F.max("price").alias("max"),
     )

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.base import Estimator, Transformer
+from pyspark.ml.base import Transformer
 from pyspark.ml.feature import (
     OneHotEncoder,
     SQLTransformer,
@@ -139,6 +139,9 @@ def training_set(
     with training_layout(merged) as laid_out:
         examples = to_vector.transform(areas.transform(laid_out))
         n_areas = len(areas.labelsArray[0])
+        if laid_out.count() <= n_areas:
+            # MLlib wants as many examples as categories. Repeating all of them favours none.
+            examples = examples.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_areas))))
         yield TrainingSet(examples, [areas, to_steps, to_vector], n_areas, settings)
 
 

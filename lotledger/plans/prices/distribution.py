@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.addresses import postal_area
 from lotledger.functions.prices import current_price
+from lotledger.functions.statistics import standard_deviation
 from lotledger.operators.medians import aggregate_with_median, medians
 from lotledger.operators.ordering import rank_descending
 from lotledger.operators.skew import join_lookup
@@ -51,7 +52,7 @@ def segment_statistics(roll: DataFrame) -> DataFrame:
         "median_price",
         F.count("*").alias("n_rows"),
         F.avg("price").alias("mean_price"),
-        F.stddev_pop("price").alias("stddev_price"),
+        standard_deviation(F.col("price")).alias("stddev_price"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     )

@@ -73,7 +73,7 @@ def build_panel(roll: DataFrame, rates: Rates, settings: StudySettings = DEFAULT
 
 
 def with_postal_area(panel: DataFrame) -> DataFrame:
-    """The rows that have a postal area. Only the trend test also uses the others."""
+    """The rows that have a postal area. Only the trend tests also use the others."""
     return panel.where(F.col("fsa").isNotNull())
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.prices import current_price
-from lotledger.functions.statistics import varies
+from lotledger.functions.statistics import standard_deviation
 from lotledger.operators.training import training_layout
 from lotledger.settings import DEFAULTS, EARLIEST_YEAR_BUILT, StudySettings
 
@@ -22,9 +22,9 @@ def segment_market(
 ) -> DataFrame:
     """Assign the anchor year's properties to segments by k-means on their standardised traits."""
     properties = _traits(roll, settings.anchor_year)
-    moments = (F.struct(F.avg(t), F.when(varies(t), F.stddev_pop(t))) for t in map(F.col, TRAITS))
-    n_rows, *scales = properties.agg(F.count("*"), *moments).first()
-    if n_rows == 0:
+    moments = (F.struct(F.avg(name), standard_deviation(F.col(name))) for name in TRAITS)
+    scales = properties.agg(*moments).first()
+    if not any(spread for _, spread in scales):
         return properties.withColumn("segment", F.lit(0))
 
     scores = (

@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from lotledger.errors import InputError
 from lotledger.sources.files import Location
-from lotledger.sources.tables import store
+from lotledger.sources.tables import write_parquet
 
 BATCH = "batch"
 
@@ -36,7 +36,7 @@ class BatchTable:
         if self.has(batch):
             return
         folder = self._batch_folder(batch)
-        store(rows, folder.path, *partition_by)
+        write_parquet(rows, folder.path, *partition_by)
         (folder / "_columns").write_text(rows.schema.toDDL())
         (self._markers / str(batch)).write_text("")
 

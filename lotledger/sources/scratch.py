@@ -20,19 +20,27 @@ _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", d
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path on shared storage, which lasts until its scope or the application ends."""
-    folder = TemporaryFolder(spark, f"{_shared_folder(spark)}/lotledger-{uuid.uuid4().hex}")
-    scope = _scope.get()
-    if scope is not None:
-        scope.append(folder)
-    return f"{folder.path}/{name}"
+    return f"{_new_folder(spark).path}/{name}"
 
 
 def materialise(table: DataFrame) -> DataFrame:
     """Compute a table once, and return it as read from shared storage."""
-    spark = table.sparkSession
-    path = scratch_path(spark, "table")
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return _write(table, _new_folder(table.sparkSession))
+
+
+class IterationState:
+    """A table that a loop keeps replacing, so that only its newest version takes up space."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def replace(self, table: DataFrame) -> DataFrame:
+        """As ``materialise``. ``table`` may read the previous version, which is then freed."""
+        previous, self._folder = self._folder, _new_folder(table.sparkSession)
+        stored = _write(table, self._folder)
+        if previous is not None:
+            previous.discard()
+        return stored
 
 
 @contextmanager
@@ -48,6 +56,20 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
+def _write(table: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    path = f"{folder.path}/table"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, f"{_shared_folder(spark)}/lotledger-{uuid.uuid4().hex}")
+    scope = _scope.get()
+    if scope is not None:
+        scope.append(folder)
+    return folder
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:

@@ -68,12 +68,17 @@ def require_columns(table: DataFrame, names: Iterable[str], source: str) -> None
         raise InputError(f"{source} lacks the columns: {', '.join(missing)}")
 
 
-def store(table: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write a Parquet table in place of any older one, and return it as stored."""
+def write_parquet(table: DataFrame, path: str, *partition_by: str) -> None:
+    """Write a Parquet table in place of any older one."""
     Location(table.sparkSession, path).require_replaceable()
     table.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
         path, partitionBy=list(partition_by)
     )
+
+
+def store(table: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """As ``write_parquet``, returning the table as stored."""
+    write_parquet(table, path, *partition_by)
     return read_stored(table.sparkSession, path, table.schema)
 
 

@@ -82,7 +82,7 @@ def test_free_text_addresses_reduce_to_the_same_parts(check):
         "12-603 COTE AVE E Z0A",
     ]
     cases = dict.fromkeys(spellings, (603, "COTE", "AVE E"))
-    cases.update({"0 8TH ST": (None, "8TH", "ST"), "": (None, "", "")})
+    cases.update({"0 E 8TH ST": (None, "8TH", "ST E"), "": (None, "", "")})
 
     def parts(value):
         words = address_text.street_words(address_text.plain_capitals(value), "Port Averly")

@@ -1,7 +1,6 @@
 """Reading and writing files. The awkward text in here is made up for the tests."""
 
 import random
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,7 +12,7 @@ from lotledger.sources.batches import BatchTable
 from lotledger.sources.delimited import read_back_delimited, read_delimited, write_delimited
 from lotledger.sources.files import Location, TemporaryFolder
 from lotledger.sources.results import result_table
-from lotledger.sources.scratch import materialise, scratch_scope
+from lotledger.sources.scratch import IterationState, materialise, scratch_scope
 from lotledger.sources.tables import read_input, store
 from lotledger.sources.text_lines import read_text_lines
 from tests.support import session_options, tuples
@@ -108,6 +107,14 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert kept.count() == 3
 
 
-def test_a_temporary_folder_never_adopts_an_existing_one(spark, tmp_path: Path):
+def test_an_iteration_keeps_only_its_newest_table(spark):
+    state = IterationState()
+    first = state.replace(spark.range(3))
+    second = state.replace(first.where("id > 0"))
+    assert not Location(spark, first.inputFiles()[0]).exists()
+    assert tuples(second) == [(1,), (2,)]
+
+
+def test_a_temporary_folder_never_adopts_an_existing_one(spark, tmp_path):
     with pytest.raises(FileExistsError):
         TemporaryFolder(spark, str(tmp_path))

@@ -110,6 +110,8 @@ def test_nearest_target_at_any_distance(spark, monkeypatch, metric, distance, fe
     if not few:
         monkeypatch.setattr(spatial, "FEW_TARGETS", 10)
     homes = [*scatter(5, 400, (47, -140), 0.6), (50.0, -130.0), (50.0, -130.0)]
+    if few:
+        homes += [*scatter(6, 300, (47, -140), 5), *scatter(7, 300, (0, 100), 90), (90.0, 0.0)]
     stops = [*scatter(6, 80, (47, -140), 0.5), *scatter(7, 80, (47, -140), 0.001)]
     unusable = [(None, 1.0), (math.nan, 1.0), (1.0, math.inf)]
     found = spatial.nearest_target(
