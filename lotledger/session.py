@@ -9,6 +9,10 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs and streams repeat their plans, whose compiled code should stay at hand.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session, so tasks need not look for any.
+    "spark.sql.artifact.isolation.enabled": "false",
     # The streams remember every update id, which outgrows a state store on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,6 +1,7 @@
 """Reading and writing files. The awkward text in here is made up for the tests."""
 
 import random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,7 +13,7 @@ from lotledger.sources.batches import BatchTable
 from lotledger.sources.delimited import read_back_delimited, read_delimited, write_delimited
 from lotledger.sources.files import Location, TemporaryFolder
 from lotledger.sources.results import result_table
-from lotledger.sources.scratch import IterationState, materialise, scratch_scope
+from lotledger.sources.scratch import IterationState, materialise, scratch_path, scratch_scope
 from lotledger.sources.tables import read_input, store
 from lotledger.sources.text_lines import read_text_lines
 from tests.support import session_options, tuples
@@ -107,6 +108,15 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert kept.count() == 3
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock()
+    cluster.conf.get.return_value = None
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(InputError, match="set spark.checkpoint.dir"):
+        scratch_path(cluster, "table")
+
+
 def test_an_iteration_keeps_only_its_newest_table(spark):
     state = IterationState()
     first = state.replace(spark.range(3))
