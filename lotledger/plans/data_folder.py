@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotledger.plans.forecast.features import model_rows
 from lotledger.plans.forecast.models import PriceForest, fit_forest
 from lotledger.plans.geo.geocoding import Gazetteer
+from lotledger.plans.geo.registry import normalise_registry
 from lotledger.plans.prices.inflation import Rates, inflation_rates
 from lotledger.plans.prices.panel import build_panel
 from lotledger.sources.scratch import materialise
@@ -21,6 +22,11 @@ def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_panel(read_roll(spark, data_dir), load_rates(spark, data_dir))
 
 
+def load_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The normalised registry, stored so that its text is parsed only once."""
+    return materialise(normalise_registry(read_table(spark, data_dir, "address_registry")))
+
+
 def load_gazetteer(spark: SparkSession, data_dir: str) -> Gazetteer:
     """The gazetteer."""
     return Gazetteer(read_table(spark, data_dir, "gazetteer"))

@@ -74,7 +74,7 @@ def registry_misses(addresses: DataFrame, entries: DataFrame) -> DataFrame:
 def geocode(addresses: DataFrame, entries: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """Add ``lat``, ``lon`` and the ``tier`` that supplied them. Only registry misses fall back.
 
-    ``addresses`` is read more than once, so pass a stored table.
+    ``addresses`` and ``entries`` are read more than once, so pass stored tables.
     """
     misses = measured(registry_misses(addresses, entries))
     keys = gazetteer.keys(blank_to_null(F.col("property_postal_code")))

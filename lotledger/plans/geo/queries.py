@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.plans.data_folder import load_gazetteer, load_panel
+from lotledger.plans.data_folder import load_gazetteer, load_panel, load_registry
 from lotledger.plans.geo import (
     free_text,
     geocoding,
@@ -24,8 +24,7 @@ def registry_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses that the registry lists more than once, and the assessments they affect."""
-    entries = registry_normalised(spark, data_dir)
-    return registry.repeated_addresses(entries, read_roll(spark, data_dir))
+    return registry.repeated_addresses(load_registry(spark, data_dir), read_roll(spark, data_dir))
 
 
 def street_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +55,7 @@ def fallback_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def geocode_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that the registry cannot place, resolved by a tolerant text search."""
     return free_text.locate_unmatched(
-        read_roll(spark, data_dir),
-        registry_normalised(spark, data_dir),
-        load_gazetteer(spark, data_dir),
+        read_roll(spark, data_dir), load_registry(spark, data_dir), load_gazetteer(spark, data_dir)
     )
 
 
@@ -132,7 +129,7 @@ def hedonic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _locations(spark: SparkSession, data_dir: str) -> DataFrame:
     addresses = materialise(property_addresses(load_panel(spark, data_dir)))
-    entries = registry_normalised(spark, data_dir)
+    entries = load_registry(spark, data_dir)
     return geocoding.geocode(addresses, entries, load_gazetteer(spark, data_dir))
 
 

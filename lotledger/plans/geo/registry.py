@@ -10,7 +10,7 @@ from lotledger.functions.geometry import parse_point, point
 from lotledger.functions.text import upper_ascii
 from lotledger.operators.diameter import diameters
 from lotledger.operators.similarity import similar_texts
-from lotledger.operators.skew import join_lookup, measured, use_all_cores
+from lotledger.operators.skew import join_lookup, use_all_cores
 from lotledger.sources.scratch import materialise
 
 ADDRESS = ["civic_number", "street_name"]
@@ -53,7 +53,7 @@ def repeated_addresses(entries: DataFrame, roll: DataFrame) -> DataFrame:
         .groupBy(*ADDRESS)
         .agg(F.count("*").alias("n_entries"))
     )
-    repeated = measured(counted.where(F.col("n_entries") > 1))
+    repeated = materialise(counted.where(F.col("n_entries") > 1))
     spreads = diameters(join_lookup(entries, repeated, ADDRESS, "left_semi"), ADDRESS)
     affected = join_lookup(by_address(roll).select(*ADDRESS), repeated, ADDRESS, "left_semi")
     return (
@@ -76,11 +76,12 @@ def suggest_streets(roll: DataFrame, entries: DataFrame, max_edits: int = 2) ->
     and only then checked for the house number, because every street has much the same numbers.
     """
     spelling = upper_ascii(F.trim("street_name"))
-    known = measured(entries.select(*ADDRESS).dropna().distinct())
+    known = materialise(entries.select(*ADDRESS).dropna().distinct())
     missed = materialise(
         by_address(roll)
         .select(*ADDRESS)
         .distinct()
+        # An anti join would be moved below the distinct, where a large building is a hot key.
         .join(known.withColumn("is_known", F.lit(True)), ADDRESS, "left")
         .where(F.col("is_known").isNull())
         .select(*ADDRESS, spelling.alias("written"))

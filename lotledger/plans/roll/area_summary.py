@@ -1,5 +1,8 @@
 """A price summary by year and postal area that follows corrections without being rebuilt."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from lotledger.functions.prices import current_price
 from lotledger.operators.skew import join_lookup, measured
 from lotledger.plans.roll.corrections import KEY, PRECEDENCE, is_upsert, is_valid_update
 from lotledger.sources.batches import BatchTable
-from lotledger.sources.scratch import scratch_scope
+from lotledger.sources.scratch import materialise, scratch_scope
 
 _GROUP = ["report_year", "fsa"]
 _AMOUNTS = ["n_rows", "n_priced", "total_price"]
@@ -32,15 +35,29 @@ class AreaSummary:
         self._ledger.write(0, _contributions(roll, F.lit(True), no_update))
         self._summarise(0)
 
-    def apply(self, batch: int, updates: DataFrame) -> None:
-        """Apply a batch of corrections. Numbers must rise, and one that was applied is skipped."""
+    def apply(self, batches: Mapping[int, DataFrame]) -> None:
+        """Apply numbered batches of corrections in order, storing the summary after each.
+
+        Numbers must rise from call to call, and a batch that was applied is skipped. The ledger is
+        searched once for the keys of all the batches, so catching up costs one pass over it.
+        """
         booked = self._ledger.batches()
-        if batch not in booked:
-            if booked and batch < booked[-1]:
-                raise InputError(f"batch {batch} comes after batch {booked[-1]} was applied")
-            with scratch_scope():
-                self._ledger.write(batch, _bookings(self._ledger.read(), updates))
-        self._summarise(batch)
+        ledger = self._ledger.read()
+        self._summarise(booked[-1])
+        pending = sorted(batches.keys() - set(booked))
+        if not pending:
+            return
+        if pending[0] < booked[-1]:
+            raise InputError(f"batch {pending[0]} comes after batch {booked[-1]} was applied")
+
+        with scratch_scope():
+            keys = reduce(DataFrame.union, (batches[batch].select(*KEY) for batch in pending))
+            keys = materialise(keys.distinct())
+            affected = materialise(join_lookup(ledger, keys, KEY, "left_semi"))
+            for batch in pending:
+                self._ledger.write(batch, _bookings(affected, batches[batch]))
+                self._summarise(batch)
+                affected = affected.union(self._ledger.read_latest())
 
     def apply_by_month(self, updates: DataFrame) -> None:
         """Apply corrections in one batch per calendar month of arrival, oldest first.
@@ -55,8 +72,12 @@ class AreaSummary:
             F.min(arrival).cast("string").alias("earliest"),
             F.max(arrival).cast("string").alias("latest"),
         )
-        for month in sorted(months.collect(), key=lambda row: row.batch):
-            self.apply(month.batch, updates.where(arrival.between(month.earliest, month.latest)))
+        self.apply(
+            {
+                month.batch: updates.where(arrival.between(month.earliest, month.latest))
+                for month in months.collect()
+            }
+        )
 
     def rows(self) -> DataFrame:
         """Rows, priced rows and mean price of each year and area that has any rows."""
@@ -99,7 +120,7 @@ def _bookings(ledger: DataFrame, updates: DataFrame) -> DataFrame:
         for name in _AMOUNTS
     )
     contenders = (
-        join_lookup(ledger, offers.select(*KEY).distinct(), KEY, "left_semi")
+        join_lookup(ledger, offers.select(*KEY).distinct(), KEY)
         .withColumn("is_booked", F.lit(True))
         .unionByName(offers.withColumn("is_booked", F.lit(False)))
         .groupBy(*KEY, "fsa", "is_booked")

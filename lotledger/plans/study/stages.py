@@ -127,7 +127,7 @@ def _forecast(work: Workspace) -> None:
 def _geocode(work: Workspace) -> None:
     locations = geocode(
         work.folder.read("addresses"),
-        normalise_registry(work.inputs["registry"]),
+        materialise(normalise_registry(work.inputs["registry"])),
         Gazetteer(work.inputs["gazetteer"], work.settings),
     )
     work.output.table("coordinates", locations.drop("property_postal_code"))

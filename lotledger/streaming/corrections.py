@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotledger.functions.addresses import house_number, postal_area
 from lotledger.functions.prices import current_price, percent_change
-from lotledger.operators.skew import join_lookup, measured
+from lotledger.operators.skew import join_lookup
 from lotledger.plans.forecast.features import label_column
 from lotledger.plans.forecast.models import PriceModel
 from lotledger.plans.forecast.outlook import predict_year, predicted_column, recent_prices
@@ -14,6 +14,7 @@ from lotledger.plans.geo.geocoding import Gazetteer, geocode
 from lotledger.plans.geo.registry import address_points
 from lotledger.plans.roll.corrections import KEY, PRECEDENCE, is_upsert, is_valid_update
 from lotledger.settings import DEFAULTS, StudySettings
+from lotledger.sources.scratch import materialise
 from lotledger.streaming.sinks import AppendedTable, KeyedTable, first_deliveries
 
 LATE_AFTER_HOURS = 168
@@ -80,7 +81,7 @@ class LocatedCorrections(AppendedTable):
         self, updates: DataFrame, entries: DataFrame, gazetteer: Gazetteer, every: str | None = None
     ) -> StreamingQuery:
         """Follow a stream of corrections, with the normalised registry ``entries`` as of now."""
-        points = measured(
+        points = materialise(
             address_points(entries, lambda at: at["lat"].isNotNull() & at["lon"].isNotNull())
         )
         addresses = updates.where(is_upsert()).select(
@@ -106,7 +107,7 @@ class PriceJumpAlerts(AppendedTable):
     ) -> StreamingQuery:
         """Follow a stream of corrections. Earlier corrections do not move the roll's price."""
         price, old, new = current_price(), F.col("roll_price"), F.col("new_price")
-        published = measured(
+        published = materialise(
             roll.where(price > 0).groupBy(*KEY).agg(F.max(price).alias("roll_price"))
         )
         priced = updates.where(is_upsert()).select("update_id", *KEY, price.alias("new_price"))
@@ -134,7 +135,7 @@ class CorrectedForecasts(AppendedTable):
     ) -> StreamingQuery:
         """Follow a stream of corrections, scoring every batch with the same model."""
         newest, year = label_column(settings), settings.forecast_year
-        histories = measured(recent_prices(roll, settings.report_years[:-1]))
+        histories = materialise(recent_prices(roll, settings.report_years[:-1]))
         corrected = updates.where(is_upsert() & (F.col("report_year") == settings.anchor_year))
         inputs = corrected.select(
             "update_id",

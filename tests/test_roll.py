@@ -151,4 +151,4 @@ def test_the_summary_survives_stops_repeats_and_late_updates(spark, tmp_path):
         AreaSummary(spark, str(tmp_path)).apply_by_month(changes)
         assert tuples(summary.rows()) == [(2023, "Z0B", 2, 2, 250.0)]
     with pytest.raises(InputError, match="comes after"):
-        summary.apply(5, changes)
+        summary.apply({5: changes})
