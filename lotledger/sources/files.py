@@ -62,9 +62,13 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Write a small text file."""
+        self.write_bytes(text.encode("utf-8"))
+
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file."""
         stream = self._store.create(self._path, True)
         try:
-            stream.write(bytearray(text, "utf-8"))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
