@@ -1,6 +1,7 @@
 """A Spark session for the command line. Library functions use the session that they are given."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,3 +26,16 @@ def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings, overridden by ``options``."""
     settings = {**RECOMMENDED, **(options or {})}
     return SparkSession.builder.appName("lotledger").config(map=settings).getOrCreate()
+
+
+@contextmanager
+def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, set those of the options that the session leaves unset."""
+    missing = [name for name in options if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, options[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)

@@ -6,15 +6,17 @@ a measured size in place of an estimate.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.errors import InputError
+from lotledger.session import session_options
 from lotledger.sources.files import TemporaryFolder
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -28,6 +30,18 @@ def materialise(table: DataFrame) -> DataFrame:
     return _write(table, _new_folder(table.sparkSession))
 
 
+def materialise_result(job: Callable[[], DataFrame]) -> DataFrame:
+    """``materialise`` what a job returns, and free all other scratch space that it took."""
+    outer = _scope.get()
+    with scratch_scope():
+        table = job()
+        token = _scope.set(outer)
+        try:
+            return materialise(table)
+        finally:
+            _scope.reset(token)
+
+
 class IterationState:
     """A table that a loop keeps replacing, so that only its newest version takes up space."""
 
@@ -58,7 +72,9 @@ def scratch_scope() -> Iterator[None]:
 
 def _write(table: DataFrame, folder: TemporaryFolder) -> DataFrame:
     path = f"{folder.path}/table"
-    table.write.parquet(path)
+    # The written table replaces the shuffles behind it, whose files would stay until a collection.
+    with session_options(table.sparkSession, {_FREE_SHUFFLES: "true"}):
+        table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
