@@ -97,7 +97,7 @@ class _Codec:
         self._known = Memo(self._encode_pre_token)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        pre_tokens = (self._pattern.findall(t.decode(errors="replace")) for t in texts.to_pylist())
+        pre_tokens = (self._pattern.findall(text.decode()) for text in texts.to_pylist())
         packed = [b"".join(map(self._known.__getitem__, each)) for each in pre_tokens]
         ids = np.frombuffer(b"".join(packed), np.int32)
         offsets = np.cumsum([0, *map(len, packed)]) // ids.itemsize

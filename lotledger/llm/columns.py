@@ -12,8 +12,8 @@ def whole_text() -> Column:
 
 
 def text_bytes() -> Column:
-    """``whole_text`` in UTF-8."""
-    return whole_text().cast("binary")
+    """``whole_text`` in UTF-8. Bytes that are not valid there become the replacement character."""
+    return F.make_valid_utf8(whole_text()).cast("binary")
 
 
 def row_key() -> Column:

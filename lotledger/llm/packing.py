@@ -115,7 +115,7 @@ def _encoder(definition: str) -> Callable[[bytes], bytes]:
     tokenizer.no_padding()
 
     def encode_whole(text: bytes) -> bytes:
-        ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+        ids = tokenizer.encode(text.decode(), add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
     known = Memo(encode_whole)

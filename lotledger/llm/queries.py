@@ -6,15 +6,19 @@ The folder holds ``documents``, ``labels`` and ``pages`` as Parquet. Vocabularie
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.errors import InputError
 from lotledger.llm.byte_bpe import ByteBpe, decode_ids, encode_texts
+from lotledger.llm.columns import text_bytes
 from lotledger.llm.exact_dedup import mark_exact_copies, text_digest
 from lotledger.llm.licences import scan_licences
+from lotledger.llm.near_dedup import near_duplicate_groups
 from lotledger.llm.packing import bucket_pieces, split_documents
+from lotledger.llm.passage_dedup import mark_repeated_passages
 from lotledger.llm.quality import assess_quality
+from lotledger.llm.toxicity import score_toxicity
 from lotledger.llm.url_filter import UrlRule, fit_url_model, judge_urls, label_by_rules
 from lotledger.sources.tables import table_path
 
@@ -43,6 +47,35 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def is_held_out() -> Column:
+    """True for a fifth of the documents, whose labels are kept for measuring accuracy."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that are not held out."""
+    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document loses to passages that an earlier one has, and a digest of the rest."""
+    n_bytes = F.octet_length(text_bytes()).cast("long")
+    return mark_repeated_passages(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, as learnt from the labels that are not held out."""
+    scored = score_toxicity(read_corpus_table(spark, data_dir), training_labels(spark, data_dir))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document mentions, and how much they restrict its reuse."""
     return scan_licences(read_corpus_table(spark, data_dir)).select(
@@ -95,6 +128,11 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_exact_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents linked by a similarity of 0.85 in four-word shingles."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir), words=4, similarity=0.85)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document reads like prose of one of the corpus's languages."""
     judged = assess_quality(read_corpus_table(spark, data_dir))
