@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger.sources.files import parquet_rows
 from lotledger.sources.scratch import materialise
 
 ROWS_PER_TASK_OPTION = "spark.lotledger.rowsPerTask"
@@ -19,8 +20,10 @@ MAX_HOT_KEYS = 10_000
 
 _BYTES_WORTH_A_TASK = 128 * 1024
 _SAMPLED_PER_TASK = 200
-# Keys that would fit this many times into a broadcast are too few to overload any task.
+# Keys are not probed if they would fit this many times into a broadcast, and fill so few tasks.
 _TOO_SMALL_TO_PROBE = 16
+_TASKS_NOT_WORTH_A_PROBE = 4
+_MOST_FOOTERS_READ = 16
 _PIECES = "_pieces"
 
 
@@ -32,10 +35,13 @@ def rows_per_task(spark: SparkSession) -> int:
 def is_small(table: DataFrame, copies: int = 1) -> bool:
     """Whether so many copies of the table fit under ``spark.sql.autoBroadcastJoinThreshold``.
 
-    This is the planner's own test, based on file sizes, so it runs no job.
+    The planner goes by file sizes, and repeated rows compress to almost nothing. So a table that
+    passes its test must also have few enough rows, which its files' footers usually show.
     """
-    options = table.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(table) * copies <= options.autoBroadcastJoinThreshold()
+    room = _broadcast_threshold(table) // copies
+    if _estimated_bytes(table) > room:
+        return False
+    return _has_at_most(table, room // max(1, table._jdf.schema().defaultSize()))
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -54,7 +60,8 @@ def use_all_cores(table: DataFrame, fan_out: int = 1) -> DataFrame:
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, _estimated_bytes(table) * fan_out // _BYTES_WORTH_A_TASK)
-    return table.repartition(tasks) if tasks > 1 and is_small(table) else table
+    in_few_splits = _estimated_bytes(table) <= _broadcast_threshold(table)
+    return table.repartition(tasks) if tasks > 1 and in_few_splits else table
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -63,10 +70,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     The result has at most ``MAX_HOT_KEYS`` rows and is marked for broadcast.
     """
     rows = rows.select(*keys)
-    if is_small(rows, copies=_TOO_SMALL_TO_PROBE):
-        return None
     spark = rows.sparkSession
     limit = rows_per_task(spark)
+    seems_tiny = _estimated_bytes(rows) * _TOO_SMALL_TO_PROBE <= _broadcast_threshold(rows)
+    if seems_tiny and _has_at_most(rows, _TASKS_NOT_WORTH_A_PROBE * limit):
+        return None
     fraction = min(1.0, _SAMPLED_PER_TASK / limit)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = (
@@ -140,6 +148,7 @@ def join_salted(
     condition: Column | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which each hot key of ``rows`` gets several tasks."""
+    rows, lookup = _unless_small_never_broadcast(rows), _unless_small_never_broadcast(lookup)
     hot = hot_keys(rows, on)
     if hot is None:
         return equi_join(rows, lookup, on, how, null_safe=null_safe, condition=condition)
@@ -164,6 +173,24 @@ def left_join_repeats(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
     return kept.drop("_share", "_shares", "_matched")
 
 
+def _unless_small_never_broadcast(table: DataFrame) -> DataFrame:
+    """Keep the planner from broadcasting a table that only its compression makes look small."""
+    looks_small = _estimated_bytes(table) <= _broadcast_threshold(table)
+    return table.hint("merge") if looks_small and not is_small(table) else table
+
+
+def _has_at_most(table: DataFrame, n_rows: int) -> bool:
+    """By the footers of the table's Parquet files if they are few, and otherwise by counting."""
+    files = table.inputFiles()
+    if len(files) <= _MOST_FOOTERS_READ and all(path.endswith(".parquet") for path in files):
+        return sum(parquet_rows(table.sparkSession, path) for path in files) <= n_rows
+    return table.limit(min(n_rows + 1, 2**31 - 1)).count() <= n_rows
+
+
+def _broadcast_threshold(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

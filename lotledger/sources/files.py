@@ -1,6 +1,7 @@
 """Small file operations, done through Hadoop so that paths mean what they mean to Spark."""
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -73,6 +74,22 @@ class Location:
             stream.close()
 
 
+def parquet_rows(spark: SparkSession, uri: str) -> int:
+    """The number of rows that the footer of one Parquet file states."""
+    jvm = spark._jvm
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(unquote(uri))
+    source = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    options = getattr(jvm, "org.apache.parquet.HadoopReadOptions")
+    configuration = spark._jsc.hadoopConfiguration()
+    reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")(
+        source.fromPath(path, configuration), options.builder(configuration).build()
+    )
+    try:
+        return reader.getRecordCount()
+    finally:
+        reader.close()
+
+
 class TemporaryFolder(Location):
     """A folder that this run creates, and that goes away with the application at the latest."""
 

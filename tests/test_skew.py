@@ -53,6 +53,17 @@ def test_only_small_lookups_are_broadcast(spark, skewed, lookup):
         assert "Broadcast" not in plan_of(join_lookup(skewed, lookup, ["key"], "left"))
 
 
+@pytest.mark.parametrize("n_files", [2, 20])
+def test_a_table_that_only_compression_makes_small_is_hot_and_not_broadcast(
+    spark, tmp_path, n_files
+):
+    path = str(tmp_path / "one key")
+    spark.range(3_000_000, numPartitions=n_files).select(F.lit(0).alias("key")).write.parquet(path)
+    one_key, other = spark.read.parquet(path), spark.range(5_000_000).toDF("key")
+    assert tuples(hot_keys(one_key, ["key"]), "key") == [(0,)]
+    assert "Broadcast" not in plan_of(join_lookup(other, one_key, ["key"], "left"))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_hot_key_is_joined_by_many_tasks_on_either_side(spark, skewed, lookup):
     one_key = skewed.where("key = 0")
