@@ -37,8 +37,8 @@ class QualityRules:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_class_distance: float = 0.2
-    max_word_distance: float = 0.25
+    max_class_distance: float = 0.3
+    max_word_distance: float = 0.22
     # Shorter texts say too little about their histograms, and are not judged by them.
     min_chars_for_classes: int = 100
     min_words_for_common_words: int = 80

@@ -11,7 +11,7 @@ labels show that it is typical of its class.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -25,7 +25,7 @@ from xxhash import xxh3_64_digest
 
 from lotledger.llm.arrays import mix_into, run_starts
 from lotledger.llm.columns import row_key, spare_name, text_bytes, with_fields
-from lotledger.llm.workers import Memo, in_python
+from lotledger.llm.workers import WordMemo, in_python, slices, split_words
 from lotledger.sources.scratch import materialise, scratch_scope
 
 WINDOW_WORDS = 64
@@ -130,12 +130,12 @@ def train_dictionaries(
 
 def measure_savings(docs: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     """Add the bytes that the toxic dictionary saves in a window: ``peak_saving``, ``mean_saving``."""
-    window_bytes = WINDOW_WORDS * _WORD_BYTES
+    window_bytes, code = WINDOW_WORDS * _WORD_BYTES, _coder()
 
     def measure(texts: pa.Array) -> pa.Array:
         toxic, ordinary = _compressor(dictionaries.toxic), _compressor(dictionaries.ordinary)
         results = []
-        for coded in map(_coded, texts.to_pylist()):
+        for coded in code(texts):
             starts = range(0, max(len(coded), 1), window_bytes)
             windows = (coded[start : start + window_bytes] + _MARGIN for start in starts)
             savings = [len(ordinary.compress(each)) - len(toxic.compress(each)) for each in windows]
@@ -185,7 +185,7 @@ def _known_labels(labels: DataFrame) -> DataFrame:
 
 
 def _read_up_to(texts: DataFrame, max_bytes: int) -> Iterator[bytes]:
-    """Whole texts in hash order, as many as fit into ``max_bytes``."""
+    """The codes of whole texts in hash order, of as many as fit into ``max_bytes``."""
     by_hash = F.xxhash64(row_key())
     sizes = texts.groupBy(by_hash).agg(F.sum(F.octet_length(text_bytes())))
     last = None
@@ -194,10 +194,12 @@ def _read_up_to(texts: DataFrame, max_bytes: int) -> Iterator[bytes]:
             break
         last = text_hash
     fitting = texts.where(by_hash <= last).select(by_hash, text_bytes())
-    return (bytes(text) for _, text in sorted(fitting.collect()))
+    chosen, code = pa.array([text for _, text in sorted(fitting.collect())], pa.binary()), _coder()
+    for part in slices(chosen):
+        yield from code(chosen[part])
 
 
-def _count_codes(texts: Iterator[bytes]) -> np.ndarray:
+def _count_codes(texts: Iterable[bytes]) -> np.ndarray:
     """The codes of the texts, each once per distinct context and only a few times per text.
 
     Texts that overlap an earlier one are skipped, or every word of a much copied text would seem
@@ -205,7 +207,7 @@ def _count_codes(texts: Iterator[bytes]) -> np.ndarray:
     """
     counted, seen = [np.empty(0, np.uint64)], set()
     for text in texts:
-        words = np.frombuffer(_coded(text), np.uint64).reshape(-1, 2)
+        words = np.frombuffer(text, np.uint64).reshape(-1, 2)
         contexts = np.zeros(len(words), np.uint64)
         for distance in range(min(4, len(words))):
             mix_into(contexts[distance:], words[: len(words) - distance, 1])
@@ -233,18 +235,21 @@ def _typical(own: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _word_codes(chunk: bytes) -> bytes:
-    words = _WORD.findall(chunk.decode().casefold())
-    return b"".join(
-        xxh3_64_digest(word[:_STEM_LETTERS].encode(), seed=1) + xxh3_64_digest(word.encode())
-        for word in words
-    )
+    text, codes = chunk.decode(), bytearray()
+    for word in [text] if chunk.isalnum() else _WORD.findall(text.casefold()):
+        codes += xxh3_64_digest(word[:_STEM_LETTERS].encode(), 1) + xxh3_64_digest(word.encode())
+    return bytes(codes)
 
 
-_known_words = Memo(_word_codes)
+def _coder() -> Callable[[pa.BinaryArray], list[bytes]]:
+    """A function from texts to the codes of their words."""
+    known = WordMemo(lambda chunks: map(_word_codes, chunks))
 
+    def coded(texts: pa.BinaryArray) -> list[bytes]:
+        spaced = [text.translate(_ASCII_WORDS_ONLY) for text in texts.to_pylist()]
+        return known(split_words(pa.array(spaced, pa.binary()))).to_pylist()
 
-def _coded(text: bytes) -> bytes:
-    return b"".join(map(_known_words.__getitem__, text.translate(_ASCII_WORDS_ONLY).split()))
+    return coded
 
 
 @lru_cache(maxsize=2)

@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextvars import Context
 from pathlib import Path
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lotledger.sources.files import Location
 from lotledger.sources.scratch import scratch_path
 
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 2 << 20
 _applications_with_library: set[str] = set()
 
 
@@ -38,7 +38,7 @@ def ship_library(spark: SparkSession) -> None:
     _applications_with_library.add(context.applicationId)
 
 
-def slices(values: pa.Array, max_size: int) -> Iterator[slice]:
+def slices(values: pa.Array, max_size: int = _SLICE_BYTES) -> Iterator[slice]:
     """Consecutive slices of texts or lists, each of at most ``max_size`` or of a single value."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     ends = np.cumsum(measure(values).fill_null(0).to_numpy().astype(np.int64) + 1)
@@ -84,3 +84,43 @@ class Memo(dict):
         result = self[argument] = self._function(argument)
         self._bytes += self._BYTES_PER_ENTRY + len(argument) + len(result)
         return result
+
+
+class WordMemo:
+    """Replaces words by bytes, and asks ``translate`` only about words that it has not met lately.
+
+    It starts afresh when it outgrows ``max_bytes``.
+    """
+
+    _BYTES_PER_ENTRY = 130
+
+    def __init__(
+        self, translate: Callable[[list[bytes]], Iterable[bytes]], max_bytes: int = 120 << 20
+    ) -> None:
+        self._translate = translate
+        self._max_bytes = max_bytes
+        self._known: dict[bytes, bytes] = {}
+        self._bytes = 0
+
+    def __call__(self, lists: pa.ListArray) -> pa.BinaryArray:
+        """For each list of words, their translations end to end."""
+        if self._bytes > self._max_bytes:
+            self._known, self._bytes = {}, 0
+        encoded = lists.flatten().view(pa.binary()).dictionary_encode()
+        words = encoded.dictionary.to_numpy(zero_copy_only=False)
+        results = pa.array(list(map(self._known.get, words)), pa.binary())
+        if results.null_count:
+            is_new = results.is_null()
+            new_words = words[is_new.to_numpy(zero_copy_only=False)].tolist()
+            new_results = list(self._translate(new_words))
+            self._known.update(zip(new_words, new_results, strict=True))
+            self._bytes += self._BYTES_PER_ENTRY * len(new_words)
+            self._bytes += sum(map(len, new_words + new_results))
+            results = pc.replace_with_mask(results, is_new, pa.array(new_results, pa.binary()))
+        translated = pa.ListArray.from_arrays(lists.offsets, results.take(encoded.indices))
+        return pc.binary_join(translated, b"")
+
+
+def split_words(texts: pa.BinaryArray) -> pa.ListArray:
+    """What ASCII white space separates in each text. White space at an end leaves an empty word."""
+    return pc.ascii_split_whitespace(texts.view(pa.string()))
