@@ -1,6 +1,6 @@
 """A price summary by year and postal area that follows corrections without being rebuilt."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,6 +12,7 @@ from lotledger.functions.prices import current_price
 from lotledger.operators.skew import join_lookup, measured
 from lotledger.plans.roll.corrections import KEY, PRECEDENCE, is_upsert, is_valid_update
 from lotledger.sources.batches import BatchTable
+from lotledger.sources.files import Location
 from lotledger.sources.scratch import materialise, scratch_scope
 
 _GROUP = ["report_year", "fsa"]
@@ -28,6 +29,7 @@ class AreaSummary:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._ledger = BatchTable(spark, f"{path}/ledger")
         self._summaries = BatchTable(spark, f"{path}/summary")
+        self._applied_months = Location(spark, f"{path}/_applied")
 
     def start_from(self, roll: DataFrame) -> None:
         """Book the uncorrected roll as batch 0, unless that has been done."""
@@ -35,7 +37,9 @@ class AreaSummary:
         self._ledger.write(0, _contributions(roll, F.lit(True), no_update))
         self._summarise(0)
 
-    def apply(self, batches: Mapping[int, DataFrame]) -> None:
+    def apply(
+        self, batches: Mapping[int, DataFrame], after_each: Callable[[int], None] | None = None
+    ) -> None:
         """Apply numbered batches of corrections in order, storing the summary after each.
 
         Numbers must rise from call to call, and a batch that was applied is skipped. The ledger is
@@ -57,26 +61,30 @@ class AreaSummary:
             for batch in pending:
                 self._ledger.write(batch, _bookings(affected, batches[batch]))
                 self._summarise(batch)
+                if after_each:
+                    after_each(batch)
                 affected = affected.union(self._ledger.read_latest())
 
     def apply_by_month(self, updates: DataFrame) -> None:
         """Apply corrections in one batch per calendar month of arrival, oldest first.
 
-        A batch is numbered after its last arrival. So a later call skips the finished months and
-        takes up again a month that has grown, whose known corrections then change nothing.
+        A month is known by the number and a hash of its update ids. So a later call skips the months
+        that are as they were, and takes up again any that has changed, however old its new rows
+        are. The corrections that it held before then change nothing.
         """
         arrival = F.col("received_at")
-        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        months = updates.groupBy(F.trunc(arrival.cast("date"), "month")).agg(
-            F.timestamp_diff("MICROSECOND", epoch, F.max(arrival)).alias("batch"),
+        id_hashes = F.sum(F.xxhash64("update_id").cast("decimal(38, 0)"))
+        months = updates.groupBy(F.trunc(arrival.cast("date"), "month").alias("month")).agg(
+            F.concat_ws("_", "month", F.count("*"), id_hashes).alias("contents"),
             F.min(arrival).cast("string").alias("earliest"),
             F.max(arrival).cast("string").alias("latest"),
         )
+        applied = set(self._applied_months.names())
+        changed = [month for month in sorted(months.collect()) if month.contents not in applied]
+        numbered = dict(enumerate(changed, start=max(self._ledger.batches(), default=0) + 1))
         self.apply(
-            {
-                month.batch: updates.where(arrival.between(month.earliest, month.latest))
-                for month in months.collect()
-            }
+            {n: updates.where(arrival.between(m.earliest, m.latest)) for n, m in numbered.items()},
+            after_each=lambda n: (self._applied_months / numbered[n].contents).write_text(""),
         )
 
     def rows(self) -> DataFrame:
