@@ -131,10 +131,12 @@ def zoning_moves(roll: DataFrame) -> DataFrame:
     return _typical_change(moves)
 
 
-def improvement_moves(roll: DataFrame) -> DataFrame:
+def improvement_moves(roll: DataFrame, max_delay: int = 2) -> DataFrame:
     """Per year, the median price change of properties that were rebuilt, renovated or left alone.
 
-    Work shows as a later year built, or a later year of major improvement, than a year before.
+    Work shows as a first or later year built, or year of major improvement, that lies at most
+    ``max_delay`` years before the report year. Any other change of these years only mends the
+    record, and such properties are reported as ``corrected``.
     """
     dates = {"rebuilt": "year_built", "renovated": "big_improvement_year"}
 
@@ -143,10 +145,16 @@ def improvement_moves(roll: DataFrame) -> DataFrame:
         return F.max(F.when(is_plausible, F.col(name))).alias(name)
 
     yearly = positive_prices(roll, *map(latest, dates.values()))
-    works = (F.when(F.col(name) > F.col(f"prior_{name}"), work) for work, name in dates.items())
+
+    def is_new_work(name: str) -> Column:
+        is_later = F.col(name) > F.coalesce(f"prior_{name}", F.lit(0))
+        return is_later & (F.col(name) >= F.col("report_year") - max_delay)
+
+    works = (F.when(is_new_work(name), work) for work, name in dates.items())
+    same = F.least(*(F.col(name).eqNullSafe(F.col(f"prior_{name}")) for name in dates.values()))
     moves = year_on_year(yearly, "price", *dates.values()).select(
         "report_year",
-        F.coalesce(*works, F.lit("none")).alias("work"),
+        F.coalesce(*works, F.when(same, "none").otherwise("corrected")).alias("work"),
         percent_change(F.col("price"), F.col("prior_price")).alias("change_pct"),
     )
     return _typical_change(moves)

@@ -9,8 +9,10 @@ WITH yearly AS (
     GROUP BY pid, report_year
 )
 SELECT later.report_year,
-       CASE WHEN later.built > earlier.built THEN 'rebuilt'
-            WHEN later.improved > earlier.improved THEN 'renovated'
+       CASE WHEN later.built > greatest(earlier.built, later.report_year - 3) THEN 'rebuilt'
+            WHEN later.improved > greatest(earlier.improved, later.report_year - 3) THEN 'renovated'
+            WHEN later.built IS DISTINCT FROM earlier.built
+              OR later.improved IS DISTINCT FROM earlier.improved THEN 'corrected'
             ELSE 'none' END AS work,
        count(*) AS n_pids,
        median((later.price - earlier.price) / earlier.price * 100) AS median_change_pct
