@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from lotledger.functions.addresses import postal_area
 from lotledger.functions.prices import current_price
 from lotledger.functions.statistics import standard_deviation
-from lotledger.operators.medians import aggregate_with_median, medians
+from lotledger.operators.medians import medians
 from lotledger.operators.ordering import rank_descending
-from lotledger.operators.skew import join_lookup
+from lotledger.operators.skew import equi_join, join_lookup
 from lotledger.plans.prices.scopes import city_and_areas
 from lotledger.settings import DEFAULTS, EARLIEST_YEAR_BUILT, StudySettings
 from lotledger.sources.scratch import materialise
@@ -45,14 +45,17 @@ def segment_statistics(roll: DataFrame) -> DataFrame:
             "price",
         )
     )
-    statistics = aggregate_with_median(
-        segments,
-        ["depth", *levels],
-        "price",
-        "median_price",
-        F.count("*").alias("n_rows"),
-        F.avg("price").alias("mean_price"),
-        standard_deviation(F.col("price")).alias("stddev_price"),
+    group, weight = ["depth", *levels], F.col("count")
+    counts = materialise(segments.groupBy(*group, "price").count())
+    centres = materialise(medians(counts, group, "price", "median_price", weight="count"))
+    # The median lies within a standard deviation of the mean, so moments about it do not cancel.
+    deviation = F.col("price") - F.col("median_price")
+    shift, square = (F.sum(weight * deviation**power) / F.sum(weight) for power in (1, 2))
+    centred = join_lookup(counts, centres, group, null_safe=True)
+    statistics = centred.groupBy(*group, "median_price").agg(
+        F.sum(weight).alias("n_rows"),
+        (F.col("median_price") + shift).alias("mean_price"),
+        F.sqrt(square - shift**2).alias("stddev_price"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     )
@@ -133,13 +136,19 @@ def tax_rates(roll: DataFrame) -> DataFrame:
     dear properties pay a lower rate than typical ones.
     """
     levied = priced_rows(roll, "tax_levy").where(F.col("price") > 0)
-    levy = F.col("tax_levy").cast("double")
-    return aggregate_with_median(
-        levied.withColumn("rate", 1000 * levy / F.col("price")),
-        ["report_year", "zoning_classification"],
-        "rate",
-        "median_rate",
-        F.count("*").alias("n_rows"),
-        F.sum("tax_levy").alias("total_levy"),
-        (1000 * F.avg(levy) / F.avg("price")).alias("overall_rate"),
+    group = ["report_year", "zoning_classification"]
+    rate = (1000 * F.col("tax_levy").cast("double") / F.col("price")).alias("rate")
+    rates = materialise(
+        levied.groupBy(*group, rate).agg(
+            F.count("*").alias("n_rows"),
+            F.sum("tax_levy").alias("levy"),
+            F.sum(F.col("price").cast("double")).alias("price"),
+        )
+    )
+    totals = rates.groupBy(*group).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("levy").cast(rates.schema["levy"].dataType).alias("total_levy"),
+        (1000 * F.sum("levy").cast("double") / F.sum("price")).alias("overall_rate"),
     )
+    typical = medians(rates, group, "rate", "median_rate", weight="n_rows")
+    return equi_join(totals, typical, group, null_safe=True)
