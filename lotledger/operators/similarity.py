@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators.skew import use_all_cores
+from lotledger.operators.skew import join_salted, use_all_cores
 from lotledger.sources.scratch import materialise
 
 # Deletions give the sharper keys, but their number grows with a power of the length.
@@ -31,7 +31,7 @@ def similar_texts(left: DataFrame, right: DataFrame, max_edits: int) -> DataFram
         _piece_keys(right.where(~is_short), max_edits, [0])
     )
     # The planner's size estimate ignores the many keys per text, so it must not broadcast them.
-    meetings = probes.join(filed.hint("merge"), "_key")
+    meetings = join_salted(probes, filed.hint("merge"), ["_key"])
     # Close texts share many keys. Storing their pairs first has each distance computed only once.
     pairs = use_all_cores(materialise(meetings.select(a, b).distinct()))
     measured_pairs = pairs.withColumn("edit_distance", F.levenshtein(a, b, max_edits))

@@ -1,6 +1,7 @@
 """The city's address registry, brought into the roll's spelling and checked against it."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,6 +75,8 @@ def suggest_streets(roll: DataFrame, entries: DataFrame, max_edits: int = 2) ->
 
     Case and outer spaces are ignored. Close spellings are found among the distinct street names
     and only then checked for the house number, because every street has much the same numbers.
+    Each further edit is tried only for the addresses that are still open, since numbered streets
+    have hundreds of others within two edits.
     """
     spelling = upper_ascii(F.trim("street_name"))
     known = materialise(entries.select(*ADDRESS).dropna().distinct())
@@ -89,13 +92,25 @@ def suggest_streets(roll: DataFrame, entries: DataFrame, max_edits: int = 2) ->
     offered = known.select(
         "civic_number", F.col("street_name").alias("matched_street"), spelling.alias("listed")
     )
-    close = similar_texts(missed.select("written"), offered.select("listed"), max_edits)
-    best = (
-        join_lookup(missed, materialise(close), ["written"])
-        .join(offered, ["civic_number", "listed"])
-        .groupBy(*ADDRESS)
-        .agg(F.min(F.struct("edit_distance", "matched_street")).alias("best"))
-    )
-    return missed.join(best, ADDRESS, "left").select(
-        *ADDRESS, "best.matched_street", "best.edit_distance"
-    )
+    # No spelling can help an address whose house number no street has.
+    numbers = materialise(known.select("civic_number").distinct())
+    open_cases, settled = join_lookup(missed, numbers, ["civic_number"], "left_semi"), []
+    for edits in range(max_edits + 1):
+        outcome = materialise(_closest_within(open_cases, offered, edits))
+        is_open = F.col("matched_street").isNull()
+        settled.append(outcome.where(~is_open).withColumn("edit_distance", F.lit(edits)))
+        open_cases = outcome.where(is_open).drop("matched_street")
+    suggestions = reduce(DataFrame.union, settled).drop("written")
+    return missed.drop("written").join(suggestions, ADDRESS, "left")
+
+
+def _closest_within(cases: DataFrame, offered: DataFrame, edits: int) -> DataFrame:
+    """Add the first ``matched_street`` that has the house number and is so many edits away."""
+    if edits:
+        close = similar_texts(cases.select("written"), offered.select("listed"), edits)
+        further = materialise(close.where(F.col("edit_distance") == edits))
+        spellings = join_lookup(cases, further, ["written"])
+    else:
+        spellings = cases.withColumn("listed", F.col("written"))
+    found = spellings.join(offered, ["civic_number", "listed"]).groupBy(*ADDRESS)
+    return cases.join(found.agg(F.min("matched_street").alias("matched_street")), ADDRESS, "left")
