@@ -62,7 +62,8 @@ def street_parts(words: Column) -> list[Column]:
 
     The number is the first word of digits, and null if there is none or it is 0. The kind holds
     street type and then direction in short form, and the name all other words, sorted. So the
-    order of the words does not matter.
+    order of the words does not matter. A street such as West Boulevard has no other words, and
+    its kind serves as its name.
     """
     forms = (f"{form}:{short}" for short, rest in STREET_KINDS.items() for form in (short, *rest))
     shorten = F.str_to_map(F.lit(",".join(forms)))
@@ -70,8 +71,10 @@ def street_parts(words: Column) -> list[Column]:
     position = F.coalesce(F.array_position(words, digits), F.lit(0))
     names = F.filter(words, lambda word, i: (i + 1 != position) & shorten[word].isNull())
     shortened = F.transform(words, lambda word: shorten[word])
+    kind = F.array_join(F.array_intersect(F.map_values(shorten), shortened), " ")
+    name = F.nullif(F.array_join(F.sort_array(names), " "), F.lit(""))
     return [
         F.nullif(digits.try_cast("int"), F.lit(0)).alias("number"),
-        F.array_join(F.sort_array(names), " ").alias("name"),
-        F.array_join(F.array_intersect(F.map_values(shorten), shortened), " ").alias("kind"),
+        F.coalesce(name, kind).alias("name"),
+        kind.alias("kind"),
     ]

@@ -15,7 +15,7 @@ from lotledger.functions.address_text import (
     street_words,
 )
 from lotledger.functions.addresses import postal_area
-from lotledger.functions.geometry import is_on_globe, point
+from lotledger.functions.geometry import great_circle_km, is_on_globe, point
 from lotledger.operators.ordering import Running, with_running
 from lotledger.operators.similarity import similar_texts
 from lotledger.operators.skew import join_lookup, use_all_cores
@@ -55,12 +55,15 @@ def search_addresses(searches: DataFrame, entries: DataFrame, gazetteer: Gazette
     wanted = materialise(parsed.join(searches.select("search_text").distinct(), "search_text"))
 
     on_streets = _place_on_streets(_candidate_streets(wanted, houses), houses)
-    street = F.trim(F.concat_ws(" ", *_STREET)).alias("street")
-    best = on_streets.groupBy("search_text").agg(
-        F.min(F.struct("typos", "gap", street, "tier", "point")).alias("hit")
-    )
-    by_code = gazetteer.locate(
-        wanted, {"postal": F.col("postal_code"), "fsa": postal_area("postal_code")}
+    street = F.trim(F.concat_ws(" ", F.array_distinct(F.array(*_STREET)))).alias("street")
+    codes = {"postal": F.col("postal_code"), "fsa": postal_area("postal_code")}
+    by_code = materialise(gazetteer.locate(wanted.select("search_text", "postal_code"), codes))
+    # Of streets that fit equally well, the one nearest to the postal code is meant.
+    detour = great_circle_km(F.col("point"), point()).alias("detour")
+    best = (
+        on_streets.join(by_code.select("search_text", "lat", "lon"), "search_text")
+        .groupBy("search_text")
+        .agg(F.min(F.struct("typos", "gap", detour, street, "tier", "point")).alias("hit"))
     )
     answers = by_code.join(best, "search_text", "left").select(
         "search_text",
