@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotledger.operators.ordering import first_rows
+from lotledger.session import STATE_ON_DISK, session_options
 from lotledger.sources.batches import BATCH, BatchTable
 from lotledger.sources.scratch import materialise, scratch_scope
 
@@ -21,7 +22,8 @@ def start_stream(
     """Start handing numbered batches to ``write_batch``, with the checkpoint in ``folder``.
 
     The stream looks for new input at the interval ``every``, such as ``"1 minute"``. Without one,
-    it works through what has arrived and then stops.
+    it works through what has arrived and then stops. State is kept in RocksDB, unless the session
+    names another store.
     """
 
     def handle(batch_rows: DataFrame, batch: int) -> None:
@@ -30,7 +32,8 @@ def start_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
-    return writer.start(checkpointLocation=f"{folder}/checkpoint")
+    with session_options(rows.sparkSession, STATE_ON_DISK):
+        return writer.start(checkpointLocation=f"{folder}/checkpoint")
 
 
 class AppendedTable:
