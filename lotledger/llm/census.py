@@ -28,7 +28,8 @@ from pyspark.sql.types import StructType
 
 from lotledger.llm.arrays import offsets_of, pack, run_starts, unpack
 from lotledger.llm.columns import row_key, text_bytes
-from lotledger.llm.workers import ship_library, slices
+from lotledger.llm.workers import slices
+from lotledger.sources.shipping import ship_library
 
 BLOCK_BYTES = 4 << 20
 # An address numbers a fingerprint's occurrence in the corpus: the partition, then the place in it.

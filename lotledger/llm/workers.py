@@ -1,10 +1,6 @@
 """Running Python over texts inside Spark's tasks, a bounded number of bytes at a time."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from contextvars import Context
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,30 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.sources.files import Location
-from lotledger.sources.scratch import scratch_path
+from lotledger.sources.shipping import ship_library
 
 _SLICE_BYTES = 2 << 20
-_applications_with_library: set[str] = set()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the executors' Python, once per application."""
-    context = spark.sparkContext
-    if context.applicationId in _applications_with_library:
-        return
-    package = Path(__file__).resolve().parents[1]
-    # A package that is not a folder came in an archive through --py-files, and is there already.
-    if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-            for source in package.rglob("*.py"):
-                archive.write(source, source.relative_to(package.parent))
-        # Executors may join at any time, so the archive lies outside any open scratch scope.
-        path = Context().run(scratch_path, spark, "lotledger-for-workers.zip")
-        Location(spark, path).write_bytes(content.getvalue())
-        context.addPyFile(path)
-    _applications_with_library.add(context.applicationId)
 
 
 def slices(values: pa.Array, max_size: int = _SLICE_BYTES) -> Iterator[slice]:
