@@ -37,7 +37,7 @@ class QualityRules:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_class_distance: float = 0.3
+    max_class_distance: float = 0.22
     max_word_distance: float = 0.22
     # Shorter texts say too little about their histograms, and are not judged by them.
     min_chars_for_classes: int = 100
@@ -189,7 +189,8 @@ def judge_profiles(
             n_words >= max(1, rules.min_words_for_common_words),
             jensen_shannon_distance(let(seen, _with_rest), _with_rest(reference["word_shares"])),
         )
-        class_limit = _limit(rules.max_class_distance, F.lit(_N_CLASSES), n_chars)
+        # Characters come in words, so for them too chance depends on the number of words.
+        class_limit = _limit(rules.max_class_distance, F.lit(_N_CLASSES), n_words)
         word_limit = _limit(rules.max_word_distance, F.size(reference["words"]) + 1, n_words)
         return let(
             F.array(by_class, by_word),
