@@ -6,18 +6,17 @@ crosses documents and none needs padding (Pouransari et al., "Dataset Decomposit
 """
 
 import struct
-from collections.abc import Callable
-from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from lotledger.errors import InputError
 from lotledger.llm.columns import let, text_bytes
-from lotledger.llm.workers import Memo, in_python
+from lotledger.llm.tokenising import text_encoder
+from lotledger.llm.workers import in_python
 from lotledger.sources.scratch import materialise
 
 MAX_LENGTH = 2048
@@ -25,7 +24,6 @@ MAX_LENGTH = 2048
 _ID_BYTES = 4
 # Spark's increasing ids hold the partition above this many bits, and the row within it below.
 _ROW_BITS = 33
-_SPACING_PROBE = b" It's 20  words,\tor 3 4 .\r\n\n(of the) same\x0b\x0ckind "
 
 
 def pack_documents(
@@ -51,10 +49,10 @@ def split_documents(
     end = struct.pack("<I", end_id)
 
     def tokenise(texts: pa.Array) -> pa.Array:
-        encode = _encoder(definition.value)
-        return pa.array([encode(text) + end for text in texts.to_pylist()], pa.binary())
+        return pc.binary_join_element_wise(text_encoder(definition.value)(texts), end, b"")
 
-    tokenised = docs.select("doc_id", in_python(spark, tokenise, "binary", text_bytes()).alias("ids"))
+    ids = in_python(spark, tokenise, "binary", text_bytes())
+    tokenised = docs.select("doc_id", ids.alias("ids"))
     pieces = let(F.col("ids"), lambda ids: _pieces(ids, max_length))
     return tokenised.select("doc_id", F.inline(pieces))
 
@@ -101,27 +99,3 @@ def _pieces(ids: Column, max_length: int) -> Column:
         F.transform(full, lambda length, index: piece(index * length, length)),
         F.transform(digits, lambda length: piece(tokens - tokens % (2 * length), length)),
     )
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from a text to its packed ids, which a worker keeps from task to task.
-
-    A tokenizer that drops white space encodes each word on its own, so the words' ids are
-    remembered. Any other tokenizer gets whole texts.
-    """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_whole(text: bytes) -> bytes:
-        ids = tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    known = Memo(encode_whole)
-
-    def encode_by_word(text: bytes) -> bytes:
-        return b"".join(map(known.__getitem__, text.split()))
-
-    drops_white_space = encode_by_word(_SPACING_PROBE) == encode_whole(_SPACING_PROBE)
-    return encode_by_word if drops_white_space else encode_whole
