@@ -44,8 +44,9 @@ class CollectionTransform:
         is_head = np.zeros(len(by_symbol), bool)
         is_head[rows] = True
         ranks = np.flatnonzero(is_head.take(by_symbol, mode="clip"))
-        above, below = by_symbol.take(ranks - 1, mode="clip"), by_symbol.take(ranks + 1, mode="clip")
-        with_above, with_below = self._extended_prefix(above, rows), self._extended_prefix(rows, below)
+        above, below = (by_symbol.take(ranks + step, mode="clip") for step in (-1, 1))
+        with_above = self._extended_prefix(above, rows)
+        with_below = self._extended_prefix(rows, below)
 
         new_rows = ranks + len(self.heads)
         is_old = np.ones(len(by_symbol) + len(new_rows), bool)

@@ -58,7 +58,8 @@ class ByteBpe:
     def read(cls, path: str, pattern: str = SPLIT_PATTERN) -> "ByteBpe":
         """From a ``.tiktoken`` file, whose lines hold a token in base 64 and its rank."""
         lines = filter(None, map(str.split, Path(path).read_text("ascii").splitlines()))
-        return cls.from_ranks({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        return cls.from_ranks(ranks, pattern)
 
 
 def encode_texts(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:

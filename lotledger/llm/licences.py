@@ -149,7 +149,7 @@ def _outermost(notices: list[tuple[int, int, str]]) -> Iterable[str]:
 
 
 def _tagged_terms(text: bytes, tag_words: list[int]) -> list[Terms]:
-    """The terms after the tags at these words. The tag's words without its punctuation are prose."""
+    """The terms after the tags at these words. Without its punctuation, a tag is just prose."""
     in_word = np.frombuffer(b" " + text.translate(_WORDS_ONLY), np.uint8) != ord(" ")
     word_starts = np.flatnonzero(in_word[1:] & ~in_word[:-1])
     lower = text.lower().decode("latin-1")

@@ -47,9 +47,10 @@ def near_duplicate_groups(
     threshold = Fraction(similarity).limit_denominator(1_000_000)
 
     def groups() -> DataFrame:
-        sets = materialise(shingle_sets(docs.select("doc_id", "text"), words, threshold, block_bytes))
+        sets = materialise(shingle_sets(docs, words, threshold, block_bytes))
         sizes = sets.select("doc_id", F.col("size").alias("n_shingles"))
-        return _with_component(sizes, _components(sets.dropna(subset=["doc_id", "digest"]), threshold))
+        linkable = sets.dropna(subset=["doc_id", "digest"])
+        return _with_component(sizes, _components(linkable, threshold))
 
     return materialise_result(groups)
 
@@ -68,7 +69,8 @@ def _components(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """``(node, root)`` for each document that is linked to a smaller one."""
     distinct = materialise(first_rows(sets, ["digest"], ["doc_id", "set_id"], 1, "copy"))
     originals = distinct.select("digest", F.col("doc_id").alias("root"))
-    copies = join_lookup(sets.select("digest", F.col("doc_id").alias("node")), originals, ["digest"])
+    members = sets.select("digest", F.col("doc_id").alias("node"))
+    copies = join_lookup(members, originals, ["digest"])
 
     postings = materialise(_postings(distinct, threshold))
     central_pairs = materialise(
@@ -92,14 +94,12 @@ def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     entry = F.struct("position", "doc_id", "set_id", "size", *PARITY_WORDS).alias("entry")
     entries = sets.select("doc_id", "set_id", "size", F.inline("prefix")).select("shingle", entry)
-    lists = (
-        entries.groupBy("shingle")
-        .agg(F.min("entry").alias("centre"), F.min("entry.size").alias("least"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
+    lists = entries.groupBy("shingle").agg(
+        F.min("entry").alias("centre"), F.min("entry.size").alias("least"), F.count("*").alias("n")
     )
     most_shared = F.col("entry.size") - F.col("entry.position")
     hopeful = _is_similar(most_shared, F.col("entry.size") + F.col("least"), threshold)
-    joined = join_lookup(entries, materialise(lists), ["shingle"])
+    joined = join_lookup(entries, materialise(lists.where(F.col("n") > 1)), ["shingle"])
     return joined.where(hopeful).select("shingle", "entry", "centre")
 
 
@@ -125,7 +125,8 @@ def _pairs_across(postings: DataFrame, components: DataFrame, threshold: Fractio
     )
     once = in_largest | (F.col("component_id") < F.col("other_component"))
     condition = once & _may_be_similar("entry", "other", threshold)
-    return _pairs(join_salted(entries, outsiders, ["shingle"], condition=condition), "entry", "other")
+    candidates = join_salted(entries, outsiders, ["shingle"], condition=condition)
+    return _pairs(candidates, "entry", "other")
 
 
 def _may_be_similar(first: str, second: str, threshold: Fraction) -> Column:

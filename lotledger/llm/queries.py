@@ -58,7 +58,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each document loses to passages that an earlier one has, and a digest of the rest."""
+    """What each document loses to passages that an earlier one has, and a digest of the rest."""
     n_bytes = F.octet_length(text_bytes()).cast("long")
     return mark_repeated_passages(read_corpus_table(spark, data_dir)).select(
         "doc_id",

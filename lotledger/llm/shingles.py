@@ -76,15 +76,18 @@ def _sets(roster: Roster, shared: Shared, threshold: Fraction) -> pa.Table:
     running = _running_parities(shingles)
     parities = running[:, offsets[rows[in_prefix] + 1] - 1] ^ running[:, in_prefix]
     prefix = pa.StructArray.from_arrays(
-        [shingles[in_prefix], positions[in_prefix], *parities], ["shingle", "position", *PARITY_WORDS]
+        [shingles[in_prefix], positions[in_prefix], *parities],
+        ["shingle", "position", *PARITY_WORDS],
     )
 
     set_ids = roster.address + np.arange(n_rows)
     digests: list[bytes | None] = [None] * n_rows
     for row in np.flatnonzero(n_shared):
-        # A set with a shingle of its own equals no other.
-        whole = shingles[offsets[row] : offsets[row + 1]].tobytes()
-        digests[row] = xxh3_128_digest(whole) if n_shared[row] == sizes[row] else set_ids[row].tobytes()
+        if n_shared[row] == sizes[row]:
+            digests[row] = xxh3_128_digest(shingles[offsets[row] : offsets[row + 1]].tobytes())
+        else:
+            # A set with a shingle of its own equals no other.
+            digests[row] = set_ids[row].tobytes()
     return pa.table(
         {
             "set_id": set_ids,

@@ -1,4 +1,4 @@
-"""Toxicity by compression distance: does a toxic dictionary pack a text better than an ordinary one?
+"""Toxicity by compression: does a toxic dictionary pack a text better than an ordinary one?
 
 One zstandard dictionary is trained on toxic texts and one on ordinary texts. Every window of a
 document is compressed with both, and the bytes that the toxic dictionary saves, in the best window
@@ -106,12 +106,12 @@ def train_dictionaries(
     docs: DataFrame, labels: DataFrame, sample: TrainingSample = TrainingSample()
 ) -> Dictionaries:
     """Each class's typical codes, followed by the most frequent of those that both use."""
-    by_hash = F.xxhash64("doc_id")
-    known = _known_labels(labels)
-    chosen = [known.where(F.col("toxic") == y).orderBy(by_hash).limit(sample.max_documents) for y in (1, 0)]
+    classes = (_known_labels(labels).where(F.col("toxic") == y) for y in (1, 0))
+    chosen = DataFrame.union(
+        *(each.orderBy(F.xxhash64("doc_id")).limit(sample.max_documents) for each in classes)
+    )
     with scratch_scope():
-        texts = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-        stored = materialise(texts)
+        stored = materialise(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
         toxic, ordinary = (
             _count_codes(_read_up_to(stored.where(F.col("toxic") == y), sample.max_bytes))
             for y in (1, 0)
@@ -129,7 +129,7 @@ def train_dictionaries(
 
 
 def measure_savings(docs: DataFrame, dictionaries: Dictionaries) -> DataFrame:
-    """Add the bytes that the toxic dictionary saves in a window: ``peak_saving``, ``mean_saving``."""
+    """Add ``peak_saving`` and ``mean_saving``: the bytes per window that the toxic one saves."""
     window_bytes, code = WINDOW_WORDS * _WORD_BYTES, _coder()
 
     def measure(texts: pa.Array) -> pa.Array:

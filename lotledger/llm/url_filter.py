@@ -50,7 +50,7 @@ class UrlModel:
 
     def block_probability(self, url: Column) -> Column:
         """How likely the URL should be blocked."""
-        # One JSON literal, which the optimiser folds, is far cheaper to build than an array of them.
+        # The optimiser folds this into a constant, which is far cheaper to build as one text.
         weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
         margin = F.aggregate(
             _buckets(url, len(self.weights)),

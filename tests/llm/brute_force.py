@@ -46,7 +46,8 @@ def similarity_groups(rows: Sequence[Document], words: int, similarity: str) ->
 
     def shingles(text: str | None) -> set[tuple]:
         split = (text or "").encode().lower().split()
-        return {tuple(split[i : i + words]) for i in range(max(len(split) - words, 0) + bool(split))}
+        starts = range(max(len(split) - words, 0) + bool(split))
+        return {tuple(split[start : start + words]) for start in starts}
 
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     group = {doc_id: doc_id for doc_id, _ in sets}

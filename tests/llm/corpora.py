@@ -50,7 +50,9 @@ ODD_ROWS: list[Document] = [
 WORKING_NAMES = ("_key", "_group", "_marks", "_record", "_spans", "_dropped", "key", "count", "a.b")
 
 
-def corpus(spark: SparkSession, rows: Sequence[Document], clashing: Iterable[str] = ()) -> DataFrame:
+def corpus(
+    spark: SparkSession, rows: Sequence[Document], clashing: Iterable[str] = ()
+) -> DataFrame:
     """The rows over a few partitions, with a text column for each name in ``clashing``."""
     table = pa.table(
         {

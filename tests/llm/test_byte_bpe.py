@@ -19,7 +19,7 @@ SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +30,8 @@ def ranks() -> dict[bytes, int]:
 
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, ranks):
     # Random characters, made up to exercise the split pattern.
-    draw, alphabet = random.Random(0), "aeitn'sS  \t\n\r\x00\x1c\x1f\x85\xa0\u2003\u200b1²٣.<>é日本😀\u0301▁"
+    draw = random.Random(0)
+    alphabet = "aeitn'sS  \t\n\r\x00\x1c\x1f\x85\xa0\u2003\u200b1²٣.<>é日本😀\u0301▁"
     noise = [(i, "".join(draw.choices(alphabet, k=200))) for i in range(200)]
     rows = [*ODD_ROWS, *noise, (300, "a" * 20_001), (301, "<unk> <s>" + " " * 999)]
     vocabulary, theirs = ByteBpe.read(tokenizer_path(BYTE_BPE_RANKS)), encoding(ranks)

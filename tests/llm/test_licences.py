@@ -58,7 +58,7 @@ def test_expressions_follow_precedence(expression, restriction):
 
 @pytest.mark.parametrize(
     "expression",
-    ["", "()", "or mit", "mit and", "(mit", "(mit or isc) with x", "mit with (x)", "a with b with c"],
+    ["", "()", "or a", "a and", "(a", "(a or b) with c", "a with (b)", "a with b with c"],
 )
 def test_malformed_expressions_have_no_terms(expression):
     assert read_expression(expression) is None

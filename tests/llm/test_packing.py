@@ -28,7 +28,9 @@ def pieces(rows, tokenizer_name: str, max_length: int) -> list[tuple]:
     return result
 
 
-@pytest.mark.parametrize(("name", "longest"), [(PACKING_TOKENIZER, 2048), ("byte_bpe_50k.json", 64)])
+@pytest.mark.parametrize(
+    ("name", "longest"), [(PACKING_TOKENIZER, 2048), ("byte_bpe_50k.json", 64)]
+)
 def test_every_id_lies_in_one_sequence(spark, name, longest):
     rows = [*ODD_ROWS, (1, "a " * 2047), *((10 + i, prose(i, 13 * i)) for i in range(30))]
     docs = corpus(spark, rows, ["ids", "length", "sequence_id"])

@@ -16,7 +16,7 @@ from lotledger.llm.quality import (
 from lotledger.llm.queries import quality_verdicts
 from tests.llm.corpora import ODD_ROWS, WORKING_NAMES, bag, corpus, prose, stored_rows
 
-BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 
 
 def base_counts(doc_id, text) -> tuple:

@@ -33,7 +33,8 @@ CASES = {
 
 def labelled(spark, rows):
     schema = pa.schema({"url": pa.string(), "blocked": pa.bool_()})
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema))
+    records = [{"url": url, "blocked": blocked} for url, blocked in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
 
 
 def test_the_longest_rule_decides_and_the_model_the_rest(spark):
@@ -47,8 +48,10 @@ def test_the_model_judges_held_out_urls(spark):
     draw, rows = random.Random(0), []
     for seed in range(800):
         site, page = prose(seed, 2).split()
-        host, folder = draw.choice(["casino", "news", "wiki"]), draw.choice(["pills", "casino", "a"])
-        rows.append((f"https://{site}{host}.org/{folder}/{page}", host == "casino" or folder == "pills"))
+        host = draw.choice(["casino", "news", "wiki"])
+        folder = draw.choice(["pills", "casino", "a"])
+        is_blocked = host == "casino" or folder == "pills"
+        rows.append((f"https://{site}{host}.org/{folder}/{page}", is_blocked))
     model = fit_url_model(labelled(spark, [*rows[:600], (None, True), ("x", None)]), max_urls=500)
     judged = judge_urls(labelled(spark, rows[600:]), [], model).collect()
     assert sum((row.verdict == "block") == row.blocked for row in judged) >= 196
