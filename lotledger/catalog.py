@@ -1,4 +1,7 @@
-"""All queries by name. Each is a function of a session and a data folder."""
+"""All queries by name. Each is a function of a session and a data folder.
+
+Those that depend on years, the city or the model also take ``settings``.
+"""
 
 import inspect
 from collections.abc import Callable
@@ -10,11 +13,12 @@ from lotledger.plans.geo import queries as geo
 from lotledger.plans.prices import queries as prices
 from lotledger.plans.quality import queries as quality
 from lotledger.plans.roll import queries as roll
+from lotledger.plans.study import queries as study
 from lotledger.streaming import queries as streaming
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (roll, quality, prices, geo, forecast, streaming)
+    for module in (roll, quality, prices, geo, forecast, study, streaming)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -5,7 +5,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -23,7 +23,7 @@ from lotledger.plans.study.inputs import StudyInputs
 from lotledger.plans.study.runner import run_study, table_inventory
 from lotledger.plans.study.stages import STAGES
 from lotledger.session import build_session
-from lotledger.settings import ForestSettings, StudySettings
+from lotledger.settings import DEFAULTS, ForestSettings, StudySettings
 from lotledger.sources.schemas import TAX_UPDATES
 from lotledger.sources.tables import read_input, store
 from lotledger.sources.text_lines import read_text_lines
@@ -34,7 +34,7 @@ _PATH_HELP = {
     "cpi": "monthly consumer price index",
     "roll": "assessment roll",
     "registry": "address registry",
-    "gazetteer": "saved answers of a geocoding service",
+    "gazetteer": "saved answers of a geocoding service (optional)",
     "stations": "positions of the transit stations",
     "updates": "corrections to the roll",
     "delivery": "folder of delivered text files",
@@ -119,8 +119,12 @@ def _score(spark: SparkSession, options: Namespace) -> None:
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a query on a data folder of Parquet tables."""
     query = QUERIES[options.name]
-    stores_itself = "output" in inspect.signature(query).parameters
-    result = query(spark, options.data_dir, *([options.output] if stores_itself else []))
+    parameters, arguments = inspect.signature(query).parameters, {}
+    if stores_itself := "output" in parameters:
+        arguments["output"] = options.output
+    if "settings" in parameters:
+        arguments["settings"] = _settings(options, parameters["settings"].default)
+    result = query(spark, options.data_dir, **arguments)
     if options.output and not stores_itself:
         result = store(result, options.output)
     result.show(truncate=False)
@@ -139,7 +143,7 @@ def _parser() -> ArgumentParser:
 
     study = command("study", _study, "output")
     for stage in STAGES.values():
-        for name in stage.inputs:
+        for name in stage.inputs + stage.optional_inputs:
             study.add_argument(f"--{name}", help=_PATH_HELP[name])
     study.add_argument("--multiline", action="store_true", help="values may hold line breaks")
     study.add_argument("--stage", action="append", choices=STAGES, help="run only these stages")
@@ -162,6 +166,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("data_dir", help="folder with one Parquet table per input")
     query.add_argument("--output", help=_PATH_HELP["output"])
+    _add_settings(query)
     commands.add_parser("list", help="List the queries.").set_defaults(job=None)
     return parser
 
@@ -172,14 +177,15 @@ def _add_settings(parser: ArgumentParser) -> None:
         group.add_argument(f"--{name}", type=int)
     for name in ("cpi-series", "city", "country"):
         group.add_argument(f"--{name}")
+    group.add_argument("--price-step", type=float)
     group.add_argument("--excluded-zoning", nargs="*")
     group.add_argument("--adjustment", choices=("index", "deflate"))
     group.add_argument("--distance-unit", choices=("degrees", "km"))
 
 
-def _settings(options: Namespace) -> StudySettings:
-    forest = ForestSettings(**_given(options, ForestSettings))
-    return StudySettings(**_given(options, StudySettings), forest=forest)
+def _settings(options: Namespace, defaults: StudySettings = DEFAULTS) -> StudySettings:
+    forest = replace(defaults.forest, **_given(options, ForestSettings))
+    return replace(defaults, **_given(options, StudySettings), forest=forest)
 
 
 def _given(options: Namespace, record_type: type) -> dict:

@@ -45,6 +45,17 @@ def correlation_p_value(r: Column, n: Column) -> Column:
     return F.when(r.isNotNull() & (n > 2), flush_to_zero(tail.cast("double")))
 
 
+def chi_squared_tail(statistic: Column, degrees: Column) -> Column:
+    """The chance of a larger chi-squared value, as the regularised upper gamma function."""
+    tail = F.try_reflect(
+        F.lit("org.apache.commons.math3.special.Gamma"),
+        F.lit("regularizedGammaQ"),
+        degrees / 2.0,
+        statistic / 2.0,
+    )
+    return F.when(statistic.isNotNull() & (degrees > 0), flush_to_zero(tail.cast("double")))
+
+
 @dataclass(frozen=True)
 class LineFit:
     """The least-squares line of ``y`` on ``x``, as aggregates over rows that have both."""

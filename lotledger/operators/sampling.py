@@ -16,30 +16,38 @@ def uniform_draw(seed: int | str, *columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(2**53)
 
 
-def sample_exactly(rows: DataFrame, size: int, total: int, seed: int) -> DataFrame:
+def sample_exactly(
+    rows: DataFrame, size: int, total: int, seed: int, parts: Column | None = None
+) -> DataFrame:
     """Draw ``size`` of the table's ``total`` rows without replacement, or all if there are fewer.
 
     Every row draws a number, each copy of a repeated row its own, and the smallest draws win.
     Draws that are far too large to win are discarded where they arise, so the final sort sees
     little more than ``size`` rows however many tasks there are.
+
+    With ``parts``, a generator that adds columns, each row stands for the rows that it generates,
+    and ``total`` counts those. They are filtered as they are made, and never shuffled in full.
     """
+    added = [] if parts is None else [parts]
+    population = rows.select("*", *added)
     if total <= size:
-        return rows
+        return population
     expected = (math.sqrt(size) + _SPARE_DEVIATIONS) ** 2
     # The hash skips nulls, so without the flags ("a", null) and (null, "a") would draw together.
-    null_flags = [F.isnull(name) for name in rows.columns]
+    null_flags = [F.isnull(name) for name in population.columns]
     return (
-        _number_copies(rows)
-        .withColumn("_draw", uniform_draw(seed, *rows.columns, *null_flags, "_copy"))
+        number_copies(rows, "_copy")
+        .select("*", *added)
+        .withColumn("_draw", uniform_draw(seed, *population.columns, *null_flags, "_copy"))
         .where(F.col("_draw") < expected / total)
-        .orderBy("_draw", *rows.columns)
+        .orderBy("_draw", *population.columns)
         .limit(size)
-        .select(*rows.columns)
+        .select(*population.columns)
     )
 
 
-def _number_copies(rows: DataFrame) -> DataFrame:
-    """The same rows, with the copies of each numbered from 1 in ``_copy``."""
+def number_copies(rows: DataFrame, name: str) -> DataFrame:
+    """The same rows, with the copies of each numbered from 1 in the column ``name``."""
     block = rows_per_task(rows.sparkSession)
     copies, first = F.col("_copies"), F.col("_first")
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
@@ -50,4 +58,4 @@ def _number_copies(rows: DataFrame) -> DataFrame:
     )
     blocks = counted.withColumn("_first", F.lit(1)).unionByName(further_blocks)
     numbers = F.sequence(first, F.least(copies, first + block - 1))
-    return blocks.select(*rows.columns, F.explode(numbers).alias("_copy"))
+    return blocks.select(*rows.columns, F.explode(numbers).alias(name))

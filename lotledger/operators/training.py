@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from lotledger.operators.sampling import number_copies
 from lotledger.sources.scratch import materialise
 
 # Small tables are spread over a few partitions early, to use several cores. After that, partitions
@@ -16,21 +17,22 @@ _LARGEST_PARTITION = 250_000
 
 
 @contextmanager
-def training_layout(distinct_rows: DataFrame) -> Iterator[DataFrame]:
+def training_layout(table: DataFrame) -> Iterator[DataFrame]:
     """The rows, cached for the block, in partitions and an order set by their values alone.
 
     MLlib draws random numbers per partition and row position, so its seed fixes a model only
-    together with the layout. Repeated rows should be merged into one with a weight first. The
+    together with the layout. The copies of a repeated row are spread like any other rows. The
     cache keeps its lineage, and a partition lost with its executor comes back the same.
     """
-    rows = materialise(distinct_rows)
+    rows = materialise(number_copies(table, "_copy"))
     n_rows = rows.count()
     partitions = max(
         min(math.ceil(n_rows / _SMALLEST_PARTITION), _EARLY_PARTITIONS),
         math.ceil(n_rows / _LARGEST_PARTITION),
         1,
     )
-    laid_out = rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
+    dealt = rows.repartition(partitions, *rows.columns)
+    laid_out = dealt.sortWithinPartitions(*rows.columns).drop("_copy")
     try:
         yield laid_out.persist()
     finally:

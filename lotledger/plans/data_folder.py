@@ -8,18 +8,19 @@ from lotledger.plans.geo.geocoding import Gazetteer
 from lotledger.plans.geo.registry import normalise_registry
 from lotledger.plans.prices.inflation import Rates, inflation_rates
 from lotledger.plans.prices.panel import build_panel
+from lotledger.settings import DEFAULTS, StudySettings
 from lotledger.sources.scratch import materialise
 from lotledger.sources.tables import read_roll, read_table
 
 
-def load_rates(spark: SparkSession, data_dir: str) -> Rates:
+def load_rates(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS) -> Rates:
     """The inflation rates."""
-    return inflation_rates(read_table(spark, data_dir, "cpi_monthly"))
+    return inflation_rates(read_table(spark, data_dir, "cpi_monthly"), settings)
 
 
-def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_panel(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS) -> DataFrame:
     """The price panel."""
-    return build_panel(read_roll(spark, data_dir), load_rates(spark, data_dir))
+    return build_panel(read_roll(spark, data_dir), load_rates(spark, data_dir, settings), settings)
 
 
 def load_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,17 +28,23 @@ def load_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialise(normalise_registry(read_table(spark, data_dir, "address_registry")))
 
 
-def load_gazetteer(spark: SparkSession, data_dir: str) -> Gazetteer:
+def load_gazetteer(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> Gazetteer:
     """The gazetteer."""
-    return Gazetteer(read_table(spark, data_dir, "gazetteer"))
+    return Gazetteer.of(read_table(spark, data_dir, "gazetteer"), settings)
 
 
-def load_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_model_rows(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """The model rows, stored so that they are cheap to read again."""
-    return materialise(model_rows(load_panel(spark, data_dir)))
+    return materialise(model_rows(load_panel(spark, data_dir, settings), settings))
 
 
-def save_forest(spark: SparkSession, data_dir: str, path: str) -> PriceForest:
+def save_forest(
+    spark: SparkSession, data_dir: str, path: str, settings: StudySettings = DEFAULTS
+) -> PriceForest:
     """Fit the forest, save it, and return it as loaded from there."""
-    fit_forest(load_model_rows(spark, data_dir)).save(spark, path)
+    fit_forest(load_model_rows(spark, data_dir, settings), settings).save(spark, path)
     return PriceForest.load(spark, path)

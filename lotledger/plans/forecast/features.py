@@ -1,13 +1,15 @@
 """The rows that the models learn from, and how they are divided."""
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators.ordering import number_rows
 from lotledger.operators.sampling import uniform_draw
 from lotledger.operators.skew import join_lookup
 from lotledger.plans.prices.panel import price_column
 from lotledger.settings import DEFAULTS, StudySettings
+from lotledger.sources.results import result_table
 
 HELD_OUT_SHARE = 0.25
 
@@ -49,8 +51,13 @@ def index_areas(rows: DataFrame, settings: StudySettings = DEFAULTS) -> DataFram
     ``fsa_index`` is the position of the row's one set indicator, with areas in code point order,
     and ``n_features`` the length of the whole vector: past prices, year built and indicators.
     """
-    areas = number_rows(rows.select("fsa").distinct(), ["fsa"], "position")
-    n_features = len(settings.report_years) + 1 + areas.count()
-    indices = areas.select("fsa", (F.col("position") - 1).alias("fsa_index"))
-    indexed = join_lookup(rows.drop("split_name"), indices, ["fsa"])
+    positions = area_positions(rows)
+    n_features = len(settings.report_years) + 1 + positions.count()
+    indexed = join_lookup(rows.drop("split_name"), positions, ["fsa"])
     return indexed.withColumn("n_features", F.lit(n_features))
+
+
+def area_positions(rows: DataFrame) -> DataFrame:
+    """``(fsa, fsa_index)``, in code point order. Three characters allow only so many areas."""
+    areas = sorted(name for (name,) in rows.select("fsa").distinct().collect())
+    return result_table(rows.sparkSession, zip(areas, count()), "fsa string, fsa_index int")

@@ -1,37 +1,28 @@
 """Models of a price given the prices before it, the year built and the postal area."""
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.base import Transformer
-from pyspark.ml.feature import (
-    OneHotEncoder,
-    SQLTransformer,
-    StringIndexer,
-    StringIndexerModel,
-    VectorAssembler,
-)
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.errors import InputError
 from lotledger.operators.training import training_layout
+from lotledger.operators.trees import ForestPaths
 from lotledger.plans.forecast.features import is_training, label_column, prices_before
-from lotledger.settings import DEFAULTS, ForestSettings, StudySettings
+from lotledger.settings import DEFAULTS, StudySettings
 from lotledger.sources.files import Location
 
-# MLlib splits at quantiles, which lumps the dearest percent of properties together although they
-# hold most of the variance. Prices are therefore given to the trees in steps of equal ratio, few
-# enough for every step to be a possible split.
-_LOG_PRICE_STEP = 0.06
-_YEARS_PER_STEP = 5
-_MAX_BINS = 256
-# Token prices, such as 0 or 1, weigh no more in the linear model than this one does.
-_SMALLEST_SCALE = 100_000
+# The trees get enough bins to split between any two price steps up to this price.
+_HIGHEST_PRICE = 1e12
 
 
 @dataclass(frozen=True)
@@ -54,7 +45,7 @@ class PriceModel:
 
     @property
     def areas(self) -> list[str]:
-        """The known postal areas. Any other is given a category of its own."""
+        """The postal areas of the model rows, held-out ones included."""
         return list(self.pipeline.stages[0].labelsArray[0])
 
     def predict(self, rows: DataFrame, prices: Sequence[str], name: str) -> DataFrame:
@@ -63,23 +54,52 @@ class PriceModel:
         The rows also need ``year_built`` and ``fsa``.
         """
         scored = self.pipeline.transform(_with_lags(rows, prices))
-        return scored.select(*rows.columns, F.col("prediction").alias(name))
+        return scored.select(*rows.columns, self._prediction().alias(name))
+
+    def _prediction(self) -> Column:
+        return F.col("prediction")
 
 
 class PriceForest(PriceModel):
-    """The random forest. Like any forest, it cannot predict beyond the prices it has seen."""
+    """The random forest. Like any forest, it cannot predict beyond the prices it has seen.
+
+    Where a tree tests the area, an unknown one gets both sides, weighted by their training rows.
+    """
+
+    @property
+    def for_known_areas(self) -> PriceModel:
+        """The same forest for rows whose areas are all known, which it scores without Python."""
+        return PriceModel(self.pipeline)
 
     def importances(self) -> list[float]:
         """Each input's share of the error reduction: the past prices, year built and the area."""
         return self.pipeline.stages[-1].featureImportances.toArray().tolist()
 
+    def attribute(self, rows: DataFrame, prices: Sequence[str], name: str) -> DataFrame:
+        """Add as ``name`` the dollars that each of ``prices``, year built and the area add."""
+        prepared = self.pipeline.transform(_with_lags(rows, prices))
+        return prepared.select(*rows.columns, self._paths.contributions(self._inputs()).alias(name))
+
+    @cached_property
+    def _paths(self) -> ForestPaths:
+        return ForestPaths(SparkSession.active(), self.pipeline.stages[-1])
+
+    def _prediction(self) -> Column:
+        # MLlib would put a category without training rows among the dearest at every split.
+        in_new_area = F.when(F.col("area") >= len(self.areas), self._inputs())
+        return F.coalesce(self._paths.output(in_new_area), "prediction")
+
+    def _inputs(self) -> Column:
+        *others, area = map(F.col, self.pipeline.stages[-2].getInputCols())
+        return F.array(*others, F.when(area < len(self.areas), area)).cast("array<double>")
+
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Examples prepared for repeatable fits of tree models. Get one from ``training_set``.
+    """Examples prepared for repeatable fits. Get one from ``training_set``.
 
-    The area is one unordered category. A tree can then split off any set of areas at once, and the
-    work per example does not grow with their number, as it would with indicators.
+    For trees the area is one unordered category. They can then split off any set of areas at once,
+    and the work per example does not grow with their number, as it would with indicators.
     """
 
     examples: DataFrame
@@ -87,11 +107,11 @@ class TrainingSet:
     n_areas: int
     settings: StudySettings
 
-    def fit_forest(self, size: ForestSettings | None = None) -> PriceForest:
+    def fit_forest(self, max_depth: int | None = None) -> PriceForest:
         """A random forest in which every split may use every input."""
-        size = size or self.settings.forest
+        size = self.settings.forest
         forest = RandomForestRegressor(
-            numTrees=size.trees, maxDepth=size.max_depth, featureSubsetStrategy="all"
+            numTrees=size.trees, maxDepth=max_depth or size.max_depth, featureSubsetStrategy="all"
         )
         return PriceForest(self._fit(forest))
 
@@ -99,49 +119,56 @@ class TrainingSet:
         """Gradient-boosted regression trees."""
         return PriceModel(self._fit(GBTRegressor(maxIter=trees, maxDepth=max_depth, stepSize=0.3)))
 
-    def _fit(self, trees: RandomForestRegressor | GBTRegressor) -> PipelineModel:
-        trees.setMaxBins(max(_MAX_BINS, self.n_areas + 1)).setSeed(self.settings.seed)
-        return PipelineModel([*self.preparation, trees.setWeightCol("weight").fit(self.examples)])
-
+    def fit_linear(self) -> PriceModel:
+        """Ordinary least squares, with an indicator for each area but the largest."""
+        largest = self.n_areas - 1
+        inputs, stages = [*_lag_names(len(self.settings.report_years)), "year_built"], []
+        if largest:
+            inputs.append("indicators")
+            # An area without training rows has no effect of its own, and counts as the largest.
+            stages.append(_derive(f"least(area, {largest}) AS area_number"))
+            stages.append(OneHotEncoder(inputCol="area_number", outputCol="indicators"))
+        regression = Pipeline(stages=[*stages, _assemble(*inputs), LinearRegression()])
+        fitted = regression.fit(self.examples.drop("features"))
+        return PriceModel(PipelineModel([self.preparation[0], *fitted.stages]))
 
-def list_areas(rows: DataFrame) -> StringIndexerModel:
-    """The postal areas of some rows. Being three characters long, there are only so many."""
-    indexer = StringIndexer(
-        inputCol="fsa", outputCol="area", stringOrderType="alphabetAsc", handleInvalid="keep"
-    )
-    return indexer.fit(rows)
+    def _fit(self, trees: RandomForestRegressor | GBTRegressor) -> PipelineModel:
+        price_steps = math.ceil(math.log(_HIGHEST_PRICE) / self.settings.forest.price_step)
+        trees.setMaxBins(max(price_steps, self.n_areas)).setSeed(self.settings.seed)
+        return PipelineModel([*self.preparation, trees.fit(self.examples)])
 
 
 @contextmanager
 def training_set(
-    rows: DataFrame, areas: StringIndexerModel, settings: StudySettings = DEFAULTS
+    rows: DataFrame, is_example: Column, settings: StudySettings = DEFAULTS
 ) -> Iterator[TrainingSet]:
-    """All of the given model rows as examples, cached for the block.
+    """One example for each model row that ``is_example`` holds for, cached for the block.
 
-    Rows with the same inputs always share a leaf, so they become one example with their mean price
-    and their number as its weight. The trees' work then grows far more slowly than the rows do.
+    The models know the areas of all ``rows``, which are read twice, so pass a stored table.
     """
-    if rows.isEmpty():
+    # Being three characters long, there are only so many areas.
+    sizes = dict(rows.groupBy("fsa").agg(F.count_if(is_example)).collect())
+    n_areas = sum(size > 0 for size in sizes.values())
+    if not n_areas:
         raise InputError("there are no complete price histories to learn from")
+    # Areas with examples come first, so the trees never have more categories than examples.
+    names = sorted(sizes, key=lambda name: (sizes[name] == 0, sizes[name], name))
+    areas = StringIndexerModel.from_labels(names, "fsa", "area", handleInvalid="keep")
+
     prices = prices_before(settings.anchor_year, settings)
     steps = {
-        f"{lag}_step": f"floor(signum({lag}) * log1p(abs({lag})) / {_LOG_PRICE_STEP})"
+        f"{lag}_step": f"floor(signum({lag}) * log1p(abs({lag})) / {settings.forest.price_step})"
         for lag in _lag_names(len(prices))
     }
-    steps["built_step"] = f"floor(year_built / {_YEARS_PER_STEP})"
     to_steps = _derive(", ".join(f"{step} AS {name}" for name, step in steps.items()))
-    to_vector = _assemble(*steps, "area")
-
-    # A sum of whole numbers does not depend on the order of the rows, unlike a running mean.
-    mean_price = F.sum(label_column(settings)) / F.count("*")
-    alike = to_steps.transform(_with_lags(rows, prices)).groupBy(*steps, "fsa")
-    merged = alike.agg(mean_price.alias("label"), F.count("*").alias("weight"))
-    with training_layout(merged) as laid_out:
-        examples = to_vector.transform(areas.transform(laid_out))
-        n_areas = len(areas.labelsArray[0])
-        if laid_out.count() <= n_areas:
-            # MLlib wants as many examples as categories. Repeating all of them favours none.
-            examples = examples.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_areas))))
+    to_vector = _assemble(*steps, "year_built", "area")
+
+    label = F.col(label_column(settings)).cast("double").alias("label")
+    chosen = rows.where(is_example).select(*prices, "year_built", "fsa", label)
+    with training_layout(chosen) as laid_out:
+        indexed = areas.transform(to_steps.transform(_with_lags(laid_out, prices)))
+        category = {"ml_attr": {"type": "nominal", "num_vals": n_areas}}
+        examples = to_vector.transform(indexed.withMetadata("area", category))
         yield TrainingSet(examples, [areas, to_steps, to_vector], n_areas, settings)
 
 
@@ -150,32 +177,10 @@ def fit_forest(rows: DataFrame, settings: StudySettings = DEFAULTS) -> PriceFore
 
     ``rows`` is read several times, so pass a stored table.
     """
-    with training_set(rows.where(is_training()), list_areas(rows), settings) as examples:
+    with training_set(rows, is_training(), settings) as examples:
         return examples.fit_forest()
 
 
-def fit_linear(
-    rows: DataFrame, areas: StringIndexerModel, settings: StudySettings = DEFAULTS
-) -> PriceModel:
-    """Least squares on all of the given model rows, with an indicator per area.
-
-    Errors grow with the price, so each row is weighted by the inverse square of its highest past
-    price. Unweighted, the few dearest properties would decide the fit.
-    """
-    prices = prices_before(settings.anchor_year, settings)
-    lags = _lag_names(len(prices))
-    scale = f"greatest({', '.join(f'abs({lag})' for lag in lags)}, {_SMALLEST_SCALE})"
-    stages = [
-        areas,
-        # Adding 0 drops the areas' names from the column, as the encoder refuses an empty one.
-        _derive(f"area + 0 AS area_number, pow({_SMALLEST_SCALE} / {scale}, 2) AS weight"),
-        OneHotEncoder(inputCol="area_number", outputCol="indicators", handleInvalid="keep"),
-        _assemble(*lags, "year_built", "indicators"),
-        LinearRegression(labelCol=label_column(settings), weightCol="weight"),
-    ]
-    return PriceModel(Pipeline(stages=stages).fit(_with_lags(rows, prices)))
-
-
 def _lag_names(n: int) -> list[str]:
     return [f"lag_{years_back}" for years_back in range(n, 0, -1)]
 

@@ -9,13 +9,7 @@ from lotledger.errors import InputError
 from lotledger.functions.addresses import postal_area
 from lotledger.functions.prices import current_price, highest_in_year
 from lotledger.plans.forecast.features import fold, is_training, label_column, prices_before
-from lotledger.plans.forecast.models import (
-    PriceForest,
-    PriceModel,
-    fit_forest,
-    list_areas,
-    training_set,
-)
+from lotledger.plans.forecast.models import PriceForest, PriceModel, fit_forest, training_set
 from lotledger.plans.prices.panel import one_row_per_year, price_column, with_postal_area
 from lotledger.settings import DEFAULTS, StudySettings
 
@@ -47,7 +41,7 @@ def fit_and_predict(
         return None, rows.withColumns({predicted_column(year): nothing for year in years})
     forest = fit_forest(rows, settings)
     for year in years:
-        rows = predict_year(forest, rows, year, settings)
+        rows = predict_year(forest.for_known_areas, rows, year, settings)
     return forest, rows
 
 
@@ -145,8 +139,8 @@ def interval_margins(
     """
     training = rows.where(is_training())
     kept_back = fold(_CALIBRATION_FOLDS, settings) == 0
-    with training_set(training.where(~kept_back), list_areas(training), settings) as examples:
-        model = examples.fit_forest()
+    with training_set(training, ~kept_back, settings) as examples:
+        model = examples.fit_forest().for_known_areas
     predicted = F.col(predicted_column(settings.anchor_year))
     error = (F.col(label_column(settings)) - predicted) / _size(predicted)
     tails = F.percentile_approx(error, [(1 - coverage) / 2, (1 + coverage) / 2])

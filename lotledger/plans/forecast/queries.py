@@ -10,107 +10,159 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.operators.concurrency import run_together
 from lotledger.plans.data_folder import load_model_rows, load_panel, load_rates, save_forest
-from lotledger.plans.forecast import evaluation, features, outlook, selection
+from lotledger.plans.forecast import evaluation, features, insight, outlook, selection
 from lotledger.plans.forecast.models import fit_forest
 from lotledger.plans.prices.panel import build_panel, panel_overview
-from lotledger.settings import DEFAULTS
+from lotledger.settings import DEFAULTS, StudySettings
 from lotledger.sources.scratch import materialise, scratch_path
 from lotledger.sources.tables import read_roll, store
 
 
-def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_features(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """Complete price histories with year built and the position of their area's indicator."""
-    return features.index_areas(load_model_rows(spark, data_dir))
+    return features.index_areas(load_model_rows(spark, data_dir, settings), settings)
 
 
-def train_valid_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_valid_split(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """The repeatable 75/25 split of the model rows."""
-    rows = features.model_rows(load_panel(spark, data_dir))
-    return rows.select("pid", "folio", features.label_column(), "split_name")
+    rows = features.model_rows(load_panel(spark, data_dir, settings), settings)
+    return rows.select("pid", "folio", features.label_column(settings), "split_name")
 
 
-def baseline_accuracy_by_fsa(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_accuracy_by_fsa(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """Per postal area, the errors of last year's price plus inflation."""
-    rates = load_rates(spark, data_dir)
-    rows = features.model_rows(build_panel(read_roll(spark, data_dir), rates))
-    return evaluation.baseline_scores(rows, rates)
+    rates = load_rates(spark, data_dir, settings)
+    rows = features.model_rows(build_panel(read_roll(spark, data_dir), rates, settings), settings)
+    return evaluation.baseline_scores(rows, rates, settings)
 
 
-def prediction_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_scatter(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """Every model row's actual price beside the forest's prediction, for a scatter chart."""
-    rows = load_model_rows(spark, data_dir)
-    _, predictions = outlook.fit_and_predict(rows, [DEFAULTS.anchor_year])
-    return evaluation.prediction_pairs(predictions)
+    rows = load_model_rows(spark, data_dir, settings)
+    _, predictions = outlook.fit_and_predict(rows, [settings.anchor_year], settings)
+    return evaluation.prediction_pairs(predictions, settings)
 
 
 def forest_validation_score(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: StudySettings = DEFAULTS,
 ) -> DataFrame:
     """The forest's errors on held-out rows, from stored pairs of truth and prediction."""
     path = output or scratch_path(spark, "prediction_pairs")
-    pairs = store(prediction_scatter(spark, data_dir), path, "split_name")
+    pairs = store(prediction_scatter(spark, data_dir, settings), path, "split_name")
     return evaluation.held_out_scores(pairs)
 
 
-def price_density(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_density(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """Density curves of actual and predicted prices, from zero to ten million."""
-    return evaluation.density_curves(materialise(prediction_scatter(spark, data_dir)))
+    return evaluation.density_curves(materialise(prediction_scatter(spark, data_dir, settings)))
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_backtest(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """The forecast checked against the following year's roll."""
-    rows = load_model_rows(spark, data_dir)
-    return evaluation.backtest(fit_forest(rows), rows, read_roll(spark, data_dir))
+    rows = load_model_rows(spark, data_dir, settings)
+    forest = fit_forest(rows, settings).for_known_areas
+    return evaluation.backtest(forest, rows, read_roll(spark, data_dir), settings)
 
 
-def forecast_multi_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_multi_year(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """The forest rolled forward three years."""
-    rows = load_model_rows(spark, data_dir)
-    return outlook.roll_forward(fit_forest(rows), rows)
+    rows = load_model_rows(spark, data_dir, settings)
+    forest = fit_forest(rows, settings).for_known_areas
+    return outlook.roll_forward(forest, rows, settings=settings)
 
 
-def saved_model_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def saved_model_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: StudySettings = DEFAULTS,
+) -> DataFrame:
     """A stored forecast from the roll after the anchor year, made with the reloaded forest."""
     path = output or scratch_path(spark, "scoring")
-    forest = save_forest(spark, data_dir, f"{path}/model")
+    forest = save_forest(spark, data_dir, f"{path}/model", settings)
     roll = read_roll(spark, data_dir)
-    forecast = outlook.forecast_from_roll(forest, roll, DEFAULTS.forecast_year)
+    forecast = outlook.forecast_from_roll(forest, roll, settings.forecast_year, settings)
     return store(forecast, f"{path}/forecast")
 
 
-def forecast_incomplete_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_incomplete_histories(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """A forecast for the properties that lack an earlier price or the year built."""
-    panel = materialise(panel_overview(load_panel(spark, data_dir)))
-    rows = features.model_rows(panel)
-    return outlook.forecast_with_gaps(fit_forest(rows), panel, rows)
+    panel = materialise(panel_overview(load_panel(spark, data_dir, settings), settings))
+    rows = features.model_rows(panel, settings)
+    return outlook.forecast_with_gaps(fit_forest(rows, settings), panel, rows, settings)
 
 
-def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_intervals(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """A 90% range around each predicted price of the anchor year."""
-    rows = load_model_rows(spark, data_dir)
-    forest, margins = run_together(
-        spark, [partial(fit_forest, rows), partial(outlook.interval_margins, rows)]
-    )
-    predictions = outlook.predict_year(forest, rows, DEFAULTS.anchor_year).select(
+    rows = load_model_rows(spark, data_dir, settings)
+    fits = (partial(fit, rows, settings=settings) for fit in (fit_forest, outlook.interval_margins))
+    forest, margins = run_together(spark, fits)
+    scored = outlook.predict_year(forest.for_known_areas, rows, settings.anchor_year, settings)
+    predictions = scored.select(
         "pid",
         "folio",
-        features.label_column(),
+        features.label_column(settings),
         "split_name",
-        outlook.predicted_column(DEFAULTS.anchor_year),
+        outlook.predicted_column(settings.anchor_year),
     )
-    return outlook.with_interval(predictions, margins)
+    return outlook.with_interval(predictions, margins, settings)
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_feature_importance(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """The inputs that drive the forest."""
-    return evaluation.rank_features(spark, fit_forest(load_model_rows(spark, data_dir)))
+    forest = fit_forest(load_model_rows(spark, data_dir, settings), settings)
+    return evaluation.rank_features(spark, forest, settings)
+
+
+def forecast_explanations(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
+    """Each forecast as a common base plus the dollars that each input adds or takes away."""
+    rows = load_model_rows(spark, data_dir, settings)
+    return insight.explain_forecasts(fit_forest(rows, settings), rows, settings)
 
 
-def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_input_drift(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
+    """How far the prices that the forecast feeds in have moved from those that they replace."""
+    rows = features.model_rows(load_panel(spark, data_dir, settings), settings)
+    return insight.input_drift(rows, settings)
+
+
+def forest_tuning(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """The forest's depth, chosen by cross-validation on the training rows."""
-    return selection.cross_validate_depth(load_model_rows(spark, data_dir))
+    rows = load_model_rows(spark, data_dir, settings)
+    return selection.cross_validate_depth(rows, settings=settings)
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_comparison(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """The forest against an unchanged price, a linear model and boosted trees."""
-    return selection.compare_models(load_model_rows(spark, data_dir))
+    return selection.compare_models(load_model_rows(spark, data_dir, settings), settings)

@@ -12,8 +12,8 @@ from lotledger.functions.statistics import ForecastErrors
 from lotledger.operators.concurrency import run_together
 from lotledger.operators.medians import aggregate_with_median
 from lotledger.plans.forecast.features import fold, is_training, label_column, prices_before
-from lotledger.plans.forecast.models import PriceModel, fit_linear, list_areas, training_set
-from lotledger.settings import DEFAULTS, ForestSettings, StudySettings
+from lotledger.plans.forecast.models import PriceModel, training_set
+from lotledger.settings import DEFAULTS, StudySettings
 from lotledger.sources.results import result_table
 from lotledger.sources.scratch import materialise
 
@@ -22,20 +22,18 @@ def cross_validate_depth(
     rows: DataFrame,
     depths: Sequence[int] = (4, 8, 12),
     n_folds: int = 3,
-    trees: int = 10,
     settings: StudySettings = DEFAULTS,
 ) -> DataFrame:
     """Each depth's error over folds of the training rows, with the best one marked ``chosen``.
 
-    Nine fits are needed by default, so the search uses small forests.
+    Apart from the depth, the forests are those of the study.
     """
     training = rows.where(is_training())
-    areas = list_areas(training)
 
     def errors_on_fold(number: int) -> Sequence[float]:
         is_scored = fold(n_folds, settings) == number
-        with training_set(training.where(~is_scored), areas, settings) as examples:
-            forests = {f"depth_{d}": examples.fit_forest(ForestSettings(trees, d)) for d in depths}
+        with training_set(training, ~is_scored, settings) as examples:
+            forests = {f"depth_{d}": examples.fit_forest(d).for_known_areas for d in depths}
         scored = _predict_with_all(forests, training.where(is_scored), settings)
         actual = F.col(label_column(settings))
         errors = scored.agg(*(ForecastErrors(actual, F.col(name)).rmse for name in forests)).first()
@@ -57,11 +55,10 @@ def cross_validate_depth(
 
 def compare_models(rows: DataFrame, settings: StudySettings = DEFAULTS) -> DataFrame:
     """Errors of an unchanged price, a linear model, the forest and boosted trees when held out."""
-    training, areas = rows.where(is_training()), list_areas(rows)
-    with training_set(training, areas, settings) as examples:
+    with training_set(rows, is_training(), settings) as examples:
         fits = {
-            "linear": partial(fit_linear, training, areas, settings),
-            "forest": examples.fit_forest,
+            "linear": examples.fit_linear,
+            "forest": lambda: examples.fit_forest().for_known_areas,
             "boosted": examples.fit_boosted,
         }
         models = dict(zip(fits, run_together(rows.sparkSession, fits.values())))

@@ -1,5 +1,9 @@
 """Coordinates for addresses: from the registry if possible, otherwise from a gazetteer."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +11,7 @@ from lotledger.functions.addresses import address_line, postal_area
 from lotledger.functions.geometry import great_circle_km, point
 from lotledger.functions.text import blank_to_null
 from lotledger.operators.medians import aggregate_with_median
-from lotledger.operators.skew import join_lookup, left_join_repeats, measured
+from lotledger.operators.skew import equi_join, is_small, join_lookup, left_join_repeats, measured
 from lotledger.plans.geo.registry import ADDRESS, by_address
 from lotledger.settings import DEFAULTS, StudySettings
 from lotledger.sources.results import result_table
@@ -17,20 +21,20 @@ from lotledger.sources.scratch import materialise
 TIERS = ("address", "postal", "fsa")
 
 
+@dataclass(frozen=True)
 class Gazetteer:
-    """Saved answers of a geocoding service for one country, with one point per tier and key."""
+    """Saved answers of a geocoding service: per tier, a table of ``lookup_key`` and ``point``."""
+
+    city: str
+    tiers: Mapping[str, DataFrame]
 
-    def __init__(self, answers: DataFrame, settings: StudySettings = DEFAULTS) -> None:
-        self.city = settings.city
+    @classmethod
+    def of(cls, answers: DataFrame, settings: StudySettings = DEFAULTS) -> "Gazetteer":
+        """The answers for the study's country, with one point per tier and key."""
         at_home = answers.where(F.col("country_code") == settings.country)
-        self.tiers = {
-            tier: measured(
-                at_home.where(F.col("tier") == tier)
-                .groupBy("lookup_key")
-                .agg(F.min(point()).alias("point"))
-            )
-            for tier in TIERS
-        }
+        points = at_home.groupBy("tier", "lookup_key").agg(F.min(point()).alias("point"))
+        tiers = {tier: measured(points.where(F.col("tier") == tier).drop("tier")) for tier in TIERS}
+        return cls(settings.city, tiers)
 
     def keys(self, postal_code: Column) -> dict[str, Column]:
         """The key of each tier for a row's address and postal code. A null key finds nothing."""
@@ -41,11 +45,30 @@ class Gazetteer:
         }
 
     def look_up(self, rows: DataFrame, keys: dict[str, Column]) -> DataFrame:
-        """Add ``<tier>_point`` for each tier in ``keys``; it is null where there is no answer."""
-        for tier, key in keys.items():
-            answers = self.tiers[tier].withColumnRenamed("point", f"{tier}_point")
-            rows = join_lookup(rows.withColumn("lookup_key", key), answers, ["lookup_key"], "left")
-        return rows.drop("lookup_key")
+        """Add ``<tier>_point`` for each tier in ``keys``; it is null where there is no answer.
+
+        Small tiers are broadcast. Otherwise the distinct keys are looked up, in all tiers at once,
+        and the answers joined back. ``rows`` is then read three times, so pass a stored table.
+        """
+        if all(is_small(self.tiers[tier]) for tier in keys):
+            for tier, key in keys.items():
+                answers = F.broadcast(self.tiers[tier].withColumnRenamed("point", f"{tier}_point"))
+                keyed = rows.withColumn("lookup_key", key)
+                rows = equi_join(keyed, answers, ["lookup_key"], "left")
+            return rows.drop("lookup_key")
+
+        def question(tier: str) -> Column:
+            return F.struct(F.lit(tier).alias("tier"), keys[tier].alias("lookup_key"))
+
+        def answer(tier: str) -> Column:
+            return F.min(F.when(F.col("tier") == tier, F.col("point"))).alias(f"{tier}_point")
+
+        rows = rows.withColumn("asked", F.array(*map(question, keys)))
+        questions = materialise(rows.select("asked").distinct().select("asked", F.inline("asked")))
+        tiers = (self.tiers[tier].withColumn("tier", F.lit(tier)) for tier in keys)
+        found = join_lookup(questions, reduce(DataFrame.union, tiers), ["tier", "lookup_key"])
+        answers = materialise(found.groupBy("asked").agg(*map(answer, keys)))
+        return join_lookup(rows, answers, ["asked"], "left").drop("asked")
 
     def locate(self, rows: DataFrame, keys: dict[str, Column]) -> DataFrame:
         """Add ``lat``, ``lon`` and ``tier`` of the first answer, or tier ``unresolved``."""
@@ -60,10 +83,10 @@ class Gazetteer:
         )
 
 
-def registry_matches(addresses: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each address once for each of its registry entries, even one whose point did not parse."""
+def match_registry(addresses: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each address once per registry entry, even one without a point, or else with a null tier."""
     located = entries.select(*ADDRESS, "lat", "lon", F.lit("registry").alias("tier"))
-    return left_join_repeats(addresses, located, ADDRESS).where(F.col("tier").isNotNull())
+    return left_join_repeats(addresses, located, ADDRESS)
 
 
 def registry_misses(addresses: DataFrame, entries: DataFrame) -> DataFrame:
@@ -71,14 +94,19 @@ def registry_misses(addresses: DataFrame, entries: DataFrame) -> DataFrame:
     return join_lookup(addresses, entries.select(*ADDRESS).distinct(), ADDRESS, "left_anti")
 
 
-def geocode(addresses: DataFrame, entries: DataFrame, gazetteer: Gazetteer) -> DataFrame:
-    """Add ``lat``, ``lon`` and the ``tier`` that supplied them. Only registry misses fall back.
+def geocode(addresses: DataFrame, entries: DataFrame, gazetteer: Gazetteer | None) -> DataFrame:
+    """Add ``lat``, ``lon`` and the ``tier`` that supplied them.
 
-    ``addresses`` and ``entries`` are read more than once, so pass stored tables.
+    Only registry misses fall back on the gazetteer, and without one they are ``unresolved``.
+    ``addresses`` and ``entries`` may be probed for hot keys, so pass stored tables.
     """
-    misses = measured(registry_misses(addresses, entries))
+    matched = match_registry(addresses, entries)
+    if gazetteer is None:
+        return matched.fillna({"tier": "unresolved"})
+    matched, is_miss = materialise(matched), F.col("tier").isNull()
     keys = gazetteer.keys(blank_to_null(F.col("property_postal_code")))
-    return registry_matches(addresses, entries).unionByName(gazetteer.locate(misses, keys))
+    fallbacks = gazetteer.locate(matched.where(is_miss).select(*addresses.columns), keys)
+    return matched.where(~is_miss).unionByName(fallbacks)
 
 
 def tier_coverage(locations: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from lotledger.plans.geo import (
     transit,
 )
 from lotledger.plans.prices.panel import adjusted_column, property_addresses
-from lotledger.settings import DEFAULTS
+from lotledger.settings import DEFAULTS, StudySettings
 from lotledger.sources.scratch import materialise
 from lotledger.sources.tables import read_roll, read_table
 
@@ -33,111 +33,155 @@ def street_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.suggest_streets(read_roll(spark, data_dir), entries)
 
 
-def unmatched_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_properties(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """The panel's properties whose address the registry lacks, and so need the fallback."""
-    addresses = materialise(property_addresses(load_panel(spark, data_dir)))
+    addresses = materialise(property_addresses(load_panel(spark, data_dir, settings), settings))
     misses = geocoding.registry_misses(addresses, registry_normalised(spark, data_dir))
-    return misses.drop(adjusted_column(DEFAULTS.anchor_year))
+    return misses.drop(adjusted_column(settings.anchor_year))
 
 
-def geocode_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def geocode_coverage(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """How many of each postal area's locations each geocoding tier supplied."""
-    return geocoding.tier_coverage(_locations(spark, data_dir))
+    return geocoding.tier_coverage(_locations(spark, data_dir, settings))
 
 
-def fallback_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def fallback_accuracy(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """How far each gazetteer tier is from the registry, on addresses known to both."""
-    return geocoding.tier_accuracy(
-        read_roll(spark, data_dir), address_prices(spark, data_dir), load_gazetteer(spark, data_dir)
-    )
+    truth = address_prices(spark, data_dir, settings)
+    gazetteer = load_gazetteer(spark, data_dir, settings)
+    return geocoding.tier_accuracy(read_roll(spark, data_dir), truth, gazetteer, settings)
 
 
-def geocode_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def geocode_free_text(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """The addresses that the registry cannot place, resolved by a tolerant text search."""
-    return free_text.locate_unmatched(
-        read_roll(spark, data_dir), load_registry(spark, data_dir), load_gazetteer(spark, data_dir)
-    )
+    entries, gazetteer = load_registry(spark, data_dir), load_gazetteer(spark, data_dir, settings)
+    return free_text.locate_unmatched(read_roll(spark, data_dir), entries, gazetteer)
+
+
+def geocode_searches(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
+    """A street and a point for each address that someone typed into the search box."""
+    entries, gazetteer = load_registry(spark, data_dir), load_gazetteer(spark, data_dir, settings)
+    searches = read_table(spark, data_dir, "address_searches")
+    return free_text.search_addresses(searches, entries, gazetteer)
 
 
-def address_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_prices(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """The total and mean price of each street address, with its point."""
     entries = registry_normalised(spark, data_dir)
-    return neighbourhoods.price_addresses(read_roll(spark, data_dir), entries)
+    return neighbourhoods.price_addresses(read_roll(spark, data_dir), entries, settings)
 
 
-def neighbour_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbour_comparables(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """Each address's price against that of its five nearest neighbours."""
-    return neighbourhoods.compare_with_neighbours(materialise(address_prices(spark, data_dir)))
+    addresses = materialise(address_prices(spark, data_dir, settings))
+    return neighbourhoods.compare_with_neighbours(addresses)
 
 
-def price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_grid(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS) -> DataFrame:
     """Prices on map grids at three zoom levels."""
-    return neighbourhoods.heat_map(materialise(address_prices(spark, data_dir)))
+    return neighbourhoods.heat_map(materialise(address_prices(spark, data_dir, settings)))
 
 
-def expensive_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def expensive_clusters(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """Contiguous pockets of expensive addresses."""
-    return neighbourhoods.expensive_pockets(address_prices(spark, data_dir))
+    return neighbourhoods.expensive_pockets(address_prices(spark, data_dir, settings))
 
 
-def station_distance_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_distance_degrees(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """Each located property's adjusted price beside its distance in degrees to a station."""
-    return _station_distances(spark, data_dir).select(
-        "pid", "folio", "lat", "lon", adjusted_column(DEFAULTS.anchor_year), "distance"
+    return _station_distances(spark, data_dir, settings).select(
+        "pid", "folio", "lat", "lon", adjusted_column(settings.anchor_year), "distance"
     )
 
 
-def nearest_station_km(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_station_km(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """Each address's nearest station, and the distance in kilometres."""
-    return _addresses_with_station(spark, data_dir).select(
+    return _addresses_with_station(spark, data_dir, settings).select(
         *registry.ADDRESS, "station_id", "station_name", "distance_km"
     )
 
 
-def station_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_catchments(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """The number and value of the properties within 800 metres of each station."""
     stations = read_table(spark, data_dir, "transit_stations")
-    return transit.catchments(address_prices(spark, data_dir), stations)
+    return transit.catchments(address_prices(spark, data_dir, settings), stations)
 
 
-def nearest_bus_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_bus_stop(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """Each address's nearest bus stop, and the number of stops nearby."""
-    addresses = materialise(address_prices(spark, data_dir))
+    addresses = materialise(address_prices(spark, data_dir, settings))
     return transit.bus_access(addresses, read_table(spark, data_dir, "bus_stops"))
 
 
-def distance_correlation_by_fsa(spark: SparkSession, data_dir: str) -> DataFrame:
+def distance_correlation_by_fsa(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """Whether nearness to a station goes with price inside each postal area."""
-    return station_effects.correlation_by_area(_station_distances(spark, data_dir))
+    distances = _station_distances(spark, data_dir, settings)
+    return station_effects.correlation_by_area(distances, settings)
 
 
-def price_by_station_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_by_station_distance(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """Prices in bands of distance from the nearest station."""
-    return station_effects.price_bands(_addresses_with_station(spark, data_dir))
+    return station_effects.price_bands(_addresses_with_station(spark, data_dir, settings))
 
 
-def robust_distance_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_distance_gradient(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """How price falls per kilometre from a station, by a robust fit."""
-    return station_effects.robust_gradient(_addresses_with_station(spark, data_dir))
+    return station_effects.robust_gradient(_addresses_with_station(spark, data_dir, settings))
 
 
-def hedonic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def hedonic_regression(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """The separate effects of age, strata ownership and station distance on price."""
-    addresses = _addresses_with_station(spark, data_dir)
-    return station_effects.hedonic_effects(read_roll(spark, data_dir), addresses)
+    addresses = _addresses_with_station(spark, data_dir, settings)
+    return station_effects.hedonic_effects(read_roll(spark, data_dir), addresses, settings)
 
 
-def _locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    addresses = materialise(property_addresses(load_panel(spark, data_dir)))
+def _locations(spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS) -> DataFrame:
+    addresses = materialise(property_addresses(load_panel(spark, data_dir, settings), settings))
     entries = load_registry(spark, data_dir)
-    return geocoding.geocode(addresses, entries, load_gazetteer(spark, data_dir))
+    return geocoding.geocode(addresses, entries, load_gazetteer(spark, data_dir, settings))
 
 
-def _station_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+def _station_distances(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     stations = read_table(spark, data_dir, "transit_stations")
-    return transit.with_station_distance(_locations(spark, data_dir), stations)
+    return transit.with_station_distance(_locations(spark, data_dir, settings), stations, settings)
 
 
-def _addresses_with_station(spark: SparkSession, data_dir: str) -> DataFrame:
+def _addresses_with_station(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     stations = read_table(spark, data_dir, "transit_stations")
-    return transit.with_nearest_station(address_prices(spark, data_dir), stations)
+    return transit.with_nearest_station(address_prices(spark, data_dir, settings), stations)

@@ -1,6 +1,7 @@
 """The price panel: the properties of the anchor year, each with its prices of every study year."""
 
 from collections.abc import Callable, Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -111,13 +112,24 @@ def property_addresses(panel: DataFrame, settings: StudySettings = DEFAULTS) ->
 
 def stack_adjusted_prices(panel: DataFrame, settings: StudySettings = DEFAULTS) -> DataFrame:
     """One row per panel row and year that has an adjusted price, the base year included."""
+    return panel.select("pid", "folio", adjusted_price_rows(settings))
 
-    def adjusted(year: int) -> list[Column]:
-        name = price_column(year) if year == settings.base_year else adjusted_column(year)
-        return [F.col(name).cast("double").alias("adjusted_price")]
 
-    stacked = panel.select("pid", "folio", one_row_per_year(settings.years, adjusted))
-    return stacked.where(F.col("adjusted_price").isNotNull())
+def adjusted_price_columns(settings: StudySettings = DEFAULTS) -> dict[int, str]:
+    """The column with each year's adjusted price, which for the base year is its plain price."""
+    adjusted = {year: adjusted_column(year) for year in settings.report_years}
+    return {settings.base_year: price_column(settings.base_year), **adjusted}
+
+
+def adjusted_price_rows(settings: StudySettings = DEFAULTS) -> Column:
+    """Turn a panel row into a ``year`` and ``adjusted_price`` for each year that has one."""
+
+    def row_if_priced(year: int, name: str) -> Column:
+        price = F.col(name).cast("double").alias("adjusted_price")
+        row = F.struct(F.lit(year).alias("year"), price)
+        return F.when(F.col(name).isNotNull(), F.array(row)).otherwise(F.array())
+
+    return F.inline(F.concat(*starmap(row_if_priced, adjusted_price_columns(settings).items())))
 
 
 def real_prices(panel: DataFrame, settings: StudySettings = DEFAULTS) -> DataFrame:

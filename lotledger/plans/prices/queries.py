@@ -4,53 +4,79 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.plans.data_folder import load_panel
 from lotledger.plans.prices import distribution, history, indices, panel, reports, segments, trends
+from lotledger.plans.prices.factors import factor_tests
 from lotledger.plans.prices.inflation import rates_by_series
-from lotledger.settings import DEFAULTS
+from lotledger.settings import DEFAULTS, StudySettings
 from lotledger.sources.scratch import materialise, scratch_path
 from lotledger.sources.tables import read_roll, read_table, store
 
 
-def adjusted_prices_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjusted_prices_long(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """The base-year price grown by inflation, one row per property and year."""
-    return panel.stack_adjusted_prices(load_panel(spark, data_dir))
+    return panel.stack_adjusted_prices(load_panel(spark, data_dir, settings), settings)
 
 
-def deflated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def deflated_prices(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """Each year's own price in base-year dollars, with the real gain since then."""
-    return panel.real_prices(load_panel(spark, data_dir))
+    return panel.real_prices(load_panel(spark, data_dir, settings), settings)
 
 
-def year_built_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_built_report(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """Mean price by construction year, ordered and labelled for a line chart."""
-    return reports.price_by_year_built(load_panel(spark, data_dir))
+    return reports.price_by_year_built(load_panel(spark, data_dir, settings), settings)
 
 
-def fsa_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def fsa_price_report(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """Mean price of each postal area with more than three properties, cheapest first."""
-    return reports.price_by_postal_area(load_panel(spark, data_dir))
+    return reports.price_by_postal_area(load_panel(spark, data_dir, settings), settings)
 
 
-def median_by_year_built(spark: SparkSession, data_dir: str) -> DataFrame:
+def median_by_year_built(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """Approximate median price by construction year."""
-    return reports.median_price_by_year_built(load_panel(spark, data_dir))
+    return reports.median_price_by_year_built(load_panel(spark, data_dir, settings), settings)
 
 
-def trend_report_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_report_sample(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """A repeatable sample of adjusted prices, with the line fitted to all of them."""
-    adjusted = materialise(adjusted_prices_long(spark, data_dir))
-    return trends.trend_points(adjusted, trends.fit_trend(adjusted).first())
+    prices = panel.adjusted_price_columns(settings).values()
+    rows = materialise(load_panel(spark, data_dir, settings).select("pid", "folio", *prices))
+    trend = trends.fit_trend(panel.stack_adjusted_prices(rows, settings)).first()
+    return trends.trend_points(rows, trend, settings)
 
 
-def real_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_factor_tests(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
+    """Whether construction year and postal area matter for price, and how much each explains."""
+    return factor_tests(load_panel(spark, data_dir, settings), settings)
+
+
+def real_price_trend(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """Whether prices outran inflation, in the city and in each postal area."""
-    return trends.real_trends(deflated_prices(spark, data_dir))
+    return trends.real_trends(deflated_prices(spark, data_dir, settings))
 
 
-def price_growth_vs_cpi_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_growth_vs_cpi_series(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """The share of properties whose price outran each series of the price index."""
     cpi = read_table(spark, data_dir, "cpi_monthly")
-    rates = rates_by_series(cpi, cpi.columns[1:])
-    return trends.growth_against_series(load_panel(spark, data_dir), rates)
+    rates = rates_by_series(cpi, cpi.columns[1:], settings)
+    return trends.growth_against_series(load_panel(spark, data_dir, settings), rates, settings)
 
 
 def price_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -59,9 +85,11 @@ def price_history(spark: SparkSession, data_dir: str, output: str | None = None)
     return store(prices, output or scratch_path(spark, "price_history"), "year")
 
 
-def price_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_pivot(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """One row per property, retired or not, with a price per year up to the forecast year."""
-    years = range(DEFAULTS.report_years[0], DEFAULTS.forecast_year + 1)
+    years = range(settings.report_years[0], settings.forecast_year + 1)
     return history.wide_prices(read_roll(spark, data_dir), years)
 
 
@@ -70,9 +98,11 @@ def yearly_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.price_changes(read_roll(spark, data_dir))
 
 
-def top_gainers_by_fsa(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_gainers_by_fsa(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """The ten properties of each postal area whose price rose most."""
-    return history.top_gainers(read_roll(spark, data_dir))
+    return history.top_gainers(read_roll(spark, data_dir), settings=settings)
 
 
 def rezoning_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,14 +115,18 @@ def renovation_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.improvement_moves(read_roll(spark, data_dir))
 
 
-def fsa_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def fsa_price_index(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """A chained price index for each postal area."""
-    return indices.chained_area_index(read_roll(spark, data_dir))
+    return indices.chained_area_index(read_roll(spark, data_dir), settings)
 
 
-def constant_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def constant_quality_index(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """A citywide price index that holds each property fixed."""
-    return indices.fixed_effects_index(read_roll(spark, data_dir))
+    return indices.fixed_effects_index(read_roll(spark, data_dir), settings)
 
 
 def segment_price_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +139,11 @@ def price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.price_percentiles(read_roll(spark, data_dir))
 
 
-def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_outliers(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """Assessments far from the typical price of their year, area and legal type."""
-    return distribution.outlying_prices(read_roll(spark, data_dir))
+    return distribution.outlying_prices(read_roll(spark, data_dir), settings=settings)
 
 
 def unit_rank_in_site(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +161,8 @@ def effective_tax_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.tax_rates(read_roll(spark, data_dir))
 
 
-def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_segments(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """Six groups of properties alike in price level, land share and age."""
-    return segments.segment_market(read_roll(spark, data_dir))
+    return segments.segment_market(read_roll(spark, data_dir), settings=settings)

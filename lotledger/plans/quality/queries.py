@@ -6,13 +6,16 @@ from lotledger.plans.quality import audits, property_counts
 from lotledger.plans.quality.lineage import trace_lineages
 from lotledger.plans.quality.postal_codes import repair_postal_codes
 from lotledger.plans.quality.profile import profile_columns
+from lotledger.settings import DEFAULTS, StudySettings
 from lotledger.sources.scratch import scratch_path
 from lotledger.sources.tables import read_roll
 
 
-def report_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_year_counts(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """Each year's rows, and how many survive each cleaning rule."""
-    return audits.cleaning_funnel(read_roll(spark, data_dir))
+    return audits.cleaning_funnel(read_roll(spark, data_dir), settings)
 
 
 def tax_report_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +33,11 @@ def previous_value_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.contradicted_prices(read_roll(spark, data_dir))
 
 
-def panel_gap_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_gap_patterns(
+    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
+) -> DataFrame:
     """How many properties have gaps, and whether absence or zoning causes them."""
-    return audits.gap_patterns(read_roll(spark, data_dir))
+    return audits.gap_patterns(read_roll(spark, data_dir), settings)
 
 
 def postal_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:

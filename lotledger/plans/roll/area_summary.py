@@ -68,9 +68,9 @@ class AreaSummary:
     def apply_by_month(self, updates: DataFrame) -> None:
         """Apply corrections in one batch per calendar month of arrival, oldest first.
 
-        A month is known by the number and a hash of its update ids. So a later call skips the months
-        that are as they were, and takes up again any that has changed, however old its new rows
-        are. The corrections that it held before then change nothing.
+        A month is known by the number and a hash of its update ids. So a later call skips the
+        months that are as they were, and takes up again any that has changed, however old its new
+        rows are. The corrections that it held before then change nothing.
         """
         arrival = F.col("received_at")
         id_hashes = F.sum(F.xxhash64("update_id").cast("decimal(38, 0)"))

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.plans.roll import diagnostics, ingest, publishing
 from lotledger.plans.roll.area_summary import AreaSummary
+from lotledger.plans.roll.change_log import log_changes
 from lotledger.plans.roll.corrections import CorrectedRoll, version_history
+from lotledger.settings import DEFAULTS, StudySettings
 from lotledger.sources.scratch import scratch_path
 from lotledger.sources.tables import read_roll, read_table, store
 
@@ -65,3 +67,14 @@ def fsa_report_refresh(spark: SparkSession, data_dir: str, output: str | None =
     summary.start_from(read_roll(spark, data_dir))
     summary.apply_by_month(read_table(spark, data_dir, "tax_updates"))
     return summary.rows()
+
+
+def roll_change_log(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: StudySettings = DEFAULTS,
+) -> DataFrame:
+    """The properties added, dropped or described differently each year, stored by report year."""
+    changes = log_changes(read_roll(spark, data_dir), settings.report_years[0] + 1)
+    return store(changes, output or scratch_path(spark, "change_log"), "report_year")

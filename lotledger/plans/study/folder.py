@@ -6,13 +6,13 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any, Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lotledger.errors import InputError
 from lotledger.sources.delimited import read_back_delimited, write_delimited
 from lotledger.sources.files import Location
-from lotledger.sources.tables import read_stored, store
+from lotledger.sources.tables import read_stored, write_parquet
 
 TableFormat = Literal["parquet", "csv"]
 
@@ -25,9 +25,13 @@ class StageOutput:
         self._format = table_format
         self.written: dict[str, dict[str, str]] = {}
 
-    def table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a table in the folder's format, and return it as stored."""
-        return self._write(name, rows, self._format)
+    def table(self, name: str, rows: DataFrame, **parts: Column) -> DataFrame:
+        """Write a table in the folder's format, and return it as stored.
+
+        A further table that is just the rows with some condition can be named in ``parts``. It
+        becomes a subfolder, and costs no second write.
+        """
+        return self._write(name, rows, self._format, **parts)
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table for people and charting tools as CSV, and return it as stored."""
@@ -37,19 +41,26 @@ class StageOutput:
         """A place for output that is not a table."""
         return (self._root / name).path
 
-    def _write(self, name: str, rows: DataFrame, table_format: TableFormat) -> DataFrame:
-        location = self._root / f"{name}.{table_format}"
+    def _write(
+        self, name: str, rows: DataFrame, table_format: TableFormat, **partitions: Column
+    ) -> DataFrame:
+        folder, marked = f"{name}.{table_format}", rows.withColumns(partitions)
         if table_format == "csv":
-            write_delimited(rows, location.path)
+            write_delimited(marked, (self._root / folder).path, partition_by=list(partitions))
         else:
-            store(rows, location.path)
-        self.written[name] = {
-            "folder": f"{name}.{table_format}",
-            "columns": rows.schema.toDDL(),
-            "contents": location.fingerprint(),
-        }
+            write_parquet(marked, (self._root / folder).path, *partitions)
+        for part in partitions:
+            # The marker also gives a part without rows its folder.
+            (self._root / folder / f"{part}=true/_SUCCESS").write_text("")
+            self._note(part, f"{folder}/{part}=true", rows)
+        self._note(name, folder, rows)
         return _read(self._root, self.written[name])
 
+    def _note(self, name: str, folder: str, rows: DataFrame) -> None:
+        contents = (self._root / folder).fingerprint()
+        columns = rows.schema.toDDL()
+        self.written[name] = {"folder": folder, "columns": columns, "contents": contents}
+
 
 class StudyFolder:
     """The tables of a study, and one record per stage under ``_stages``.
@@ -77,18 +88,27 @@ class StudyFolder:
     @contextmanager
     def running(self, stage: str, sources: Mapping[str, str]) -> Iterator[StageOutput]:
         """Let a stage write, and record it as finished from these sources if it does not fail."""
-        record = self._records / f"{stage}.json"
-        record.write_text("{}")
-        output = StageOutput(self._root, self.table_format)
+        self.forget(stage)
+        output = self.new_output()
         yield output
         finished = {"run": uuid.uuid4().hex, "sources": dict(sources), "tables": output.written}
-        record.write_text(json.dumps(finished, indent=2))
+        (self._records / f"{stage}.json").write_text(json.dumps(finished, indent=2))
+
+    def new_output(self) -> StageOutput:
+        """What a stage writes its tables through."""
+        return StageOutput(self._root, self.table_format)
+
+    def forget(self, stage: str) -> None:
+        """Count a stage as unfinished, so that its tables can no longer be read."""
+        (self._records / f"{stage}.json").write_text("{}")
 
-    def run_of(self, stage: str) -> str:
-        """An id that changes whenever a stage is run again. Fails if it has not finished."""
+    def run_of(self, stage: str, settings: str) -> str:
+        """The id of a stage's latest run. Fails unless that finished, with these ``settings``."""
         record = self._record(stage)
         if not record:
             raise InputError(f"the {stage} stage has not finished in {self._root.path}")
+        if (used := record["sources"]["settings"]) != settings:
+            raise InputError(f"the {stage} stage must run again, as it had other settings: {used}")
         return record["run"]
 
     def is_current(self, stage: str, sources: Mapping[str, str]) -> bool:
@@ -117,5 +137,5 @@ class StudyFolder:
 
 def _read(root: Location, entry: Mapping[str, str]) -> DataFrame:
     path, schema = (root / entry["folder"]).path, StructType.fromDDL(entry["columns"])
-    reader = read_back_delimited if path.endswith(".csv") else read_stored
+    reader = read_back_delimited if ".csv" in entry["folder"] else read_stored
     return reader(root.spark, path, schema)

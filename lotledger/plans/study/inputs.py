@@ -1,4 +1,4 @@
-"""The five input files of a study."""
+"""The input files of a study."""
 
 from dataclasses import dataclass
 
@@ -27,7 +27,8 @@ class StudyInputs:
         cpi: The monthly price index, with the date first and the series after it.
         roll: The assessment roll with its 29 columns; as text, separated by semicolons.
         registry: The city's address points; as text, separated by semicolons.
-        gazetteer: Saved answers of a geocoding service.
+        gazetteer: Saved answers of a geocoding service. Without them, the addresses that the
+            registry lacks stay unresolved.
         stations: The positions of the transit stations.
         multiline: Quoted values in the text inputs may hold line breaks. Such a file cannot be
             split between tasks.

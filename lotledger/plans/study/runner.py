@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.plans.forecast.outlook import predicted_column
+from lotledger.plans.prices.panel import adjusted_column
 from lotledger.plans.study.folder import StudyFolder
 from lotledger.plans.study.inputs import StudyInputs
 from lotledger.plans.study.stages import (
@@ -37,27 +39,40 @@ def run_study(
     Each stage reads what earlier ones stored, so any of them can be run alone. All inputs are
     opened first, and a missing file or column stops the run before anything is replaced. With
     ``resume``, a stage is skipped if it finished from the same inputs, settings and earlier stages.
+
+    Nothing stale is ever read: running a stage invalidates those that build on it, and a stage
+    refuses tables that were made with other settings.
     """
     unknown = sorted(set(stages) - set(STAGES))
     if unknown:
         raise ValueError(f"unknown stages {unknown}; choose from {list(STAGES)}")
     chosen = {name: stage for name, stage in STAGES.items() if name in stages}
     spark = folder.spark
-    opened = {name: inputs.open(spark, name) for stage in chosen.values() for name in stage.inputs}
+    used = {
+        name: [*stage.inputs, *(each for each in stage.optional_inputs if getattr(inputs, each))]
+        for name, stage in chosen.items()
+    }
+    opened = {each: inputs.open(spark, each) for names in used.values() for each in names}
 
     ran = []
     for name, stage in chosen.items():
-        files = (Location(spark, inputs.path(needed)) for needed in stage.inputs)
+        files = (Location(spark, inputs.path(each)) for each in used[name])
         sources = {
-            "settings": repr(settings),
+            "settings": _settings_behind(name, settings),
             "format": folder.table_format,
             **{file.path: file.fingerprint() for file in files},
-            **{f"{earlier} stage": folder.run_of(earlier) for earlier in stage.after},
+            **{
+                f"{earlier} stage": folder.run_of(earlier, _settings_behind(earlier, settings))
+                for earlier in stage.after
+            },
         }
         if resume and folder.is_current(name, sources):
             log.info("Reusing the %s stage", name)
             continue
         log.info("Running the %s stage", name)
+        for later in STAGES:
+            if name in _stages_before(later):
+                folder.forget(later)
         with scratch_scope(), folder.running(name, sources) as output:
             stage.run(Workspace(opened, folder, output, settings))
         ran.append(name)
@@ -94,3 +109,38 @@ def table_inventory(folder: StudyFolder, settings: StudySettings = DEFAULTS) ->
     )
     listed = result_table(folder.spark, [[name] for name in names], "table_name string")
     return listed.join(counts, "table_name", "left").fillna(0)
+
+
+def area_overview(folder: StudyFolder, settings: StudySettings = DEFAULTS) -> DataFrame:
+    """Per postal area, what a finished study has stored: its prices, locations and forecasts."""
+    rows, locations, forecasts = (
+        folder.read(name).groupBy("fsa")
+        for name in ("all_years", "coordinates", forecast_table(settings))
+    )
+    summaries = [
+        rows.agg(
+            F.count("*").alias("n_rows"),
+            F.avg(adjusted_column(settings.anchor_year)).alias("avg_adjusted"),
+        ),
+        locations.agg(
+            F.count("*").alias("n_locations"),
+            F.count_if(F.col("tier") == "unresolved").alias("n_unresolved"),
+        ),
+        forecasts.agg(
+            F.count("*").alias("n_model"),
+            F.min("fsa_index").alias("fsa_index"),
+            F.avg(predicted_column(settings.forecast_year)).alias("forecast_mean"),
+        ),
+    ]
+    joined = reduce(lambda areas, more: areas.join(more, "fsa", "left"), summaries)
+    return joined.fillna(0, ["n_locations", "n_unresolved", "n_model"])
+
+
+def _stages_before(name: str) -> set[str]:
+    return set(STAGES[name].after).union(*map(_stages_before, STAGES[name].after))
+
+
+def _settings_behind(name: str, settings: StudySettings) -> str:
+    """The settings that a stage's tables depend on, as text."""
+    fields = {field for stage in {name, *_stages_before(name)} for field in STAGES[stage].settings}
+    return ", ".join(f"{field}={getattr(settings, field)!r}" for field in sorted(fields))

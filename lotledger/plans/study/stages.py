@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 
 from lotledger.errors import InputError
 from lotledger.operators.concurrency import run_together
+from lotledger.operators.skew import join_lookup
 from lotledger.plans.forecast import evaluation
-from lotledger.plans.forecast.features import is_training, label_column, model_rows, prices_before
+from lotledger.plans.forecast.features import (
+    area_positions,
+    is_training,
+    label_column,
+    model_rows,
+    prices_before,
+)
 from lotledger.plans.forecast.outlook import fit_and_predict, predicted_column
 from lotledger.plans.geo.geocoding import Gazetteer, geocode
 from lotledger.plans.geo.registry import normalise_registry
@@ -34,11 +41,20 @@ class Workspace:
 
 @dataclass(frozen=True)
 class Stage:
-    """A step of the study, the inputs that it opens, and the stages whose tables it reads."""
+    """A step of the study.
+
+    Attributes:
+        inputs: The inputs that it opens.
+        optional_inputs: Those that it uses if they are given.
+        after: The stages whose tables it reads.
+        settings: The settings that shape its tables, apart from those of the earlier stages.
+    """
 
     run: Callable[[Workspace], None]
     inputs: tuple[str, ...] = ()
+    optional_inputs: tuple[str, ...] = ()
     after: tuple[str, ...] = ()
+    settings: tuple[str, ...] = ()
 
 
 def anchor_prices_table(settings: StudySettings) -> str:
@@ -75,14 +91,14 @@ def _panel(work: Workspace) -> None:
     spark, output, settings = work.folder.spark, work.output, work.settings
     rates_file = read_delimited(spark, work.folder.locate("inflation_rate").path)
     rates = inflation.rates_from_table(rates_file, settings)
-    rows = output.table("price_panel", panel.build_panel(work.inputs["roll"], rates, settings))
+    rows = panel.build_panel(work.inputs["roll"], rates, settings)
+    rows = output.table("price_panel", rows, all_years=F.col("fsa").isNotNull())
     anchor_prices = rows.select("pid", "folio", panel.adjusted_column(settings.anchor_year))
     run_together(
         spark,
         [
             lambda: output.report("year_built_report", reports.price_by_year_built(rows, settings)),
             lambda: output.report("fsa_price_report", reports.price_by_postal_area(rows, settings)),
-            lambda: output.table("all_years", panel.with_postal_area(rows)),
             lambda: output.table("adjusted_prices", panel.stack_adjusted_prices(rows, settings)),
             lambda: output.table(anchor_prices_table(settings), anchor_prices),
             lambda: output.table("addresses", panel.property_addresses(rows, settings)),
@@ -97,14 +113,14 @@ def _forecast(work: Workspace) -> None:
     identified = rows.withColumn("row_id", F.monotonically_increasing_id())
     years = [settings.anchor_year, settings.forecast_year]
     forest, predictions = fit_and_predict(identified, years, settings)
-    scored = materialise(predictions)
+    scored = materialise(join_lookup(predictions, area_positions(rows), ["fsa"]))
 
     def save_forest() -> None:
         if forest is not None:
             forest.save(work.folder.spark, output.path("forest"))
 
     def with_features(year: int) -> DataFrame:
-        features = [*prices_before(year, settings), "year_built", "fsa"]
+        features = [*prices_before(year, settings), "year_built", "fsa", "fsa_index"]
         identity = ["row_id", "pid", "folio", "split_name"]
         return scored.select(*identity, *features, predicted_column(year))
 
@@ -125,10 +141,11 @@ def _forecast(work: Workspace) -> None:
 
 
 def _geocode(work: Workspace) -> None:
+    answers = work.inputs.get("gazetteer")
     locations = geocode(
         work.folder.read("addresses"),
         materialise(normalise_registry(work.inputs["registry"])),
-        Gazetteer(work.inputs["gazetteer"], work.settings),
+        None if answers is None else Gazetteer.of(answers, work.settings),
     )
     work.output.table("coordinates", locations.drop("property_postal_code"))
 
@@ -141,7 +158,8 @@ def _analysis(work: Workspace) -> None:
     line = [F.lit(trend[field.name]).cast(field.dataType).alias(field.name) for field in fit.schema]
 
     def draw_points() -> None:
-        work.output.report("trend_points", trends.trend_points(adjusted, trend, settings))
+        points = trends.trend_points(work.folder.read("price_panel"), trend, settings)
+        work.output.report("trend_points", points)
 
     def correlate() -> None:
         locations = work.folder.read("coordinates")
@@ -170,10 +188,22 @@ def _model_report(work: Workspace) -> None:
 
 
 STAGES = {
-    "inflation": Stage(_inflation, inputs=("cpi",)),
-    "panel": Stage(_panel, inputs=("roll",), after=("inflation",)),
-    "forecast": Stage(_forecast, after=("panel",)),
-    "geocode": Stage(_geocode, inputs=("registry", "gazetteer"), after=("panel",)),
-    "analysis": Stage(_analysis, inputs=("stations",), after=("panel", "geocode")),
+    "inflation": Stage(_inflation, ("cpi",), settings=("base_year", "anchor_year", "cpi_series")),
+    "panel": Stage(
+        _panel,
+        ("roll",),
+        after=("inflation",),
+        settings=("excluded_zoning", "adjustment", "min_group_rows"),
+    ),
+    "forecast": Stage(_forecast, after=("panel",), settings=("seed", "forest")),
+    "geocode": Stage(
+        _geocode, ("registry",), ("gazetteer",), after=("panel",), settings=("city", "country")
+    ),
+    "analysis": Stage(
+        _analysis,
+        ("stations",),
+        after=("panel", "geocode"),
+        settings=("distance_unit", "sample_size", "seed"),
+    ),
     "model_report": Stage(_model_report, after=("forecast",)),
 }

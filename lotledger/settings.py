@@ -13,10 +13,23 @@ EARLIEST_YEAR_BUILT = 1800
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Size of the random forest that forecasts prices."""
+    """Size and resolution of the random forest that forecasts prices.
+
+    Attributes:
+        trees: Number of trees.
+        max_depth: Most splits from a root to a leaf.
+        price_step: Past prices can be split at every such relative step, 2.5% by default. MLlib's
+            own candidates are quantiles, which lump the dearest percent of properties together
+            although they hold most of the variance. Halving the step doubles the time of a fit.
+    """
 
     trees: int = 100
     max_depth: int = 8
+    price_step: float = 0.025
+
+    def __post_init__(self) -> None:
+        if not 0 < self.price_step <= 1:
+            raise InputError("price_step must be above 0 and at most 1")
 
 
 @dataclass(frozen=True)

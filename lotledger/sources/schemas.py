@@ -76,6 +76,7 @@ TAX_UPDATES = _schema(
 
 ADDRESS_REGISTRY = _schema(civic_number=INT, std_street=TEXT, geo_point_2d=TEXT)
 GAZETTEER = _schema(tier=TEXT, lookup_key=TEXT, country_code=TEXT, lat=DOUBLE, lon=DOUBLE)
+ADDRESS_SEARCHES = _schema(search_id=BIGINT, search_text=TEXT)
 BUS_STOPS = _schema(stop_id=BIGINT, stop_name=TEXT, lat=DOUBLE, lon=DOUBLE)
 TRANSIT_STATIONS = _schema(
     station_id=BIGINT, station_name=TEXT, route_name=TEXT, lat=DOUBLE, lon=DOUBLE
@@ -89,6 +90,7 @@ TABLES = {
     "tax_updates": TAX_UPDATES,
     "address_registry": ADDRESS_REGISTRY,
     "gazetteer": GAZETTEER,
+    "address_searches": ADDRESS_SEARCHES,
     "bus_stops": BUS_STOPS,
     "transit_stations": TRANSIT_STATIONS,
     "cpi_monthly": CPI_MONTHLY,

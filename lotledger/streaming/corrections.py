@@ -6,15 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotledger.functions.addresses import house_number, postal_area
 from lotledger.functions.prices import current_price, percent_change
+from lotledger.operators.lookup import LookupTable
 from lotledger.operators.skew import join_lookup
 from lotledger.plans.forecast.features import label_column
 from lotledger.plans.forecast.models import PriceModel
 from lotledger.plans.forecast.outlook import predict_year, predicted_column, recent_prices
 from lotledger.plans.geo.geocoding import Gazetteer, geocode
-from lotledger.plans.geo.registry import address_points
+from lotledger.plans.geo.registry import ADDRESS, address_points
 from lotledger.plans.roll.corrections import KEY, PRECEDENCE, is_upsert, is_valid_update
 from lotledger.settings import DEFAULTS, StudySettings
-from lotledger.sources.scratch import materialise
 from lotledger.streaming.sinks import AppendedTable, KeyedTable, first_deliveries
 
 LATE_AFTER_HOURS = 168
@@ -81,9 +81,9 @@ class LocatedCorrections(AppendedTable):
         self, updates: DataFrame, entries: DataFrame, gazetteer: Gazetteer, every: str | None = None
     ) -> StreamingQuery:
         """Follow a stream of corrections, with the normalised registry ``entries`` as of now."""
-        points = materialise(
-            address_points(entries, lambda at: at["lat"].isNotNull() & at["lon"].isNotNull())
-        )
+        usable = address_points(entries, lambda at: at["lat"].isNotNull() & at["lon"].isNotNull())
+        points = LookupTable(usable, ADDRESS)
+        tiers = {tier: LookupTable(rows, ["lookup_key"]) for tier, rows in gazetteer.tiers.items()}
         addresses = updates.where(is_upsert()).select(
             "update_id",
             "pid",
@@ -93,7 +93,11 @@ class LocatedCorrections(AppendedTable):
         )
 
         def locate(fresh: DataFrame) -> DataFrame:
-            located = geocode(fresh, points, gazetteer)
+            answers = {
+                tier: tiers[tier].rows_for(fresh.select(key.alias("lookup_key")))
+                for tier, key in gazetteer.keys(F.col("property_postal_code")).items()
+            }
+            located = geocode(fresh, points.rows_for(fresh), Gazetteer(gazetteer.city, answers))
             return located.select("update_id", "pid", "tier", "lat", "lon")
 
         return self.follow(addresses, locate, every)
@@ -107,15 +111,15 @@ class PriceJumpAlerts(AppendedTable):
     ) -> StreamingQuery:
         """Follow a stream of corrections. Earlier corrections do not move the roll's price."""
         price, old, new = current_price(), F.col("roll_price"), F.col("new_price")
-        published = materialise(
-            roll.where(price > 0).groupBy(*KEY).agg(F.max(price).alias("roll_price"))
+        published = LookupTable(
+            roll.where(price > 0).groupBy(*KEY).agg(F.max(price).alias("roll_price")), KEY
         )
         priced = updates.where(is_upsert()).select("update_id", *KEY, price.alias("new_price"))
 
         def jumps(fresh: DataFrame) -> DataFrame:
             # Whole numbers decide, so that a change of exactly the limit never raises an alert.
             is_jump = F.abs(new - old) * 100 > old * ALERT_ABOVE_PCT
-            compared = join_lookup(fresh, published, KEY).where(is_jump)
+            compared = join_lookup(fresh, published.rows_for(fresh), KEY).where(is_jump)
             change = percent_change(new, old).alias("change_pct")
             return compared.select("update_id", *KEY, old, new, change)
 
@@ -135,7 +139,7 @@ class CorrectedForecasts(AppendedTable):
     ) -> StreamingQuery:
         """Follow a stream of corrections, scoring every batch with the same model."""
         newest, year = label_column(settings), settings.forecast_year
-        histories = materialise(recent_prices(roll, settings.report_years[:-1]))
+        histories = LookupTable(recent_prices(roll, settings.report_years[:-1]), ["pid"])
         corrected = updates.where(is_upsert() & (F.col("report_year") == settings.anchor_year))
         inputs = corrected.select(
             "update_id",
@@ -146,7 +150,8 @@ class CorrectedForecasts(AppendedTable):
         )
 
         def forecast(fresh: DataFrame) -> DataFrame:
-            scored = predict_year(model, join_lookup(fresh, histories, ["pid"]), year, settings)
+            complete = join_lookup(fresh, histories.rows_for(fresh), ["pid"])
+            scored = predict_year(model, complete, year, settings)
             new_price = F.col(newest).alias("new_price")
             return scored.select("update_id", "pid", new_price, predicted_column(year))
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotledger.plans.data_folder import load_gazetteer, save_forest
 from lotledger.plans.forecast.models import PriceForest
 from lotledger.plans.geo.queries import registry_normalised
+from lotledger.settings import DEFAULTS, StudySettings
 from lotledger.sources.files import Location
 from lotledger.sources.scratch import scratch_path
 from lotledger.sources.tables import read_roll, table_path
@@ -45,11 +46,15 @@ def stream_daily_updates(
 
 
 def stream_geocode_updates(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: StudySettings = DEFAULTS,
 ) -> DataFrame:
     """The coordinates of every correction."""
     located = corrections.LocatedCorrections(spark, output or scratch_path(spark, "located"))
-    entries, gazetteer = registry_normalised(spark, data_dir), load_gazetteer(spark, data_dir)
+    entries = registry_normalised(spark, data_dir)
+    gazetteer = load_gazetteer(spark, data_dir, settings)
     located.start(_updates(spark, data_dir), entries, gazetteer).awaitTermination()
     return located.rows()
 
@@ -64,7 +69,10 @@ def stream_price_jump_alerts(
 
 
 def stream_forecast_updates(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: StudySettings = DEFAULTS,
 ) -> DataFrame:
     """A fresh forecast for each correction, from the forest saved when the stream first began."""
     folder = Location(spark, output or scratch_path(spark, "forecasts"))
@@ -72,10 +80,10 @@ def stream_forecast_updates(
     if (folder / "checkpoint").exists():
         forest = PriceForest.load(spark, model_path)
     else:
-        forest = save_forest(spark, data_dir, model_path)
+        forest = save_forest(spark, data_dir, model_path, settings)
     forecasts = corrections.CorrectedForecasts(spark, folder.path)
     roll = read_roll(spark, data_dir)
-    forecasts.start(_updates(spark, data_dir), roll, forest).awaitTermination()
+    forecasts.start(_updates(spark, data_dir), roll, forest, settings=settings).awaitTermination()
     return forecasts.rows()
 
 

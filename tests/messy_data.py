@@ -11,13 +11,14 @@ from lotledger.sources.tables import table_path
 from tests.support import HEADER, NEW_YEAR, arrow_table, assessment, correction, export_line
 
 _NEVER_NULL = {
+    "address_searches": {"search_id"},
     "tax_export_lines": schemas.TAX_EXPORT_LINES.names,
     "tax_updates": ["update_id", "issued_at", "received_at", "change_type"],
     "gazetteer": schemas.GAZETTEER.names,
     "bus_stops": ["stop_id"],
     "transit_stations": ["station_id"],
 }
-_NEVER_REPEATED = {"tax_export_lines", "bus_stops", "transit_stations"}
+_NEVER_REPEATED = {"address_searches", "tax_export_lines", "bus_stops", "transit_stations"}
 
 
 def _file(name: str, *lines: str, first: int = 1) -> list[dict]:
@@ -117,6 +118,7 @@ _ADDED = {
         *_file("bad_quote.csv", '"' + HEADER, export_line()),
         *_file("other.csv", "A;;É", "1;2147483648;", "-2;1.5;", "1;2"),
     ],
+    "address_searches": [{"search_id": -1, "search_text": "1 ELM ST " * 500}],
     "cpi_monthly": [
         {"obs_date": "2020-02-30", "total_cpi": "999"},
         {"obs_date": "2020-2-1", "total_cpi": "999"},

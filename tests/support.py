@@ -12,7 +12,7 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -78,6 +78,19 @@ def plan_of(table: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def stored_plans() -> Iterator[list[str]]:
+    """The plans of the Parquet tables that are written inside the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *arguments: Any, **options: Any) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans
+
+
 def largest_partition(table: DataFrame) -> int:
     """The most rows that one task produces."""
     sizes = table.select(F.spark_partition_id().alias("task")).groupBy("task").count()

@@ -2,17 +2,20 @@
 
 from collections import Counter
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from lotledger import ForestSettings, InputError, StudySettings
 from lotledger.definitions import definition
 from lotledger.plans.data_folder import load_model_rows, load_panel
-from lotledger.plans.forecast import evaluation, outlook, queries, selection
+from lotledger.plans.forecast import evaluation, insight, outlook, queries, selection
 from lotledger.plans.forecast.features import is_training
-from lotledger.plans.forecast.models import PriceForest, fit_forest, list_areas, training_set
+from lotledger.plans.forecast.models import PriceForest, TrainingSet, fit_forest, training_set
 from lotledger.sources.results import result_table
 from lotledger.sources.scratch import materialise
 from lotledger.sources.tables import read_roll
@@ -22,7 +25,8 @@ SETTINGS = StudySettings(forest=ForestSettings(trees=20))
 
 
 def predict_both_years(forest, rows):
-    return outlook.predict_year(forest, outlook.predict_year(forest, rows, 2023), 2024)
+    model = forest.for_known_areas
+    return outlook.predict_year(model, outlook.predict_year(model, rows, 2023), 2024)
 
 
 @pytest.fixture(scope="module")
@@ -82,14 +86,59 @@ def test_the_fit_ignores_row_order_and_held_out_prices(rows, scored):
     assert_same_rows(records(again), records(scored))
 
 
-def test_copies_of_a_row_add_weight_but_no_examples(rows):
-    def size(table):
-        with training_set(table, list_areas(rows)) as prepared:
-            return tuple(prepared.examples.agg(F.count("*"), F.sum("weight")).first())
+def test_every_training_row_is_one_example_with_its_own_label_and_year(rows):
+    twice = rows.union(rows)
+    with training_set(twice, is_training()) as prepared:
+        year_built = vector_to_array("features")[4]
+        examples = tuples(prepared.examples.select("label", year_built))
+    assert examples == tuples(twice.where(is_training()), "price_2023", "year_built")
 
-    n_examples, weight = size(rows)
-    assert weight == rows.count()
-    assert size(rows.union(rows)) == (n_examples, 2 * weight)
+
+def test_a_small_change_of_the_newest_price_moves_nearly_every_forecast(rows):
+    model = fit_forest(rows).for_known_areas
+    before = outlook.predict_year(model, rows, 2024)
+    raised = before.withColumn("raised", F.col("price_2023") * 1.03)
+    after = model.predict(raised, ["price_2020", "price_2021", "price_2022", "raised"], "after")
+    assert after.where("after <> predicted_2024").count() > 0.9 * rows.count()
+
+
+def test_an_unknown_area_is_neither_dear_nor_cheap(forest, rows):
+    areas = F.explode(F.lit([*forest.areas, "NEW"]))
+    some = rows.dropDuplicates(["pid"]).orderBy(F.xxhash64("pid")).limit(300)
+    everywhere = outlook.predict_year(forest, some.withColumn("fsa", areas), 2024).toPandas()
+    by_area = everywhere.pivot(index="pid", columns="fsa", values="predicted_2024")
+    in_own_area = pd.Series({row.pid: by_area.at[row.pid, row.fsa] for row in some.collect()})
+    for known in (by_area[forest.areas].median(axis=1), in_own_area):
+        excess = by_area.NEW / known - 1
+        assert excess.mean() == pytest.approx(0, abs=0.02)
+        assert 0.1 < (excess[excess.abs() > 1e-9] > 0).mean() < 0.9
+
+
+def test_the_linear_model_is_ordinary_least_squares(rows):
+    with training_set(rows, is_training()) as examples:
+        fitted = outlook.predict_year(examples.fit_linear(), rows.where(is_training()), 2023)
+    table = fitted.toPandas()
+    numbers = table[["price_2019", "price_2020", "price_2021", "price_2022", "year_built"]]
+    design = np.column_stack([numbers / numbers.std(), pd.get_dummies(table.fsa)]).astype(float)
+    expected = design @ np.linalg.lstsq(design, table.price_2023)[0]
+    assert table.predicted_2023.to_numpy() == pytest.approx(expected, abs=1)
+
+
+def test_explanations_add_up_to_the_forecast(spark, messy_data, table):
+    explained = queries.forecast_explanations(spark, messy_data, SETTINGS).toPandas()
+    shares = explained.filter(like="from_")
+    assert sorted(explained.predicted_2024) == sorted(table.predicted_2024)
+    assert (shares.sum(axis=1) + explained.base_value - explained.predicted_2024).abs().max() < 0.01
+    (base,) = set(explained.base_value)
+    assert base == pytest.approx(table.predicted_2023[table.split_name == "train"].mean())
+    assert shares.filter(like="price").sum(axis=1).corr(explained.predicted_2024) > 0.9
+
+
+def test_an_input_that_no_tree_tests_explains_nothing(rows):
+    alike = rows.withColumn("year_built", F.lit(1990))
+    few_trees = replace(SETTINGS, forest=ForestSettings(trees=2, max_depth=4))
+    explained = insight.explain_forecasts(fit_forest(alike, few_trees), alike)
+    assert tuples(explained.select("from_year_built").distinct()) == [(0.0,)]
 
 
 def test_forecasts_feed_on_each_other(forest, rows):
@@ -197,7 +246,16 @@ def test_every_compared_model_beats_the_mean(rows, table, error_of_the_mean):
 
 def test_tuning_chooses_the_best_depth_without_held_out_rows(rows):
     unlabelled = rows.withColumn("price_2023", F.when(is_training(), F.col("price_2023")))
-    stump, deeper = sorted(selection.cross_validate_depth(unlabelled, (1, 5), trees=3).collect())
+    fit, sizes = TrainingSet.fit_forest, []
+
+    def fit_and_count(examples, depth):
+        forest = fit(examples, depth)
+        sizes.append(forest.pipeline.stages[-1].getNumTrees)
+        return forest
+
+    with patch.object(TrainingSet, "fit_forest", fit_and_count):
+        stump, deeper = sorted(selection.cross_validate_depth(unlabelled, (1, 5)).collect())
+    assert sizes == [100] * 6
     assert (stump.chosen, deeper.chosen) == (False, True)
     assert deeper.min_rmse < deeper.mean_rmse < min(deeper.max_rmse, stump.mean_rmse)
     assert deeper.n_rows == rows.count()

@@ -1,17 +1,31 @@
 """Geocoding by exact keys and from free text."""
 
+import shutil
 import statistics
 
+import pytest
 from pyspark.sql import functions as F
 
 from lotledger import StudySettings
+from lotledger.cli import main
+from lotledger.definitions import definition
 from lotledger.plans.geo import queries
 from lotledger.plans.geo.free_text import search_addresses
 from lotledger.plans.geo.geocoding import Gazetteer, geocode
-from lotledger.plans.geo.registry import normalise_registry
+from lotledger.plans.geo.registry import normalise_registry, suggest_streets
 from lotledger.sources import schemas
 from lotledger.sources.results import result_table
-from tests.support import great_circle_km, tuples
+from lotledger.sources.tables import read_table
+from tests.support import (
+    assert_same_rows,
+    edit_distance,
+    great_circle_km,
+    plan_of,
+    records,
+    sql_rows,
+    stored_plans,
+    tuples,
+)
 
 
 def registry(spark, *rows):
@@ -20,9 +34,10 @@ def registry(spark, *rows):
 
 def gazetteer(spark, *rows, **settings):
     answers = result_table(spark, rows, schemas.GAZETTEER.toDDL())
-    return Gazetteer(answers, StudySettings(**settings))
+    return Gazetteer.of(answers, StudySettings(**settings))
 
 
+@pytest.mark.usefixtures("any_size")
 def test_each_address_takes_its_first_tier_with_an_answer(spark):
     entries = registry(
         spark, (1, "W ELM AV", "1, 1"), (1, "ELM AVE W", "2, 2"), (2, "OAK ST", "unknown")
@@ -65,12 +80,16 @@ def test_free_text_search(spark):
         (200, "W MAPLEWOOD AV", "20, 0"),
         (100, "E MAPLEWOOD AV", "70, 0"),
         (100, "ELM ST", "30, 0"),
+        (100, "WEST BOULEVARD", "31, 0"),
+        (5, "NORTH RD", "32, 0"),
+        (7, "COURT ST", "33, 0"),
     )
     answers = gazetteer(
         spark,
         ("address", "100 MAPLEWOOD AVE W, Port Averly", "ca", 11, 0),
         ("address", "7 BIRCH RD, Port Averly", "ca", 40, 0),
         ("postal", "Z0A 1A1", "ca", 50, 0),
+        ("postal", "Z0W 1A1", "ca", 12, 0),
         ("fsa", "Z0A", "ca", 60, 0),
     )
     # The misspellings are made up for the test.
@@ -83,6 +102,11 @@ def test_free_text_search(spark):
         "7 birch road": (40, "house"),
         "100 ELK ST z0a1a1": (50, "postal"),
         "100 ELM RD Z0A 9Z9": (60, "fsa"),
+        "100 West Boulevard": (31, "house"),
+        "5 NORTH RD": (32, "house"),
+        "7 Court Street": (33, "house"),
+        "100 Maplewood Ave Z0W 1A1": (10, "house"),
+        "100 Maplewood Ave Z0A": (70, "house"),
         "": (None, "unresolved"),
         None: (None, "unresolved"),
     }
@@ -111,3 +135,47 @@ def test_most_unmatched_addresses_of_the_roll_are_resolved(spark, messy_data):
     assert all((row.lat is None) == (row.tier == "unresolved") for row in found)
     with_street = [row for row in found if row.street_name]
     assert statistics.mean(row.matched_street is not None for row in with_street) > 0.9
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_registry_is_joined_once(spark, small_data):
+    entries = queries.registry_normalised(spark, small_data)
+    columns = "civic_number int, street_name string, property_postal_code string"
+    addresses = result_table(spark, [(1, "ELM ST", "Z0A 1A1")], columns)
+    with stored_plans() as plans:
+        plans.append(plan_of(geocode(addresses, entries, gazetteer(spark))))
+    assert "".join(plans).count("address_registry.parquet]") == 1
+
+
+def test_a_query_can_geocode_another_city(spark, small_data, tmp_path):
+    shutil.copytree(small_data, tmp_path / "data", ignore=shutil.ignore_patterns("gazetteer*"))
+    renamed = F.replace("lookup_key", F.lit("Port Averly"), F.lit("Elmtown"))
+    answers = read_table(spark, small_data, "gazetteer").withColumn("lookup_key", renamed)
+    answers.write.parquet(str(tmp_path / "data/gazetteer.parquet"))
+    arguments = [str(tmp_path / "data"), "--city=Elmtown", f"--output={tmp_path}/coverage"]
+    assert main(["query", "geocode_coverage", *arguments], spark) == 0
+    coverage = records(spark.read.parquet(f"{tmp_path}/coverage"))
+    assert_same_rows(coverage, sql_rows(small_data, definition("geocode_coverage")))
+    assert "address" in {row["tier"] for row in coverage}
+
+
+def test_suggestions_among_thousands_of_numbered_streets(spark):
+    streets = [(n % 7, f"{n}TH ST") for n in range(1000, 4000)]
+    entries = result_table(spark, streets, "civic_number int, street_name string")
+    # The misspellings are made up for the test.
+    typos = [(6, "1000TH S"), (0, "1000TH ST"), (3, "1234T SR"), (9, "1000TH ST"), (1, "ELM ST")]
+    written = [*((number, street.lower()) for number, street in streets), *typos]
+    roll = result_table(spark, written, "to_civic_number int, street_name string")
+    expected = [(number, street.lower(), street, 0) for number, street in streets]
+    for number, typo in typos:
+        options = ((edit_distance(typo, street), street) for n, street in streets if n == number)
+        edits, best = min((option for option in options if option[0] <= 2), default=(None, None))
+        expected.append((number, typo, best, edits))
+    assert tuples(suggest_streets(roll, entries)) == sorted(expected)
+
+
+def test_most_typed_addresses_are_found_on_a_street(spark, small_data):
+    found = queries.geocode_searches(spark, small_data).collect()
+    searches = read_table(spark, small_data, "address_searches")
+    assert sorted((row.search_id,) for row in found) == tuples(searches, "search_id")
+    assert statistics.mean(row.matched_street is not None for row in found) > 0.8

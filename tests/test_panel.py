@@ -135,9 +135,9 @@ def test_area_report_counts_rows_but_averages_prices(build):
 
 
 def test_trend_points_lie_on_the_line_through_all_rows(build):
-    adjusted = panel.stack_adjusted_prices(build(history("A") + history("B", [2020, 2023])))
-    trend = trends.fit_trend(adjusted).first()
-    points = trends.trend_points(adjusted, trend, StudySettings(sample_size=3)).collect()
+    rows = build(history("A") + history("B", [2020, 2023]))
+    trend = trends.fit_trend(panel.stack_adjusted_prices(rows)).first()
+    points = trends.trend_points(rows, trend, StudySettings(sample_size=3)).collect()
     assert (trend.trend_rows, trend.significant, len(points)) == (8, True, 3)
     assert [p.fitted for p in points] == [trend.slope * p.year + trend.intercept for p in points]
 

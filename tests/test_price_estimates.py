@@ -1,26 +1,33 @@
 """Price and location queries that SQL cannot state, against direct computations or their bounds."""
 
+import re
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from lotledger import StudySettings
 from lotledger.definitions import definition
 from lotledger.plans.geo import queries as geo
 from lotledger.plans.prices import queries as prices
+from lotledger.plans.prices.factors import factor_tests
+from lotledger.plans.prices.history import improvement_moves
 from lotledger.plans.prices.segments import TRAITS, segment_market
 from lotledger.plans.quality.property_counts import estimate_properties, update_sketches
 from lotledger.plans.quality.queries import distinct_counts_approx
+from lotledger.sources.results import result_table
 from lotledger.sources.tables import read_roll
 from tests.support import (
     assert_same_rows,
     assessment,
     edit_distance,
     input_table,
+    plan_of,
     records,
     sql_rows,
+    stored_plans,
     tuples,
 )
 
@@ -156,3 +163,57 @@ def test_street_suggestions_equal_a_comparison_with_every_candidate(spark, messy
             edits, match = min((pair for pair in scored if pair[0] <= 2), default=(None, None))
             expected.append((number, street, match, edits))
     assert tuples(geo.street_fuzzy_match(spark, messy_data)) == sorted(expected)
+
+
+def test_the_trend_sample_is_filtered_before_its_long_rows_are_shuffled(spark, small_data):
+    sample = prices.trend_report_sample(spark, small_data, StudySettings(sample_size=100))
+    population = sql_rows(small_data, definition("adjusted_prices_long"))
+    drawn = Counter(map(tuple, sample.drop("fitted").collect()))
+    assert drawn.total() == 100 and drawn <= Counter(tuple(row.values()) for row in population)
+    assert not re.search(r"hashpartitioning\(.*adjusted_price", plan_of(sample))
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("query", [prices.segment_price_statistics, prices.effective_tax_rates])
+def test_exact_medians_scan_the_roll_once(spark, small_data, query):
+    with stored_plans() as plans:
+        plans.append(plan_of(query(spark, small_data)))
+    assert "".join(plans).count("tax_report.parquet]") == 1
+
+
+def test_only_recent_dates_count_as_work(spark):
+    changes = {
+        ("rebuilt", 100): ({}, {"year_built": 2023}),
+        ("renovated", 30): ({"big_improvement_year": 2000}, {"big_improvement_year": 2022}),
+        ("renovated", 50): ({}, {"big_improvement_year": 2024}),
+        ("corrected", 1): ({"big_improvement_year": 1965}, {"big_improvement_year": 1973}),
+        ("corrected", 3): ({"year_built": 2023}, {"year_built": 2022}),
+        ("none", 5): ({"year_built": 2023}, {"year_built": 2023}),
+    }
+    rows = []
+    for (_, gain), (before, after) in changes.items():
+        rows.append(assessment(f"P{gain}", 2023, 100, **before))
+        rows.append(assessment(f"P{gain}", 2024, 100 + gain, **after))
+    assert tuples(improvement_moves(input_table(spark, "tax_report", rows))) == [
+        (2024, "corrected", 2, 2),
+        (2024, "none", 1, 5),
+        (2024, "rebuilt", 1, 100),
+        (2024, "renovated", 2, 40),
+    ]
+
+
+def test_factor_statistics_match_the_textbook_formulas(spark, messy_data):
+    tests = prices.price_factor_tests(spark, messy_data).drop("p_value", "significant")
+    assert_same_rows(records(tests), sql_rows(messy_data, definition("price_factor_statistics")))
+
+
+def test_tiny_p_values_are_accurate_and_one_group_is_not_tested(spark):
+    rows = [(f"Z{price // 400}A", 1990, price, price) for price in range(1200)]
+    columns = "fsa string, year_built int, price_2020 long, price_2023 long"
+    panel = result_table(spark, rows, columns)
+    by_area, by_age = sorted(factor_tests(panel).collect())
+    # With two degrees of freedom, the chi-squared tail has a closed form.
+    assert by_area.p_value == pytest.approx(np.exp(-by_area.h_statistic / 2), rel=1e-9, abs=0)
+    assert 0 < by_area.p_value < 1e-200 and by_area.significant
+    assert tuple(by_age) == ("year_built", 1200, 1, None, None, None, None)
+    assert tuples(factor_tests(panel.limit(0)), "n_rows", "p_value") == [(0, None)] * 2

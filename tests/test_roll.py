@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lotledger import InputError
 from lotledger.plans.roll import queries
 from lotledger.plans.roll.area_summary import AreaSummary
+from lotledger.plans.roll.change_log import log_changes
 from lotledger.plans.roll.corrections import CorrectedRoll
 from lotledger.plans.roll.ingest import Delivery, ingest_delivery, load_years, store_roll
 from lotledger.plans.roll.publishing import publish_roll, read_published_roll
@@ -150,5 +151,42 @@ def test_the_summary_survives_stops_repeats_and_late_updates(spark, tmp_path):
     for _ in range(2):
         AreaSummary(spark, str(tmp_path)).apply_by_month(changes)
         assert tuples(summary.rows()) == [(2023, "Z0B", 2, 2, 250.0)]
+    summary.apply({9: changes})
+    assert tuples(summary.rows()) == [(2023, "Z0B", 2, 2, 250.0)]
     with pytest.raises(InputError, match="comes after"):
         summary.apply({5: changes})
+
+
+def test_the_summary_takes_in_rows_that_land_inside_applied_months(spark, tmp_path):
+    roll = input_table(spark, "tax_report", [assessment(pid, 2023) for pid in "ABCDE"])
+    first = [correction(1, "A", 25, 1), correction(2, "B", 55, 20)]
+    mid_month, same_time = correction(3, "C", 45, 300), correction(4, "D", 55, 4000)
+    older_month = correction(5, "E", 28, None, change_type="delete")
+    everything = updates(spark, *first, mid_month, same_time, older_month)
+    summary = AreaSummary(spark, str(tmp_path / "summary"))
+    summary.start_from(roll)
+    for arrived in (updates(spark, *first), everything, everything):
+        summary.apply_by_month(arrived)
+
+    merged = CorrectedRoll(spark, str(tmp_path / "merged"))
+    merged.start_from(roll)
+    merged.merge(everything)
+    n_rows, mean = merged.rows().agg(F.count("*"), F.avg("current_land_value")).first()
+    assert tuples(summary.rows()) == [(2023, "Z0A", n_rows, n_rows, mean)]
+    assert len(list(tmp_path.glob("summary/ledger/batch=*"))) == 5
+
+
+def test_the_change_log_compares_sets_of_values(spark):
+    rows = [
+        *(assessment("gap", year) for year in (2020, 2022)),
+        *(assessment("dearer", year, year) for year in (2020, 2021, 2021, 2022)),
+        *(assessment("inner", 2021, folio=folio) for folio in "ABD"),
+        *(assessment("inner", 2022, 5, folio=folio) for folio in "ACD"),
+        assessment("inner", 2022, None, folio="A", year_built=None),
+    ]
+    assert tuples(log_changes(input_table(spark, "tax_report", rows), 2021)) == [
+        ("gap", 2021, "dropped", None, 1000, None),
+        ("gap", 2022, "returned", None, None, 1000),
+        ("inner", 2021, "added", None, None, 1000),
+        ("inner", 2022, "changed", "folio,year_built", 1000, 5),
+    ]

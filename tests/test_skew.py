@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lotledger.operators.lookup import LookupTable
 from lotledger.operators.medians import medians
 from lotledger.operators.ordering import Running, number_rows, rank_descending, with_running
 from lotledger.operators.sampling import sample_exactly
 from lotledger.operators.skew import hot_keys, join_lookup, left_join_repeats
 from lotledger.operators.training import training_layout
 from lotledger.sources.results import result_table
-from tests.support import largest_partition, plan_of, session_options, tuples
+from tests.support import largest_partition, plan_of, session_options, stored_plans, tuples
 
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -163,3 +164,12 @@ def test_training_layout_ignores_the_order_and_partitioning_of_its_input(spark):
     first = layout(spark.range(30_000))
     assert layout(spark.range(30_000).orderBy(F.desc("id")).repartition(5)) == first
     assert max(Counter(task for _, task in first).values()) < 5_000
+
+
+def test_a_few_keys_are_looked_up_without_shuffling_the_table(spark, lookup):
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        table = LookupTable(spark.range(100_000).selectExpr("id AS key", "-id AS value"), ["key"])
+        with stored_plans() as plans:
+            found = table.rows_for(lookup)
+    assert tuples(found) == [(key, -key) for key in range(0, 300, 2)]
+    assert "In(_slot" in plans[0] and "hashpartitioning" not in plans[0]

@@ -71,6 +71,7 @@ def test_snapshots_of_a_keyed_table_keep_untouched_keys(spark, tmp_path):
     table.follow(counts, every=None).awaitTermination()
     assert tuples(table.rows()) == [("A", 2), ("B", 1), ("C", 1)]
     assert not [file for file in table.rows().inputFiles() if "batch=1" in file]
+    assert "RocksDBStateStoreProvider" in (tmp_path / "out/checkpoint/offsets/0").read_text()
 
 
 def test_text_files_are_ingested_once_as_they_land(spark, small_data, tmp_path):

@@ -14,6 +14,7 @@ from lotledger.definitions import definition
 from lotledger.plans.prices.panel import panel_overview
 from lotledger.plans.study.folder import StudyFolder
 from lotledger.plans.study.inputs import StudyInputs
+from lotledger.plans.study.queries import study_from_settings
 from lotledger.plans.study.runner import run_study, table_inventory
 from lotledger.sources.tables import table_path
 from tests.support import (
@@ -166,3 +167,33 @@ def test_queries_are_listed_and_run_from_the_command_line(spark, small_data, tmp
     assert "report_year_counts" in capsys.readouterr().out
     assert main(["query", "report_year_counts", small_data, f"--output={tmp_path}"], spark) == 0
     assert spark.read.parquet(str(tmp_path)).count() > 4
+
+
+def test_a_study_of_other_years_needs_no_gazetteer_and_reuses_nothing(spark, small_data, folder):
+    output = str(Path(folder.locate("coordinates").path).parent)
+    areas = study_from_settings(spark, small_data, output).toPandas().sort_values("fsa")
+    sql = """SELECT b.fsa, count(*) AS n_rows,
+                    count(a.previous_price + a.price + b.price + b.year_built) AS n_model
+             FROM priced_roll b LEFT JOIN priced_roll a
+               ON a.pid = b.pid AND a.report_year = 2021 AND a.is_studied
+             WHERE b.report_year = 2022 AND b.is_studied AND b.fsa NOTNULL GROUP BY 1 ORDER BY 1"""
+    expected = sql_rows(small_data, sql, ["priced_roll"])
+    assert areas[["fsa", "n_rows", "n_model"]].to_dict("records") == expected
+    modelled = areas[areas.n_model > 0]
+    assert list(modelled.fsa_index) == list(range(len(modelled)))
+    assert (areas.forecast_mean.notna() == (areas.n_model > 0)).all()
+    tiers = dict(folder.read("coordinates").groupBy("tier").count().collect())
+    assert tiers.keys() == {"registry", "unresolved"}
+    assert tiers["unresolved"] == areas.n_unresolved.sum()
+    assert "fsa_index" in folder.read("predictions_2022").columns
+    with pytest.raises(InputError, match="no finished stage"):
+        folder.read("forecast_2024")
+
+
+def test_a_stage_never_reads_tables_of_other_settings(folder, inputs):
+    other_years = replace(SETTINGS, base_year=2020)
+    with pytest.raises(InputError, match="the panel stage must run again"):
+        run_study(inputs, folder, other_years, stages=["geocode"])
+    run_study(inputs, folder, other_years, stages=["inflation"])
+    with pytest.raises(InputError, match="no finished stage"):
+        folder.read("model_summary")
