@@ -31,9 +31,13 @@ def materialise(table: DataFrame) -> DataFrame:
 
 
 def materialise_result(job: Callable[[], DataFrame]) -> DataFrame:
-    """``materialise`` what a job returns, and free all other scratch space that it took."""
+    """``materialise`` what a job returns, and free all other scratch space that it took.
+
+    Each of the job's steps also gives up its shuffle files as it ends. Spark would otherwise keep
+    them until the next garbage collection, so that those of all steps pile up.
+    """
     outer = _scope.get()
-    with scratch_scope():
+    with scratch_scope(), session_options(SparkSession.active(), {_FREE_SHUFFLES: "true"}):
         table = job()
         token = _scope.set(outer)
         try:
@@ -72,9 +76,7 @@ def scratch_scope() -> Iterator[None]:
 
 def _write(table: DataFrame, folder: TemporaryFolder) -> DataFrame:
     path = f"{folder.path}/table"
-    # The written table replaces the shuffles behind it, whose files would stay until a collection.
-    with session_options(table.sparkSession, {_FREE_SHUFFLES: "true"}):
-        table.write.parquet(path)
+    table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
