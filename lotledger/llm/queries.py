@@ -18,10 +18,13 @@ from lotledger.llm.near_dedup import near_duplicate_groups
 from lotledger.llm.packing import bucket_pieces, split_documents
 from lotledger.llm.passage_dedup import mark_repeated_passages
 from lotledger.llm.quality import assess_quality
+from lotledger.llm.sharding import ShardTable, write_shards
 from lotledger.llm.toxicity import score_toxicity
 from lotledger.llm.url_filter import UrlRule, fit_url_model, judge_urls, label_by_rules
+from lotledger.sources.scratch import scratch_path
 from lotledger.sources.tables import table_path
 
+N_SHARDS = 64
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 BYTE_BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -69,6 +72,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each document's place among the shards, as written to ``output`` or to scratch space."""
+    docs, table = read_corpus_table(spark, data_dir), ShardTable.fill(range(N_SHARDS))
+    stored = write_shards(docs, table, output or scratch_path(spark, "shards"))
+    n_bytes = F.octet_length(text_bytes()).cast("long").alias("n_bytes")
+    return stored.select("doc_id", "slot", "shard", n_bytes)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, as learnt from the labels that are not held out."""
     scored = score_toxicity(read_corpus_table(spark, data_dir), training_labels(spark, data_dir))
