@@ -28,14 +28,15 @@ _ANCHORS_PER_GROUP = 4
 _CHUNK_BYTES = 1 << 15
 _STRETCHES = (
     "key struct<doc_id: long, text_hash: long>,"
-    " stretches array<struct<start: int, windows: int, group: long>>"
+    " stretches array<struct<start: int, windows: int, group: long, crowded: boolean>>"
 )
 
 
 def shared_pieces(docs: DataFrame, window: int, crowd: int, block_bytes: int) -> DataFrame:
-    """``(key, start, piece, group)`` for pieces that hold every window that may repeat.
+    """``(key, start, piece, group, crowded)`` for pieces that hold every window that may repeat.
 
-    ``group`` is null where the anchor occurs more than ``crowd`` times, so groups are bounded.
+    An anchor that occurs more than ``crowd`` times is ``crowded``. Its group is split into parts of
+    about that size, so equal windows under it may lie in different groups.
     """
     runs, report = partial(_anchor_runs, window=window), partial(_stretches, crowd=crowd)
     stretches = materialise(take_census(docs, runs, report, _STRETCHES, block_bytes))
@@ -47,6 +48,7 @@ def shared_pieces(docs: DataFrame, window: int, crowd: int, block_bytes: int) ->
                 each["start"].alias("start"),
                 text.substr(each["start"] + 1, each["windows"] + window - 1).alias("piece"),
                 each["group"].alias("group"),
+                each["crowded"].alias("crowded"),
             ),
         )
 
@@ -104,15 +106,19 @@ def _stretches(roster: Roster, shared: Shared, crowd: int) -> pa.Table:
         np.add.reduceat(roster.notes[shared.places], firsts, dtype=np.int64)
     )
     firsts = firsts[joined]
+    rows, n_parts = shared.rows[firsts], (shared.occurrences[firsts] - 1) // crowd + 1
+    parts = mix_into((roster.address + rows).astype(np.uint64), 0) % n_parts
+    split_groups = mix_into(mix_into(groups[firsts].astype(np.uint64), 0), parts)
     stretches = pa.StructArray.from_arrays(
         [
             pa.array(starts[firsts] + skipped, pa.int32()),
             pa.array(sizes, pa.int32()),
-            pa.array(groups[firsts], mask=crowded[firsts]),
+            pa.array(split_groups.view(np.int64)),
+            pa.array(crowded[firsts]),
         ],
-        ["start", "windows", "group"],
+        ["start", "windows", "group", "crowded"],
     )
-    lists = as_lists(stretches, shared.rows[firsts], len(roster.keys))
+    lists = as_lists(stretches, rows, len(roster.keys))
     table = pa.table({"key": roster.keys, "stretches": lists})
     return table.filter(pc.greater(lists.value_lengths(), 0))
 

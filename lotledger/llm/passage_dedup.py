@@ -9,42 +9,47 @@ per piece and round (``bwt``). Their state lies in files in the shared folder. A
 in sequence, advances one collection at a time by some rounds, and writes the next files, so a
 lost executor costs part of one pass. In the end, suffixes that start with the same window are
 neighbours, and the smallest ``doc_id`` among them owns it.
+
+The pieces of a very common anchor are spread over many collections, each of which settles most of
+their copies. The windows left over go through a second search, dealt by their own hash.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.errors import InputError
-from lotledger.llm.arrays import unpack
-from lotledger.llm.bwt import NO_SYMBOL, CollectionTransform
 from lotledger.llm.census import BLOCK_BYTES
 from lotledger.llm.columns import let, row_key, spare_name, text_bytes
 from lotledger.llm.passage_anchors import MAX_WINDOWS_PER_PIECE, WORD_BYTES, shared_pieces
+from lotledger.llm.passage_collections import (
+    FINDINGS,
+    STATE,
+    WINDOW_PARCELS,
+    Collection,
+    collect_pieces,
+    collect_windows,
+    deal_windows,
+)
+from lotledger.llm.workers import slices
 from lotledger.operators.skew import join_lookup
-from lotledger.sources.scratch import IterationState, materialise, materialise_result
+from lotledger.sources.scratch import IterationState, materialise_result
 
-_LAST_ID = np.iinfo(np.int64).max
 _MAX_WINDOW = 256 - MAX_WINDOWS_PER_PIECE
-_USE = np.dtype(
-    [("doc_id", "i8"), ("has_id", "?"), ("text_hash", "i8"), ("start", "i4"), ("piece", "i4")]
-)
-_STATE = "symbols binary, common binary, heads binary, columns binary, uses binary"
-_SPANS = "key struct<doc_id: long, text_hash: long>, start int, end int"
+# Taken apart into windows, pieces grow some thirty times, so few are taken apart at once.
+_PIECE_BYTES_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
 class PassageSettings:
     """``min_bytes`` is the length of a window. The others share out the work and change no result.
 
-    An anchor that occurs more than ``crowd`` times would overfill a collection, so its windows are
-    settled by aggregation. With ``rounds_per_pass`` of 1, every round goes through files.
+    An anchor that occurs more than ``crowd`` times would overfill a collection, so its pieces are
+    spread over several. With ``rounds_per_pass`` of 1, every round goes through files.
     """
 
     min_bytes: int = 50
@@ -103,133 +108,62 @@ def _with_spans(docs: DataFrame, name: str, settings: PassageSettings) -> DataFr
 
 def _repeated_spans(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     """``(key, spans)`` for the rows that lose something."""
-    window = settings.min_bytes
-    pieces = materialise(shared_pieces(docs, window, settings.crowd, settings.block_bytes))
-    ordinary = _search_collections(pieces.where(F.col("group").isNotNull()), settings)
-    crowded = _settle_crowds(pieces.where(F.col("group").isNull()), window)
-    spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-    gathered = ordinary.unionByName(crowded).groupBy("key").agg(spans)
+    window, size = settings.min_bytes, settings.pieces_per_collection
+    cut_pieces = partial(shared_pieces, docs, window, settings.crowd, settings.block_bytes)
+    pieces = materialise_result(cut_pieces)
+    dealt = pieces.withColumn("group", F.pmod("group", pieces.count() // size + 1))
+    findings = _search(dealt, partial(collect_pieces, width=settings.rounds), settings)
+
+    undecided = findings.where(F.col("piece").isNotNull())
+    (n_windows,) = undecided.agg(F.sum(F.octet_length("piece") - window + 1)).first()
+    if n_windows:
+        dealt = _dealt_windows(undecided, window, n_windows * window // settings.block_bytes + 1)
+        collect = partial(collect_windows, window=window, size=size)
+        findings = findings.union(_search(dealt, collect, settings))
+
+    spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+    gathered = findings.where(F.col("piece").isNull()).groupBy("key").agg(spans)
     return gathered.select("key", _merged(F.col("spans")).alias("spans"))
 
 
-def _search_collections(pieces: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The repeated spans of the pieces. The first pass starts the files and the last reads them."""
-    n_collections = pieces.count() // settings.pieces_per_collection + 1
+def _dealt_windows(pieces: DataFrame, window: int, n_groups: int) -> DataFrame:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["piece"], _PIECE_BYTES_AT_ONCE):
+                yield deal_windows(batch[part], window, n_groups)
+
+    return pieces.mapInArrow(deal, WINDOW_PARCELS)
 
-    def first_pass(members: pa.Table) -> pa.Table:
-        collection = _Collection.of_pieces(members, settings.rounds)
-        return pa.table(collection.advance(settings.rounds_per_pass).as_row())
 
-    def advanced(batches: Iterator[pa.RecordBatch]) -> Iterator[_Collection]:
+def _search(
+    dealt: DataFrame, collect: Callable[[pa.Table], Iterator[Collection]], settings: PassageSettings
+) -> DataFrame:
+    """The stored findings of the collections that ``collect`` makes of each group."""
+
+    def first_pass(group: pa.Table) -> pa.Table:
+        started = (each.advance(settings.rounds_per_pass) for each in collect(group))
+        return pa.Table.from_batches(map(Collection.as_row, started))
+
+    def advanced(batches: Iterator[pa.RecordBatch]) -> Iterator[Collection]:
         for batch in batches:
             for index in range(len(batch)):
-                yield _Collection.of_row(batch, index).advance(settings.rounds_per_pass)
+                yield Collection.of_row(batch, index).advance(settings.rounds_per_pass)
 
     def middle_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_Collection.as_row, advanced(batches))
+        return map(Collection.as_row, advanced(batches))
 
     def last_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(partial(_Collection.spans, window=settings.min_bytes), advanced(batches))
-
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("group"), n_collections)).groupBy("group")
-    files = IterationState()
-    state = files.replace(dealt.applyInArrow(first_pass, _STATE))
-    for _ in range(2 * settings.rounds_per_pass, settings.rounds, settings.rounds_per_pass):
-        state = files.replace(state.mapInArrow(middle_pass, _STATE))
-    return state.mapInArrow(last_pass, _SPANS)
-
-
-@dataclass
-class _Collection:
-    """The transform of some distinct pieces, their columns still to come, and where each is used."""
-
-    transform: CollectionTransform
-    columns: np.ndarray
-    uses: np.ndarray
-
-    @classmethod
-    def of_pieces(cls, members: pa.Table, width: int) -> "_Collection":
-        encoded = members["piece"].combine_chunks().dictionary_encode()
-        lengths = pc.binary_length(encoded.dictionary).to_numpy()
-        padded = np.full((len(lengths), width), NO_SYMBOL, np.uint8)
-        padded[np.arange(width) < lengths[:, None]] = unpack(encoded.dictionary, np.uint8)
-        doc_ids, text_hashes = members["key"].flatten()
-        uses = np.empty(len(members), _USE)
-        uses["doc_id"], uses["has_id"] = doc_ids.fill_null(_LAST_ID), doc_ids.is_valid()
-        uses["text_hash"], uses["start"] = text_hashes, members["start"]
-        uses["piece"] = encoded.indices
-        return cls(CollectionTransform.of_empty_strings(len(lengths)), padded.T[::-1], uses)
-
-    @classmethod
-    def of_row(cls, batch: pa.RecordBatch, index: int) -> "_Collection":
-        def read(name: str, dtype: np.dtype) -> np.ndarray:
-            return np.frombuffer(batch[name][index].as_buffer(), dtype).copy()
-
-        heads = read("heads", np.int64)
-        transform = CollectionTransform(read("symbols", np.uint8), read("common", np.uint8), heads)
-        return cls(transform, read("columns", np.uint8).reshape(-1, len(heads)), read("uses", _USE))
-
-    def as_row(self) -> pa.RecordBatch:
-        arrays = {**vars(self.transform), "columns": self.columns, "uses": self.uses}
-        return pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
-
-    def advance(self, rounds: int) -> "_Collection":
-        for column in np.ascontiguousarray(self.columns[:rounds]):
-            self.transform.prepend(column)
-        self.columns = self.columns[rounds:]
-        return self
-
-    def spans(self, window: int) -> pa.RecordBatch:
-        """The bytes under each run of windows that a smaller id owns."""
-        # Suffixes that start with the same window form a block. Shorter ones are alone in theirs.
-        block_of = np.cumsum(self.transform.common < window)
-        rows = self.transform.suffix_rows(window + MAX_WINDOWS_PER_PIECE)
-        is_window = rows[:, window:] >= 0
-        blocks = block_of[rows[:, :-window][is_window]]
-        first_use = np.full(len(rows), _LAST_ID)
-        np.minimum.at(first_use, self.uses["piece"], self.uses["doc_id"])
-        block_owner = np.full(block_of[-1] + 1, _LAST_ID)
-        np.minimum.at(block_owner, blocks, np.repeat(first_use, is_window.sum(axis=1)))
-        owners = np.full(is_window.shape, _LAST_ID)
-        owners[is_window] = block_owner[blocks]
-
-        repeated = owners[self.uses["piece"]] < self.uses["doc_id"][:, None]
-        use, edges = np.nonzero(np.diff(repeated, axis=1, prepend=False, append=False))
-        found = self.uses[use[::2]]
-        doc_ids = pa.array(found["doc_id"].copy(), mask=~found["has_id"])
-        return pa.record_batch(
-            {
-                "key": pa.StructArray.from_arrays(
-                    [doc_ids, found["text_hash"].copy()], ["doc_id", "text_hash"]
-                ),
-                "start": pa.array(found["start"] + edges[::2], pa.int32()),
-                "end": pa.array(found["start"] + edges[1::2] + window - 1, pa.int32()),
-            }
-        )
+        for collection in advanced(batches):
+            yield from filter(len, collection.findings(settings.min_bytes))
 
+    def all_passes() -> DataFrame:
+        files = IterationState()
+        state = files.replace(dealt.groupBy("group").applyInArrow(first_pass, STATE))
+        for _ in range(2 * settings.rounds_per_pass, settings.rounds, settings.rounds_per_pass):
+            state = files.replace(state.mapInArrow(middle_pass, STATE))
+        return state.mapInArrow(last_pass, FINDINGS)
 
-def _settle_crowds(pieces: DataFrame, window: int) -> DataFrame:
-    """The repeated spans of pieces with very common anchors, without gathering any anchor's pieces.
-
-    Most are copies of a few pieces. Only the first copy of each is taken apart into windows.
-    """
-    copies = materialise(_with_repeated_flag(pieces))
-    offset = F.explode(F.sequence(F.lit(0), F.octet_length("piece") - window)).alias("offset")
-    windows = copies.where(~F.col("repeated")).select("key", "start", "piece", offset).select(
-        "key",
-        (F.col("start") + F.col("offset")).alias("start"),
-        F.col("piece").substr(F.col("offset") + 1, F.lit(window)).alias("piece"),
-    )
-    repeated = copies.unionByName(_with_repeated_flag(windows)).where("repeated")
-    return repeated.select("key", "start", (F.col("start") + F.octet_length("piece")).alias("end"))
-
-
-def _with_repeated_flag(pieces: DataFrame) -> DataFrame:
-    rank = F.coalesce("key.doc_id", F.lit(int(_LAST_ID)))
-    owners = pieces.groupBy("piece").agg(F.min(rank).alias("owner"), F.max(rank).alias("last"))
-    contested = materialise(owners.where(F.col("owner") < F.col("last")).drop("last"))
-    repeated = F.coalesce(F.col("owner") < rank, F.lit(False)).alias("repeated")
-    return join_lookup(pieces, contested, ["piece"], "left").select("key", "start", "piece", repeated)
+    return materialise_result(all_passes)
 
 
 def _merged(spans: Column) -> Column:
