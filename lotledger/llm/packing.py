@@ -17,6 +17,8 @@ from lotledger.errors import InputError
 from lotledger.llm.columns import let, text_bytes
 from lotledger.llm.tokenising import text_encoder
 from lotledger.llm.workers import in_python
+from lotledger.operators.ordering import Running, with_running
+from lotledger.operators.skew import join_lookup, measured
 from lotledger.sources.scratch import materialise
 
 MAX_LENGTH = 2048
@@ -58,25 +60,29 @@ def split_documents(
 
 
 def bucket_pieces(pieces: DataFrame) -> DataFrame:
-    """Sort pieces into buckets of equal ``length``, and add ``sequence_id`` and ``offset``.
+    """Gather pieces of equal ``length`` into buckets, and add ``sequence_id`` and ``offset``.
 
-    Sequences are numbered from 0 without gaps, longest first and then by ``doc_id`` and ``start``,
-    so a bucket is a range of ids. Pieces that tie get consecutive ids. ``offset``, the place of a
-    piece in its sequence, is always 0. A bucket is spread over as many tasks as its size needs.
+    Sequences are numbered from 0 without gaps, longest first, so a bucket is a range of ids.
+    ``offset``, the place of a piece in its sequence, is always 0. No token is shuffled: each task
+    stores its own pieces by length, and only the sizes of these runs are added up. Within a bucket
+    the order thus follows the input's partitions, and pieces that tie get consecutive ids.
     """
-    order = [F.desc("length"), "doc_id", "start"]
-    # Choosing ranges reads the input once more, so it is stored to be tokenised only once.
-    ranged = materialise(pieces).repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = materialise(ranged.withColumn("sequence_id", F.monotonically_increasing_id()))
-    part = F.shiftright("sequence_id", _ROW_BITS).cast("int")
-    sizes = dict(numbered.groupBy(part).count().collect())
-    gaps, before = [], 0
-    for index in range(max(sizes, default=0) + 1):
-        gaps.append((index << _ROW_BITS) - before)
-        before += sizes.get(index, 0)
-    gap = F.from_json(F.lit(str(gaps)), "array<bigint>")[part]
-    return numbered.withColumns(
-        {"sequence_id": F.col("sequence_id") - gap, "offset": F.lit(0).cast("long")}
+    ordered = pieces.sortWithinPartitions(F.desc("length"), "doc_id", "start")
+    stored = materialise(ordered.withColumn("sequence_id", F.monotonically_increasing_id()))
+    run = F.struct(
+        (-F.col("length")).alias("bucket"), F.shiftright("sequence_id", _ROW_BITS).alias("task")
+    )
+    sizes = stored.groupBy(run.alias("_run")).agg(
+        F.count("*").alias("size"), F.min("sequence_id").alias("first"), F.lit(0).alias("corpus")
+    )
+    earlier = Running("sum", F.col("size"), "before")
+    shifts = with_running(materialise(sizes), ["corpus"], ["_run"], earlier=earlier).select(
+        "_run", (F.coalesce("earlier", F.lit(0)) - F.col("first")).alias("_shift")
+    )
+    return join_lookup(stored.withColumn("_run", run), measured(shifts), ["_run"]).select(
+        *pieces.columns,
+        (F.col("sequence_id") + F.col("_shift")).alias("sequence_id"),
+        F.lit(0).cast("long").alias("offset"),
     )
 
 
