@@ -37,11 +37,17 @@ def start_stream(
 
 
 class AppendedTable:
-    """The rows that a stream derives from each update, appended once per update id."""
+    """The rows that a stream derives from each update, appended once per update id.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    Every so many batches, those since the last time are also stored merged, so that a reader of a
+    long-running stream opens that many times fewer folders.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, merge_every: int = 100) -> None:
         self._folder = folder
+        self._merge_every = merge_every
         self._table = BatchTable(spark, f"{folder}/rows")
+        self._merged = BatchTable(spark, f"{folder}/merged")
 
     def follow(
         self, updates: DataFrame, derive: Callable[[DataFrame], DataFrame], every: str | None
@@ -51,12 +57,25 @@ class AppendedTable:
         def append(batch: int, fresh: DataFrame) -> None:
             # Spark saves its state only when a batch is read in full, and each read repeats that.
             self._table.write(batch, derive(materialise(fresh)))
+            if len(recent := self._unmerged(self._merged.batches())) >= self._merge_every:
+                rows = self._table.read_numbered(recent).drop(BATCH)
+                self._merged.write(recent[-1], rows.hint("rebalance"))
 
         return start_stream(first_deliveries(updates), self._folder, append, every)
 
     def rows(self) -> DataFrame:
         """Everything appended so far."""
-        return self._table.read()
+        merged = self._merged.batches()
+        if not merged:
+            return self._table.read()
+        rows = self._merged.read_numbered(merged)
+        if recent := self._unmerged(merged):
+            rows = rows.unionByName(self._table.read_numbered(recent))
+        return rows.drop(BATCH)
+
+    def _unmerged(self, merged: list[int]) -> list[int]:
+        last = max(merged, default=-1)
+        return [batch for batch in self._table.batches() if batch > last]
 
 
 class KeyedTable:

@@ -19,7 +19,7 @@ from lotledger.sources.tables import table_path
 from lotledger.streaming.arrivals import export_file_stream, update_stream
 from lotledger.streaming.corrections import CorrectedForecasts
 from lotledger.streaming.deliveries import LandedDeliveries
-from lotledger.streaming.sinks import KeyedTable
+from lotledger.streaming.sinks import AppendedTable, KeyedTable
 from tests.support import (
     arrow_table,
     assert_same_rows,
@@ -74,6 +74,16 @@ def test_snapshots_of_a_keyed_table_keep_untouched_keys(spark, tmp_path):
     assert "RocksDBStateStoreProvider" in (tmp_path / "out/checkpoint/offsets/0").read_text()
 
 
+def test_merged_batches_of_an_appended_table_hold_every_row_once(spark, tmp_path):
+    for i in range(3):
+        land(tmp_path / "in", str(i), correction(i, "A", i, 10))
+    updates = update_stream(spark, str(tmp_path / "in"), files_per_batch=1)
+    table = AppendedTable(spark, str(tmp_path / "out"), merge_every=2)
+    table.follow(updates, lambda fresh: fresh.select("update_id"), every=None).awaitTermination()
+    assert tuples(table.rows()) == [(0,), (1,), (2,)]
+    assert not [file for file in table.rows().inputFiles() if "rows/batch=1" in file]
+
+
 def test_text_files_are_ingested_once_as_they_land(spark, small_data, tmp_path):
     sql = """SELECT file_name, string_agg(raw_line || chr(10), '' ORDER BY line_no)
              FROM tax_export_lines GROUP BY file_name ORDER BY file_name"""
