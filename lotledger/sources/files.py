@@ -1,6 +1,7 @@
 """Small file operations, done through Hadoop so that paths mean what they mean to Spark."""
 
 import re
+from functools import lru_cache
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,8 @@ from lotledger.errors import InputError
 _WRITTEN_BY_SPARK = re.compile(
     r"_temporary|_columns|\.spark-staging.*|\..*\.crc|part-.*|\w+=.*|metadata|stages"
 )
+# Spark names each file after the write that made it, so such a name never gets other contents.
+_UNIQUE_PART = re.compile(r"/part-\d+-[0-9a-f-]{36}")
 
 
 class Location:
@@ -76,6 +79,10 @@ class Location:
 
 def parquet_rows(spark: SparkSession, uri: str) -> int:
     """The number of rows that the footer of one Parquet file states."""
+    return (_remembered_rows if _UNIQUE_PART.search(uri) else _footer_rows)(spark, uri)
+
+
+def _footer_rows(spark: SparkSession, uri: str) -> int:
     jvm = spark._jvm
     path = getattr(jvm, "org.apache.hadoop.fs.Path")(unquote(uri))
     source = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
@@ -90,6 +97,9 @@ def parquet_rows(spark: SparkSession, uri: str) -> int:
         reader.close()
 
 
+_remembered_rows = lru_cache(maxsize=1024)(_footer_rows)
+
+
 class TemporaryFolder(Location):
     """A folder that this run creates, and that goes away with the application at the latest."""
 
