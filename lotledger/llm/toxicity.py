@@ -187,6 +187,8 @@ def _known_labels(labels: DataFrame) -> DataFrame:
 def _read_up_to(texts: DataFrame, max_bytes: int) -> Iterator[bytes]:
     """The codes of whole texts in hash order, of as many as fit into ``max_bytes``."""
     by_hash = F.xxhash64(row_key())
+    # One huge text must not take the place of all the others.
+    texts = texts.where(F.octet_length(text_bytes()) <= max_bytes // 20)
     sizes = texts.groupBy(by_hash).agg(F.sum(F.octet_length(text_bytes())))
     last = None
     for text_hash, size in sorted(sizes.collect()):

@@ -32,7 +32,8 @@ def test_unlabelled_toxic_documents_go_and_all_others_stay(spark):
     copies = [(1000 + i, rude(0)) for i in range(100)]
     clean = [*ODD_ROWS, (300, prose(0, 90)), *((400 + i, prose(400 + i, 500)) for i in range(20))]
     toxic = [(500, rude(500)), (None, rude(501).upper()), (502, f"{prose(502, 300)} {rude(503)}")]
-    labels = [*LABELS, *((i, 1) for i, _ in copies), (None, 1), (9004, None), (1, 1), (7777, 1)]
+    odd_labels = [(None, 1), (9004, None), (9005, 0), (1, 1), (7777, 1)]
+    labels = [*LABELS, *((i, 1) for i, _ in copies), *odd_labels]
     docs = corpus(spark, TRAINING + copies + clean + toxic, [*WORKING_NAMES, "toxic", "score"])
     kept = drop_toxic(docs, label_table(spark, labels), sample=TrainingSample(120, 100_000))
     assert kept.columns == docs.columns
