@@ -4,8 +4,8 @@ They take a DataFrame with an integer ``doc_id`` and a ``text``, and treat odd i
 
 - A null text counts as the empty text, and a text of any length is processed whole.
 - An empty table gives an empty result with the usual columns.
-- Other columns pass through untouched, nulls included. One that has the name of a result column
-  is replaced by it.
+- Other columns never disturb an operator. Where it adds columns or drops rows they pass through,
+  nulls included, and one that has the name of a result column is replaced by it.
 - Each row gets its own result, also if it is repeated or lacks an id. The operators that compare
   documents say how such rows rank.
 """

@@ -36,7 +36,6 @@ from lotledger.llm.passage_collections import (
     deal_windows,
 )
 from lotledger.llm.workers import slices
-from lotledger.operators.skew import join_lookup
 from lotledger.sources.scratch import IterationState, materialise_result
 
 _MAX_WINDOW = 256 - MAX_WINDOWS_PER_PIECE
@@ -102,7 +101,7 @@ def cut_repeated_passages(
 def _with_spans(docs: DataFrame, name: str, settings: PassageSettings) -> DataFrame:
     key = spare_name(docs, "_key")
     spans = materialise_result(lambda: _repeated_spans(docs.select("doc_id", "text"), settings))
-    joined = join_lookup(docs.withColumn(key, row_key()), spans.toDF(key, name), [key], "left")
+    joined = docs.withColumn(key, row_key()).join(spans.toDF(key, name), key, "left")
     return joined.withColumn(name, F.coalesce(name, F.array())).drop(key)
 
 
