@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.addresses import postal_area
 from lotledger.functions.prices import current_price
-from lotledger.functions.statistics import standard_deviation
 from lotledger.operators.medians import medians
 from lotledger.operators.ordering import rank_descending
 from lotledger.operators.skew import equi_join, join_lookup

@@ -1,6 +1,7 @@
 """Getting this library to the executors, for the jobs that run its Python there."""
 
 import io
+import os
 import zipfile
 from contextvars import Context
 from pathlib import Path
@@ -14,13 +15,18 @@ _applications_with_library: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the executors' Python, once per application."""
+    """Make this library importable in the executors' Python, once per application.
+
+    A cluster gets it as an archive, unless it already came as one through ``--py-files``.
+    """
     context = spark.sparkContext
     if context.applicationId in _applications_with_library:
         return
     package = Path(__file__).resolve().parents[1]
-    # A package that is not a folder came in an archive through --py-files, and is there already.
-    if package.is_dir():
+    if context.master.partition("[")[0] == "local":
+        paths = filter(None, [context.environment.get("PYTHONPATH"), str(package.parent)])
+        context.environment["PYTHONPATH"] = os.pathsep.join(paths)
+    elif package.is_dir():
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for source in package.rglob("*.py"):

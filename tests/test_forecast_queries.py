@@ -1,7 +1,6 @@
 """The forest's queries, each against one directly fitted forest, and what they store."""
 
 import shutil
-from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
