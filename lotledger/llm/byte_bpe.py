@@ -8,6 +8,8 @@ trained. Decoding maps the pieces' characters back to bytes.
 
 import base64
 import struct
+from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from pathlib import Path
@@ -21,8 +23,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from lotledger.errors import InputError
-from lotledger.llm.columns import text_bytes
-from lotledger.llm.workers import Memo, in_python
+from lotledger.llm.arrays import offsets_of, unpack
+from lotledger.llm.columns import text_bytes, with_fields
+from lotledger.llm.workers import WordMemo, in_python
 
 # The usual pre-tokens of byte-level vocabularies: contractions, words, numbers, signs and spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -90,24 +93,38 @@ def decode_ids(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     return encoded.withColumn("decoded", in_python(spark, decode, "binary", F.col("ids")))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
+    """``decode_ids`` of ``encode_texts``, in one Python worker per task where those take two."""
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(vocabulary)
+
+    def both(texts: pa.Array) -> pa.Array:
+        codec = _codec(shared.value)
+        ids = codec.encode(texts)
+        return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
+
+    result_type = "struct<ids: array<int>, decoded: binary>"
+    return with_fields(docs, in_python(spark, both, result_type, text_bytes()))
+
+
 class _Codec:
     def __init__(self, vocabulary: ByteBpe) -> None:
         self._processor = SentencePieceProcessor(model_proto=vocabulary.model)
         self._unknown = self._processor.unk_id()
         self._pattern = regex.compile(vocabulary.pattern)
-        self._known = Memo(self._encode_pre_token)
+        self._known = WordMemo(self._encode_pre_tokens)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        pre_tokens = (self._pattern.findall(text.decode()) for text in texts.to_pylist())
-        packed = [b"".join(map(self._known.__getitem__, each)) for each in pre_tokens]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        offsets = np.cumsum([0, *map(len, packed)]) // ids.itemsize
+        pre_tokens = map(self._pattern.findall, texts.cast(pa.string()).to_pylist())
+        packed = self._known(pa.array(pre_tokens, pa.list_(pa.string())))
+        ids = unpack(packed, np.int32)
+        offsets = offsets_of(pc.binary_length(packed)) // ids.itemsize
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(self._unknown).to_numpy()
         tokens = self._tokens.take(np.where((ids < 0) | (ids > self._unknown), self._unknown, ids))
-        offsets = np.r_[0, np.cumsum(lists.value_lengths().fill_null(0))].astype(np.int32)
+        offsets = offsets_of(lists.value_lengths().fill_null(0)).astype(np.int32)
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
 
     @cached_property
@@ -116,12 +133,12 @@ class _Codec:
         pieces = self._processor.id_to_piece(list(range(self._unknown)))
         return pa.array([*(piece.translate(_TO_BYTE).encode("latin-1") for piece in pieces), None])
 
-    def _encode_pre_token(self, pre_token: str) -> bytes:
-        letters = _letters(pre_token.encode())
+    def _encode_pre_tokens(self, pre_tokens: list[bytes]) -> Iterator[bytes]:
+        merged = self._processor.encode(list(map(_letters, pre_tokens)), num_threads=1)
         # A pre-token that is in the vocabulary is one token, even if no merges lead to it.
-        whole = self._processor.piece_to_id(letters)
-        ids = self._processor.encode(letters) if whole == self._unknown else [whole]
-        return struct.pack(f"{len(ids)}i", *ids)
+        wholes = pc.index_in(pa.array(pre_tokens, pa.binary()), self._tokens).to_pylist()
+        for ids, whole in zip(merged, wholes):
+            yield array("i", ids if whole is None else [whole]).tobytes()
 
 
 @lru_cache(maxsize=1)

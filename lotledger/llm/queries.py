@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.errors import InputError
-from lotledger.llm.byte_bpe import ByteBpe, decode_ids, encode_texts
+from lotledger.llm.byte_bpe import ByteBpe, encode_and_decode
 from lotledger.llm.columns import text_bytes
 from lotledger.llm.exact_dedup import mark_exact_copies, text_digest
 from lotledger.llm.licences import scan_licences
@@ -124,8 +124,7 @@ def token_round_trip(
 ) -> DataFrame:
     """Each document's number of byte-level tokens, and digests of them and of their decoding."""
     vocabulary = ByteBpe.read(tokenizer_path(BYTE_BPE_RANKS, tokenizer_dir))
-    encoded = encode_texts(read_corpus_table(spark, data_dir), vocabulary).select("doc_id", "ids")
-    return decode_ids(encoded, vocabulary).select(
+    return encode_and_decode(read_corpus_table(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -34,33 +34,13 @@ def in_python(
     @F.arrow_udf(result_type)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices(batch, _SLICE_BYTES):
+            for part in slices(batch):
                 yield function(batch[part])
 
     # Otherwise the optimiser copies the call into any filter on its result, and runs it twice.
     return in_slices.asNondeterministic()(values)
 
 
-class Memo(dict):
-    """The results of a function by argument. It starts afresh when it outgrows ``max_bytes``."""
-
-    _BYTES_PER_ENTRY = 130
-
-    def __init__(self, function: Callable[..., bytes], max_bytes: int = 80 << 20) -> None:
-        super().__init__()
-        self._function = function
-        self._max_bytes = max_bytes
-        self._bytes = 0
-
-    def __missing__(self, argument: str | bytes) -> bytes:
-        if self._bytes > self._max_bytes:
-            self.clear()
-            self._bytes = 0
-        result = self[argument] = self._function(argument)
-        self._bytes += self._BYTES_PER_ENTRY + len(argument) + len(result)
-        return result
-
-
 class WordMemo:
     """Replaces words by bytes, and asks ``translate`` only about words that it has not met lately.
 
