@@ -56,7 +56,9 @@ def _with_marks(docs: DataFrame, name: str, prefix_chars: int) -> DataFrame:
         F.coalesce(F.col(group)["size"], F.lit(1)).alias("group_size"),
         ((keeper == F.col(key)) & (repeat == 1)).alias("kept"),
     )
-    joined = docs.withColumn(key, row_key()).join(groups, key, "left")
+    # With keys of the very same type, the window can use the join's partitions as they are.
+    keyed = docs.withColumn(key, row_key().cast(groups.schema[key].dataType))
+    joined = keyed.join(groups, key, "left")
     return joined.withColumn(name, marks).drop(key, group)
 
 

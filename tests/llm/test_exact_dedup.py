@@ -1,12 +1,13 @@
 """Exact copies, against a dictionary of whole texts."""
 
 import hashlib
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from lotledger.llm.exact_dedup import drop_exact_copies, mark_exact_copies
-from lotledger.llm.queries import exact_copies
+from lotledger.llm.queries import exact_copies, read_corpus_table
 from tests.llm.brute_force import rank, squeezed
 from tests.llm.corpora import ODD_ROWS, WORKING_NAMES, bag, corpus, prose, stored_rows
 from tests.support import plan_of
@@ -53,6 +54,12 @@ def test_dropping_leaves_one_row_per_text_and_other_columns(spark):
     assert bag(kept, "doc_id", "kept") == Counter((m[0], "own") for m in marks(ROWS) if m[3])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_dropping_shuffles_the_texts_once(spark, small_data):
+    plan = plan_of(drop_exact_copies(read_corpus_table(spark, small_data)))
+    assert len(re.findall(r"\) Exchange\nInput .* text#", plan)) == 1
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert mark_exact_copies(corpus(spark, [])).collect() == []
 
