@@ -5,6 +5,7 @@ when both sides of the join come straight from a shuffle, which is rare here, so
 the hot keys themselves and salt them. Which keys count as hot never changes a result.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,7 @@ _TOO_SMALL_TO_PROBE = 16
 _TASKS_NOT_WORTH_A_PROBE = 4
 _MOST_FOOTERS_READ = 16
 _PIECES = "_pieces"
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b")
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -199,9 +201,10 @@ def _scatter(rows: DataFrame, hot: DataFrame, on: Sequence[str], salt: str) -> D
     """Deal the rows of each hot key into its pieces.
 
     The partition number separates exact copies. Unlike a random number, it is the same when a
-    lost task is run again.
+    lost task is run again. Columns that hold a map or a variant cannot be hashed, and are skipped.
     """
-    piece = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.col(_PIECES))
+    hashable = [name for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
+    piece = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), F.col(_PIECES))
     marked = equi_join(rows, hot, on, "left", null_safe=True)
     return marked.withColumn(salt, F.coalesce(piece, F.lit(0))).drop(_PIECES)
 

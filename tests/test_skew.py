@@ -48,6 +48,13 @@ def test_lookup_join_equals_a_plain_join(skewed, lookup, how):
     assert tuples(join_lookup(skewed, lookup, ["key"], how)) == expected
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_with_maps_can_be_salted(skewed, lookup):
+    tagged = skewed.withColumn("tags", F.array(F.create_map("serial", "value")))
+    joined = join_lookup(tagged, lookup, ["key"]).drop("tags")
+    assert tuples(joined) == tuples(skewed.join(lookup, "key"))
+
+
 def test_only_small_lookups_are_broadcast(spark, skewed, lookup):
     assert "SortMergeJoin" not in plan_of(join_lookup(skewed, lookup, ["key"], "left"))
     with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
