@@ -17,7 +17,7 @@ from xxhash import xxh3_64_intdigest
 
 from lotledger.errors import InputError
 from lotledger.llm.columns import spare_name, whole_text
-from lotledger.sources.tables import write_parquet
+from lotledger.sources.files import Location
 
 TABLE_SIZE = 65_537
 # This bounds the broadcast. A table should have a hundred slots or more for each shard.
@@ -69,11 +69,14 @@ def write_shards(docs: DataFrame, table: ShardTable, path: str) -> DataFrame:
     """Store the rows of ``assign_shards`` in a Parquet folder per shard, and return them as stored.
 
     A large shard is written by many tasks, as many files. Each file is in an order that looks
-    random, so sources are mixed. A shard without documents has no folder.
+    random, so sources are mixed. A shard without documents has no folder. Nothing is overwritten:
+    ``path`` must not exist yet.
     """
+    if Location(docs.sparkSession, path).exists():
+        raise InputError(f"{path} exists already; shards need a new folder")
     assigned = assign_shards(docs, table)
     mixed = assigned.hint("rebalance", "shard").sortWithinPartitions("shard", _hash(1))
-    write_parquet(mixed, path, "shard")
+    mixed.write.parquet(path, partitionBy="shard")
     return docs.sparkSession.read.schema(assigned.schema).parquet(path)
 
 

@@ -47,6 +47,14 @@ def test_every_row_is_stored_in_the_shard_of_its_slot(spark, tmp_path):
     assert bag(spark.read.parquet(f"{path}/shard=0"), "doc_id") == in_first
 
 
+def test_shards_never_replace_an_existing_table(spark, tmp_path):
+    path = str(tmp_path / "documents")
+    corpus(spark, ODD_ROWS).write.parquet(path)
+    with pytest.raises(InputError, match="exists already"):
+        write_shards(spark.read.parquet(path), ShardTable.fill([0], size=2), path)
+    assert bag(spark.read.parquet(path)) == Counter(ODD_ROWS)
+
+
 def test_an_empty_table_gives_no_shards(spark, tmp_path):
     stored = write_shards(corpus(spark, []), ShardTable.fill([0], size=2), str(tmp_path / "shards"))
     assert stored.collect() == []
