@@ -6,12 +6,13 @@ shuffles no text, and every grouping is an aggregate that tasks combine before t
 group of any size is harmless.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.llm.columns import row_key, spare_name, whole_text, with_fields
+from lotledger.llm.row_joins import with_finding
 from lotledger.operators.skew import join_lookup
-from lotledger.sources.scratch import materialise
+from lotledger.sources.scratch import materialise, materialise_result
 
 PREFIX_CHARS = 128
 # The survivors reach the second scan as a bitmap of at most so many 64-bit words.
@@ -47,23 +48,44 @@ def drop_exact_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> Data
 
 
 def _with_marks(docs: DataFrame, name: str, prefix_chars: int) -> DataFrame:
-    key, group = spare_name(docs, "_key"), spare_name(docs, "_group")
-    groups = _copy_groups(docs.select("doc_id", "text"), prefix_chars).toDF(key, group)
-    keeper = F.coalesce(F.col(group)["keeper"], F.col(key))
-    repeat = F.row_number().over(Window.partitionBy(key).orderBy(key))
-    marks = F.struct(
-        keeper["doc_id"].alias("keep_id"),
-        F.coalesce(F.col(group)["size"], F.lit(1)).alias("group_size"),
-        ((keeper == F.col(key)) & (repeat == 1)).alias("kept"),
-    )
-    # With keys of the very same type, the window can use the join's partitions as they are.
-    keyed = docs.withColumn(key, row_key().cast(groups.schema[key].dataType))
-    joined = keyed.join(groups, key, "left")
-    return joined.withColumn(name, marks).drop(key, group)
+    groups = materialise_result(lambda: _copy_groups(docs.select("doc_id", "text"), prefix_chars))
+    grouped, group = with_finding(docs, row_key(), groups, name), F.col(name)
+
+    def marks(kept: Column) -> Column:
+        return F.struct(
+            F.coalesce(group["keep_id"], F.col("doc_id").cast("long")).alias("keep_id"),
+            F.coalesce(group["size"], F.lit(1)).alias("group_size"),
+            kept.alias("kept"),
+        )
+
+    claims = F.coalesce(group["claims"], F.lit(1))
+    if groups.where(F.col("group.claims") > 1).isEmpty():
+        return grouped.withColumn(name, marks(claims == 1))
+    settled = grouped.where(claims <= 1).withColumn(name, marks(claims == 1))
+    chosen = spare_name(docs, "_chosen")
+    tied = _with_one_chosen(grouped.where(claims > 1), chosen)
+    return settled.union(tied.withColumn(name, marks(F.col(chosen))).drop(chosen))
+
+
+def _with_one_chosen(repeats: DataFrame, name: str) -> DataFrame:
+    """Add as ``name`` a flag that is true for one of the rows with the same id and text.
+
+    Nothing tells such rows apart, so they are numbered. The numbers are stored, because a task
+    that runs again might give them out in another order.
+    """
+    serial = spare_name(repeats, "_serial")
+    numbered = materialise(repeats.withColumn(serial, F.monotonically_increasing_id()))
+    firsts = numbered.groupBy(row_key()).agg(F.min(serial).alias(name)).select(name)
+    joined = numbered.join(materialise(firsts), F.col(serial) == F.col(name), "left")
+    return joined.withColumn(name, F.col(name).isNotNull()).drop(serial)
 
 
 def _copy_groups(docs: DataFrame, prefix_chars: int) -> DataFrame:
-    """``(key, group)`` for each distinct row that has a copy, with its group's keeper and size."""
+    """``(key, group)`` for each distinct row that has a copy.
+
+    ``group`` holds ``keep_id``, ``size`` and ``claims``: how often the row occurs if it is the one
+    to keep, and otherwise 0.
+    """
     outlines = materialise(
         docs.select("doc_id", normalised_text().alias("text")).select(
             "doc_id",
@@ -81,10 +103,12 @@ def _copy_groups(docs: DataFrame, prefix_chars: int) -> DataFrame:
     first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]
     groups = (
         hashed.groupBy("digest")
-        .agg(F.struct(first.alias("keeper"), F.sum("count").alias("size")).alias("group"))
-        .where(F.col("group.size") > 1)
+        .agg(first.alias("keeper"), F.sum("count").alias("size"))
+        .where(F.col("size") > 1)
     )
-    return join_lookup(hashed, materialise(groups), ["digest"]).select("key", "group")
+    claims = F.when(F.col("key") == F.col("keeper"), F.col("count")).otherwise(0)
+    group = F.struct(F.col("keeper.doc_id").alias("keep_id"), "size", claims.alias("claims"))
+    return join_lookup(hashed, materialise(groups), ["digest"]).select("key", group.alias("group"))
 
 
 def _with_company(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lotledger.errors import InputError
 from lotledger.llm.census import BLOCK_BYTES
-from lotledger.llm.columns import spare_name
+from lotledger.llm.row_joins import without_keys
 from lotledger.llm.shingles import PARITY_WORDS, shingle_sets
 from lotledger.operators.components import connected_components
 from lotledger.operators.ordering import first_rows
@@ -59,10 +59,9 @@ def drop_near_duplicates(
     docs: DataFrame, words: int = SHINGLE_WORDS, similarity: float = SIMILARITY
 ) -> DataFrame:
     """The rows whose id is the smallest of their group, and those without an id."""
-    dropped = spare_name(docs, "_dropped")
     groups = near_duplicate_groups(docs, words, similarity)
-    later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").toDF(dropped)
-    return docs.join(later, F.col("doc_id") == F.col(dropped), "left_anti")
+    later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    return without_keys(docs, F.col("doc_id").cast("long"), later)
 
 
 def _components(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -164,5 +163,5 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = rows.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    joined = join_lookup(rows, components.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
     return joined.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")

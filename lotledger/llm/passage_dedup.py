@@ -35,6 +35,7 @@ from lotledger.llm.passage_collections import (
     collect_windows,
     deal_windows,
 )
+from lotledger.llm.row_joins import with_finding
 from lotledger.llm.workers import slices
 from lotledger.sources.scratch import IterationState, materialise_result
 
@@ -99,10 +100,8 @@ def cut_repeated_passages(
 
 
 def _with_spans(docs: DataFrame, name: str, settings: PassageSettings) -> DataFrame:
-    key = spare_name(docs, "_key")
     spans = materialise_result(lambda: _repeated_spans(docs.select("doc_id", "text"), settings))
-    joined = docs.withColumn(key, row_key()).join(spans.toDF(key, name), key, "left")
-    return joined.withColumn(name, F.coalesce(name, F.array())).drop(key)
+    return with_finding(docs, row_key(), spans, name).withColumn(name, F.coalesce(name, F.array()))
 
 
 def _repeated_spans(docs: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -120,7 +119,8 @@ def _repeated_spans(docs: DataFrame, settings: PassageSettings) -> DataFrame:
         collect = partial(collect_windows, window=window, size=size)
         findings = findings.union(_search(dealt, collect, settings))
 
-    spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+    # As a set, the spans of a row are bounded by its length, however often the row is repeated.
+    spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
     gathered = findings.where(F.col("piece").isNull()).groupBy("key").agg(spans)
     return gathered.select("key", _merged(F.col("spans")).alias("spans"))
 

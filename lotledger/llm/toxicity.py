@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
 from lotledger.llm.arrays import mix_into, run_starts
-from lotledger.llm.columns import row_key, spare_name, text_bytes, with_fields
+from lotledger.llm.columns import row_key, text_bytes, with_fields
+from lotledger.llm.row_joins import without_keys
 from lotledger.llm.workers import WordMemo, in_python, slices, split_words
+from lotledger.operators.skew import join_lookup
 from lotledger.sources.scratch import materialise, scratch_scope
 
 WINDOW_WORDS = 64
@@ -48,7 +50,10 @@ _SAVINGS = pa.struct({"peak_saving": pa.int32(), "mean_saving": pa.float64()})
 
 @dataclass(frozen=True)
 class TrainingSample:
-    """How much of each class, chosen by hash, trains the dictionaries. All of it calibrates."""
+    """How much of each class, chosen by hash, trains the dictionaries. All of it calibrates.
+
+    A repeated row counts once towards these bounds.
+    """
 
     max_documents: int = 4_000
     max_bytes: int = 12 << 20
@@ -97,9 +102,8 @@ def drop_toxic(
     sample: TrainingSample = TrainingSample(),
 ) -> DataFrame:
     """The rows that ``score_toxicity`` scores under ``threshold``."""
-    key = spare_name(docs, "_key")
     toxic = _scored_keys(docs, labels, sample).where(F.col("score") >= threshold)
-    return docs.join(toxic.select("key").toDF(key), row_key() == F.col(key), "left_anti")
+    return without_keys(docs, row_key(), toxic.select("key"))
 
 
 def train_dictionaries(
@@ -110,11 +114,17 @@ def train_dictionaries(
     chosen = DataFrame.union(
         *(each.orderBy(F.xxhash64("doc_id")).limit(sample.max_documents) for each in classes)
     )
+    texts = (
+        docs.select("doc_id", "text")
+        .join(F.broadcast(chosen), "doc_id")
+        .select("toxic", F.xxhash64(row_key()).alias("lot"), text_bytes().alias("text"))
+        # One huge text must not take the place of all the others.
+        .where(F.octet_length("text") <= sample.max_bytes // 20)
+    )
     with scratch_scope():
-        stored = materialise(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+        stored = materialise(texts.distinct())
         toxic, ordinary = (
-            _count_codes(_read_up_to(stored.where(F.col("toxic") == y), sample.max_bytes))
-            for y in (1, 0)
+            _count_codes(_read_sample(stored.where(F.col("toxic") == y), sample)) for y in (1, 0)
         )
     codes = np.concatenate([toxic, ordinary])
     order = np.argsort(codes)
@@ -149,14 +159,12 @@ def measure_savings(docs: DataFrame, dictionaries: Dictionaries) -> DataFrame:
 def calibrate(measured: DataFrame, labels: DataFrame) -> Calibration:
     """Fit the curve to all labelled rows of ``measure_savings``, through a histogram of them."""
     cells = [F.round(feature, 1) for feature in _features()]
-    histogram = (
-        measured.select("doc_id", "peak_saving", "mean_saving")
-        .join(_known_labels(labels), "doc_id")
-        .groupBy(*cells)
-        .agg(F.sum("toxic"), F.count("*"))
-    )
+    savings = measured.select("doc_id", "peak_saving", "mean_saving")
+    with scratch_scope():
+        labelled = join_lookup(savings, materialise(_known_labels(labels)), ["doc_id"])
+        histogram = labelled.groupBy(*cells).agg(F.sum("toxic"), F.count("*")).collect()
     # One imagined ordinary text that saves nothing keeps the fit defined for any labels.
-    peak, mean, toxic, total = np.array([(0, 0, 0, 1), *sorted(histogram.collect())], float).T
+    peak, mean, toxic, total = np.array([(0, 0, 0, 1), *sorted(histogram)], float).T
     inputs, weights = np.stack([np.ones_like(peak), peak, mean], axis=1), np.zeros(3)
     ridge = np.diag([0.01, 0.3, 0.3])
     for _ in range(100):
@@ -184,18 +192,15 @@ def _known_labels(labels: DataFrame) -> DataFrame:
     return known.groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("toxic"))
 
 
-def _read_up_to(texts: DataFrame, max_bytes: int) -> Iterator[bytes]:
-    """The codes of whole texts in hash order, of as many as fit into ``max_bytes``."""
-    by_hash = F.xxhash64(row_key())
-    # One huge text must not take the place of all the others.
-    texts = texts.where(F.octet_length(text_bytes()) <= max_bytes // 20)
-    sizes = texts.groupBy(by_hash).agg(F.sum(F.octet_length(text_bytes())))
-    last = None
-    for text_hash, size in sorted(sizes.collect()):
-        if (max_bytes := max_bytes - size) < 0:
+def _read_sample(texts: DataFrame, sample: TrainingSample) -> Iterator[bytes]:
+    """The codes of whole texts in the order of their lots, of as many as the sample admits."""
+    sizes = texts.select("lot", F.octet_length("text")).orderBy("lot").limit(sample.max_documents)
+    room, last = sample.max_bytes, None
+    for lot, size in sizes.collect():
+        if (room := room - size) < 0:
             break
-        last = text_hash
-    fitting = texts.where(by_hash <= last).select(by_hash, text_bytes())
+        last = lot
+    fitting = texts.where(F.col("lot") <= last).select("lot", "text")
     chosen, code = pa.array([text for _, text in sorted(fitting.collect())], pa.binary()), _coder()
     for part in slices(chosen):
         yield from code(chosen[part])
