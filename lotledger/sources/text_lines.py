@@ -1,21 +1,33 @@
 """Text files as a table of numbered lines: ``(file_name, line_no, raw_line)``."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.errors import InputError
+from lotledger.operators.skew import join_lookup
 from lotledger.sources.files import Location
+from lotledger.sources.results import result_table
 from lotledger.sources.scratch import materialise
 
+_LINES = "file_name string, line_no long, raw_line string"
+
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of a text file, or of the files directly inside a folder.
 
-    A file of no bytes has no lines, and so leaves no trace.
+    A file of no bytes counts as one empty line, so that a failed transfer is not overlooked.
     """
     if not Location(spark, path).exists():
         raise InputError(f"{path} does not exist")
-    return number_lines(with_origin(spark.read.text(path)))
+    text = spark.read.text(path)
+    lines = number_lines(with_origin(text))
+    blanks = [(unquote(url.rpartition("/")[2]), 1, "") for url in text.inputFiles()]
+    of_empty_files = result_table(spark, blanks, _LINES).join(
+        lines.where(F.col("line_no") == 1), "file_name", "left_anti"
+    )
+    return lines.union(materialise(of_empty_files))
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -40,6 +52,6 @@ def number_lines(lines: DataFrame) -> DataFrame:
     blocks = counted.groupBy(*block).agg(F.count("*").alias("size"), F.max("serial").alias("last"))
     lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
     offsets = blocks.select(*block, (lines_so_far - F.col("last")).alias("offset"))
-    return counted.join(materialise(offsets), block).select(
+    return join_lookup(counted, materialise(offsets), block).select(
         "file_name", (F.col("serial") + F.col("offset")).alias("line_no"), "raw_line"
     )

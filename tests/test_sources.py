@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lotledger.errors import InputError
+from lotledger.plans.roll.ingest import Delivery
 from lotledger.sources import schemas
 from lotledger.sources.batches import BatchTable
 from lotledger.sources.delimited import read_back_delimited, read_delimited, write_delimited
@@ -84,6 +85,16 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     assert numbered == [(name, i, line) for name in files for i, line in enumerate(files[name], 1)]
 
 
+def test_a_file_of_no_bytes_is_in_the_ledger_as_rejected(spark, tmp_path):
+    (tmp_path / "whole a+b%.csv").write_text(";".join(schemas.TAX_REPORT.names))
+    (tmp_path / "lost a+é%.csv").touch()
+    ledger = Delivery(read_text_lines(spark, str(tmp_path))).ledger()
+    assert tuples(ledger, "file_name", "accepted") == [
+        ("lost a+é%.csv", False),
+        ("whole a+b%.csv", True),
+    ]
+
+
 def test_a_batch_is_visible_only_when_complete_and_written_once(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path))
     with pytest.raises(InputError, match="nothing has been stored"):
