@@ -1,15 +1,15 @@
 """Bringing what an operator found back to the rows of a corpus.
 
-Findings are broadcast if they are small, and otherwise the rows are shuffled once. A key that very
-many rows have, such as that of rows with neither id nor text, is spread over several tasks. The
-rows may have any other columns.
+Findings grow with the corpus, so the rows are shuffled to them, once. A key that very many rows
+have, such as that of rows with neither id nor text, is spread over several tasks. The rows may have
+any other columns.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.llm.columns import spare_name
-from lotledger.operators.skew import hot_keys, is_small, join_salted
+from lotledger.operators.skew import hot_keys, join_salted
 from lotledger.sources.scratch import materialise
 
 
@@ -28,8 +28,6 @@ def without_keys(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
 
 def _join(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     key, *added = findings.columns
-    if is_small(findings):
-        return rows.join(F.broadcast(findings), key, how)
     # A key can only be hot if its id is, and ids can be probed without reading any text.
     if hot_keys(rows, ["doc_id"]) is None:
         return rows.join(findings.hint("merge"), key, how)
