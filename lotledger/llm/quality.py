@@ -2,9 +2,11 @@
 
 Prose of one language has a steady mix of character classes and of common words. Menus, keyword
 lists, shouting and markup do not. A document is kept if it passes two basic rules and both of its
-histograms are close, in Jensen-Shannon distance, to the reference of some language.
+histograms are close, in Jensen-Shannon distance, to the reference of its own language or to that of
+one of the corpus's major languages.
 
-Everything is computed within a row by built-in functions, so no text is shuffled.
+Everything is computed within a row by built-in functions. No text is shuffled, unless there are so
+many languages that their common words cannot be broadcast.
 """
 
 import json
@@ -14,8 +16,9 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.llm.columns import let, whole_text, with_fields
+from lotledger.llm.columns import let, spare_name, whole_text, with_fields
 from lotledger.operators.ordering import first_rows
+from lotledger.operators.skew import join_lookup
 from lotledger.sources.scratch import materialise
 
 REPEAT_WINDOW = 8
@@ -42,6 +45,8 @@ class QualityRules:
     # Shorter texts say too little about their histograms, and are not judged by them.
     min_chars_for_classes: int = 100
     min_words_for_common_words: int = 80
+    # In a minor language with fewer usable texts, one odd text would set the reference for all.
+    min_docs_for_reference: int = 20
 
 
 @dataclass(frozen=True)
@@ -59,47 +64,70 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
     The result has ``doc_id`` and the columns of ``profile_texts`` and ``judge_profiles``.
     """
-    vocabulary = common_words(docs)
-    profiled = profile_texts(docs.select("doc_id", "lang", "text"), vocabulary)
+    vocabularies = common_words(docs)
+    major = {row.lang: row.words for row in vocabularies.where("is_major").collect()}
+    profiled = profile_texts(docs.select("doc_id", "lang", "text"), major, vocabularies)
     profiles = materialise(profiled.drop("text"))
-    return judge_profiles(profiles, fit_references(profiles, vocabulary, rules), rules)
+    references = fit_references(profiles, vocabularies, rules)
+    of_major = references.where("is_major").drop("is_major").collect()
+    shared = [LanguageReference(**row.asDict()) for row in sorted(of_major)]
+    return judge_profiles(profiles, shared, rules, references)
 
 
 def common_words(
     docs: DataFrame, per_language: int = 12, max_letters: int = 5, min_share: float = 0.001
-) -> dict[str, list[str]]:
-    """For each ``lang``, the short lower-case words that occur in most of its documents.
+) -> DataFrame:
+    """For every ``lang``, the short lower-case ``words`` that occur in most of its documents.
 
-    A language needs ``min_share`` of the documents, so there are at most ``1 / min_share``.
+    ``is_major`` marks the languages with ``min_share`` of the documents. They are at most
+    ``1 / min_share``, so their rows can be collected.
     """
-    sizes = materialise(docs.where(F.col("lang").isNotNull()).groupBy("lang").count())
+    labelled = docs.where(F.col("lang").isNotNull())
+    sizes = materialise(labelled.groupBy("lang").count())
     least = min_share * (sizes.agg(F.sum("count")).first()[0] or 0)
-    languages = sorted(row.lang for row in sizes.where(F.col("count") >= least).collect())
     pattern = rf"(?<!\S)[{_PLAIN_LETTERS}]{{1,{max_letters}}}+(?!\S)"
     short_words = F.array_distinct(F.regexp_extract_all(whole_text(), F.lit(pattern), 0))
     counts = (
-        docs.where(F.col("lang").isin(languages))
-        .select("lang", F.explode(short_words).alias("word"))
+        labelled.select("lang", F.explode(short_words).alias("word"))
         .groupBy("lang", "word")
         .count()
     )
-    ranked = first_rows(counts, ["lang"], [F.desc("count"), "word"], per_language, "rank").collect()
-    return {lang: sorted(row.word for row in ranked if row.lang == lang) for lang in languages}
+    ranked = first_rows(counts, ["lang"], [F.desc("count"), "word"], per_language, "rank")
+    words = ranked.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("words"))
+    return materialise(
+        sizes.join(words, "lang", "left").select(
+            "lang",
+            F.coalesce("words", F.array()).alias("words"),
+            (F.col("count") >= least).alias("is_major"),
+        )
+    )
 
 
-def profile_texts(docs: DataFrame, vocabulary: Mapping[str, Sequence[str]]) -> DataFrame:
+def profile_texts(
+    docs: DataFrame,
+    vocabulary: Mapping[str, Sequence[str]],
+    own_vocabularies: DataFrame | None = None,
+) -> DataFrame:
     """Add the counts that the rules need. Words are what ASCII white space separates.
 
     - ``n_words``, and ``word_chars``, the code points in them.
     - ``n_symbols``: the characters among ``#*$%&|<>``.
     - ``n_dup_lines``: the lines with a word that equal an earlier line.
     - ``n_repeat_words``: the words inside any run of eight that the text has more than once.
-    - ``class_counts`` and ``word_counts``: the histograms, the second over ``vocabulary``.
+    - ``class_counts`` and ``word_counts``: the histograms, the second over ``vocabulary`` and
+      the words of the row's ``lang`` in ``own_vocabularies``, a result of ``common_words``.
 
     All are zero for a null or empty text.
     """
     text = whole_text()
     common = sorted({word for words in vocabulary.values() for word in words})
+    own = spare_name(docs, "_own")
+    if own_vocabularies is not None:
+        docs = _with_own(docs, own_vocabularies, F.col("words").alias(own), list(vocabulary))
+
+    def is_common(word: Column) -> Column:
+        listed = word.isin(common)
+        return listed if own_vocabularies is None else listed | F.array_contains(own, word)
 
     def profile(words: Column, marked: Column, word_chars: Column) -> Column:
         rarer = [_count_characters(marked, members) for members in _RARER_CLASSES]
@@ -114,7 +142,7 @@ def profile_texts(docs: DataFrame, vocabulary: Mapping[str, Sequence[str]]) -> D
         return F.struct(
             *(count.cast("long").alias(name) for name, count in counts.items()),
             F.array(plain, spaces, *rarer, F.length(marked) - sum(rarer)).alias("class_counts"),
-            let(F.filter(words, lambda word: word.isin(common)), _tally).alias("word_counts"),
+            let(F.filter(words, is_common), _tally).alias("word_counts"),
         )
 
     def of_words(words: Column) -> Column:
@@ -126,55 +154,75 @@ def profile_texts(docs: DataFrame, vocabulary: Mapping[str, Sequence[str]]) -> D
 
         return let(F.concat_ws("", words), of_characters)
 
-    return with_fields(docs, let(F.array_remove(F.split(text, r"\s"), ""), of_words))
+    return with_fields(docs, let(F.array_remove(F.split(text, r"\s"), ""), of_words)).drop(own)
 
 
 def fit_references(
-    profiles: DataFrame,
-    vocabulary: Mapping[str, Sequence[str]],
-    rules: QualityRules = QualityRules(),
-) -> list[LanguageReference]:
-    """The mean histograms of each ``lang``, over all profiles that pass the basic rules."""
+    profiles: DataFrame, vocabularies: DataFrame, rules: QualityRules = QualityRules()
+) -> DataFrame:
+    """The mean histograms of each ``lang``, over all profiles that pass the basic rules.
+
+    The columns are the fields of ``LanguageReference``, and ``is_major``. A minor language needs
+    ``min_docs_for_reference`` such profiles, however large the corpus is.
+    """
     usable = profiles.where(
-        ~_fails_basics(rules) & (F.col("n_words") > 0) & F.col("lang").isin(list(vocabulary))
+        ~_fails_basics(rules) & (F.col("n_words") > 0) & F.col("lang").isNotNull()
     )
+    mean_shares = F.array(*(F.avg(F.col("shares")[i]) for i in range(_N_CLASSES)))
     classes = (
         usable.select("lang", _shares(F.col("class_counts")).alias("shares"))
         .groupBy("lang")
-        .agg(F.count("*"), F.array(*(F.avg(F.col("shares")[i]) for i in range(_N_CLASSES))))
+        .agg(F.count("*").alias("n_docs"), mean_shares.alias("class_shares"))
     )
-    words = (
+    wanted = vocabularies.select("lang", F.explode("words").alias("key"))
+    totals = (
         usable.select("lang", "n_words", F.explode("word_counts"))
         .groupBy("lang", "key")
-        .agg(F.sum(F.col("value") / F.col("n_words")))
+        .agg(F.sum(F.col("value") / F.col("n_words")).alias("total"))
+        .join(wanted, ["lang", "key"])
+        .groupBy("lang")
+        .agg(F.map_from_entries(F.collect_list(F.struct("key", "total"))).alias("totals"))
+    )
+    word_shares = F.transform(
+        "words",
+        lambda word: F.coalesce(F.try_element_at("totals", word), F.lit(0.0)) / F.col("n_docs"),
+    )
+    return materialise(
+        vocabularies.join(classes, "lang")
+        .join(totals, "lang", "left")
+        .where(F.col("is_major") | (F.col("n_docs") >= rules.min_docs_for_reference))
+        .select("lang", "class_shares", "words", word_shares.alias("word_shares"), "is_major")
     )
-    wanted = [f"{lang} {word}" for lang, common in vocabulary.items() for word in common]
-    own_words = words.where(F.concat_ws(" ", "lang", "key").isin(wanted))
-    totals = {(lang, word): total for lang, word, total in own_words.collect()}
-    return [
-        LanguageReference(
-            lang,
-            class_shares,
-            vocabulary[lang],
-            [totals.get((lang, word), 0.0) / n_docs for word in vocabulary[lang]],
-        )
-        for lang, n_docs, class_shares in sorted(classes.collect())
-    ]
 
 
 def judge_profiles(
     profiles: DataFrame,
     references: Sequence[LanguageReference],
     rules: QualityRules = QualityRules(),
+    own_references: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``base_failed``, ``kept``, and the nearest ``reference_lang`` with its two distances.
 
     ``base_failed`` marks texts that are too short, as null and empty ones are, or too repetitive.
-    A row's own ``lang`` is not consulted, so it may be null or wrong; of equally near languages
-    the first by name is reported. A distance is null where the text is too short for it, and
-    without references only the basic rules apply. Repeated rows get the same result.
+    Every row is compared with all ``references``, so for their languages its ``lang`` may be null
+    or wrong. Given ``own_references``, a result of ``fit_references``, it is also compared with
+    that of its ``lang``. Of equally near languages the first by name is reported.
+
+    A distance is null, and does not count, where the text is too short for it. So is the word
+    distance where a row's ``lang`` is in neither set, as other languages' words say nothing about
+    it. Without references only the basic rules apply. Repeated rows get the same result.
     """
     n_words, n_chars = F.col("n_words"), _total(F.col("class_counts"))
+    known = F.from_json(F.lit(json.dumps([asdict(each) for each in references])), _REFERENCES_TYPE)
+    words_tell = n_words >= max(1, rules.min_words_for_common_words)
+    own = spare_name(profiles, "_own")
+    if own_references is not None:
+        lang, listed = F.col("lang"), [each.lang for each in references]
+        fields = F.struct(lang.cast("string").alias("lang"), "class_shares", "words", "word_shares")
+        profiles = _with_own(profiles, own_references, fields.alias(own), listed)
+        has_own = F.col(own).isNotNull()
+        known = F.when(has_own, F.array_append(known, F.col(own))).otherwise(known)
+        words_tell &= lang.isNull() | lang.isin(listed) | has_own
 
     def compare(reference: Column) -> Column:
         seen = F.transform(
@@ -186,7 +234,7 @@ def judge_profiles(
             jensen_shannon_distance(_shares(F.col("class_counts")), reference["class_shares"]),
         )
         by_word = F.when(
-            n_words >= max(1, rules.min_words_for_common_words),
+            words_tell,
             jensen_shannon_distance(let(seen, _with_rest), _with_rest(reference["word_shares"])),
         )
         # Characters come in words, so for them too chance depends on the number of words.
@@ -212,8 +260,7 @@ def judge_profiles(
             nearest["word_distance"].alias("word_distance"),
         )
 
-    known = F.from_json(F.lit(json.dumps([asdict(each) for each in references])), _REFERENCES_TYPE)
-    return with_fields(profiles, let(F.array_min(F.transform(known, compare)), verdict))
+    return with_fields(profiles, let(F.array_min(F.transform(known, compare)), verdict)).drop(own)
 
 
 def jensen_shannon_distance(p: Column, q: Column) -> Column:
@@ -226,6 +273,12 @@ def jensen_shannon_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(_total(terms) / 2, F.lit(0.0)))
 
 
+def _with_own(rows: DataFrame, languages: DataFrame, value: Column, listed: list[str]) -> DataFrame:
+    """Add ``value`` of each row's ``lang``. It is null for the ``listed``, which all rows share."""
+    others = languages.where(~F.col("lang").isin(listed)).select("lang", value)
+    return join_lookup(rows, others, ["lang"], "left")
+
+
 def _limit(distance: float, bins: Column, observations: Column) -> Column:
     """``distance``, widened by the divergence that chance gives a sample of this size."""
     by_chance = (bins - 1) / (8 * F.log(F.lit(2.0)) * F.greatest(observations, F.lit(1)))

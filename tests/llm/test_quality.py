@@ -36,10 +36,10 @@ def base_counts(doc_id, text) -> tuple:
     )
 
 
-def sentences(seed: int, n_words: int) -> str:
+def sentences(seed: int, n_words: int, common=("el", "el", "do")) -> str:
     """Prose of a made-up language, in which every third word is one of two common ones."""
     words = prose(seed, n_words).split()
-    words[::3] = [("el", "el", "do")[place % 3] for place in range(len(words[::3]))]
+    words[::3] = [common[place % 3] for place in range(len(words[::3]))]
     return " ".join(words)
 
 
@@ -75,6 +75,30 @@ def test_divergent_texts_go_unless_they_are_too_short_to_tell(spark):
     assert {row.doc_id for row in assess_quality(docs).collect() if not row.kept} == {0, 1, 2}
 
 
+def test_a_language_under_a_thousandth_of_the_corpus_is_judged_by_its_own_words(spark, any_size):
+    # The languages and the junk are made up for the test.
+    minor, scarce = ("ug", "ug", "ix"), ("om", "om", "ay")
+    rows = [
+        *((i, "yy", sentences(i, 200, minor)) for i in range(20)),
+        (20, "yy", prose(20, 200)),
+        (21, "yy", sentences(21, 200)),
+        (22, "zz", sentences(22, 200, scarce)),
+        (23, "zz", sentences(23, 200, scarce).upper()),
+        (24, None, sentences(24, 200)),
+        (25, None, prose(25, 200)),
+        *((30 + i, "xx", sentences(30 + i, 200)) for i in range(30)),
+    ]
+    filler = spark.range(100, 25_000).select("id", F.lit("xx"), F.lit("el do"))
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string").union(filler)
+    judged = assess_quality(docs).collect()
+    assert Counter((row.doc_id,) for row in judged) == bag(docs, "doc_id")
+    found = {row.doc_id: row for row in judged if row.doc_id < 100}
+    assert {doc_id for doc_id, row in found.items() if not row.kept} == {20, 23, 25}
+    assert all(found[i].reference_lang == "yy" and found[i].word_distance < 0.22 for i in range(20))
+    assert found[21].reference_lang == "xx"
+    assert found[22].word_distance is None and found[22].class_distance is not None
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert assess_quality(corpus(spark, [], ["lang"])).collect() == []
 
