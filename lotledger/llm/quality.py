@@ -44,7 +44,8 @@ class QualityRules:
     max_word_distance: float = 0.22
     # Shorter texts say too little about their histograms, and are not judged by them.
     min_chars_for_classes: int = 100
-    min_words_for_common_words: int = 80
+    # As low as ``min_words``, because the limit already widens for short texts.
+    min_words_for_common_words: int = 20
     # In a minor language with fewer usable texts, one odd text would set the reference for all.
     min_docs_for_reference: int = 20
 

@@ -67,12 +67,22 @@ def test_distances(spark):
     assert list(found) == pytest.approx([0, 1, math.sqrt(1.5 - 0.75 * math.log2(3))])
 
 
-def test_divergent_texts_go_unless_they_are_too_short_to_tell(spark):
+def test_divergent_texts_go_whether_long_or_short(spark):
     # The junk is made up for the test.
     junk = [sentences(1, 200).upper(), sentences(2, 200).replace(" ", " | "), prose(3, 200)]
     rows = [*enumerate(junk), (3, prose(4, 30)), *((10 + i, sentences(i, 200)) for i in range(60))]
     docs = corpus(spark, rows).withColumn("lang", F.when(F.col("doc_id") < 60, "xx"))
-    assert {row.doc_id for row in assess_quality(docs).collect() if not row.kept} == {0, 1, 2}
+    assert {row.doc_id for row in assess_quality(docs).collect() if not row.kept} == {0, 1, 2, 3}
+
+
+def test_common_words_are_tested_from_the_least_length_that_is_kept(spark):
+    # The stuttered text and the list of words are made up for the test.
+    junk = [" ".join(word for word in prose(1, 8).split() for _ in range(8)), prose(2, 79)]
+    rows = [*enumerate(junk), *((size, sentences(size, size)) for size in range(19, 99))]
+    judged = assess_quality(corpus(spark, rows, ["lang"])).collect()
+    assert {row.doc_id for row in judged if not row.kept} == {0, 1, 19}
+    assert {row.doc_id for row in judged if row.base_failed} == {19}
+    assert {row.doc_id for row in judged if row.word_distance is None} == {19}
 
 
 def test_a_language_under_a_thousandth_of_the_corpus_is_judged_by_its_own_words(spark, any_size):
