@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from lotledger.sources.scratch import scratch_path, scratch_scope
 from lotledger.sources.shipping import ship_library
 
-_ROWS_AT_ONCE = 1_000
+_ROWS_AT_ONCE = 5_000
+# A row with a null input follows many paths through each tree, and takes that much more memory.
+_FORKING_ROWS_AT_ONCE = 1_000
 
 
 class ForestPaths:
@@ -29,7 +31,8 @@ class ForestPaths:
             path = scratch_path(spark, "forest")
             forest.save(path)
             saved = spark.read.parquet(f"{path}/data")
-            nodes = _Nodes.of(saved.select("treeID", "nodeData.*", "nodeData.split.*").toArrow())
+            table = saved.select("treeID", "nodeData.*", "nodeData.split.*").toArrow()
+        nodes = _Nodes.of(table, forest.numFeatures)
         self.mean = float(nodes.estimate[nodes.roots].mean())
         self._nodes = spark.sparkContext.broadcast(nodes)
 
@@ -50,66 +53,126 @@ class ForestPaths:
         return F.aggregate(self.contributions(inputs), F.lit(self.mean), lambda a, b: a + b)
 
 
+@dataclass(frozen=True)
+class _Splits:
+    """The tests of all nodes as one table, so that a test costs the same in a forest of any size.
+
+    A value is known by its rank among its input's ``cuts``, which are thresholds or categories.
+    ``sides`` holds 0 for left and 1 for right, at a node's ``start`` plus that rank.
+    """
+
+    cuts: list[np.ndarray]
+    start: np.ndarray
+    sides: np.ndarray
+
+    @classmethod
+    def of(cls, saved: pa.Table, n_inputs: int) -> "_Splits":
+        tests = saved["leftCategoriesOrThreshold"]
+        node, value = pc.list_parent_indices(tests).to_numpy(), pc.list_flatten(tests).to_numpy()
+        tested, n_categories = saved["featureIndex"].to_numpy(), saved["numCategories"].to_numpy()
+        cuts, rank = [], np.zeros(len(node), np.intp)
+        for place in range(n_inputs):
+            own = tested[node] == place
+            categories = np.arange(n_categories[node[own]].max(initial=0))
+            cuts.append(np.union1d(value[own], categories))
+            rank[own] = np.searchsorted(cuts[place], value[own])
+
+        # All thresholds share one run of lefts and rights, which each enters at its own place.
+        run, is_category = max(map(len, cuts)) + 1, n_categories[node] >= 0
+        widths = n_categories.astype(np.intp) + 1
+        start = np.where(widths > 0, 2 * run + np.cumsum(widths) - widths, 0)
+        start[node[~is_category]] = run - 1 - rank[~is_category]
+        sides = np.ones(2 * run + widths.sum(), np.uint8)
+        sides[:run] = 0
+        sides[start[node[is_category]] + rank[is_category]] = 0
+        return cls(cuts, start, sides)
+
+    def ranks(self, inputs: np.ndarray) -> np.ndarray:
+        return np.column_stack(list(map(np.searchsorted, self.cuts, inputs.T)))
+
+    def side(self, node: np.ndarray, rank: np.ndarray) -> np.ndarray:
+        return self.sides[self.start[node] + rank]
+
+
 @dataclass(frozen=True)
 class _Nodes:
-    """One element per node of all trees. A leaf tests the input -1."""
+    """One element per node of all trees. A leaf is both of its own children.
+
+    ``credit`` is what each input has added to the estimate on the way from the root to a node.
+    """
 
     roots: np.ndarray
+    depth: int
     estimate: np.ndarray
     weight: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
+    children: np.ndarray
     tested: np.ndarray
-    threshold: np.ndarray
-    left_categories: np.ndarray
+    credit: np.ndarray
+    splits: _Splits
 
     @classmethod
-    def of(cls, saved: pa.Table) -> "_Nodes":
+    def of(cls, saved: pa.Table, n_inputs: int) -> "_Nodes":
         saved = saved.sort_by([("treeID", "ascending"), ("id", "ascending")]).combine_chunks()
-        root_of = np.arange(len(saved)) - saved["id"].to_numpy()
-        tests = saved["leftCategoriesOrThreshold"]
-        node, value = pc.list_parent_indices(tests).to_numpy(), pc.list_flatten(tests).to_numpy()
-        is_category = saved["numCategories"].to_numpy()[node] >= 0
-        threshold = np.full(len(saved), np.nan)
-        threshold[node[~is_category]] = value[~is_category]
+        ids, estimate = saved["id"].to_numpy(), saved["prediction"].to_numpy()
+        tested = saved["featureIndex"].to_numpy().astype(np.intp)
+        root_of = np.arange(len(saved)) - ids
+        sides = (saved[name].to_numpy() for name in ("leftChild", "rightChild"))
+        children = np.column_stack([root_of + np.where(tested < 0, ids, side) for side in sides])
+
+        roots = np.unique(root_of)
+        credit, level, depth = np.zeros((len(saved), n_inputs)), roots, 0
+        while len(level := level[tested[level] >= 0]):
+            for child in children[level].T:
+                credit[child] = credit[level]
+                credit[child, tested[level]] += estimate[child] - estimate[level]
+            level, depth = children[level].ravel(), depth + 1
         return cls(
-            np.unique(root_of),
-            saved["prediction"].to_numpy(),
+            roots,
+            depth,
+            estimate,
             pc.list_element(saved["impurityStats"], 0).to_numpy(),
-            root_of + saved["leftChild"].to_numpy(),
-            root_of + saved["rightChild"].to_numpy(),
-            saved["featureIndex"].to_numpy(),
-            threshold,
-            _category_keys(node[is_category], value[is_category]),
+            children,
+            np.maximum(tested, 0),
+            credit,
+            _Splits.of(saved, n_inputs),
         )
 
     def contributions(self, rows: pa.ListArray) -> pa.ListArray:
         offsets = np.r_[0, np.cumsum(rows.value_lengths().fill_null(0))].astype(np.int32)
-        inputs = rows.flatten().to_numpy(zero_copy_only=False)
-        added = np.zeros(len(inputs))
-        row_starts = offsets[:-1][np.diff(offsets) > 0]
-        start, node = np.repeat(row_starts, len(self.roots)), np.tile(self.roots, len(row_starts))
-        share = np.full(len(node), 1 / len(self.roots))
-        while (goes_on := (self.tested[node] >= 0) & (share > 0)).any():
+        inputs = rows.flatten().to_numpy(zero_copy_only=False).reshape(-1, self.credit.shape[1])
+        added, forks = np.zeros(inputs.shape), np.isnan(inputs).any(axis=1)
+        if not forks.all():
+            added[~forks] = self._along_single_paths(inputs[~forks])
+        forking = np.flatnonzero(forks)
+        for start in range(0, len(forking), _FORKING_ROWS_AT_ONCE):
+            some = forking[start : start + _FORKING_ROWS_AT_ONCE]
+            added[some] = self._along_forking_paths(inputs[some])
+        mean = added.ravel() / len(self.roots)
+        return pa.ListArray.from_arrays(offsets, mean, mask=rows.is_null())
+
+    def _along_single_paths(self, inputs: np.ndarray) -> np.ndarray:
+        ranks, children = self.splits.ranks(inputs).ravel(), self.children.ravel()
+        start, added = np.arange(0, inputs.size, inputs.shape[1]), np.zeros(inputs.shape)
+        for node in self.roots:
+            for _ in range(self.depth):
+                side = self.splits.side(node, ranks[start + self.tested[node]])
+                node = children[2 * node + side]
+            added += self.credit.take(node, axis=0)
+        return added
+
+    def _along_forking_paths(self, inputs: np.ndarray) -> np.ndarray:
+        ranks, is_missing = self.splits.ranks(inputs).ravel(), np.isnan(inputs).ravel()
+        start = np.repeat(np.arange(0, inputs.size, inputs.shape[1]), len(self.roots))
+        node = np.tile(self.roots, len(inputs))
+        share, added = np.ones(len(node)), np.zeros(inputs.size)
+        while (goes_on := (self.children[node, 0] != node) & (share > 0)).any():
             start, node, share = start[goes_on], node[goes_on], share[goes_on]
-            place = start + self.tested[node]
-            to_left = self._share_to_left(node, inputs[place])
-            children = np.stack([self.left[node], self.right[node]])
+            place, children = start + self.tested[node], self.children[node].T
+            in_training = self.weight[children[0]] / self.weight[node]
+            by_value = self.splits.side(node, ranks[place]) == 0
+            to_left = np.where(is_missing[place], in_training, by_value)
             shares = share * np.stack([to_left, 1 - to_left])
             change = (shares * (self.estimate[children] - self.estimate[node])).sum(axis=0)
-            added += np.bincount(place, change, len(inputs))
+            added += np.bincount(place, change, inputs.size)
             start, node, share = np.tile(start, 2), children.ravel(), shares.ravel()
-        return pa.ListArray.from_arrays(offsets, added, mask=rows.is_null())
-
-    def _share_to_left(self, node: np.ndarray, value: np.ndarray) -> np.ndarray:
-        is_missing, threshold = np.isnan(value), self.threshold[node]
-        in_training = self.weight[self.left[node]] / self.weight[node]
-        share = np.where(is_missing, in_training, value <= threshold)
-        by_category = np.isnan(threshold) & ~is_missing
-        keys = _category_keys(node[by_category], value[by_category])
-        share[by_category] = np.isin(keys, self.left_categories)
-        return share
-
-
-def _category_keys(node: np.ndarray, category: np.ndarray) -> np.ndarray:
-    return node.astype(np.int64) << 32 | category.astype(np.int64)
+        return added.reshape(inputs.shape)
