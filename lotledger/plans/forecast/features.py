@@ -40,6 +40,15 @@ def model_rows(panel: DataFrame, settings: StudySettings = DEFAULTS) -> DataFram
     return complete.withColumn("split_name", F.when(held_out, "valid").otherwise("train"))
 
 
+def in_scoring_order(rows: DataFrame, settings: StudySettings = DEFAULTS) -> DataFrame:
+    """The rows with similar ones next to each other in each partition.
+
+    Similar rows take the same paths through a forest, whose nodes then stay in the processor's
+    cache. Store the result, because the planner drops a sort that is followed by a join.
+    """
+    return rows.sortWithinPartitions("fsa", label_column(settings))
+
+
 def fold(n_folds: int, settings: StudySettings = DEFAULTS) -> Column:
     """A fold number from 0, equal for all rows of a pid and independent of the split."""
     return F.floor(uniform_draw(f"fold {settings.seed}", "pid") * n_folds)

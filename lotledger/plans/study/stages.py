@@ -12,6 +12,7 @@ from lotledger.operators.skew import join_lookup
 from lotledger.plans.forecast import evaluation
 from lotledger.plans.forecast.features import (
     area_positions,
+    in_scoring_order,
     is_training,
     label_column,
     model_rows,
@@ -108,11 +109,11 @@ def _panel(work: Workspace) -> None:
 
 def _forecast(work: Workspace) -> None:
     output, settings = work.output, work.settings
-    rows = model_rows(work.folder.read("all_years"), settings)
+    complete = in_scoring_order(model_rows(work.folder.read("all_years"), settings), settings)
     # Repeated rows have no key of their own, so they get one before the two tables part ways.
-    identified = rows.withColumn("row_id", F.monotonically_increasing_id())
+    rows = materialise(complete.withColumn("row_id", F.monotonically_increasing_id()))
     years = [settings.anchor_year, settings.forecast_year]
-    forest, predictions = fit_and_predict(identified, years, settings)
+    forest, predictions = fit_and_predict(rows, years, settings)
     scored = materialise(join_lookup(predictions, area_positions(rows), ["fsa"]))
 
     def save_forest() -> None:
