@@ -4,7 +4,7 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.operators.sampling import number_copies
 from lotledger.sources.scratch import materialise
@@ -25,15 +25,22 @@ def training_layout(table: DataFrame) -> Iterator[DataFrame]:
     cache keeps its lineage, and a partition lost with its executor comes back the same.
     """
     rows = materialise(number_copies(table, "_copy"))
-    n_rows = rows.count()
-    partitions = max(
-        min(math.ceil(n_rows / _SMALLEST_PARTITION), _EARLY_PARTITIONS),
-        math.ceil(n_rows / _LARGEST_PARTITION),
-        1,
-    )
-    dealt = rows.repartition(partitions, *rows.columns)
+    dealt = rows.repartition(_partitions(rows.count()), *rows.columns)
     laid_out = dealt.sortWithinPartitions(*rows.columns).drop("_copy")
     try:
         yield laid_out.persist()
     finally:
         laid_out.unpersist()
+
+
+def fills_cluster(spark: SparkSession, n_rows: int) -> bool:
+    """Whether a single fit on so many rows gives every core a full partition."""
+    return n_rows >= _LARGEST_PARTITION * spark.sparkContext.defaultParallelism
+
+
+def _partitions(n_rows: int) -> int:
+    return max(
+        min(math.ceil(n_rows / _SMALLEST_PARTITION), _EARLY_PARTITIONS),
+        math.ceil(n_rows / _LARGEST_PARTITION),
+        1,
+    )

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Self
 
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.errors import InputError
+from lotledger.operators.pruning import prune_forest
 from lotledger.operators.training import training_layout
 from lotledger.operators.trees import ForestPaths
 from lotledger.plans.forecast.features import is_training, label_column, prices_before
@@ -106,14 +107,26 @@ class TrainingSet:
     preparation: list[Transformer]
     n_areas: int
     settings: StudySettings
+    _forests: dict[int, PipelineModel] = field(default_factory=dict, init=False, compare=False)
 
     def fit_forest(self, max_depth: int | None = None) -> PriceForest:
-        """A random forest in which every split may use every input."""
+        """A random forest in which every split may use every input.
+
+        Forests of these examples share their top levels, and those of an earlier, deeper one are
+        not grown again. So ask for the deepest first.
+        """
         size = self.settings.forest
-        forest = RandomForestRegressor(
-            numTrees=size.trees, maxDepth=max_depth or size.max_depth, featureSubsetStrategy="all"
-        )
-        return PriceForest(self._fit(forest))
+        depth = max_depth or size.max_depth
+        if deeper := [other for other in self._forests if other > depth]:
+            grown = self._forests[min(deeper)].stages[-1]
+            top = prune_forest(self.examples.sparkSession, grown, depth)
+            self._forests[depth] = PipelineModel([*self.preparation, top])
+        else:
+            forest = RandomForestRegressor(
+                numTrees=size.trees, maxDepth=depth, featureSubsetStrategy="all"
+            )
+            self._forests[depth] = self._fit(forest)
+        return PriceForest(self._forests[depth])
 
     def fit_boosted(self, trees: int = 10, max_depth: int = 6) -> PriceModel:
         """Gradient-boosted regression trees."""

@@ -11,6 +11,7 @@ from lotledger.errors import InputError
 from lotledger.functions.statistics import ForecastErrors
 from lotledger.operators.concurrency import run_together
 from lotledger.operators.medians import aggregate_with_median
+from lotledger.operators.training import fills_cluster
 from lotledger.plans.forecast.features import fold, is_training, label_column, prices_before
 from lotledger.plans.forecast.models import PriceModel, training_set
 from lotledger.settings import DEFAULTS, StudySettings
@@ -28,20 +29,26 @@ def cross_validate_depth(
 
     Apart from the depth, the forests are those of the study.
     """
-    training = rows.where(is_training())
+    training, deepest_first = rows.where(is_training()), sorted(depths, reverse=True)
 
     def errors_on_fold(number: int) -> Sequence[float]:
         is_scored = fold(n_folds, settings) == number
         with training_set(training, ~is_scored, settings) as examples:
-            forests = {f"depth_{d}": examples.fit_forest(d).for_known_areas for d in depths}
+            forests = {f"depth_{d}": examples.fit_forest(d).for_known_areas for d in deepest_first}
         scored = _predict_with_all(forests, training.where(is_scored), settings)
         actual = F.col(label_column(settings))
-        errors = scored.agg(*(ForecastErrors(actual, F.col(name)).rmse for name in forests)).first()
+        rmses = (ForecastErrors(actual, F.col(f"depth_{d}")).rmse for d in depths)
+        errors = scored.agg(*rmses).first()
         if None in tuple(errors):
             raise InputError(f"there are too few properties to fill {n_folds} folds")
         return errors
 
-    by_fold = run_together(rows.sparkSession, (partial(errors_on_fold, n) for n in range(n_folds)))
+    folds = [partial(errors_on_fold, number) for number in range(n_folds)]
+    if fills_cluster(rows.sparkSession, training.count() * (n_folds - 1) // n_folds):
+        # A fit caches a count per row and tree, so several large ones would crowd each other out.
+        by_fold = [errors() for errors in folds]
+    else:
+        by_fold = run_together(rows.sparkSession, folds)
     by_depth = dict(zip(depths, zip(*by_fold)))
     best = min(depths, key=lambda depth: (fmean(by_depth[depth]), depth))
     n_rows = rows.count()
