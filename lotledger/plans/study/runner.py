@@ -95,20 +95,27 @@ def handed_over_tables(settings: StudySettings = DEFAULTS) -> list[str]:
 
 def table_inventory(folder: StudyFolder, settings: StudySettings = DEFAULTS) -> DataFrame:
     """The rows and distinct pids of each handed-over table of a finished study, as stored."""
+    bits = {name: 1 << place for place, name in enumerate(handed_over_tables(settings))}
 
     def pids(name: str) -> DataFrame:
         table = folder.read(name)
         pid = F.col("pid") if "pid" in table.columns else F.lit(None).cast("string")
-        return table.select(F.lit(name).alias("table_name"), pid.alias("pid"))
-
-    names = handed_over_tables(settings)
-    counts = (
-        reduce(DataFrame.union, map(pids, names))
-        .groupBy("table_name")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("pid").alias("n_pids"))
+        return table.select(F.lit(bits[name]).alias("bit"), pid.alias("pid"))
+
+    rows = reduce(DataFrame.union, map(pids, bits))
+    n_rows = rows.groupBy("bit").agg(F.count("*").alias("n_rows"))
+    # The tables hold much the same pids, so each is kept once, with a bit per table that has it.
+    per_pid = rows.where(F.col("pid").isNotNull()).groupBy("pid").agg(F.bit_or("bit").alias("bits"))
+    n_pids = (
+        per_pid.groupBy("bits")
+        .count()
+        .withColumn("bit", F.explode(F.lit(list(bits.values()))))
+        .where(F.col("bits").bitwiseAND(F.col("bit")) > 0)
+        .groupBy("bit")
+        .agg(F.sum("count").alias("n_pids"))
     )
-    listed = result_table(folder.spark, [[name] for name in names], "table_name string")
-    return listed.join(counts, "table_name", "left").fillna(0)
+    listed = result_table(folder.spark, bits.items(), "table_name string, bit int")
+    return listed.join(n_rows, "bit", "left").join(n_pids, "bit", "left").drop("bit").fillna(0)
 
 
 def area_overview(folder: StudyFolder, settings: StudySettings = DEFAULTS) -> DataFrame:
