@@ -88,6 +88,7 @@ def test_tuning_chooses_the_smallest_error(run):
 def test_a_restarted_stream_scores_with_the_saved_forest(spark, small_data, rows, tmp_path):
     data_dir, output = str(tmp_path / "data"), str(tmp_path / "output")
     shutil.copytree(small_data, data_dir, ignore=shutil.ignore_patterns("tax_updates*"))
+    Path(data_dir).chmod(0o755)
     landing = Path(table_path(data_dir, "tax_updates"))
     landing.mkdir()
     pid = rows.dropna().first().pid

@@ -149,6 +149,7 @@ def test_the_registry_is_joined_once(spark, small_data):
 
 def test_a_query_can_geocode_another_city(spark, small_data, tmp_path):
     shutil.copytree(small_data, tmp_path / "data", ignore=shutil.ignore_patterns("gazetteer*"))
+    (tmp_path / "data").chmod(0o755)
     renamed = F.replace("lookup_key", F.lit("Port Averly"), F.lit("Elmtown"))
     answers = read_table(spark, small_data, "gazetteer").withColumn("lookup_key", renamed)
     answers.write.parquet(str(tmp_path / "data/gazetteer.parquet"))
