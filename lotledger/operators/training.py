@@ -15,6 +15,13 @@ _SMALLEST_PARTITION = 2_500
 _EARLY_PARTITIONS = 8
 _LARGEST_PARTITION = 250_000
 
+# From so many rows on, starting a pass costs little next to the pass itself.
+_NARROW_PASSES_FROM = 1_000_000
+_FULL_NODES_PER_PASS = 200
+_WIDEST_PASS_MB = 256
+# A bin holds the count, the sum and the sum of squares of its labels.
+_BYTES_PER_BIN = 24
+
 
 @contextmanager
 def training_layout(table: DataFrame) -> Iterator[DataFrame]:
@@ -38,6 +45,18 @@ def fills_cluster(spark: SparkSession, n_rows: int) -> bool:
     return n_rows >= _LARGEST_PARTITION * spark.sparkContext.defaultParallelism
 
 
+def pass_memory_mb(n_rows: int, n_bins: int) -> int:
+    """MLlib's ``maxMemoryInMB`` for regression trees whose nodes have at most ``n_bins`` bins.
+
+    It sets how many nodes one pass over the rows grows. Every row visits all trees of the pass, so
+    narrow passes keep their nodes in the processor's cache, and leave more of the heap to the
+    cached rows. Trees in which every split may use every input come out the same at any width.
+    """
+    if n_rows < _NARROW_PASSES_FROM:
+        return _WIDEST_PASS_MB
+    return min(math.ceil(_FULL_NODES_PER_PASS * n_bins * _BYTES_PER_BIN / 2**20), _WIDEST_PASS_MB)
+
+
 def _partitions(n_rows: int) -> int:
     return max(
         min(math.ceil(n_rows / _SMALLEST_PARTITION), _EARLY_PARTITIONS),

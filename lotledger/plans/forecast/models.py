@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lotledger.errors import InputError
 from lotledger.operators.pruning import prune_forest
-from lotledger.operators.training import training_layout
+from lotledger.operators.training import pass_memory_mb, training_layout
 from lotledger.operators.trees import ForestPaths
 from lotledger.plans.forecast.features import is_training, label_column, prices_before
 from lotledger.settings import DEFAULTS, StudySettings
@@ -105,6 +105,7 @@ class TrainingSet:
 
     examples: DataFrame
     preparation: list[Transformer]
+    n_examples: int
     n_areas: int
     settings: StudySettings
     _forests: dict[int, PipelineModel] = field(default_factory=dict, init=False, compare=False)
@@ -148,6 +149,8 @@ class TrainingSet:
     def _fit(self, trees: RandomForestRegressor | GBTRegressor) -> PipelineModel:
         price_steps = math.ceil(math.log(_HIGHEST_PRICE) / self.settings.forest.price_step)
         trees.setMaxBins(max(price_steps, self.n_areas)).setSeed(self.settings.seed)
+        n_bins = len(self.preparation[-1].getInputCols()) * trees.getMaxBins()
+        trees.setMaxMemoryInMB(pass_memory_mb(self.n_examples, n_bins))
         return PipelineModel([*self.preparation, trees.fit(self.examples)])
 
 
@@ -182,7 +185,8 @@ def training_set(
         indexed = areas.transform(to_steps.transform(_with_lags(laid_out, prices)))
         category = {"ml_attr": {"type": "nominal", "num_vals": n_areas}}
         examples = to_vector.transform(indexed.withMetadata("area", category))
-        yield TrainingSet(examples, [areas, to_steps, to_vector], n_areas, settings)
+        preparation = [areas, to_steps, to_vector]
+        yield TrainingSet(examples, preparation, sum(sizes.values()), n_areas, settings)
 
 
 def fit_forest(rows: DataFrame, settings: StudySettings = DEFAULTS) -> PriceForest:

@@ -8,7 +8,7 @@ from lotledger.functions.addresses import house_number, postal_area
 from lotledger.functions.prices import current_price, percent_change
 from lotledger.operators.lookup import LookupTable
 from lotledger.operators.skew import join_lookup
-from lotledger.plans.forecast.features import label_column
+from lotledger.plans.forecast.features import in_scoring_order, label_column
 from lotledger.plans.forecast.models import PriceModel
 from lotledger.plans.forecast.outlook import predict_year, predicted_column, recent_prices
 from lotledger.plans.geo.geocoding import Gazetteer, geocode
@@ -20,6 +20,9 @@ from lotledger.streaming.sinks import AppendedTable, KeyedTable, first_deliverie
 LATE_AFTER_HOURS = 168
 ALERT_ABOVE_PCT = 25
 
+# A task unpacks the whole model before it scores a row, which takes this many rows to pay off.
+_ROWS_PER_SCORING_TASK = 50_000
+
 
 class LatestAssessments(KeyedTable):
     """The latest corrected price of every property and year. Deleted keys keep their row."""
@@ -151,7 +154,9 @@ class CorrectedForecasts(AppendedTable):
 
         def forecast(fresh: DataFrame) -> DataFrame:
             complete = join_lookup(fresh, histories.rows_for(fresh), ["pid"])
-            scored = predict_year(model, complete, year, settings)
+            # Spark does not merge the small partitions of a join in a stream that keeps state.
+            dealt = complete.repartition(fresh.count() // _ROWS_PER_SCORING_TASK + 1)
+            scored = predict_year(model, in_scoring_order(dealt, settings), year, settings)
             new_price = F.col(newest).alias("new_price")
             return scored.select("update_id", "pid", new_price, predicted_column(year))
 
